@@ -5,15 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import PAIR
-from halfstar.functions.stats import shrunk_mean, sql_double
-from halfstar.models.blend import BlendModel
+from halfstar.functions.stats import shrunk_mean
+from halfstar.models.blend import MOVIE_COLUMNS, USER_TOTALS, BlendModel, movie_excess, user_bias
 from halfstar.models.means import movie_statistics
 from halfstar.models.settings import DEFAULT_SETTING, Setting
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import PairRows, lookup, materialize_if_large
 from halfstar.sources.scratch import materialize, release
 
-_FIXED = ["movie_id", "genres", "n_movie", "movie_mean", "n_genres", "genres_mean", "excess"]
+_GENRES_COLUMNS = ["genres", "n_genres", "genres_mean"]
+
+
+def _cycle(ratings: PairRows, state: DataFrame, setting: Setting) -> tuple[DataFrame, DataFrame]:
+    """New movie and user biases, from each movie's ``excess``, ``genres_bias`` and ``raters``' summed biases."""
+    movie_bias = shrunk_mean("excess - raters - n_movie * genres_bias", "n_movie", setting.penalty)
+    refitted = state.selectExpr("* EXCEPT (raters)", f"{movie_bias} AS movie_bias")
+    offset = f"{setting.weights.movie_part()} + movie_bias + genres_bias"
+    offsets = materialize_if_large(refitted.selectExpr("movie_id", f"{offset} AS offset"))
+    users = aggregate(ratings.join(offsets), ["user_id"], **USER_TOTALS, user_bias=user_bias(setting, "offset"))
+    per_user = materialize_if_large(users)
+    raters = aggregate(ratings.join(per_user.drop(*USER_TOTALS)), ["movie_id"], raters="sum(user_bias)")
+    return materialize(refitted.drop("genres_bias").join(raters, "movie_id")), per_user
 
 
 def backfit(train: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETTING, cycles: int = 10) -> BlendModel:
@@ -25,34 +37,17 @@ def backfit(train: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETT
     """
     if cycles < 1:
         raise ValueError(f"at least one cycle is needed, not {cycles}")
-    weights, penalty = setting.weights, setting.penalty
-    ratings = PairRows(train.select(*PAIR, "rating"))
-    statistics = movie_statistics(ratings.rows, movies)
-    # Per movie: its ratings' total excess over the baseline, and what the other two biases explain of it.
-    state = statistics.selectExpr(
-        "*",
-        f"n_movie * (movie_mean - {weights.baseline('rater_mean')}) AS excess",
-        "0D AS user_bias_sum",
-        "0D AS genres_bias",
-    )
-    movie_bias = shrunk_mean("excess - user_bias_sum - n_movie * genres_bias", "n_movie", penalty)
-    user_bias = shrunk_mean(f"sum(rating - offset) - {sql_double(weights.user)} * sum(rating)", "count(*)", penalty)
-    genres_bias = shrunk_mean("sum(excess - user_bias_sum - n_movie * movie_bias)", "n_genres", penalty)
-
-    superseded = [statistics]
-    for _ in range(cycles):
-        per_movie = materialize(state.selectExpr(*_FIXED, "genres_bias", f"{movie_bias} AS movie_bias"))
-        release(*superseded)
-        offsets = per_movie.selectExpr("movie_id", f"{weights.movie_part()} + movie_bias + genres_bias AS offset")
-        per_user = materialize_if_large(
-            aggregate(ratings.join(offsets), ["user_id"], n_user="count(*)", user_mean="avg(rating)", user_bias=user_bias)
-        )
-        rated = ratings.join(per_user.select("user_id", "user_bias"))
-        from_raters = aggregate(rated, ["movie_id"], user_bias_sum="sum(user_bias)")
-        explained = materialize_if_large(from_raters.join(per_movie.drop("genres_bias"), "movie_id"))
-        per_genres = aggregate(explained, ["genres", "n_genres", "genres_mean"], genres_bias=genres_bias)
-        state = lookup(explained, per_genres.select("genres", "genres_bias"), "genres", match_nulls=True)
-        superseded = [per_movie, per_user, explained]
-
-    movie_table = per_movie.select("movie_id", "genres", "n_movie", "movie_mean", "movie_bias")
-    return BlendModel(per_user, movie_table, per_genres, setting)
+    genres_bias = shrunk_mean("sum(excess - raters - n_movie * movie_bias)", "n_genres", setting.penalty)
+    with PairRows(train.select(*PAIR, "rating")) as ratings:
+        start = (f"{movie_excess(setting.weights)} AS excess", "0D AS raters", "0D AS genres_bias")
+        state = movie_statistics(ratings, movies).selectExpr("*", *start)
+        tables: list[DataFrame] = []
+        for _ in range(cycles):
+            per_movie, per_user = _cycle(ratings, state, setting)
+            per_genres = aggregate(per_movie, _GENRES_COLUMNS, genres_bias=genres_bias)
+            genres_biases = per_genres.select("genres", "genres_bias")
+            state = lookup(per_movie.drop("movie_bias"), genres_biases, "genres", match_nulls=True)
+            # The newest user table may still read the cycle before it, but none earlier.
+            tables += [per_movie, per_user]
+            release(*tables[:-4])
+    return BlendModel(per_user, per_movie.select(*MOVIE_COLUMNS, "movie_bias"), per_genres, setting)

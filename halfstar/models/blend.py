@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.functions.ratings import PAIR
-from halfstar.functions.stats import grand_total, shrunk_mean
+from halfstar.functions.stats import grand_total, shrunk_mean, sql_double
 from halfstar.models.means import movie_statistics
 from halfstar.models.settings import DEFAULT_SETTING, Setting, Weights
 from halfstar.operators.entities import aggregate, stack_entities
@@ -30,6 +30,19 @@ from halfstar.sources.store import Commit, Store
 
 # The biases, in the order in which they are fitted.
 EFFECTS = ("movie", "user", "genres")
+MOVIE_COLUMNS = ["movie_id", "genres", "n_movie", "movie_mean"]
+USER_TOTALS = {"n_user": "count(*)", "user_mean": "sum(rating) / count(*)"}
+
+
+def movie_excess(weights: Weights) -> str:
+    """SQL for a movie's summed rating minus baseline, from its row of ``means.movie_statistics``."""
+    return f"n_movie * (movie_mean - {weights.baseline('rater_mean')})"
+
+
+def user_bias(setting: Setting, offset: str) -> str:
+    """SQL aggregate for a user's bias, given in ``offset`` all that each rating's movie already explains."""
+    residual_sum = f"{sql_double(1 - setting.weights.user)} * sum(rating) - sum({offset})"
+    return shrunk_mean(residual_sum, "count(*)", setting.penalty)
 
 
 @dataclass(frozen=True)
@@ -142,46 +155,40 @@ class BlendFamily(ModelTables):
         return self.attach(test.select(*PAIR, "rating"), "inner").selectExpr(*errors)
 
 
+def _fit_movies(statistics: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """Add each setting's ``excess``, the movie's summed rating minus baseline, and its bias."""
+    columns = []
+    for i, setting in enumerate(settings):
+        columns.append(f"{movie_excess(setting.weights)} AS excess_{i}")
+        columns.append(f"{shrunk_mean(f'excess_{i}', 'n_movie', setting.penalty)} AS movie_bias_{i}")
+    return statistics.selectExpr("*", *columns)
+
+
+def _fit_users(ratings: PairRows, per_movie: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    offsets = (f"{setting.weights.movie_part()} + movie_bias_{i} AS offset_{i}" for i, setting in enumerate(settings))
+    biases = {f"user_bias_{i}": user_bias(setting, f"offset_{i}") for i, setting in enumerate(settings)}
+    return aggregate(ratings.join(per_movie.selectExpr("movie_id", *offsets)), ["user_id"], **USER_TOTALS, **biases)
+
+
+def _fit_genres(ratings: PairRows, per_movie: DataFrame, per_user: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """User biases reach the genres by way of the movies, so no rating row carries a genres string."""
+    sums = {f"raters_{i}": f"sum(user_bias_{i})" for i in range(len(settings))}
+    from_raters = aggregate(ratings.join(per_user.drop(*USER_TOTALS)), ["movie_id"], **sums)
+    biases = {
+        f"genres_bias_{i}": shrunk_mean(f"sum(excess_{i} - n_movie * movie_bias_{i} - raters_{i})", "n_genres", penalty)
+        for i, penalty in enumerate(setting.penalty for setting in settings)
+    }
+    return aggregate(per_movie.join(from_raters, "movie_id"), ["genres", "n_genres", "genres_mean"], **biases)
+
+
 def fit_many(train: DataFrame, movies: DataFrame, settings: Sequence[Setting]) -> BlendFamily:
     """Fit a handful of settings in the same four passes over the ratings. For whole grids see ``models.sweep``."""
-    ratings = PairRows(train.select(*PAIR, "rating"))
-    movie_biases, user_biases = ([f"{effect}_bias_{i}" for i in range(len(settings))] for effect in EFFECTS[:2])
-
-    def biases(effect: str, user_mean: str) -> list[str]:
-        """Every term is linear, so a group's mean residual is the residual of its averaged columns."""
-        expressions = []
-        for i, setting in enumerate(settings):
-            earlier = (f"{other}_bias_{i}" for other in EFFECTS[: EFFECTS.index(effect)])
-            residual = " - ".join([f"{effect}_mean", setting.weights.baseline(user_mean), *earlier])
-            bias = shrunk_mean(f"n_{effect} * ({residual})", f"n_{effect}", setting.penalty)
-            expressions.append(f"{bias} AS {effect}_bias_{i}")
-        return expressions
-
-    per_movie = movie_statistics(ratings.rows, movies).selectExpr("*", *biases("movie", "rater_mean"))
-
-    from_movies = ["genres_mean", "movie_mean", *movie_biases]
-    user_averages = aggregate(
-        ratings.join(per_movie.select("movie_id", *from_movies)),
-        ["user_id"],
-        n_user="count(*)",
-        user_mean="avg(rating)",
-        **{name: f"avg({name})" for name in from_movies},
-    )
-    per_user = materialize(user_averages.selectExpr("user_id", "n_user", "user_mean", *biases("user", "user_mean")))
-
-    # User biases reach the genres by way of the movies, so no rating row carries a genres string.
-    rated = ratings.join(per_user.select("user_id", *user_biases))
-    from_raters = aggregate(rated, ["movie_id"], **{name: f"avg({name})" for name in user_biases})
-    averaged = ["movie_mean", "rater_mean", *movie_biases, *user_biases]
-    genres_averages = aggregate(
-        per_movie.join(from_raters, "movie_id"),
-        ["genres", "n_genres", "genres_mean"],
-        **{name: f"sum(n_movie * {name}) / sum(n_movie)" for name in averaged},
-    )
-    per_genres = genres_averages.selectExpr("genres", "n_genres", "genres_mean", *biases("genres", "rater_mean"))
-
-    movie_table = per_movie.select("movie_id", "genres", "n_movie", "movie_mean", *movie_biases)
-    return BlendFamily(per_user, movie_table, materialize(per_genres), tuple(settings))
+    with PairRows(train.select(*PAIR, "rating")) as ratings:
+        per_movie = _fit_movies(movie_statistics(ratings, movies), settings)
+        per_user = materialize(_fit_users(ratings, per_movie, settings))
+        per_genres = materialize(_fit_genres(ratings, per_movie, per_user, settings))
+    biases = (f"movie_bias_{i}" for i in range(len(settings)))
+    return BlendFamily(per_user, per_movie.select(*MOVIE_COLUMNS, *biases), per_genres, tuple(settings))
 
 
 def fit(train: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETTING) -> BlendModel:

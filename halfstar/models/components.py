@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,14 @@ from halfstar.operators.batches import to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import PairRows, lookup, materialize_if_large
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
+from halfstar.sources.tables import small_table
 
 # Smaller deviations are floating-point noise around an exact zero.
 _ZERO_DEVIATION = 1e-12
 # Directions whose squared length is a smaller part than this of the largest are noise too.
 _NEGLIGIBLE = 1e-11
 _SPARE_VECTORS = 5
+_SCHEMA = "component int, movie_id bigint, loading double, variance_share double"
 
 
 def centred_cells(ratings: DataFrame, around: str) -> DataFrame:
@@ -74,61 +77,64 @@ def _extend(cells: PairRows, basis: DataFrame, first: int, width: int) -> DataFr
     return extended
 
 
-def principal_components(
-    ratings: DataFrame, n_components: int = 5, tolerance: float = 0.01, max_steps: int = 40, seed: int = 1
-) -> DataFrame:
-    """Every movie's ``loading`` on each leading ``component``, with that component's ``variance_share``.
+def _leading(symmetric: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``n`` of the largest eigenvalues that are not negligible, falling, and their eigenvectors."""
+    values, vectors = np.linalg.eigh(symmetric)
+    chosen = np.flatnonzero(values > _NEGLIGIBLE * values[-1])[::-1][:n]
+    return values[chosen], vectors[:, chosen]
 
-    Rated cells are centred on their movie's average and all others are 0. Each share is within
-    the relative ``tolerance`` of an exact one. Components without variance are left out.
-    """
-    cells = PairRows(materialize(centred_cells(ratings, "movie_id")))
-    width = n_components + _SPARE_VECTORS
-    # Random vectors that lean toward the movies with the most variance start close to the answer.
-    start = ", ".join(f"sum(residual * residual) * {hashed_uniform('movie_id', seed, i)}" for i in range(width))
-    energies = aggregate(cells.rows, ["movie_id"], energy="sum(residual * residual)", entries=f"array({start})")
-    stored, measured = materialize_and_measure(energies, total="sum(energy)")
-    vectors = stored.selectExpr("bigint(movie_id) AS movie_id", "entries")
 
-    # `vectors` holds `size` orthonormal vectors, on which AᵀA acts as `projected`, then `width` new ones.
+def _lanczos(
+    cells: PairRows, vectors: DataFrame, width: int, n: int, tolerance: float, max_steps: int
+) -> tuple[np.ndarray, DataFrame]:
+    """The ``n`` leading eigenvalues and eigenvectors of AᵀA, from ``width`` stored start vectors."""
+    # `vectors` holds `size` orthonormal vectors, on which AᵀA acts as `projected`, and then `width` new ones.
     size, projected = 0, np.zeros((0, 0))
-    variances, directions = np.zeros(0), np.zeros((0, 0))
-    for step in range(max_steps + 1 if measured["total"] else 0):
-        products = _inner_products(vectors, width)
-        overlap, among_new = products[:size], products[size:]
+    for step in count():
+        overlap, among_new = np.split(_inner_products(vectors, width), [size])
         remainder = among_new - overlap.T @ overlap
         lengths, axes = np.linalg.eigh(remainder)
         is_new = lengths > _NEGLIGIBLE * among_new.diagonal().max()
-        if size:
+        if step:
             projected = np.pad(projected, (0, width))
             projected[:, -width:], projected[-width:] = overlap, overlap.T
-            variances, directions = _leading(projected, n_components)
+            values, directions = _leading(projected, n)
             misfits = np.einsum("ik,ij,jk->k", directions[-width:], remainder, directions[-width:])
-            if not is_new.any() or (misfits <= (tolerance * variances) ** 2).all():
-                break
-        if step == max_steps:
-            warnings.warn(f"principal components did not reach the tolerance in {max_steps} steps", stacklevel=2)
-            break
+            is_settled = not is_new.any() or (misfits <= (tolerance * values) ** 2).all()
+            if not is_settled and step >= max_steps:
+                warnings.warn(f"principal components did not reach the tolerance in {step} steps", stacklevel=3)
+            if is_settled or step >= max_steps:
+                return values, _combine(vectors, np.pad(directions, ((0, width), (0, 0))))
         normalise = axes[:, is_new] / np.sqrt(lengths[is_new])
-        basis = _combine(vectors, np.block([[np.eye(size), -overlap @ normalise], [np.zeros((width, size)), normalise]]))
-        width = int(is_new.sum())
-        vectors = _extend(cells, basis, size, width)
-        release(stored)
-        stored, size = vectors, size + width
-    release(cells.rows)
+        to_basis = np.hstack([np.eye(size + width, size), np.vstack([-overlap @ normalise, normalise])])
+        previous, width = vectors, int(is_new.sum())
+        vectors = _extend(cells, _combine(previous, to_basis), size, width)
+        size += width
+        release(previous)
+
 
+def principal_components(
+    ratings: DataFrame, n_components: int = 5, tolerance: float = 0.01, max_steps: int = 40, seed: int = 1
+) -> DataFrame:
+    """Every movie's ``loading`` on each leading ``component``, with that component's ``variance_share``.
+
+    Rated cells are centred on their movie's average and all others are 0. Each share is within
+    the relative ``tolerance`` of an exact one. Components without variance are left out.
+    """
+    centred = materialize(centred_cells(ratings, "movie_id").selectExpr("user_id", "bigint(movie_id)", "residual"))
+    width = n_components + _SPARE_VECTORS
+    # Random vectors that lean toward the movies with the most variance start closer to the answer.
+    entries = (f"sqrt(energy) * {hashed_uniform('movie_id', seed, i)}" for i in range(width))
+    energies = aggregate(centred, ["movie_id"], energy="sum(residual * residual)")
+    start, measured = materialize_and_measure(
+        energies.selectExpr("*", f"array({', '.join(entries)}) AS entries"), total="sum(energy)"
+    )
+    if not measured["total"]:
+        return small_table(ratings.sparkSession, [], _SCHEMA)
+    with PairRows(centred) as cells:
+        variances, loadings = _lanczos(cells, start, width, n_components, tolerance, max_steps)
+    release(centred)
     shares = ", ".join(sql_double(variance / measured["total"]) for variance in variances)
-    loadings = _combine(vectors, np.pad(directions, ((0, width), (0, 0))))
     return loadings.selectExpr("movie_id", "posexplode(entries) AS (position, loading)").selectExpr(
-        "position + 1 AS component",
-        "movie_id",
-        "loading",
-        f"double(get(array({shares}), position)) AS variance_share",
+        "position + 1 AS component", "movie_id", "loading", f"array({shares})[position] AS variance_share"
     )
-
-
-def _leading(symmetric: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``n`` of the largest eigenvalues that are not negligible, falling, and their eigenvectors."""
-    values, vectors = np.linalg.eigh(symmetric)
-    chosen = np.flatnonzero(values > _NEGLIGIBLE * values[-1])[::-1][:n]
-    return values[chosen], vectors[:, chosen]

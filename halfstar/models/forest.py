@@ -87,7 +87,7 @@ def fit_forest(train: DataFrame, movies: DataFrame, n_trees: int = 12, depth: in
     (users, measured), rated = concurrently(
         spark,
         partial(materialize_and_measure, per_user, overall_mean="sum(n_user * user_mean) / sum(n_user)"),
-        lambda: materialize(movie_means(train, movies).drop("genres", "genres_id")),
+        lambda: materialize(movie_means(train, movies).drop("genres")),
     )
     if measured["overall_mean"] is None:
         return ForestModel(users, rated, 0.0, None)

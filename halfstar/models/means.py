@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS, has_plausible_time
+from halfstar.functions.ratings import RATING_COLUMNS, has_plausible_time
 from halfstar.models.settings import Weights
 from halfstar.operators.entities import aggregate, with_genres
 from halfstar.operators.joins import PairRows, lookup, materialize_if_large, with_catalog
@@ -17,65 +15,31 @@ from halfstar.sources.scratch import materialize, release
 MEANS = ["genres_mean", "movie_mean", "user_mean"]
 
 
-def user_means(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``user_mean`` of every user, separately for each value of the columns ``by``."""
-    return aggregate(train, [*by, "user_id"], user_mean="avg(rating)")
-
+def user_means(train: DataFrame) -> DataFrame:
+    """The ``user_mean`` of every user."""
+    return aggregate(train, ["user_id"], user_mean="avg(rating)")
 
-def movie_means(train: DataFrame, movies: DataFrame, by: Sequence[str] = (), **others: str) -> DataFrame:
-    """Per rated movie: ``genres``, the movie's and the genres' count and mean, and any other aggregates.
 
-    ``genres_id``, the smallest movie id with that string, is a narrow and never null stand-in for it.
-    """
-    totals = aggregate(train, [*by, "movie_id"], n_movie="count(*)", rating_sum="sum(rating)", **others)
+def movie_means(train: DataFrame, movies: DataFrame, **others: str) -> DataFrame:
+    """Per rated movie: ``genres``, the movie's and the genres' count and mean, and any other aggregates."""
+    totals = aggregate(train, ["movie_id"], n_movie="count(*)", rating_sum="sum(rating)", **others)
     per_movie = materialize_if_large(with_genres(totals, movies))
-    per_genres = aggregate(
-        per_movie,
-        [*by, "genres"],
-        genres_id="min(movie_id)",
-        n_genres="sum(n_movie)",
-        genres_mean="sum(rating_sum) / sum(n_movie)",
-    )
-    joined = lookup(per_movie, per_genres, [*by, "genres"], match_nulls=True)
+    per_genres = aggregate(per_movie, ["genres"], n_genres="sum(n_movie)", genres_mean="sum(rating_sum) / sum(n_movie)")
+    joined = lookup(per_movie, per_genres, "genres", match_nulls=True)
     return joined.selectExpr("* EXCEPT (rating_sum)", "rating_sum / n_movie AS movie_mean")
 
 
-def movie_statistics(train: DataFrame, movies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def movie_statistics(train: PairRows, movies: DataFrame) -> DataFrame:
     """:func:`movie_means`, stored, with ``rater_mean``: the average over a movie's ratings of their users' means.
 
     From these few numbers a movie's bias follows for any weights and penalty, without the ratings.
     """
-    users = materialize_if_large(user_means(train, by))
-    rated = lookup(train.select(*by, *PAIR, "rating"), users, [*by, "user_id"], "inner")
-    statistics = materialize(movie_means(rated, movies, by, rater_mean="avg(user_mean)"))
+    users = materialize_if_large(user_means(train.rows))
+    statistics = materialize(movie_means(train.join(users), movies, rater_mean="sum(user_mean) / count(*)"))
     release(users)
     return statistics
 
 
-def listing_statistics(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`movie_statistics`, per movie and ``genres``, for rows that carry their own genres string.
-
-    A movie that an export lists twice may have two. ``movie_genres_mean`` averages their means over its ratings.
-    """
-    users = materialize_if_large(user_means(train, by))
-    rated = lookup(train, users, [*by, "user_id"], "inner")
-    totals = aggregate(rated, [*by, "movie_id", "genres"], n="count(*)", total="sum(rating)", raters="sum(user_mean)")
-    listings = materialize(totals.withColumn("listing_id", F.monotonically_increasing_id()))
-    release(users)
-    per_genres = aggregate(listings, [*by, "genres"], genres_id="min(listing_id)", genres_mean="sum(total) / sum(n)")
-    listed = lookup(listings, per_genres, [*by, "genres"], match_nulls=True)
-    per_movie = aggregate(
-        listed,
-        [*by, "movie_id"],
-        n_movie="sum(n)",
-        movie_mean="sum(total) / sum(n)",
-        rater_mean="sum(raters) / sum(n)",
-        movie_genres_mean="sum(n * genres_mean) / sum(n)",
-    )
-    own = listed.select(*by, "movie_id", "genres", "genres_id", "genres_mean")
-    return materialize(lookup(own, per_movie, [*by, "movie_id"], "inner"))
-
-
 def with_baseline(train: DataFrame, movies: DataFrame, weights: Weights) -> DataFrame:
     """Every training row with the three means of its groups, itself included, and their blend ``baseline``."""
     per_user = materialize_if_large(user_means(train))

@@ -15,33 +15,37 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
-from halfstar.models.means import listing_statistics, movie_statistics
 from halfstar.models.settings import PENALTY_GRID, Weights, check_penalty
+from halfstar.models.trials import STATISTICS, Trial, with_statistics
 from halfstar.operators.batches import group_starts, number_groups, to_matrix, to_vectors, whole_groups
 from halfstar.operators.entities import aggregate
-from halfstar.operators.joins import HotKeys, lookup
-from halfstar.session import concurrently, shuffle_partitions
+from halfstar.operators.joins import HotKeys
+from halfstar.session import shuffle_partitions
 
 SETTING = ["model", "lam_movie", "lam_user", "lam_genres"]
 
-_USER = ["user_id", "trial", "_salt"]
 _GENRES = ["genres_id", "trial"]
-_ERRORS = (
-    "trial int, test_set int, n_tested bigint, "
-    "model int, lam_movie double, lam_user double, lam_genres double, squared_error double"
+_SUMS_SCHEMA = "genres_id bigint, trial bigint, sums array<double>"
+_ERRORS_SCHEMA = (
+    "part int, n_tested bigint, model int, lam_movie double, lam_user double, lam_genres double, squared_error double"
 )
-_ROWS_PER_STEP = 30_000
+# What a row is to a trial. Its test parts have the roles 1, 2 and so on.
+_UNUSED, _STAND_IN, _TRAIN = -2, -1, 0
+_ROWS_PER_STEP = 20_000
 # A task hands on its sums per genres string when they have grown to this many numbers.
 _MAX_HELD_SUMS = 16_000_000
 
+Columns = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -65,101 +69,102 @@ class Grid:
         return [(model, m, u) for model in self.weight_sets for m in self.penalties for u in self.later_penalties(m)]
 
 
-def single_trial(train: DataFrame, *tests: DataFrame) -> DataFrame:
-    """One training set and its test sets, numbered from 1, in the form that :func:`sweep` takes."""
-    sides = (rows.selectExpr("*", "0 AS trial", f"{number} AS test_set") for number, rows in enumerate([train, *tests]))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
-
-
 def sweep(
-    trials: DataFrame, movies: DataFrame | None, grid: Grid, by: Sequence[str] = (), n_test_sets: int = 1
+    ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], grid: Grid, per_part: bool = False
 ) -> DataFrame:
     """``n_tested`` and ``rmse`` per setting of the grid, wherever any row could be tested.
 
-    ``trials`` holds ratings with a ``trial`` number and a ``test_set`` number. Each trial is
-    fitted to its rows with test set 0, and tests those of its other rows whose user and movie
-    occur among them. Errors are pooled over ``trial`` and ``test_set`` unless named in ``by``.
-    Without a catalog ``movies``, each row must carry its own ``genres``.
+    ``ratings`` carry their ``part``. A trial tests the rows whose user and movie it has trained on,
+    and the errors of all trials are pooled unless they are wanted ``per_part``. Without a catalog
+    ``movies``, each row must carry its own ``genres``.
     """
-    spark = trials.sparkSession
-    rows = trials.select("trial", "test_set", *PAIR, "rating", *(["genres"] if movies is None else []))
-    hot_users = HotKeys(rows, ["trial", "user_id"])
-    described, _ = concurrently(spark, partial(_describe, rows, movies), partial(bool, hot_users))
+    rows = ratings.select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
+    hot_users = HotKeys(rows, "user_id")
     errors = (
-        _divide_hot_users(described, hot_users)
-        .repartition(shuffle_partitions(spark), *_USER)
+        _divide_hot_users(with_statistics(rows, movies, trials, hot_users), trials, hot_users)
+        .repartition(shuffle_partitions(rows.sparkSession), "user_id", "_salt")
         .sortWithinPartitions("user_id")
-        .mapInArrow(partial(_fit_users, grid, n_test_sets), "genres_id bigint, trial bigint, sums array<double>")
+        .mapInArrow(partial(_fit_users, trials, grid), _SUMS_SCHEMA)
         .repartition(*_GENRES)
         .sortWithinPartitions(*_GENRES)
-        .mapInArrow(partial(_fit_genres, grid), _ERRORS)
+        .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
     )
     pooled = "sqrt(greatest(sum(squared_error), 0) / sum(n_tested))"
-    return aggregate(errors, [*by, *SETTING], n_tested="sum(n_tested)", rmse=pooled)
-
+    return aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
 
-def _describe(rows: DataFrame, movies: DataFrame | None) -> DataFrame:
-    """Swap each row's movie for that movie's training statistics, dropping rows whose movie has none."""
-    train = rows.where("test_set = 0")
-    if movies is None:
-        statistics, keys = listing_statistics(train, ["trial"]), ["movie_id", "genres"]
-    else:
-        statistics, keys = movie_statistics(train, movies, ["trial"]).drop("genres", "n_genres"), ["movie_id"]
-    return lookup(rows, statistics, ["trial", *keys], "inner", match_nulls=movies is None).drop(*keys)
 
+def _divide_hot_users(rows: DataFrame, trials: Sequence[Trial], hot: HotKeys) -> DataFrame:
+    """Add ``_salt``, and ``weight``: for how many training ratings a row counts in its user's mean and bias.
 
-def _divide_hot_users(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``_salt``, and ``n_trained``: how many training ratings a row stands for in its user's mean and bias.
-
-    A hot user's rows are divided among many tasks. Each part is given the same few
-    stand-ins for the user's whole history: its averages per movie popularity. These
-    give exactly the same bias, since every other term is linear.
+    A hot user's rows are divided among many tasks, and have no weight there. Instead each task
+    gets the same few stand-ins for the user's whole history: its averages per movie popularity.
+    These give exactly the same bias, since every other term is linear.
     """
-    is_train = F.expr("test_set = 0")
     if not hot:
-        return rows.selectExpr("*", "0 AS _salt", "bigint(test_set = 0) AS n_trained")
+        return rows.selectExpr("*", "0 AS _salt", "1L AS weight")
+    width = len(STATISTICS)
+    entries = rows.where(hot.is_hot()).selectExpr("*", f"explode(sequence(0, size(statistics) - 1, {width})) AS start")
+    unpacked = entries.selectExpr("*", *(f"statistics[start + {i}] AS {name}" for i, name in enumerate(STATISTICS)))
+    training_parts = ", ".join(f"array({', '.join(map(str, trial.train))})" for trial in trials)
     stand_ins = aggregate(
-        rows.where(is_train & hot.is_hot()),
-        ["trial", "user_id", "n_movie"],
-        n_trained="count(*)",
+        unpacked.where(f"array_contains(array({training_parts})[int(trial)], part)"),
+        ["user_id", *STATISTICS[:2]],
+        part=str(_STAND_IN),
+        rating="avg(rating)",
         genres_id="min(genres_id)",
-        test_set="-1",
-        **{name: f"avg({name})" for name in rows.columns if name == "rating" or name.endswith("_mean")},
+        statistics=f"array({', '.join([*STATISTICS[:2], *(f'avg({name})' for name in STATISTICS[2:])])})",
+        weight="count(*)",
     )
-    salted = hot.salt(rows).withColumn("n_trained", (is_train & ~hot.is_hot()).cast("long"))
-    return salted.unionByName(hot.replicate(stand_ins))
+    salted = hot.salt(rows).withColumn("weight", F.when(hot.is_hot(), 0).otherwise(1))
+    return salted.unionByName(hot.replicate(stand_ins.drop(*STATISTICS[:2])))
+
+
+def _unpack(trials: Sequence[Trial], rows: pa.Table) -> Columns:
+    """One entry for each row and each trial that uses it, with the row's ``role`` in that trial."""
+    roles = np.full((len(trials), max(max(trial.parts) for trial in trials) + 2), _UNUSED)
+    roles[:, _STAND_IN] = _STAND_IN
+    for number, trial in enumerate(trials):
+        roles[number, trial.parts] = [_TRAIN] * len(trial.train) + list(range(1, len(trial.tests) + 1))
+
+    statistics = pc.list_flatten(rows["statistics"]).to_numpy().reshape(-1, len(STATISTICS))
+    source = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["statistics"]).to_numpy() // len(STATISTICS))
+    trial = statistics[:, 0].astype(np.int64)
+    role = roles[trial, rows["part"].to_numpy()[source]]
+    used = role != _UNUSED
+    of_row = {name: rows[name].to_numpy()[source[used]] for name in ("user_id", "_salt", "genres_id", "rating", "weight")}
+    return of_row | dict(zip(STATISTICS, statistics[used].T)) | {"trial": trial[used], "role": role[used]}
 
 
-def _residuals(grid: Grid, rows: pa.Table, user: np.ndarray) -> Iterator[np.ndarray]:
+def _residuals(grid: Grid, rows: Columns, user: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
     """For each user fit, what the baseline and the movie and user biases leave of every rating."""
-    column = {name: rows[name].to_numpy().astype(float) for name in rows.column_names}
-    rating, n_trained, n_movie, movie_mean = (column[name] for name in ("rating", "n_trained", "n_movie", "movie_mean"))
-    movie_genres_mean = column.get("movie_genres_mean", column["genres_mean"])
-    n_user = np.maximum(np.bincount(user, n_trained), 1)
-    user_mean = (np.bincount(user, n_trained * rating) / n_user)[user]
+    rating, n_movie, movie_mean = rows["rating"], rows["n_movie"].copy(), rows["movie_mean"]
+    n_user = np.maximum(np.bincount(user, weight), 1)
+    user_mean = (np.bincount(user, weight * rating) / n_user)[user]
     for w in grid.weight_sets.values():
-        excess = rating - (w.genres * column["genres_mean"] + w.movie * movie_mean + w.user * user_mean)
-        movie_baseline = w.genres * movie_genres_mean + w.movie * movie_mean + w.user * column["rater_mean"]
+        excess = rating - (w.genres * rows["genres_mean"] + w.movie * movie_mean + w.user * user_mean)
+        movie_baseline = w.genres * rows["movie_genres_mean"] + w.movie * movie_mean + w.user * rows["rater_mean"]
         movie_excess = n_movie * (movie_mean - movie_baseline)
         for lam_movie in grid.penalties:
             after_movie = excess - movie_excess / (n_movie + lam_movie)
-            user_excess = np.bincount(user, n_trained * after_movie)
+            user_excess = np.bincount(user, weight * after_movie)
             for lam_user in grid.later_penalties(lam_movie):
                 yield after_movie - (user_excess / (n_user + lam_user)).take(user)
 
 
-def _genres_sums(grid: Grid, n_test_sets: int, rows: pa.Table) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+def _genres_sums(grid: Grid, n_tests: int, rows: Columns) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
     """Per genres group and trial, a flattened matrix of sums.
 
     Its first row counts and each further row adds up one residual. Its columns are the
-    sum over training and then, for each test set, the sum and the sum of squares.
+    sum over training and then, for each test part, the sum and the sum of squares.
     """
-    user, _ = number_groups(rows, _USER)
-    group, keys = number_groups(rows, _GENRES)
-    test_set, size = rows["test_set"].to_numpy(), len(keys)
-    is_known = np.bincount(user, rows["n_trained"].to_numpy())[user] > 0
-    train_group = np.where(test_set == 0, group, size)
-    tests = [np.flatnonzero(is_known & (test_set == number)) for number in range(1, n_test_sets + 1)]
+    role = rows["role"]
+    user, _ = number_groups(rows["user_id"], rows["_salt"], rows["trial"])
+    group, keys = number_groups(*(rows[name] for name in _GENRES))
+    weight = np.where(role <= _TRAIN, rows["weight"], 0.0)
+    is_known = np.bincount(user, weight)[user] > 0
+    size = len(keys)
+    train_group = np.where(role == _TRAIN, group, size)
+    tests = [np.flatnonzero(is_known & (role == number)) for number in range(1, n_tests + 1)]
     test_groups = [group[tested] for tested in tests]
 
     def sums(x: np.ndarray) -> list[np.ndarray]:
@@ -169,14 +174,15 @@ def _genres_sums(grid: Grid, n_test_sets: int, rows: pa.Table) -> Iterator[tuple
             columns += [np.bincount(test_group, values, size), np.bincount(test_group, values * values, size)]
         return columns
 
-    totals = np.array([sums(np.ones(rows.num_rows)), *map(sums, _residuals(grid, rows, user))])
-    return zip(map(tuple, keys.tolist()), totals.reshape(-1, size).T.copy())
+    totals = np.concatenate([sums(np.ones(len(role))), *map(sums, _residuals(grid, rows, user, weight))], dtype=float)
+    return zip(map(tuple, keys.tolist()), totals.T.copy())
 
 
-def _fit_users(grid: Grid, n_test_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_users(trials: Sequence[Trial], grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a task's rows, sorted by user, into partial sums per genres group."""
+    n_tests = max(len(trial.tests) for trial in trials)
+    max_held = _MAX_HELD_SUMS // ((1 + 2 * n_tests) * len(grid.user_fits()) + 32)
     held: dict[tuple[int, int], np.ndarray] = {}
-    max_held = _MAX_HELD_SUMS // ((1 + 2 * n_test_sets) * len(grid.user_fits()))
 
     def flush() -> Iterator[pa.RecordBatch]:
         while held:
@@ -184,7 +190,7 @@ def _fit_users(grid: Grid, n_test_sets: int, batches: Iterator[pa.RecordBatch])
             yield pa.record_batch([*np.array(keys).T, to_vectors(np.array(sums))], [*_GENRES, "sums"])
 
     for rows in whole_groups(batches, ["user_id"], _ROWS_PER_STEP):
-        for key, sums in _genres_sums(grid, n_test_sets, rows):
+        for key, sums in _genres_sums(grid, n_tests, _unpack(trials, rows)):
             held[key] = held.get(key, 0) + sums
         if len(held) > max_held:
             yield from flush()
@@ -206,22 +212,21 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, in
         yield current, total
 
 
-def _fit_genres(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a task's genres groups into partial squared errors per trial, test set and setting."""
+def _fit_genres(trials: Sequence[Trial], grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's genres groups into partial squared errors per test part and setting."""
     fits = grid.user_fits()
     lam_genres = np.array([grid.later_penalties(lam_movie) for _, lam_movie, _ in fits], float)
     n_tested, squared_error = Counter(), Counter()
     for (_, trial), sums in _added_up(batches):
         train, *tests = sums.reshape(len(fits) + 1, -1).T[..., None]
-        bias = train[1:] / (train[0] + lam_genres)
-        for number, (test, squares) in enumerate(zip(tests[::2], tests[1::2]), start=1):
+        bias = train[1:] / np.maximum(train[0] + lam_genres, 1)
+        for part, test, squares in zip(trials[trial].tests, tests[::2], tests[1::2]):
             if n := int(test[0, 0]):
-                n_tested[trial, number] += n
-                squared_error[trial, number] += squares[1:] + bias * (n * bias - 2 * test[1:])
+                n_tested[part] += n
+                squared_error[part] += squares[1:] + bias * (n * bias - 2 * test[1:])
 
     model, lam_movie, lam_user = np.repeat(np.array(fits, float), lam_genres.shape[1], axis=0).T
     settings = dict(zip(SETTING, [model.astype(np.int32), lam_movie, lam_user, lam_genres.ravel()]))
-    for (trial, number), errors in squared_error.items():
-        constants = {"trial": np.int32(trial), "test_set": np.int32(number), "n_tested": n_tested[trial, number]}
-        repeated = {name: np.full(errors.size, value) for name, value in constants.items()}
-        yield pa.record_batch(repeated | settings | {"squared_error": errors.ravel()})
+    for part, errors in squared_error.items():
+        constants = {"part": np.full(errors.size, part, np.int32), "n_tested": np.full(errors.size, n_tested[part])}
+        yield pa.record_batch(constants | settings | {"squared_error": errors.ravel()})

@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import PAIR, has_plausible_time, rating_date
 from halfstar.functions.stats import sql_double
 from halfstar.models.settings import DEFAULT_SETTING, EQUAL_WEIGHTS, PENALTY_GRID, WEIGHT_SETS, Setting, Weights
-from halfstar.models.sweep import Grid, single_trial, sweep
+from halfstar.models.sweep import Grid, sweep
+from halfstar.models.trials import Trial, numbered_parts
 from halfstar.operators.entities import aggregate
 from halfstar.operators.ranking import lowest_per_group, mark_lowest
 from halfstar.sources.tables import small_table
 
+_HOLD_OUT = [Trial(train=[0], tests=[1])]
 
-def _curves(trials: DataFrame, movies: DataFrame | None, grid: Grid) -> DataFrame:
+
+def _curves(parts: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], grid: Grid) -> DataFrame:
     """One row per ``model`` and ``lam`` of the grid, computed now, with the error pooled over all trials."""
     # The grid, not the data, decides how many rows there are.
-    errors = {(row.model, row.lam_movie): (row.n_tested, row.rmse) for row in sweep(trials, movies, grid).collect()}
+    found = sweep(parts, movies, trials, grid).collect()
+    errors = {(row.model, row.lam_movie): (row.n_tested, row.rmse) for row in found}
     rows = [(model, float(lam), *errors.get((model, lam), (0, None))) for model, lam, _ in grid.user_fits()]
-    return small_table(trials.sparkSession, rows, "model int, lam double, n_tested bigint, rmse double")
+    return small_table(parts.sparkSession, rows, "model int, lam double, n_tested bigint, rmse double")
 
 
 def error_curves(
@@ -36,7 +40,7 @@ def error_curves(
 
     Without a catalog ``movies``, the rows must carry their own ``genres``.
     """
-    return _curves(single_trial(train, test), movies, Grid(weight_sets, penalties))
+    return _curves(numbered_parts(train, test), movies, _HOLD_OUT, Grid(weight_sets, penalties))
 
 
 def best_settings(curves: DataFrame, weight_sets: Mapping[int, Weights] = WEIGHT_SETS) -> DataFrame:
@@ -62,11 +66,12 @@ def tune_then_test(
 
     The error on the rows that made the choice is optimistic; the other is not.
     """
+    parts, trials = numbered_parts(train, tuning, test), [Trial(train=[0], tests=[1, 2])]
     errors = aggregate(
-        sweep(single_trial(train, tuning, test), movies, Grid(weight_sets, penalties), ["test_set"], n_test_sets=2),
+        sweep(parts, movies, trials, Grid(weight_sets, penalties), per_part=True),
         ["model", "lam_movie"],
-        tune_rmse="max(rmse) FILTER (WHERE test_set = 1)",
-        test_rmse="max(rmse) FILTER (WHERE test_set = 2)",
+        tune_rmse="max(rmse) FILTER (WHERE part = 1)",
+        test_rmse="max(rmse) FILTER (WHERE part = 2)",
     )
     chosen = lowest_per_group(errors, [], "tune_rmse", ["model", "lam_movie", "test_rmse"])
     return chosen.selectExpr("model", "lam_movie AS lam", "tune_rmse", "test_rmse")
@@ -80,7 +85,7 @@ def best_separate_penalties(
     penalties: Sequence[float] = PENALTY_GRID,
 ) -> DataFrame:
     """The best of all triples ``lam_movie``, ``lam_user``, ``lam_genres`` and its ``rmse``; no row without tests."""
-    errors = sweep(single_trial(train, test), movies, Grid({1: weights}, penalties, separate=True))
+    errors = sweep(numbered_parts(train, test), movies, _HOLD_OUT, Grid({1: weights}, penalties, separate=True))
     triple = ["lam_movie", "lam_user", "lam_genres"]
     return errors.select(*triple, "rmse").orderBy("rmse", *triple).limit(1)
 
@@ -96,24 +101,21 @@ def cross_validate(
 
     The fold is ``(user_id + movie_id) mod n_folds``, so repeats of a pair never sit on both sides.
     """
-    if n_folds < 2:
-        raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
-    fold = f"pmod(pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds}), {n_folds})"
-    copies = ratings.selectExpr(*PAIR, "rating", f"{fold} AS fold", f"explode(sequence(0, {n_folds - 1})) AS trial")
-    curve = _curves(copies.selectExpr("*", "int(trial = fold) AS test_set"), movies, Grid({1: weights}, penalties))
+    trials = [Trial([other for other in range(n_folds) if other != fold], [fold]) for fold in range(n_folds)]
+    folds = ratings.selectExpr("*", f"int(pmod(pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds}), {n_folds})) AS part")
+    curve = _curves(folds, movies, trials, Grid({1: weights}, penalties))
     return mark_lowest(curve.drop("model"), "rmse", "lam")
 
 
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """For every UTC year with ratings, the error of a model that was trained on the earlier years only."""
-    dated = ratings.where(has_plausible_time()).select(*PAIR, "rating", F.year(rating_date()).alias("year"))
+    dated = ratings.where(has_plausible_time()).select(*PAIR, "rating", F.year(rating_date()).alias("part"))
     # Plausible times span 130 years.
-    sizes = dict(sorted(dated.groupBy("year").count().collect()))
+    sizes = dict(sorted(dated.groupBy("part").count().collect()))
+    years, errors = list(sizes), {}
+    if trials := [Trial(years[:i], [year]) for i, year in enumerate(years) if i]:
+        found = sweep(dated, movies, trials, Grid({1: setting.weights}, [setting.penalty]), per_part=True).collect()
+        errors = {row.part: (row.n_tested, row.rmse) for row in found}
     n_earlier = accumulate(sizes.values(), initial=0)
-    totals = small_table(ratings.sparkSession, zip(sizes, n_earlier), "trial int, n_train bigint")
-    copies = dated.withColumn("trial", F.explode(F.lit(list(sizes)).cast("array<int>"))).where("trial >= year")
-    trials = copies.selectExpr("*", "int(trial = year) AS test_set")
-    errors = sweep(trials, movies, Grid({1: setting.weights}, [setting.penalty]), ["trial"])
-    return totals.join(errors, "trial", "left").selectExpr(
-        "trial AS test_year", "n_train", "zeroifnull(n_tested) AS n_tested", "rmse"
-    )
+    rows = [(year, n_train, *errors.get(year, (0, None))) for year, n_train in zip(years, n_earlier)]
+    return small_table(ratings.sparkSession, rows, "test_year int, n_train bigint, n_tested bigint, rmse double")

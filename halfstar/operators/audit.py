@@ -15,8 +15,8 @@ from halfstar.functions.ratings import (
     rating_is_on_scale,
 )
 from halfstar.functions.stats import grand_total
-from halfstar.operators.entities import add_up
-from halfstar.operators.joins import lookup
+from halfstar.operators.entities import add_up, aggregate
+from halfstar.operators.joins import lookup, materialize_if_large
 
 
 def _rated_movies(ratings: DataFrame) -> DataFrame:
@@ -72,9 +72,10 @@ def compare_sides(train: DataFrame, probe: DataFrame) -> DataFrame:
 
     ``n_leaked`` counts the held-out rows whose user and movie also occur together in training.
     """
-    # A pair has one such row per rating value at most, and training is reduced to distinct pairs.
-    probe_cells = probe.groupBy(*PAIR, "rating").agg(F.count("*").alias("n_leaked"))
-    leaked = probe_cells.join(train.select(*PAIR).distinct(), PAIR, "left_semi").drop(*PAIR)
+    probe_pairs = materialize_if_large(probe.select(*PAIR).distinct())
+    shared_pairs = lookup(train.select(*PAIR), probe_pairs, PAIR, "left_semi").distinct()
+    # Counting first leaves a pair at most one row per rating value.
+    leaked = aggregate(probe, [*PAIR, "rating"], n_leaked="count(*)").join(shared_pairs, PAIR, "left_semi").drop(*PAIR)
     terms = (
         train.select("rating", F.lit(1).alias("n_train"))
         .unionByName(probe.select("rating", F.lit(1).alias("n_probe")), allowMissingColumns=True)

@@ -22,16 +22,15 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def number_groups(rows: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Number the different combinations of integer keys from 0: each row's number, and each number's keys."""
-    columns = [rows[key].to_numpy() for key in keys]
-    combined = np.zeros(rows.num_rows, np.int64)
-    for column in columns:
-        codes, values = pd.factorize(column)
+def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the combinations of integer keys in order of appearance: each row's number, and each number's keys."""
+    combined = np.zeros(len(keys[0]), np.int64)
+    for key in keys:
+        codes, values = pd.factorize(key)
         combined = combined * len(values) + codes
     numbers, combinations = pd.factorize(combined)
     group_keys = np.empty((len(combinations), len(keys)), np.int64)
-    group_keys[numbers] = np.column_stack(columns)
+    group_keys[numbers] = np.column_stack(keys)
     return numbers, group_keys
 
 

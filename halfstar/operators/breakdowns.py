@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.labels import genre_labels
 from halfstar.functions.ratings import rating_date
 from halfstar.functions.stats import grand_total, power_of_two_band, shrunk_mean
-from halfstar.operators.entities import add_up, rating_totals
+from halfstar.operators.entities import add_up, aggregate, rating_totals
 from halfstar.operators.joins import lookup, materialize_if_large
-from halfstar.operators.ranking import top_with_ties_per_group
+from halfstar.operators.ranking import number_rows, top_with_ties_per_group
 from halfstar.sources.scratch import materialize
 
 # Scores that agree to this many decimals tie, so that the order of summation cannot decide a place.
@@ -21,56 +21,54 @@ def activity_histogram(ratings: DataFrame) -> DataFrame:
     """How many users and movies have 1, 2 to 3, 4 to 7 ... ratings, and the share of ratings in each band."""
 
     def bands(entity: str) -> DataFrame:
-        members = ratings.groupBy(f"{entity}_id").count()
-        banded = members.groupBy(power_of_two_band(F.col("count")).alias("band")).agg(
-            F.count("*").alias("n_members"), F.sum("count").alias("n_ratings")
-        )
-        share = F.col("n_ratings") / grand_total(members, "count")
+        members = aggregate(ratings, [f"{entity}_id"], n="count(*)")
+        band = power_of_two_band(F.col("n")).alias("band")
+        banded = aggregate(members, [band], n_members="count(*)", n_ratings="sum(n)")
+        share = F.col("n_ratings") / ratings.agg(F.count("*")).scalar()
         return banded.select(F.lit(entity).alias("entity"), "*", share.alias("share"))
 
     return bands("user").union(bands("movie"))
 
 
 def label_statistics(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings, movies, users and mean rating of each single genre label. A rating counts under every label."""
-    labelled = movies.select("movie_id", genre_labels(F.col("genres")).alias("labels"))
-    label = F.explode("labels").alias("label")
-    volumes = (
-        rating_totals(ratings, "movie_id")
-        .join(labelled, "movie_id")
-        .select(label, "n_ratings", "rating_sum")
-        .groupBy("label")
-        .agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.count("*").alias("n_movies"),
-            (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"),
-        )
+    """Ratings, movies, users and mean rating of each single genre label. A rating counts under every label.
+
+    Only the audience needs the single ratings. Labels are numbered and handled 64 at a time
+    as bit masks, so a user's labels merge in one row instead of one row per label.
+    """
+    labels = movies.select("movie_id", F.explode(genre_labels(F.col("genres"))).alias("label"))
+    numbers = number_rows(labels.select("label").distinct(), ["label"], "number")
+    numbered = lookup(labels, numbers, "label", "inner")
+    volumes = aggregate(
+        rating_totals(ratings, "movie_id").join(numbered, "movie_id"),
+        ["number", "label"],
+        n_ratings="sum(n_ratings)",
+        n_movies="count(*)",
+        mean_rating="sum(rating_sum) / sum(n_ratings)",
     )
-    # Only the audience needs the single ratings; the other figures add up from movies.
-    viewers = lookup(ratings.select("user_id", "movie_id"), labelled, "movie_id", "inner").select(label, "user_id")
-    audiences = viewers.groupBy("label").agg(F.count_distinct("user_id").alias("n_users"))
-    return volumes.join(audiences, "label").select("label", "n_ratings", "n_movies", "n_users", "mean_rating")
+    word, mask = F.expr("number div 64 AS word"), "bit_or(shiftleft(1L, int(number % 64)))"
+    movie_masks = materialize_if_large(aggregate(numbered, ["movie_id", word], mask=mask))
+    rated = lookup(ratings.select("user_id", "movie_id"), movie_masks, "movie_id", "inner")
+    user_masks = aggregate(rated, ["user_id", "word"], mask="bit_or(mask)")
+    bits = user_masks.selectExpr("word", "mask", "explode(sequence(0, 63)) AS bit").where("bit_get(mask, bit) = 1")
+    audiences = aggregate(bits, [F.expr("word * 64 + bit AS number")], n_users="count(*)")
+    return volumes.join(audiences, "number").select("label", "n_ratings", "n_movies", "n_users", "mean_rating")
 
 
 def yearly_trend(ratings: DataFrame) -> DataFrame:
     """Volume, audience, mean rating and use of half stars per UTC year; implausible times form a null year."""
     dated = ratings.withColumn("rating_year", F.year(rating_date()))
-    of_movies = dated.groupBy("rating_year", "movie_id").agg(
-        F.count("*").alias("n"),
-        F.sum("rating").alias("rating_sum"),
-        F.count_if(F.col("rating") != F.floor("rating")).alias("n_halves"),
-    )
+    totals = {"n": "count(*)", "rating_sum": "sum(rating)", "n_halves": "count_if(rating != floor(rating))"}
+    of_movies = aggregate(dated, ["rating_year", "movie_id"], **totals)
     of_users = dated.select("rating_year", "user_id").distinct()
-    return (
-        of_movies.unionByName(of_users, allowMissingColumns=True)
-        .groupBy("rating_year")
-        .agg(
-            F.sum("n").alias("n_ratings"),
-            F.count("user_id").alias("n_users"),
-            F.count("movie_id").alias("n_movies"),
-            (F.sum("rating_sum") / F.sum("n")).alias("mean_rating"),
-            (F.sum("n_halves") / F.sum("n")).alias("half_star_share"),
-        )
+    return aggregate(
+        of_movies.unionByName(of_users, allowMissingColumns=True),
+        ["rating_year"],
+        n_ratings="sum(n)",
+        n_users="count(user_id)",
+        n_movies="count(movie_id)",
+        mean_rating="sum(rating_sum) / sum(n)",
+        half_star_share="sum(n_halves) / sum(n)",
     )
 
 

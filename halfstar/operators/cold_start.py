@@ -7,44 +7,44 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.entities import aggregate
+from halfstar.operators.joins import HotKeys, lookup, materialize_if_large
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
 
 _FLAGS = {"user_id": "user_unseen", "movie_id": "movie_unseen"}
 
 
-def unseen_ids(train: DataFrame, held: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in ``held`` but not in ``train``. Null is a value."""
-    sightings = train.select(key, F.lit(True).alias("seen")).union(held.select(key, F.lit(False)))
-    return sightings.groupBy(key).agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).select(key)
+def both_sides(train: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of two tables, told apart by the flag ``held``, as the other functions here take them."""
+    return train.selectExpr("*", "false AS held").unionByName(held.selectExpr("*", "true AS held"))
 
 
-def flag_unseen(train: DataFrame, held: DataFrame) -> DataFrame:
-    """Add ``user_unseen`` and ``movie_unseen`` to the held-out rows.
+def unseen_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in held-out rows only. Null is a value."""
+    return aggregate(rows, [key], always_held="bool_and(held)").where("always_held").select(key)
 
-    They are joined to the unseen ids, usually few, rather than to all the ids of training.
-    """
-    searches = (partial(materialize, unseen_ids(train, held, key)) for key in _FLAGS)
-    flagged = held
-    for (key, flag), unseen in zip(_FLAGS.items(), concurrently(train.sparkSession, *searches)):
+
+def _flag_held_rows(rows: DataFrame) -> DataFrame:
+    """The held-out rows are joined to the unseen ids, usually few, rather than to all the ids of training."""
+    searches = (partial(materialize_if_large, unseen_ids(rows, key)) for key in _FLAGS)
+    flagged = held = rows.where("held").drop("held")
+    for (key, flag), unseen in zip(_FLAGS.items(), concurrently(rows.sparkSession, *searches)):
         flagged = lookup(flagged, unseen.withColumn(flag, F.lit(True)), key, match_nulls=True, hot=HotKeys(held, key))
     return flagged.select(*held.columns, *(F.isnotnull(flag).alias(flag) for flag in _FLAGS.values()))
 
 
-def cold_rows(train: DataFrame, held: DataFrame) -> DataFrame:
+def cold_rows(rows: DataFrame) -> DataFrame:
     """The held-out rows that cannot be scored, with what is ``unseen``: user, movie or both."""
-    user, movie = F.col("user_unseen"), F.col("movie_unseen")
-    unseen = F.when(user & movie, "both").when(user, "user").otherwise("movie")
-    return flag_unseen(train, held).where(user | movie).select(*held.columns, unseen.alias("unseen"))
+    unseen = "CASE WHEN NOT movie_unseen THEN 'user' WHEN NOT user_unseen THEN 'movie' ELSE 'both' END AS unseen"
+    return _flag_held_rows(rows).where("user_unseen OR movie_unseen").selectExpr("*", unseen).drop(*_FLAGS.values())
 
 
-def repair_split(train: DataFrame, held: DataFrame) -> DataFrame:
-    """All rows of both sides with their final ``side``; held-out rows that cannot be scored are ``moved`` to train.
+def repair_split(rows: DataFrame) -> DataFrame:
+    """Every row with its final ``side``; held-out rows that cannot be scored are ``moved`` to train.
 
     Both ids are tested against training as given, so a moved row never makes another row known.
     """
-    moved = F.col("user_unseen") | F.col("movie_unseen")
-    side = F.when(moved, "train").otherwise("validation")
-    repaired = flag_unseen(train, held).select(*held.columns, side.alias("side"), moved.alias("moved"))
-    return train.withColumns({"side": F.lit("train"), "moved": F.lit(False)}).unionByName(repaired)
+    moved = "user_unseen OR movie_unseen"
+    held = _flag_held_rows(rows).selectExpr("*", f"if({moved}, 'train', 'validation') AS side", f"{moved} AS moved")
+    train = rows.where("NOT held").drop("held").selectExpr("*", "'train' AS side", "false AS moved")
+    return train.unionByName(held.drop(*_FLAGS.values()))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,26 +31,29 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
         self._rows = rows
         self._keys = _as_list(keys)
+        self._found: list[int] | None = None
 
     def __bool__(self) -> bool:
-        return bool(self._hashes)
+        return bool(self.find())
 
-    @cached_property
-    def _hash(self) -> Column:
+    def _hash(self) -> str:
         # Equal values of different types hash differently, so both sides of a join hash one type.
-        return F.xxhash64(*(F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys))
-
-    @cached_property
-    def _hashes(self) -> list[int]:
-        limit = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        counts = self._rows.select(*self._keys).sample(fraction, seed=0).groupBy(self._hash.alias("hash")).count()
-        heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return [row["hash"] for row in heaviest]
+        typed = (f"try_cast(`{key}` AS {self._rows.schema[key].dataType.simpleString()})" for key in self._keys)
+        return f"xxhash64({', '.join(typed)})"
+
+    def find(self) -> list[int]:
+        """The hashes of the hot keys. Only the first call reads the table."""
+        if self._found is None:
+            limit = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+            sample = self._rows.select(*self._keys).sample(fraction, seed=0)
+            counts = sample.groupBy(F.expr(f"{self._hash()} AS hash")).count().where(f"count > {limit * fraction}")
+            self._found = [row["hash"] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        return self._found
 
     def is_hot(self) -> Column:
         """True on rows with a hot key."""
-        return self._hash.isin(self._hashes) if self else F.lit(False)
+        return F.expr(f"{self._hash()} IN ({', '.join(f'{value}L' for value in self.find())})" if self else "false")
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add a ``_salt`` that keeps each hot key's rows as spread out as they are now.
@@ -124,20 +126,50 @@ def lookup(
 
 
 class PairRows:
-    """Rows with a ``user_id`` and a ``movie_id`` that are joined to per-user and per-movie tables many times."""
+    """Rows with a ``user_id`` and a ``movie_id`` that are joined to per-user and per-movie tables many times.
+
+    Inside a ``with`` block, the first user table that is too large to broadcast leaves the rows
+    cached by user. Further user joins then shuffle no rows, and sums per user collapse within
+    their task. The cache keeps its lineage, so a lost executor costs only recomputation.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
         self._hot = {key: HotKeys(rows, key) for key in ("user_id", "movie_id")}
+        self._may_cache = False
+        self._by_user: DataFrame | None = None
+
+    def __enter__(self) -> PairRows:
+        self._may_cache = True
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        if self._by_user is not None:
+            self._by_user.unpersist()
+        self._may_cache, self._by_user = False, None
 
     def join(self, *tables: DataFrame, how: str = "inner") -> DataFrame:
         """Look up each table in turn, by whichever of the two ids it has."""
-        joined = self.rows
+        if self._may_cache and "user_id" in tables[0].columns and not fits_broadcast(tables[0]):
+            joined, tables = self._join_in_place(tables[0], how), tables[1:]
+        else:
+            joined = self.rows if self._by_user is None else self._by_user.drop("_salt")
         for table in tables:
             (key,) = self._hot.keys() & table.columns
             joined = lookup(joined, table, key, how, hot=self._hot[key])
         return joined
 
+    def _join_in_place(self, users: DataFrame, how: str) -> DataFrame:
+        hot = self._hot["user_id"]
+        keys = ["user_id", "_salt"] if hot else ["user_id"]
+        if self._by_user is None:
+            rows = hot.salt(self.rows) if hot else self.rows
+            partitions = shuffle_partitions(rows.sparkSession)
+            self._by_user = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+            # Spark only relies on a cache's partitioning once the cache is filled.
+            self._by_user.count()
+        return self._by_user.join((hot.replicate(users) if hot else users).hint("merge"), keys, how).drop("_salt")
+
 
 def with_catalog(rows: DataFrame, movies: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:
     """Add catalog columns to every row; they are null where the movie is not listed."""

@@ -1,66 +1,72 @@
 """Means over strictly earlier rows, for keys and instants of any size.
 
-A plain window would sort a popular movie's whole history in one task. Here time
-is cut into periods: a row adds what came before it in its own period to the
-totals of its key's earlier periods. Periods that still hold too many rows are
-cut further, into single seconds, within which rows do not see each other and so
-need not meet.
+An ordinary key's history is one window. That would sort a popular movie's history in
+one task, so a hot key's time is cut into slots: a row adds what came before it in its own
+slot to the totals of all earlier slots. A slot is a period of some weeks or, where such a
+period is still crowded, a single second. Rows of one second do not see each other, so
+they need not even meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import HotKeys
+from halfstar.session import concurrently
 
 # About 48 days. A key has at most 979 periods before 2100, and a period at most this many seconds.
 PERIOD_SECONDS = 1 << 22
 
+_TOTALS = {"_n": "count(*)", "_sum": "sum(rating)"}
 
-def _before(order: str, *partition: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-
-
-def _sum_over(column: str, window: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(column).over(window))
 
+def _earlier(order: str, *partition: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-def _period() -> Column:
-    return F.col("ts") - F.pmod("ts", F.lit(PERIOD_SECONDS))
 
-
-def _totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.sum("rating").alias("_sum"))
+def _add_up_earlier(totals: DataFrame, *partition: str) -> DataFrame:
+    """Replace each ``_slot``'s totals by those of the earlier slots of its partition."""
+    sums = (f"zeroifnull(sum({name}) {_earlier('_slot', *partition)}) AS {name}" for name in _TOTALS)
+    return totals.selectExpr(*partition, "_slot", *sums)
 
 
 def _totals_before_slots(history: DataFrame, key: str, crowded: HotKeys) -> DataFrame:
-    """Per key and ``_slot``, a period or one second of a crowded period, the totals of all earlier slots."""
-    earlier_periods = _before("_period", key)
-    periods = _totals(history, key, "_period").withColumns({c: _sum_over(c, earlier_periods) for c in ("_n", "_sum")})
+    """Per key and ``_slot``, the count and sum of the ratings in all earlier slots."""
+    periods = _add_up_earlier(aggregate(history, [key, F.expr("_period AS _slot")], **_TOTALS), key)
     if not crowded:
-        return periods.withColumnRenamed("_period", "_slot")
-    # A crowded period's opening totals enter as a row just before its first second.
-    openings = periods.where(crowded.is_hot()).withColumn("ts", F.col("_period") - 1)
-    seconds = _totals(history.where(crowded.is_hot()), key, "_period", "ts").unionByName(openings)
-    earlier_seconds = _before("ts", key, "_period")
-    fine = seconds.withColumns({c: _sum_over(c, earlier_seconds) for c in ("_n", "_sum")}).where("ts >= _period")
-    coarse = periods.where(~crowded.is_hot()).withColumnRenamed("_period", "_slot")
-    return coarse.unionByName(fine.drop("_period").withColumnRenamed("ts", "_slot"))
-
-
-def with_earlier_means(ratings: DataFrame, means: dict[str, str]) -> DataFrame:
+        return periods
+    periods = periods.selectExpr("*", "_slot AS _period")
+    seconds = aggregate(history.where(crowded.is_hot()), [key, "_period", F.expr("ts AS _slot")], **_TOTALS)
+    # A crowded period's opening totals enter as a slot just before its first second.
+    openings = periods.where(crowded.is_hot()).withColumn("_slot", F.expr("_period - 1"))
+    fine = _add_up_earlier(seconds.unionByName(openings), key, "_period").where("_slot >= _period")
+    return periods.where(~crowded.is_hot()).unionByName(fine).drop("_period")
+
+
+def _with_earlier_mean(rows: DataFrame, history: DataFrame, key: str, name: str, hot: HotKeys) -> DataFrame:
+    if not hot:
+        return rows.selectExpr("*", f"avg(rating) {_earlier('ts', key)} AS {name}")
+    history = history.where(hot.is_hot())
+    crowded = HotKeys(history, [key, "_period"])
+    slot = F.when(crowded.is_hot(), F.col("ts")).when(hot.is_hot(), F.col("_period")).otherwise(0)
+    rows, before, place = rows.withColumn("_slot", slot), _totals_before_slots(history, key, crowded), [key, "_slot"]
+    if crowded and (instants := HotKeys(history.where(crowded.is_hot()).withColumn("_slot", slot), place)):
+        rows, before, place = instants.salt(rows), instants.replicate(before), [*place, "_salt"]
+    # The join and the window share one shuffle.
+    count, total = (f"zeroifnull({column}) + zeroifnull({sql} {_earlier('ts', *place)})" for column, sql in _TOTALS.items())
+    averaged = rows.join(before, place, "left").selectExpr("*", f"try_divide({total}, {count}) AS {name}")
+    return averaged.drop("_slot", "_salt", *_TOTALS)
+
+
+def with_earlier_means(ratings: DataFrame, means: Mapping[str, str]) -> DataFrame:
     """For each ``{key: name}``, add the mean rating of rows with the same non-null key and a smaller ``ts``."""
-    history = ratings.withColumn("_period", _period())
-    rows = history
+    rows = history = ratings.selectExpr("*", f"ts - pmod(ts, {PERIOD_SECONDS}) AS _period")
+    hot = {key: HotKeys(ratings, key) for key in means}
+    concurrently(ratings.sparkSession, *(keys.find for keys in hot.values()))
     for key, name in means.items():
-        crowded = HotKeys(history, [key, "_period"])
-        slot = F.when(crowded.is_hot(), F.col("ts")).otherwise(F.col("_period"))
-        rows, before, place = rows.withColumn("_slot", slot), _totals_before_slots(history, key, crowded), [key, "_slot"]
-        if crowded and (crowded_seconds := HotKeys(history.where(crowded.is_hot()).withColumn("_slot", slot), place)):
-            rows, before, place = crowded_seconds.salt(rows), crowded_seconds.replicate(before), [*place, "_salt"]
-        # The join and the window share one shuffle.
-        in_slot = _before("ts", *place)
-        mean = F.try_divide(F.col("_sum") + _sum_over("rating", in_slot), F.col("_n") + F.count("*").over(in_slot))
-        rows = rows.join(before.hint("merge"), place).withColumn(name, mean).drop("_slot", "_salt", "_n", "_sum")
+        rows = _with_earlier_mean(rows, history, key, name, hot[key])
     return rows.select(*ratings.columns, *means.values())

@@ -19,7 +19,7 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import with_catalog
 from halfstar.session import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, classify, read_archive_folder, unpack
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder, classify, unpack
 from halfstar.sources.lines import accepted, keep_text_of_rejects, parse_movies, parse_ratings, read_lines, rejected
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Commit, Store
@@ -38,13 +38,11 @@ def write_lines(commit: Commit, rating_lines: DataFrame, movie_lines: DataFrame)
     release(ratings, movies)
 
 
-def write_archives(
-    commit: Commit, archive_folder: str, ratings_member: str = RATINGS_MEMBER, movies_member: str = MOVIES_MEMBER
-) -> None:
+def write_archives(commit: Commit, archives: ArchiveFolder, ratings_member: str, movies_member: str) -> None:
     """Open every archive of a folder once, and load the two members of each different, complete one."""
-    archives = read_archive_folder(commit.store.spark, archive_folder)
-    unpacked = unpack(archives, "file_name", [ratings_member, movies_member]).stored()
-    skipped = commit.replace("rejected_archives", classify(unpacked.manifest(), "file_name").where("status != 'loaded'"))
+    unpacked = unpack(archives.read(), "file_name", [ratings_member, movies_member]).stored()
+    not_loaded = classify(unpacked.manifest(), "file_name").where("status != 'loaded'")
+    skipped = commit.replace("rejected_archives", not_loaded)
     write_lines(commit, unpacked.lines(ratings_member, skipped), unpacked.lines(movies_member, skipped))
     release(unpacked.pieces)
 
@@ -59,7 +57,7 @@ def load_archives(
     """Load a folder of zip files. A rating's movie may be listed in any of them."""
     store = Store(spark, output)
     with store.commit() as commit:
-        write_archives(commit, archive_folder, ratings_member, movies_member)
+        write_archives(commit, ArchiveFolder.open(spark, archive_folder), ratings_member, movies_member)
     return store
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS, invalid_rows, valid_rows
-from halfstar.operators.cold_start import repair_split, unseen_ids
+from halfstar.operators.cold_start import both_sides, repair_split, unseen_ids
+from halfstar.operators.entities import aggregate
 from halfstar.operators.holdout import stratified_holdout
 from halfstar.operators.joins import with_catalog
 from halfstar.sources.scratch import materialize
@@ -26,9 +27,10 @@ def check_split(ratings: DataFrame, train: DataFrame, validation: DataFrame) ->
     The rows are compared by their number and two checksums that ignore order, which takes no shuffle.
     """
     row_hash = f"xxhash64({', '.join(RATING_COLUMNS)}) AS hash"
-    terms = ratings.selectExpr("-1 AS sign", row_hash).union(train.unionByName(validation).selectExpr("1", row_hash))
-    balance = terms.selectExpr("sum(sign) AS rows", "sum(sign * (hash % 65521)) AS checksum", "bit_xor(hash) AS parity")
-    unseen = (unseen_ids(train, validation, key).agg(F.count("*")).scalar().alias(f"unseen_{key}") for key in PAIR)
+    sides = both_sides(train, validation)
+    terms = ratings.selectExpr("-1 AS sign", row_hash).union(sides.selectExpr("1", row_hash))
+    balance = aggregate(terms, [], n_rows="sum(sign)", checksum="sum(sign * (hash % 65521))", parity="bit_xor(hash)")
+    unseen = (unseen_ids(sides, key).agg(F.count("*")).scalar().alias(f"unseen_{key}") for key in PAIR)
     if faults := {name: value for name, value in balance.select("*", *unseen).first().asDict().items() if value}:
         raise SplitError(f"these differences should all be zero: {faults}")
 
@@ -36,8 +38,7 @@ def check_split(ratings: DataFrame, train: DataFrame, validation: DataFrame) ->
 def draw_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Valid ratings with their ``side``: train, or validation if held out and scorable from the rest."""
     drawn = stratified_holdout(ratings, fraction, seed, tie_order=["genres"] if "genres" in ratings.columns else [])
-    marked = materialize(drawn.drop("stratum"))
-    return repair_split(marked.where("NOT held"), marked.where("held")).select(*ratings.columns, "side")
+    return repair_split(materialize(drawn.drop("stratum"))).drop("moved")
 
 
 def write_split(

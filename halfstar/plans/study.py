@@ -12,7 +12,7 @@ from halfstar.models.tuning import best_settings, error_curves
 from halfstar.operators.profile import RatingCounts
 from halfstar.plans.load import write_archives
 from halfstar.plans.split import side_sizes, write_split
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, folder_fingerprint
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder
 from halfstar.sources.store import Commit, Store
 
 
@@ -36,7 +36,7 @@ def run_study(spark: SparkSession, archive_folder: str, output: str, options: St
     only tunes again, and with other archives it starts afresh.
     """
     options = options or StudyOptions()
-    store = Store(spark, output)
+    archives, store = ArchiveFolder.open(spark, archive_folder), Store(spark, output)
 
     def stage(name: str, depends_on: tuple, write: Callable[[Commit], object]) -> None:
         if store.properties.get(name) != repr(depends_on):
@@ -45,7 +45,7 @@ def run_study(spark: SparkSession, archive_folder: str, output: str, options: St
                 commit.properties[name] = repr(depends_on)
 
     def load(commit: Commit) -> None:
-        write_archives(commit, archive_folder, options.ratings_member, options.movies_member)
+        write_archives(commit, archives, options.ratings_member, options.movies_member)
 
     def profile(commit: Commit) -> None:
         commit.replace_all(**RatingCounts.of_joined(store.read("ratings")).stored().tables())
@@ -59,7 +59,7 @@ def run_study(spark: SparkSession, archive_folder: str, output: str, options: St
         results = best_settings(curves, options.weight_sets).select("*", *side_sizes(train, validation))
         commit.replace_all(error_curves=curves, results=results)
 
-    loaded = (folder_fingerprint(spark, archive_folder), options.ratings_member, options.movies_member)
+    loaded = (archives.fingerprint(), options.ratings_member, options.movies_member)
     divided = (*loaded, options.fraction, options.seed)
     stage("load", loaded, load)
     stage("profile", loaded, profile)

@@ -51,7 +51,7 @@ FROM drawn
 
 def cold_start_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out ratings that cannot be scored because training lacks their user or movie."""
-    return cold_start.cold_rows(train_rows(spark, folder), probe_rows(spark, folder))
+    return cold_start.cold_rows(cold_start.both_sides(train_rows(spark, folder), probe_rows(spark, folder)))
 
 
 COLD_START_ROWS_SQL = f"""
@@ -66,7 +66,8 @@ WHERE NOT (user_known AND movie_known)
 
 def repair_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """All training and held-out rows, after those with an unseen user or movie have moved to training."""
-    return cold_start.repair_split(read_table(spark, folder, "ratings"), read_table(spark, folder, "probe_ratings"))
+    train, held = read_table(spark, folder, "ratings"), read_table(spark, folder, "probe_ratings")
+    return cold_start.repair_split(cold_start.both_sides(train, held))
 
 
 REPAIR_COLD_START_SQL = """

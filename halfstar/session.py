@@ -9,13 +9,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Jobs here are chains of many small plans. Recording the Python call site of every column, and
+# compiling the same generated code again, would take a noticeable part of their time.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Anything not given here is left to the cluster's configuration."""
-    builder = SparkSession.builder.appName("halfstar").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start or reuse a session. The library also works in any other session."""
+    builder = SparkSession.builder.appName("halfstar").config(map=_DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, materialize_if_large
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -49,27 +49,37 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location, safe="/:@").replace("s3a://", "s3://", 1))
 
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(str(folder))
-
-
-def read_archive_folder(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """One row per ``.zip`` file in a folder: its ``file_name`` and either its ``content`` or its ``path``."""
-    listed = _zip_files(spark, folder)
-    files = listed.withColumn("file_name", F.substring_index("path", "/", -1))
-    small = files.where(F.col("length") <= max_inline_bytes).select("file_name", "content")
-    large = files.where(F.col("length") > max_inline_bytes).select("file_name", "path")
-    # Spark lists files of length zero but yields no row for them, and they too must be reported.
-    names = [[unquote(uri.rsplit("/", 1)[-1])] for uri in listed.inputFiles()]
-    empty = small_table(spark, names, "file_name string").join(files, "file_name", "left_anti")
-    inline = small.unionByName(empty.withColumn("content", F.lit(b"")))
-    return inline.unionByName(large, allowMissingColumns=True)
-
-
-def folder_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A short text that changes when an archive is added, removed or rewritten. No content is read."""
-    summary = _zip_files(spark, folder).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return "{}:{}".format(*summary.first())
+@dataclass(frozen=True)
+class ArchiveFolder:
+    """The ``.zip`` files directly inside a folder, listed once."""
+
+    scan: DataFrame
+    # The path, length and modification time of each file by name; only zeros for a file without bytes.
+    listing: dict[str, tuple[str, int, int]]
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ArchiveFolder:
+        """List the folder. No content is read."""
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(str(folder))
+        scan = files.withColumn("file_name", F.substring_index("path", "/", -1))
+        details = scan.selectExpr("file_name", "path", "length", "unix_micros(modificationTime)").toArrow()
+        listing = {name: tuple(rest) for name, *rest in zip(*details.to_pydict().values())}
+        # Spark yields no row for a file of length zero, and such a file too must be reported.
+        names = (unquote(uri.rsplit("/", 1)[-1]) for uri in files.inputFiles())
+        return cls(scan, dict.fromkeys(names, ("", 0, 0)) | listing)
+
+    def fingerprint(self) -> str:
+        """A digest that changes when an archive is added, removed or rewritten."""
+        return hashlib.sha256(repr(sorted(self.listing.items())).encode()).hexdigest()
+
+    def read(self, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
+        """One row per file: its ``file_name`` and either its ``content`` or, if it is large, its ``path``."""
+        spark, schema = self.scan.sparkSession, "file_name string, content binary, path string"
+        files = self.scan.where(f"length <= {max_inline_bytes}").selectExpr("file_name", "content", "NULL AS path")
+        empty = [(name, b"", None) for name, (_, length, _) in self.listing.items() if not length]
+        large = [(name, None, path) for name, (path, length, _) in self.listing.items() if length > max_inline_bytes]
+        one_per_task = small_table(spark, large, schema).repartition(max(len(large), 1))
+        return files.union(small_table(spark, empty, schema).coalesce(1)).union(one_per_task)
 
 
 def _open_archive(content: bytes | None, path: str | None) -> BinaryIO:
@@ -146,10 +156,10 @@ class UnpackedArchives:
         """``line_no`` and ``line`` for every line of a member, except in the archives listed in ``skip``."""
         blocks = self.pieces.where(F.col("member") == member).select(self.key, "first_line_no", "text")
         if skip is not None:
-            # Naming the single blocks keeps the join key unique, however large an archive is.
+            # Text is only ever joined by block, a key that stays small however large an archive is.
             block_key = [self.key, "first_line_no"]
             unwanted = lookup(blocks.select(*block_key), skip.select(self.key), self.key, "left_semi")
-            blocks = blocks.join(unwanted, block_key, "left_anti")
+            blocks = blocks.join(materialize_if_large(unwanted), block_key, "left_anti")
         spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), self.key, "first_line_no")
         lines = spread.select(self.key, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         return lines.select(self.key, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
