@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import PAIR
 from halfstar.functions.stats import hashed_uniform, sql_double
-from halfstar.operators.batches import to_matrix, to_vectors
+from halfstar.operators.batches import collect_sums, partial_sums, sums_schema, to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import PairRows, lookup, materialize_if_large
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
@@ -43,13 +43,11 @@ def _inner_products(vectors: DataFrame, n_last: int) -> np.ndarray:
     """The inner products of all the vectors with the last ``n_last`` of them."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(matrix.T @ matrix[:, -n_last:] for matrix in (to_matrix(batch["entries"]) for batch in batches))
-        if np.ndim(total):
-            yield pa.record_batch({"position": np.arange(total.size), "product": total.ravel()})
+        matrices = (to_matrix(batch["entries"]) for batch in batches)
+        return partial_sums((((), (matrix.T @ matrix[:, -n_last:]).ravel()) for matrix in matrices), [])
 
-    partial_sums = vectors.select("entries").mapInArrow(multiply, "position bigint, product double")
-    products = aggregate(partial_sums, ["position"], product="sum(product)").toArrow().sort_by("position")
-    return products["product"].to_numpy().reshape(-1, n_last)
+    (products,) = collect_sums(vectors.select("entries").mapInArrow(multiply, sums_schema([])), []).values()
+    return products.reshape(-1, n_last)
 
 
 def _combine(vectors: DataFrame, coefficients: np.ndarray) -> DataFrame:

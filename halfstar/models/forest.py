@@ -97,7 +97,12 @@ def fit_forest(train: DataFrame, movies: DataFrame, n_trees: int = 12, depth: in
     # MLlib reads its input several times before it caches it.
     examples = materialize(features.selectExpr("rating", *(f"float({name}) AS {name}" for name in FEATURES)))
     learner = RandomForestRegressor(
-        labelCol="rating", numTrees=n_trees, maxDepth=depth, minInstancesPerNode=20, featureSubsetStrategy="0.5", seed=seed
+        labelCol="rating",
+        numTrees=n_trees,
+        maxDepth=depth,
+        minInstancesPerNode=20,
+        featureSubsetStrategy="0.5",
+        seed=seed,
     )
     forest = learner.fit(_assemble(examples))
     release(pairs, examples)

@@ -34,7 +34,8 @@ def _new_means(model: BlendModel, rows: DataFrame, effect: str) -> DataFrame:
     new_mean = f"({n} * {mean} + rating_sum) / ({n} + n_ratings)"
     weight, penalty = sql_double(getattr(model.setting.weights, effect)), sql_double(model.setting.penalty)
     carried = f"{effect}_bias * ({n} + {penalty}) - {n} * {weight} * ({new_mean} - {mean})"
-    return materialize(both.selectExpr(*group, f"{n} + n_ratings AS {n}", f"{new_mean} AS {mean}", f"{carried} AS carried"))
+    columns = (f"{n} + n_ratings AS {n}", f"{new_mean} AS {mean}", f"{carried} AS carried")
+    return materialize(both.selectExpr(*group, *columns))
 
 
 def fold_in(model: BlendModel, ratings: DataFrame, movies: DataFrame) -> ModelTables:
@@ -50,7 +51,8 @@ def fold_in(model: BlendModel, ratings: DataFrame, movies: DataFrame) -> ModelTa
     described = rows
     for effect in EFFECTS:
         described = attach(described, effect, means[effect], f"{effect}_mean")
-    excess = materialize(described.selectExpr(*KEYS.values(), f"rating - {model.setting.weights.baseline()} AS residual"))
+    baseline = model.setting.weights.baseline()
+    excess = materialize(described.selectExpr(*KEYS.values(), f"rating - {baseline} AS residual"))
 
     residuals, updated = excess, {}
     for effect in EFFECTS:
@@ -58,6 +60,7 @@ def fold_in(model: BlendModel, ratings: DataFrame, movies: DataFrame) -> ModelTa
         sums = join_matching_nulls(means[effect], aggregate(residuals, [key], added="sum(residual)"), [key], "inner")
         fitted = shrunk_mean("carried + added", f"n_{effect}", model.setting.penalty)
         updated[effect] = materialize(sums.selectExpr("* EXCEPT (carried, added)", f"{fitted} AS {bias}"))
-        residuals = attach(residuals, effect, updated[effect], bias).selectExpr(*KEYS.values(), f"residual - {bias} AS residual")
+        explained = attach(residuals, effect, updated[effect], bias)
+        residuals = explained.selectExpr(*KEYS.values(), f"residual - {bias} AS residual")
     release(rows, excess, *means.values())
     return ModelTables(updated["user"], updated["movie"], updated["genres"])

@@ -8,6 +8,9 @@ ever stored or shuffled.
 
 The genres bias comes last and is constant within its group, so the squared error
 follows from those sums: ``sum((x - b)^2) = sum(x^2) - 2 b sum(x) + n b^2``.
+
+A user with too many ratings for one task is divided among many. The few sums that
+decide such a user's biases are added up beforehand and given to every task.
 """
 
 from __future__ import annotations
@@ -16,35 +19,43 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models.settings import PENALTY_GRID, Weights, check_penalty
-from halfstar.models.trials import STATISTICS, Trial, with_statistics
-from halfstar.operators.batches import group_starts, number_groups, to_matrix, to_vectors, whole_groups
+from halfstar.models.trials import STATISTICS, Trial, trial_statistics, with_statistics
+from halfstar.operators.batches import (
+    KeyedVectors,
+    collect_sums,
+    number_groups,
+    partial_sums,
+    sums_schema,
+    total_sums,
+    whole_groups,
+)
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import HotKeys
-from halfstar.session import shuffle_partitions
+from halfstar.session import concurrently, shuffle_partitions
 
 SETTING = ["model", "lam_movie", "lam_user", "lam_genres"]
 
+_USER = ["user_id", "trial"]
 _GENRES = ["genres_id", "trial"]
-_SUMS_SCHEMA = "genres_id bigint, trial bigint, sums array<double>"
 _ERRORS_SCHEMA = (
     "part int, n_tested bigint, model int, lam_movie double, lam_user double, lam_genres double, squared_error double"
 )
 # What a row is to a trial. Its test parts have the roles 1, 2 and so on.
-_UNUSED, _STAND_IN, _TRAIN = -2, -1, 0
+_UNUSED, _TRAIN = -1, 0
 _ROWS_PER_STEP = 20_000
-# A task hands on its sums per genres string when they have grown to this many numbers.
-_MAX_HELD_SUMS = 16_000_000
 
 Columns = dict[str, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
+UserSums = Mapping[tuple[int, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,13 +89,20 @@ def sweep(
     and the errors of all trials are pooled unless they are wanted ``per_part``. Without a catalog
     ``movies``, each row must carry its own ``genres``.
     """
+    spark = ratings.sparkSession
     rows = ratings.select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
-    hot_users = HotKeys(rows, "user_id")
+    hot = HotKeys(rows, "user_id")
+    statistics, _ = concurrently(spark, partial(trial_statistics, rows, movies, trials, hot), hot.find)
+    hot_sums: UserSums = {}
+    if hot:
+        hot_rows = with_statistics(rows.where(hot.is_hot()), statistics, trials)
+        hot_sums = collect_sums(hot_rows.mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER)), _USER)
     errors = (
-        _divide_hot_users(with_statistics(rows, movies, trials, hot_users), trials, hot_users)
-        .repartition(shuffle_partitions(rows.sparkSession), "user_id", "_salt")
+        hot.salt(with_statistics(rows, statistics, trials))
+        .repartition(shuffle_partitions(spark), "user_id", "_salt")
+        .drop("_salt")
         .sortWithinPartitions("user_id")
-        .mapInArrow(partial(_fit_users, trials, grid), _SUMS_SCHEMA)
+        .mapInArrow(partial(_fit_users, trials, grid, hot_sums), sums_schema(_GENRES))
         .repartition(*_GENRES)
         .sortWithinPartitions(*_GENRES)
         .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
@@ -93,36 +111,9 @@ def sweep(
     return aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
 
 
-def _divide_hot_users(rows: DataFrame, trials: Sequence[Trial], hot: HotKeys) -> DataFrame:
-    """Add ``_salt``, and ``weight``: for how many training ratings a row counts in its user's mean and bias.
-
-    A hot user's rows are divided among many tasks, and have no weight there. Instead each task
-    gets the same few stand-ins for the user's whole history: its averages per movie popularity.
-    These give exactly the same bias, since every other term is linear.
-    """
-    if not hot:
-        return rows.selectExpr("*", "0 AS _salt", "1L AS weight")
-    width = len(STATISTICS)
-    entries = rows.where(hot.is_hot()).selectExpr("*", f"explode(sequence(0, size(statistics) - 1, {width})) AS start")
-    unpacked = entries.selectExpr("*", *(f"statistics[start + {i}] AS {name}" for i, name in enumerate(STATISTICS)))
-    training_parts = ", ".join(f"array({', '.join(map(str, trial.train))})" for trial in trials)
-    stand_ins = aggregate(
-        unpacked.where(f"array_contains(array({training_parts})[int(trial)], part)"),
-        ["user_id", *STATISTICS[:2]],
-        part=str(_STAND_IN),
-        rating="avg(rating)",
-        genres_id="min(genres_id)",
-        statistics=f"array({', '.join([*STATISTICS[:2], *(f'avg({name})' for name in STATISTICS[2:])])})",
-        weight="count(*)",
-    )
-    salted = hot.salt(rows).withColumn("weight", F.when(hot.is_hot(), 0).otherwise(1))
-    return salted.unionByName(hot.replicate(stand_ins.drop(*STATISTICS[:2])))
-
-
-def _unpack(trials: Sequence[Trial], rows: pa.Table) -> Columns:
+def _unpack(trials: Sequence[Trial], rows: pa.Table | pa.RecordBatch) -> Columns:
     """One entry for each row and each trial that uses it, with the row's ``role`` in that trial."""
-    roles = np.full((len(trials), max(max(trial.parts) for trial in trials) + 2), _UNUSED)
-    roles[:, _STAND_IN] = _STAND_IN
+    roles = np.full((len(trials), max(max(trial.parts) for trial in trials) + 1), _UNUSED)
     for number, trial in enumerate(trials):
         roles[number, trial.parts] = [_TRAIN] * len(trial.train) + list(range(1, len(trial.tests) + 1))
 
@@ -131,38 +122,73 @@ def _unpack(trials: Sequence[Trial], rows: pa.Table) -> Columns:
     trial = statistics[:, 0].astype(np.int64)
     role = roles[trial, rows["part"].to_numpy()[source]]
     used = role != _UNUSED
-    of_row = {name: rows[name].to_numpy()[source[used]] for name in ("user_id", "_salt", "genres_id", "rating", "weight")}
-    return of_row | dict(zip(STATISTICS, statistics[used].T)) | {"trial": trial[used], "role": role[used]}
+    of_row = {name: rows[name].to_numpy()[source[used]] for name in ("user_id", "genres_id", "rating")}
+    return of_row | dict(zip(STATISTICS, statistics[used].T.copy())) | {"trial": trial[used], "role": role[used]}
+
 
+def _user_terms(grid: Grid, rows: Columns) -> Iterator[np.ndarray]:
+    """What has to be added up over a user's training rows.
 
-def _residuals(grid: Grid, rows: Columns, user: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
-    """For each user fit, what the baseline and the movie and user biases leave of every rating."""
-    rating, n_movie, movie_mean = rows["rating"], rows["n_movie"].copy(), rows["movie_mean"]
-    n_user = np.maximum(np.bincount(user, weight), 1)
-    user_mean = (np.bincount(user, weight * rating) / n_user)[user]
+    That is 1, the rating and then, for each weight set and movie penalty, the rating less
+    everything that does not depend on the user: the movie's part of the baseline and its bias.
+    """
+    rating, n_movie, movie_mean = rows["rating"], rows["n_movie"], rows["movie_mean"]
+    yield from (np.ones(len(rating)), rating)
     for w in grid.weight_sets.values():
-        excess = rating - (w.genres * rows["genres_mean"] + w.movie * movie_mean + w.user * user_mean)
+        excess = rating - w.genres * rows["genres_mean"] - w.movie * movie_mean
         movie_baseline = w.genres * rows["movie_genres_mean"] + w.movie * movie_mean + w.user * rows["rater_mean"]
         movie_excess = n_movie * (movie_mean - movie_baseline)
         for lam_movie in grid.penalties:
-            after_movie = excess - movie_excess / (n_movie + lam_movie)
-            user_excess = np.bincount(user, weight * after_movie)
+            yield excess - movie_excess / (n_movie + lam_movie)
+
+
+def _sum_users(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batches:
+    """Turn a task's rows, in any order, into partial sums of the user terms."""
+
+    def sums() -> KeyedVectors:
+        for rows in (_unpack(trials, batch) for batch in batches):
+            user, keys = number_groups(*(rows[name] for name in _USER))
+            is_train = rows["role"] == _TRAIN
+            totals = np.column_stack([np.bincount(user, is_train * term) for term in _user_terms(grid, rows)])
+            yield from zip(map(tuple, keys.tolist()), totals)
+
+    return partial_sums(sums(), _USER)
+
+
+def _residuals(grid: Grid, hot_sums: UserSums, rows: Columns) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Which rows' users are known and, for each user fit, what is left of every rating before the genres bias."""
+    user, keys = number_groups(*(rows[name] for name in _USER))
+    hot = np.flatnonzero(np.isin(keys[:, 0], np.array([user_id for user_id, _ in hot_sums], np.int64)))
+    is_train = (rows["role"] == _TRAIN).astype(float)
+
+    def with_totals() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for position, term in enumerate(_user_terms(grid, rows)):
+            totals = np.bincount(user, is_train * term)
+            totals[hot] = [hot_sums[tuple(key)][position] for key in keys[hot].tolist()]
+            yield term, totals
+
+    terms = with_totals()
+    (_, n_trained), (_, rating_sum) = next(terms), next(terms)
+    n_user = np.maximum(n_trained, 1)
+
+    def residuals() -> Iterator[np.ndarray]:
+        for (w, lam_movie), (term, totals) in zip(product(grid.weight_sets.values(), grid.penalties), terms):
+            mean_part, excess = w.user * rating_sum / n_user, totals - w.user * rating_sum
             for lam_user in grid.later_penalties(lam_movie):
-                yield after_movie - (user_excess / (n_user + lam_user)).take(user)
+                yield term - (mean_part + excess / (n_user + lam_user)).take(user)
+
+    return n_trained[user] > 0, residuals()
 
 
-def _genres_sums(grid: Grid, n_tests: int, rows: Columns) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) -> KeyedVectors:
     """Per genres group and trial, a flattened matrix of sums.
 
     Its first row counts and each further row adds up one residual. Its columns are the
     sum over training and then, for each test part, the sum and the sum of squares.
     """
-    role = rows["role"]
-    user, _ = number_groups(rows["user_id"], rows["_salt"], rows["trial"])
+    is_known, residuals = _residuals(grid, hot_sums, rows)
     group, keys = number_groups(*(rows[name] for name in _GENRES))
-    weight = np.where(role <= _TRAIN, rows["weight"], 0.0)
-    is_known = np.bincount(user, weight)[user] > 0
-    size = len(keys)
+    role, size = rows["role"], len(keys)
     train_group = np.where(role == _TRAIN, group, size)
     tests = [np.flatnonzero(is_known & (role == number)) for number in range(1, n_tests + 1)]
     test_groups = [group[tested] for tested in tests]
@@ -174,50 +200,24 @@ def _genres_sums(grid: Grid, n_tests: int, rows: Columns) -> Iterator[tuple[tupl
             columns += [np.bincount(test_group, values, size), np.bincount(test_group, values * values, size)]
         return columns
 
-    totals = np.concatenate([sums(np.ones(len(role))), *map(sums, _residuals(grid, rows, user, weight))], dtype=float)
+    totals = np.concatenate([sums(np.ones(len(role))), *map(sums, residuals)], dtype=float)
     return zip(map(tuple, keys.tolist()), totals.T.copy())
 
 
-def _fit_users(trials: Sequence[Trial], grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_users(trials: Sequence[Trial], grid: Grid, hot_sums: UserSums, batches: Batches) -> Batches:
     """Turn a task's rows, sorted by user, into partial sums per genres group."""
     n_tests = max(len(trial.tests) for trial in trials)
-    max_held = _MAX_HELD_SUMS // ((1 + 2 * n_tests) * len(grid.user_fits()) + 32)
-    held: dict[tuple[int, int], np.ndarray] = {}
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        while held:
-            keys, sums = zip(*(held.popitem() for _ in range(min(len(held), 256))))
-            yield pa.record_batch([*np.array(keys).T, to_vectors(np.array(sums))], [*_GENRES, "sums"])
-
-    for rows in whole_groups(batches, ["user_id"], _ROWS_PER_STEP):
-        for key, sums in _genres_sums(grid, n_tests, _unpack(trials, rows)):
-            held[key] = held.get(key, 0) + sums
-        if len(held) > max_held:
-            yield from flush()
-    yield from flush()
-
-
-def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    """The total sums of each genres group, from partial sums sorted by group."""
-    current, total = None, 0
-    for batch in batches:
-        starts = np.flatnonzero(group_starts(batch, _GENRES))
-        keys = zip(*(batch[name].to_numpy()[starts].tolist() for name in _GENRES))
-        for key, sums in zip(keys, np.add.reduceat(to_matrix(batch["sums"]), starts)):
-            if current and key != current:
-                yield current, total
-                total = 0
-            current, total = key, total + sums
-    if current:
-        yield current, total
-
-
-def _fit_genres(trials: Sequence[Trial], grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = whole_groups(batches, "user_id", _ROWS_PER_STEP, divisible=[user_id for user_id, _ in hot_sums])
+    sums = (entry for rows in steps for entry in _genres_sums(grid, hot_sums, n_tests, _unpack(trials, rows)))
+    return partial_sums(sums, _GENRES)
+
+
+def _fit_genres(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batches:
     """Turn a task's genres groups into partial squared errors per test part and setting."""
     fits = grid.user_fits()
     lam_genres = np.array([grid.later_penalties(lam_movie) for _, lam_movie, _ in fits], float)
     n_tested, squared_error = Counter(), Counter()
-    for (_, trial), sums in _added_up(batches):
+    for (_, trial), sums in total_sums(batches, _GENRES):
         train, *tests = sums.reshape(len(fits) + 1, -1).T[..., None]
         bias = train[1:] / np.maximum(train[0] + lam_genres, 1)
         for part, test, squares in zip(trials[trial].tests, tests[::2], tests[1::2]):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate, with_genres
 from halfstar.operators.joins import HotKeys, lookup, materialize_if_large
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize
 
 # All that a movie's baseline and bias need from one trial's training rows, for any weights and penalty.
 # The last two are averages over the movie's ratings: of their users' means and of their genres' means.
@@ -58,58 +58,88 @@ def _trials_by_part(parts_of_trials: Iterable[Sequence[int]]) -> dict[int, list[
     return uses
 
 
-def _with_genres_means(totals: DataFrame, one_per_movie: bool) -> DataFrame:
-    """Add ``genres_mean``, and ``genres_id``: a narrow stand-in for the string that is the same in all trials."""
+def _in_each_trial(rows: DataFrame, parts_of_trials: Iterable[Sequence[int]]) -> DataFrame:
+    """Each row once for every ``trial`` that names its part. Only ever fed straight into an aggregation."""
+    uses = _trials_by_part(parts_of_trials)
+    cases = " ".join(f"WHEN {part} THEN array({_listed(numbers)})" for part, numbers in uses.items())
+    return rows.selectExpr("*", f"explode(CASE part {cases} END) AS trial")
+
+
+def _training_totals(rows: DataFrame, keys: Sequence[str], trials: Sequence[Trial], hot_users: HotKeys) -> DataFrame:
+    """Per ``trial`` and key: the number ``n`` of training rows, their ``total``, and their ``raters``' summed means."""
+    train = rows.where(f"part IN ({_listed(_trials_by_part(trial.train for trial in trials))})")
+    means = ", ".join(f"avg(rating) FILTER (WHERE part IN ({_listed(trial.train)}))" for trial in trials)
+    users = materialize_if_large(aggregate(train, ["user_id"], user_means=f"array({means})"))
+    rated = _in_each_trial(lookup(train, users, "user_id", "inner", hot=hot_users), (trial.train for trial in trials))
+    return aggregate(rated, ["trial", *keys], n="count(*)", total="sum(rating)", raters="sum(user_means[trial])")
+
+
+def _genres_means(totals: DataFrame) -> DataFrame:
+    """Per genres string, its ``means`` by trial and the smallest id among its movies."""
     per_trial = aggregate(totals, ["genres", "trial"], mean="sum(total) / sum(n)", first_movie="min(movie_id)")
     means = "map_from_entries(collect_list(struct(trial, mean)))"
-    per_genres = aggregate(per_trial, ["genres"], genres_id="min(first_movie)", means=means)
-    if not one_per_movie:
-        per_genres = materialize(per_genres.withColumn("genres_id", F.monotonically_increasing_id()))
-    return lookup(totals, per_genres, "genres", match_nulls=True).selectExpr("*", "means[trial] AS genres_mean")
+    return aggregate(per_trial, ["genres"], first_movie="min(first_movie)", means=means)
+
+
+def _describe_movies(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``STATISTICS`` and ``genres_id`` per trial and movie, where a catalog gives each movie one genres string."""
+    per_movie = materialize_if_large(with_genres(totals, movies))
+    return lookup(per_movie, _genres_means(per_movie), "genres", match_nulls=True).selectExpr(
+        "*",
+        "first_movie AS genres_id",
+        "n AS n_movie",
+        "total / n AS movie_mean",
+        "means[trial] AS genres_mean",
+        "raters / n AS rater_mean",
+        "means[trial] AS movie_genres_mean",
+    )
+
 
+def _describe_listings(totals: DataFrame, needed: DataFrame) -> DataFrame:
+    """The same for each ``needed`` trial, movie and genres string, where a movie may have several.
 
-def _with_movie_means(listings: DataFrame, one_per_movie: bool) -> DataFrame:
-    """Add the statistics of the whole movie to its rows per trial and genres string."""
-    if one_per_movie:
-        own = ("n AS n_movie", "total / n AS movie_mean", "raters / n AS rater_mean", "genres_mean AS movie_genres_mean")
-        return listings.selectExpr("*", *own)
+    A test row can be scored if its movie and its genres are known, even if they never met in training.
+    """
+    totals = materialize(totals)
+    per_genres = materialize(_genres_means(totals).withColumn("genres_id", F.monotonically_increasing_id()))
     per_movie = aggregate(
-        listings,
+        lookup(totals, per_genres, "genres", match_nulls=True),
         ["trial", "movie_id"],
         n_movie="sum(n)",
         movie_mean="sum(total) / sum(n)",
         rater_mean="sum(raters) / sum(n)",
-        movie_genres_mean="sum(n * genres_mean) / sum(n)",
+        movie_genres_mean="sum(n * means[trial]) / sum(n)",
     )
-    return lookup(listings, per_movie, ["trial", "movie_id"], "inner")
+    known = lookup(materialize_if_large(needed), per_movie, ["trial", "movie_id"], "inner")
+    described = lookup(known, per_genres, "genres", match_nulls=True).selectExpr("*", "means[trial] AS genres_mean")
+    return described.where("genres_mean IS NOT NULL")
 
 
-def with_statistics(rows: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], hot_users: HotKeys) -> DataFrame:
-    """Swap each row's movie for ``genres_id`` and ``statistics``: the ``STATISTICS`` of trial after trial.
+def trial_statistics(
+    rows: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], hot_users: HotKeys
+) -> DataFrame:
+    """Per movie, stored: a numeric ``genres_id`` and ``statistics``, the ``STATISTICS`` of trial after trial.
 
-    Only trials that have trained on the movie appear there, and rows without any are dropped.
-    Without a catalog ``movies`` each row carries its own ``genres``, and a movie may have several.
+    Only trials that have trained on the movie appear there, the last one first. Without a catalog
+    ``movies`` each row carries its own ``genres``, and the result has a row per movie and genres string.
     """
-    listing = ["movie_id"] if movies is not None else ["movie_id", "genres"]
-    training = _trials_by_part(trial.train for trial in trials)
-    train = rows.where(f"part IN ({_listed(training)})")
-    means = ", ".join(f"avg(rating) FILTER (WHERE part IN ({_listed(trial.train)}))" for trial in trials)
-    users = materialize_if_large(aggregate(train, ["user_id"], user_means=f"array({means})"))
-
-    trained_in = " ".join(f"WHEN {part} THEN array({_listed(numbers)})" for part, numbers in training.items())
-    rated = lookup(train, users, "user_id", "inner", hot=hot_users)
-    per_trial = rated.selectExpr("*", f"explode(CASE part {trained_in} END) AS trial")
-    totals = aggregate(per_trial, ["trial", *listing], n="count(*)", total="sum(rating)", raters="sum(user_means[trial])")
-    totals = materialize(totals) if movies is None else materialize_if_large(with_genres(totals, movies))
-
-    described = _with_movie_means(_with_genres_means(totals, movies is not None), movies is not None)
-    latest_first = f"flatten(sort_array(collect_list(array({', '.join(STATISTICS)})), false))"
-    packed = materialize(aggregate(described, [*listing, "genres_id"], statistics=latest_first))
-    release(users, totals)
-
-    # A row need not carry the trials before the first one that uses its part.
+    keys = ["movie_id", "genres"] if movies is None else ["movie_id"]
+    totals = _training_totals(rows, keys, trials, hot_users)
+    if movies is None:
+        needed = _in_each_trial(rows, (trial.parts for trial in trials)).select("trial", *keys).distinct()
+        described = _describe_listings(totals, needed)
+    else:
+        described = _describe_movies(totals, movies)
+    last_first = f"flatten(sort_array(collect_list(array({', '.join(STATISTICS)})), false))"
+    return materialize(aggregate(described, [*keys, "genres_id"], statistics=last_first))
+
+
+def with_statistics(rows: DataFrame, statistics: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """Swap each row's movie for its :func:`trial_statistics`, dropping the rows that no trial can use."""
+    keys = [key for key in ("movie_id", "genres") if key in statistics.columns]
     uses = _trials_by_part(trial.parts for trial in trials)
+    joined = lookup(rows.where(f"part IN ({_listed(uses)})"), statistics, keys, "inner", match_nulls="genres" in keys)
+    # A row need not carry the trials before the first one that uses its part.
     lengths = " ".join(f"WHEN {part} THEN {(len(trials) - used[0]) * len(STATISTICS)}" for part, used in uses.items())
-    joined = lookup(rows.where(f"part IN ({_listed(uses)})"), packed, listing, "inner", match_nulls=movies is None)
-    needed = f"slice(statistics, 1, CASE part {lengths} END)" if any(used[0] for used in uses.values()) else "statistics"
-    return joined.selectExpr("user_id", "part", "rating", "genres_id", f"{needed} AS statistics")
+    carried = f"slice(statistics, 1, CASE part {lengths} END) AS statistics"
+    return joined.selectExpr("user_id", "part", "rating", "genres_id", carried)

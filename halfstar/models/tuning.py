@@ -102,7 +102,8 @@ def cross_validate(
     The fold is ``(user_id + movie_id) mod n_folds``, so repeats of a pair never sit on both sides.
     """
     trials = [Trial([other for other in range(n_folds) if other != fold], [fold]) for fold in range(n_folds)]
-    folds = ratings.selectExpr("*", f"int(pmod(pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds}), {n_folds})) AS part")
+    # Reducing each id first keeps the sum from overflowing.
+    folds = ratings.selectExpr("*", f"int((pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds})) % {n_folds}) AS part")
     curve = _curves(folds, movies, trials, Grid({1: weights}, penalties))
     return mark_lowest(curve.drop("model"), "rmse", "lam")
 

@@ -1,4 +1,4 @@
-"""Moving between Arrow batches and NumPy arrays inside tasks."""
+"""Vectors and groups inside tasks: between Arrow batches and NumPy arrays."""
 
 from __future__ import annotations
 
@@ -7,13 +7,22 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from halfstar.operators.entities import aggregate
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+# A task hands on its partial sums when they have grown to this many numbers.
+MAX_HELD_NUMBERS = 16_000_000
+_OVERHEAD_PER_VECTOR = 32
+_VECTORS_PER_BATCH = 256
+
+KeyedVectors = Iterator[tuple[tuple[int, ...], np.ndarray]]
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row per array."""
-    column = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(column), len(values) // max(len(column), 1))
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -34,23 +43,75 @@ def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, group_keys
 
 
-def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """For rows sorted by numeric keys, true on the first row of each group."""
-    starts = np.arange(rows.num_rows) == 0
+def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    starts = np.arange(batch.num_rows) == 0
     for key in keys:
-        values = rows[key].to_numpy()
+        values = batch[key].to_numpy()
         starts[1:] |= values[1:] != values[:-1]
     return starts
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_rows: int) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by ``keys`` into tables of about ``min_rows`` that never divide a group."""
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, min_rows: int, divisible: Sequence[int] = ()
+) -> Iterator[pa.Table]:
+    """Recut batches sorted by ``key`` into tables of about ``min_rows`` that divide only the ``divisible`` groups."""
     waiting, n_waiting = [], 0
     for batch in batches:
         waiting.append(batch)
         n_waiting += batch.num_rows
-        if n_waiting >= min_rows and (cut := np.flatnonzero(group_starts(batch, keys)).max(initial=0)):
+        if n_waiting < min_rows:
+            continue
+        may_cut = _group_starts(batch, [key]) | np.isin(batch[key].to_numpy(), np.array(divisible, np.int64))
+        if cut := np.flatnonzero(may_cut).max(initial=0):
             yield pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)])
             waiting, n_waiting = [batch.slice(cut)], batch.num_rows - cut
     if n_waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def partial_sums(vectors: KeyedVectors, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Add up vectors with equal keys as far as memory allows, as batches of the ``keys`` and ``sums``."""
+    held: dict[tuple[int, ...], np.ndarray] = {}
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        while held:
+            values, sums = zip(*(held.popitem() for _ in range(min(len(held), _VECTORS_PER_BATCH))))
+            yield pa.record_batch([*np.array(values, np.int64).T, to_vectors(np.array(sums))], [*keys, "sums"])
+
+    for key, vector in vectors:
+        held[key] = held.get(key, 0) + vector
+        if len(held) * (vector.size + _OVERHEAD_PER_VECTOR) > MAX_HELD_NUMBERS:
+            yield from flush()
+    yield from flush()
+
+
+def sums_schema(keys: Sequence[str]) -> str:
+    """The schema of :func:`partial_sums`."""
+    return ", ".join([*(f"{key} bigint" for key in keys), "sums array<double>"])
+
+
+def total_sums(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> KeyedVectors:
+    """Finish :func:`partial_sums` that have been shuffled and sorted by their keys, one key at a time."""
+    current, total = None, 0
+    for batch in batches:
+        starts = np.flatnonzero(_group_starts(batch, keys))
+        values = zip(*(batch[key].to_numpy()[starts].tolist() for key in keys))
+        for key, sums in zip(values, np.add.reduceat(to_matrix(batch["sums"]), starts)):
+            if current and key != current:
+                yield current, total
+                total = 0
+            current, total = key, total + sums
+    if current:
+        yield current, total
+
+
+def collect_sums(partials: DataFrame, keys: Sequence[str]) -> dict[tuple[int, ...], np.ndarray]:
+    """Have Spark finish :func:`partial_sums`, and fetch the totals. Only for a bounded number of keys."""
+    entries = partials.selectExpr(*keys, "posexplode(sums) AS (position, value)")
+    totals = aggregate(entries, [*keys, "position"], value="sum(value)").toArrow()
+    if not totals.num_rows:
+        return {}
+    (ordered,) = totals.sort_by([(name, "ascending") for name in (*keys, "position")]).combine_chunks().to_batches()
+    starts = np.flatnonzero(_group_starts(ordered, keys))
+    vectors = np.split(ordered["value"].to_numpy(), starts[1:])
+    return {tuple(ordered[key][start].as_py() for key in keys): vector for start, vector in zip(starts, vectors)}

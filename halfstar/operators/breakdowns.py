@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.labels import genre_labels
 from halfstar.functions.ratings import rating_date
-from halfstar.functions.stats import grand_total, power_of_two_band, shrunk_mean
+from halfstar.functions.stats import power_of_two_band, shrunk_mean
 from halfstar.operators.entities import add_up, aggregate, rating_totals
 from halfstar.operators.joins import lookup, materialize_if_large
 from halfstar.operators.ranking import number_rows, top_with_ties_per_group

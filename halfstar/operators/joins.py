@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ class HotKeys:
         self._rows = rows
         self._keys = _as_list(keys)
         self._found: list[int] | None = None
+        self._lock = threading.Lock()
 
     def __bool__(self) -> bool:
         return bool(self.find())
@@ -41,14 +43,18 @@ class HotKeys:
         typed = (f"try_cast(`{key}` AS {self._rows.schema[key].dataType.simpleString()})" for key in self._keys)
         return f"xxhash64({', '.join(typed)})"
 
+    def _search(self) -> list[int]:
+        limit = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        sample = self._rows.select(*self._keys).sample(fraction, seed=0)
+        counts = sample.groupBy(F.expr(f"{self._hash()} AS hash")).count().where(f"count > {limit * fraction}")
+        return [row["hash"] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
     def find(self) -> list[int]:
         """The hashes of the hot keys. Only the first call reads the table."""
-        if self._found is None:
-            limit = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-            sample = self._rows.select(*self._keys).sample(fraction, seed=0)
-            counts = sample.groupBy(F.expr(f"{self._hash()} AS hash")).count().where(f"count > {limit * fraction}")
-            self._found = [row["hash"] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        with self._lock:
+            if self._found is None:
+                self._found = self._search()
         return self._found
 
     def is_hot(self) -> Column:

@@ -25,7 +25,8 @@ _TOTALS = {"_n": "count(*)", "_sum": "sum(rating)"}
 
 
 def _earlier(order: str, *partition: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
 
 
 def _add_up_earlier(totals: DataFrame, *partition: str) -> DataFrame:
@@ -57,7 +58,8 @@ def _with_earlier_mean(rows: DataFrame, history: DataFrame, key: str, name: str,
     if crowded and (instants := HotKeys(history.where(crowded.is_hot()).withColumn("_slot", slot), place)):
         rows, before, place = instants.salt(rows), instants.replicate(before), [*place, "_salt"]
     # The join and the window share one shuffle.
-    count, total = (f"zeroifnull({column}) + zeroifnull({sql} {_earlier('ts', *place)})" for column, sql in _TOTALS.items())
+    in_slot = _earlier("ts", *place)
+    count, total = (f"zeroifnull({column}) + zeroifnull({sql} {in_slot})" for column, sql in _TOTALS.items())
     averaged = rows.join(before, place, "left").selectExpr("*", f"try_divide({total}, {count}) AS {name}")
     return averaged.drop("_slot", "_salt", *_TOTALS)
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, has_ids
+from halfstar.functions.stats import sql_double
+from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import with_catalog
 
 # A theta sketch of 2^14 entries is exact up to that many values and has a standard error of 0.8% beyond.
@@ -56,13 +58,11 @@ def popular_movies(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:
     n_tracked = math.ceil(_TRACKED_PER_INVERSE_SHARE / min_share)
     n_listed = math.ceil(2 / min_share)
     rated = ratings.where(F.isnotnull("movie_id")).select("movie_id", _merge_group())
-    partial = rated.groupBy("merge_group").agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(movie_id, {n_tracked})").alias("sketch")
-    )
-    merged = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"))
-    listed = merged.where("n > 0").select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {n_listed})")))
-    popular = listed.where(F.col("count") / F.col("n") >= min_share)
-    return popular.select(F.col("item").alias("movie_id"), F.col("count").alias("estimate"))
+    partial = aggregate(rated, ["merge_group"], n="count(*)", sketch=f"approx_top_k_accumulate(movie_id, {n_tracked})")
+    # Spark cannot combine no sketches at all. Grouping by a constant gives no row in that case.
+    merged = aggregate(partial, [F.lit("all")], n="sum(n)", sketch=f"approx_top_k_combine(sketch, {n_tracked})")
+    listed = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {n_listed})) AS (movie_id, estimate)")
+    return listed.where(f"estimate / n >= {sql_double(min_share)}").drop("n")
 
 
 def audience_summaries(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def _start(store: Store, table: str, rows: DataFrame) -> None:
             commit.replace(table, rows)
 
 
-def _merge(commit: Commit, table: str, offered: DataFrame, keys: list[str], version: list[str], *added: str) -> DataFrame:
+def _merge(
+    commit: Commit, table: str, offered: DataFrame, keys: list[str], version: list[str], *added: str
+) -> DataFrame:
     """Upsert the offered rows that beat the stored ones. ``added`` columns may refer to the ``previous`` row."""
     offered = materialize_if_large(offered)
     winners = superseding(offered, commit.store.read_keys(table, offered.select(*keys)), keys, version)

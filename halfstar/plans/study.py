@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ from halfstar.models.tuning import best_settings, error_curves
 from halfstar.operators.profile import RatingCounts
 from halfstar.plans.load import write_archives
 from halfstar.plans.split import side_sizes, write_split
+from halfstar.session import concurrently
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder
 from halfstar.sources.store import Commit, Store
 
@@ -61,8 +63,12 @@ def run_study(spark: SparkSession, archive_folder: str, output: str, options: St
 
     loaded = (archives.fingerprint(), options.ratings_member, options.movies_member)
     divided = (*loaded, options.fraction, options.seed)
+    tuned = (*divided, dict(options.weight_sets), tuple(options.penalties))
+
+    def model() -> None:
+        stage("split", divided, split)
+        stage("tune", tuned, tune)
+
     stage("load", loaded, load)
-    stage("profile", loaded, profile)
-    stage("split", divided, split)
-    stage("tune", (*divided, dict(options.weight_sets), tuple(options.penalties)), tune)
+    concurrently(spark, model, partial(stage, "profile", loaded, profile))
     return store

@@ -32,7 +32,8 @@ def add_to_group_means(store: Store, name: str, ratings: DataFrame, movies: Data
 def group_means(store: Store) -> DataFrame:
     """Every group's ``n_ratings`` and ``mean_rating``, and ``n_added``, its rows in the latest batch."""
     n_added = f"if(batch = {store.properties['last_batch']}, n_added, 0) AS n_added"
-    return store.read("group_totals").selectExpr(*ENTITY_KEY, "n_ratings", "rating_sum / n_ratings AS mean_rating", n_added)
+    mean = "rating_sum / n_ratings AS mean_rating"
+    return store.read("group_totals").selectExpr(*ENTITY_KEY, "n_ratings", mean, n_added)
 
 
 def add_to_audiences(store: Store, name: str, ratings: DataFrame, movies: DataFrame) -> None:

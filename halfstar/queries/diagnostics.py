@@ -100,7 +100,8 @@ _CENTRED = "* REPLACE (rating - (SELECT avg(rating) FROM train) AS rating)"
 
 STEPWISE_MODEL_RMSE_SQL = f"""
 WITH {TRAIN}, {PROBE}, settings AS (SELECT 0 AS w_genres, 0 AS w_movie, 0 AS w_user, unnest([0, 6.5])::DOUBLE AS lam),
-{fitted(f"(SELECT {_CENTRED} FROM train), settings", "lam")}, {scored(f"(SELECT {_CENTRED} FROM probe), settings", "lam")}
+{fitted(f"(SELECT {_CENTRED} FROM train), settings", "lam")},
+{scored(f"(SELECT {_CENTRED} FROM probe), settings", "lam")}
 SELECT lam, n_effects::INT AS n_effects,
        sqrt(avg((rating - list_sum([0, movie_bias, user_bias, genres_bias][:n_effects + 1])) ^ 2)) AS rmse
 FROM (SELECT * FROM settings, range(4) t(n_effects))

@@ -72,7 +72,8 @@ def top_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_MOVIES_SQL = f"""
 WITH {JOINED}
-SELECT movie_id, coalesce(movie_id::VARCHAR, 'NA') || '_' || coalesce(title, 'NA') AS label, {_COUNT_AND_SHARE}, {_PLACE}
+SELECT movie_id, coalesce(movie_id::VARCHAR, 'NA') || '_' || coalesce(title, 'NA') AS label,
+       {_COUNT_AND_SHARE}, {_PLACE}
 FROM joined GROUP BY movie_id, title QUALIFY place <= 10
 """
 
@@ -82,7 +83,9 @@ def top_genres(spark: SparkSession, folder: str) -> DataFrame:
     return profile.top_genres(profile.count_movies(*ratings_and_movies(spark, folder)))
 
 
-TOP_GENRES_SQL = f"WITH {JOINED} SELECT genres, {_COUNT_AND_SHARE}, {_PLACE} FROM joined GROUP BY genres QUALIFY place <= 10"
+TOP_GENRES_SQL = f"""
+WITH {JOINED} SELECT genres, {_COUNT_AND_SHARE}, {_PLACE} FROM joined GROUP BY genres QUALIFY place <= 10
+"""
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:

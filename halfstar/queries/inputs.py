@@ -21,7 +21,7 @@ def train_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def probe_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid ratings that were collected separately to judge models."""
+    """The valid ratings that were collected separately to test models."""
     return valid_rows(read_table(spark, folder, "probe_ratings"))
 
 

@@ -65,7 +65,8 @@ WITH {LIVE}, counts AS (
     SELECT {RATING_DATE} - back::INT AS window_start, movie_id, count(*) AS n_ratings
     FROM live, range(7) t(back) WHERE {PLAUSIBLE_TIME} GROUP BY 1, 2
 )
-SELECT *, (rank() OVER (PARTITION BY window_start ORDER BY n_ratings DESC))::INT AS place FROM counts QUALIFY place <= 10
+SELECT *, (rank() OVER (PARTITION BY window_start ORDER BY n_ratings DESC))::INT AS place
+FROM counts QUALIFY place <= 10
 """
 
 

@@ -46,7 +46,7 @@ PARSE_RATING_LINES_SQL = r"""
 WITH fields AS (
     SELECT line_id, [trim(field, ' ') FOR field IN string_split(regexp_replace(line, '\r$', ''), '::')] AS f
     FROM rating_lines
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN len(f) != 4 THEN 'field_count'
                    WHEN list_bool_and([regexp_full_match(x, '[0-9]{1,18}|NA|') FOR x IN [f[1], f[2], f[4]]])
                         AND regexp_full_match(f[3], '-?[0-9]{1,18}(\.[0-9]+)?|NA|') THEN 'ok'
@@ -56,7 +56,7 @@ WITH fields AS (
 )
 SELECT line_id, try_cast(v[1] AS BIGINT) AS user_id, try_cast(v[2] AS BIGINT) AS movie_id,
        try_cast(v[3] AS DOUBLE) AS rating, try_cast(v[4] AS BIGINT) AS ts, status
-FROM judged
+FROM checked
 """
 
 

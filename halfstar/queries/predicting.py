@@ -120,7 +120,8 @@ RECOMMEND_UNSEEN_MOVIES_SQL = f"""
 WITH {DEFAULT_FIT}, candidates AS (
     SELECT user_id, movie_id, 0.33 * (genres_mean + movie_mean) + movie_bias + genres_bias AS movie_part,
            movie_part + 0.33 * user_mean + user_bias AS prediction
-    FROM by_movie LEFT JOIN movies m USING (movie_id) JOIN by_genres g ON m.genres IS NOT DISTINCT FROM g.genres, by_user
+    FROM by_movie LEFT JOIN movies m USING (movie_id)
+    JOIN by_genres g ON m.genres IS NOT DISTINCT FROM g.genres, by_user
 )
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(movie_part, 11) DESC, movie_id))::INT AS place,
        movie_id, prediction

@@ -32,7 +32,8 @@ from halfstar.sources.tables import read_table
 
 def _curves(settings: str) -> str:
     return f"""{probe_errors(settings)}, curves AS (
-        SELECT * FROM {settings} LEFT JOIN (SELECT model, lam, {RMSE} AS rmse FROM tested GROUP BY ALL) USING (model, lam)
+        SELECT * FROM {settings}
+        LEFT JOIN (SELECT model, lam, {RMSE} AS rmse FROM tested GROUP BY ALL) USING (model, lam)
     )"""
 
 

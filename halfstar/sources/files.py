@@ -21,6 +21,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._path)

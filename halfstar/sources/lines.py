@@ -41,7 +41,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
     The status is ``field_count`` unless the line has exactly four fields, ``bad_value``
     if a field is not a plain number, empty or ``NA``, and otherwise ``ok``. Lines that
-    fail have four nulls. Whether a rating lies on the scale is not judged here.
+    fail have four nulls. Whether a rating lies on the scale is not checked here.
     """
     fields = F.col("_fields")
     # One piece more than needed is enough to tell that there are too many.

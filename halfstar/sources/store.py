@@ -10,6 +10,7 @@ A folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,17 +26,21 @@ from halfstar.session import concurrently
 from halfstar.sources.files import SharedPath
 from halfstar.sources.scratch import release
 
-# An upsert writes only the changed rows; after this many, the table is written whole again.
+# An upsert writes only the changed rows. After this many, they are merged into one.
 MAX_PENDING_UPSERTS = 16
+# The table is written whole again only once the changes have reached this share of its size.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Write:
+    """Rows in a subfolder. With ``keys`` they supersede earlier rows. Only ``n_kept`` earlier writes stay, if set."""
+
     table: str
-    mode: str
     subfolder: str
     schema: dict
     keys: list[str]
+    n_kept: int | None
 
 
 class Store:
@@ -48,6 +53,7 @@ class Store:
         self._labels: set[str | None] = set()
         self._writes: dict[str, list[_Write]] = {}
         self._n_commits = 0
+        self._publishing = threading.Lock()
         for name in SharedPath(spark, f"{self.folder}/_commits").names():
             if name.endswith(".json"):
                 self._apply(json.loads(SharedPath(spark, f"{self.folder}/_commits/{name}").read_text()))
@@ -81,21 +87,26 @@ class Store:
         pending = Commit(self)
         yield pending
         entry = {"label": label, "properties": pending.properties, "writes": [asdict(w) for w in pending.writes]}
-        SharedPath(self.spark, f"{self.folder}/_commits/{self._n_commits:010d}.json").create(json.dumps(entry))
-        self._apply(entry)
+        with self._publishing:
+            SharedPath(self.spark, f"{self.folder}/_commits/{self._n_commits:010d}.json").create(json.dumps(entry))
+            self._apply(entry)
 
     def _apply(self, entry: dict) -> None:
         self._n_commits += 1
         self._labels.add(entry["label"])
         self.properties.update(entry["properties"])
         for write in (_Write(**fields) for fields in entry["writes"]):
-            if write.mode == "replace":
-                self._writes[write.table] = []
-            self._writes.setdefault(write.table, []).append(write)
+            history = self._writes.setdefault(write.table, [])
+            if write.n_kept is not None:
+                del history[write.n_kept :]
+            history.append(write)
 
     def _location(self, write: _Write) -> str:
         return f"{self.folder}/{write.subfolder}"
 
+    def _n_bytes(self, *writes: _Write) -> int:
+        return sum(SharedPath(self.spark, self._location(write)).n_bytes() for write in writes)
+
     def _scan(self, *writes: _Write) -> DataFrame:
         schema = StructType.fromJson(writes[-1].schema)
         return self.spark.read.schema(schema).parquet(*(self._location(write) for write in writes))
@@ -106,7 +117,7 @@ class Store:
 
     def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
         base, *changes = writes
-        if not changes or changes[-1].mode != "upsert":
+        if not changes or not changes[-1].keys:
             return self._scan(*writes)
         keys = changes[-1].keys
         untouched = join_matching_nulls(self._scan(base), self._scan(*changes).select(*keys), keys, "left_anti")
@@ -124,7 +135,7 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, "replace", rows)
+        return self._write(table, rows, n_kept=0)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables, writing them side by side."""
@@ -132,14 +143,17 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(table, "append", rows)
+        return self._write(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys. Null keys match."""
-        written = self._write(table, "upsert", rows, keys)
-        history = self.store._writes.get(table, []) + [write for write in self.writes if write.table == table]
-        if len(history) > MAX_PENDING_UPSERTS:
-            self.replace(table, self.store._resolve(history))
+        written = self._write(table, rows, keys)
+        base, *changes = self.store._writes.get(table, []) + [write for write in self.writes if write.table == table]
+        if len(changes) >= MAX_PENDING_UPSERTS:
+            if self.store._n_bytes(*changes) >= REWRITE_SHARE * self.store._n_bytes(base):
+                self.replace(table, self.store._resolve([base, *changes]))
+            else:
+                self._write(table, _newest(self.store._versions(changes), keys), keys, n_kept=1)
         return written
 
     def accumulate(self, table: str, increments: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
@@ -159,8 +173,8 @@ class Commit:
         """An unused path, relative to the store's folder, for this commit's version of ``name``."""
         return f"{name}/{self.store._n_commits:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: str, mode: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        write = _Write(table, mode, self.new_subfolder(table), rows.schema.jsonValue(), list(keys))
+    def _write(self, table: str, rows: DataFrame, keys: Sequence[str] = (), n_kept: int | None = None) -> DataFrame:
+        write = _Write(table, self.new_subfolder(table), rows.schema.jsonValue(), list(keys), n_kept)
         rows.write.parquet(self.store._location(write))
         self.writes.append(write)
         return self.store._scan(write)

@@ -15,7 +15,9 @@ from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch
 _PARSED_SCHEMA = f"file_name string, line string, {RATING_SCHEMA}, status string"
 
 
-def load_rating_files(spark: SparkSession, folder: str, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def load_rating_files(
+    spark: SparkSession, folder: str, output: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Parse the rating files that land in a folder.
 
     One sink, partitioned by status, takes accepted and rejected lines together, so every line

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -41,9 +43,16 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+
 def live_ratings(feed: DataFrame, options: StreamOptions) -> DataFrame:
     """The feed's valid, not withdrawn ratings, each ``event_id`` once."""
-    events = rating_events(feed)
+    events = rating_events(feed).select("event_id", *RATING_COLUMNS, "received_at")
+    # A stream drops duplicates only after its shuffle, so a flood of one event would land in one task.
+    events = events.mapInArrow(_thin_out_copies, events.schema)
     if options.horizon:
         timed = events.withColumn("received_at", events["received_at"].cast("timestamp"))
         once = timed.withWatermark("received_at", options.horizon).dropDuplicates(["event_id", "received_at"])

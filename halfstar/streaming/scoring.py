@@ -17,7 +17,9 @@ from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch
 from halfstar.streaming.statistics import dated_ratings
 
 
-def answer_requests(requests: DataFrame, model_folder: str, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def answer_requests(
+    requests: DataFrame, model_folder: str, output: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Append each request, with the saved model's ``baseline`` and ``prediction``, to the table ``predictions``."""
     store = Store(requests.sparkSession, output)
     model = BlendModel.load(store.spark, model_folder)
@@ -51,7 +53,9 @@ def daily_errors(store: Store) -> DataFrame:
     return store.read("error_totals").selectExpr("rating_date", "n_tested", "n_unseen", rmse)
 
 
-def refresh_model(feed: DataFrame, movies: DataFrame, model_folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def refresh_model(
+    feed: DataFrame, movies: DataFrame, model_folder: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Fold live ratings into the model saved in a folder, so that new users and movies can be scored.
 
     ``BlendModel.load`` gives the model as of the last batch. Withdrawals wait for the next full fit.

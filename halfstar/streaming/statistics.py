@@ -33,7 +33,8 @@ def count_daily_ratings(feed: DataFrame, output: str, options: StreamOptions = C
 
 def daily_distribution(store: Store) -> DataFrame:
     """Per date and rating value, ``n_ratings`` and its ``share`` of that date."""
-    return store.read("daily_counts").selectExpr("*", "n_ratings / sum(n_ratings) OVER (PARTITION BY rating_date) AS share")
+    share = "n_ratings / sum(n_ratings) OVER (PARTITION BY rating_date) AS share"
+    return store.read("daily_counts").selectExpr("*", share)
 
 
 def rank_recent_movies(
@@ -55,7 +56,9 @@ def rank_recent_movies(
     return commit_each_batch(counts, Store(feed.sparkSession, output), write, options, "update")
 
 
-def average_groups(feed: DataFrame, movies: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def average_groups(
+    feed: DataFrame, movies: DataFrame, output: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep the means of all live ratings per user, movie and genres string; see ``plans.summaries.group_means``."""
 
     def write(commit: Commit, ratings: DataFrame) -> None:

@@ -24,6 +24,7 @@ _TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+ROW_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 NEW_YEAR = datetime(2025, 1, 1)
 NEW_YEAR_TS = 1_735_689_600
 DAY = 86_400
@@ -130,8 +131,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for event in range(500)
     ]
     changes = [
-        (change, draw.choice([*range(12), 900]), *draw.choice(movies)[1:], draw.random() < 0.3, NEW_YEAR + timedelta(change % 3))
-        for change in range(40)
+        (change, movie, *draw.choice(movies)[1:], draw.random() < 0.3, NEW_YEAR + timedelta(change % 3))
+        for change, movie in enumerate(draw.choices([*range(12), 900], k=40))
     ]
     lines = ["::".join("NA" if value is None else str(value) for value in row) for row in ratings]
     catalog = [f"{movie}::{title}::{genre or ''}" for movie, title, genre in movies] + ["7::Listed again::Other"]

@@ -15,10 +15,9 @@ from halfstar.models.settings import EQUAL_WEIGHTS, Setting, Weights
 from halfstar.plans.training import train_model
 from halfstar.queries import predicting
 from halfstar.sources.tables import MOVIE_SCHEMA, small_table
-from tests import made_up
 from tests.compare import assert_rows, assert_same_table, run_sql
+from tests.made_up import ROW_SCHEMA, write_tables
 
-ROW_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 MOVIES = [(10, "", "Action|Comedy"), (20, "", "Drama"), (30, "", "Drama"), (40, "", "Comedy")]
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (1, 40, 0.5), (2, 10, 4.0), (2, 30, 2.0), (3, 20, 3.5), (3, 30, 1.0), (4, 10, 4.5)]
 VALIDATION = [(1, 30, 2.5), (2, 20, 3.0), (3, 10, 4.0)]
@@ -103,7 +102,7 @@ def test_users_who_rated_nearly_everything_get_what_is_left(spark, tmp_path, eit
     draw = random.Random(1)
     n_rated = {1: 200, 2: 197, 3: 189, 4: 128, 5: 1}
     ratings = [(u, m, draw.choice(SCALE), 1) for u, n in n_rated.items() for m in draw.sample(range(200), n)]
-    folder = made_up.write_tables(tmp_path, ratings=ratings)
+    folder = write_tables(tmp_path, ratings=ratings)
     offers = predicting.recommend_unseen_movies(spark, folder)
     assert_same_table(offers, run_sql(predicting.RECOMMEND_UNSEEN_MOVIES_SQL, folder))
     assert_rows(offers.groupBy(PAIR[0]).count(), [(2, 3), (3, 10), (4, 10), (5, 10)])

@@ -72,7 +72,12 @@ def test_the_ensemble_is_its_weighted_members_and_improves_on_the_blend(spark, s
 @pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "query",
-    [learners.residual_factor_model, learners.neighbor_predictions, learners.forest_predictions, learners.ensemble_predictions],
+    [
+        learners.residual_factor_model,
+        learners.neighbor_predictions,
+        learners.forest_predictions,
+        learners.ensemble_predictions,
+    ],
 )
 def test_learners_on_more_ratings_and_on_awkward_ones(spark, medium_folder, awkward_folder, query):
     simpler, *_, learned = held_out_errors(query(spark, medium_folder).toArrow().to_pandas(), medium_folder).values()

@@ -126,7 +126,7 @@ def test_archive_queries_match_a_direct_reading(spark, awkward_folder):
         lines += [(archive_id, *numbered) for numbered in enumerate(ratings or [], start=1)]
         report.append((archive_id, "unreadable" if ratings is None else "ok", len(ratings or [])))
         status = "unreadable" if ratings is None else "duplicate" if content in seen else "loaded"
-        entries.append((archive_id, status, *(len(member) if status == "loaded" else 0 for member in (ratings, movies))))
+        entries.append((archive_id, status, *((len(ratings), len(movies)) if status == "loaded" else (0, 0))))
         seen.add(content)
     assert_rows(loading.scan_archive_lines(spark, awkward_folder), lines)
     assert_rows(loading.archive_report(spark, awkward_folder), report)

@@ -10,9 +10,8 @@ from halfstar.queries.catalog import all_queries
 from tests.compare import assert_same_table, run_sql, session_settings
 
 QUERIES = all_queries()
-STATEMENTS = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
-}
+_BESIDE = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATEMENTS = {name: sql for name, sql in _BESIDE.items() if sql}
 
 
 def check(spark, name: str, folder: str) -> None:

@@ -82,7 +82,11 @@ def test_a_moved_row_never_makes_another_known(spark, either_join):
 
 @pytest.mark.parametrize(
     ("validation", "fault"),
-    [([(1, 10, 3.0, 2)], "n_rows"), ([(1, 10, 3.0, 2)] * 2, "checksum"), ([(1, 10, 3.0, 2), (2, 10, 5.0, 3)], "user_id")],
+    [
+        ([(1, 10, 3.0, 2)], "n_rows"),
+        ([(1, 10, 3.0, 2), (1, 10, 3.0, 2)], "checksum"),
+        ([(1, 10, 3.0, 2), (2, 10, 5.0, 3)], "unseen_user_id"),
+    ],
 )
 def test_an_unsound_split_is_refused(spark, validation, fault):
     rows = [(1, 10, 4.0, 1), (1, 10, 3.0, 2), (2, 10, 5.0, 3)]

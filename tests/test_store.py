@@ -46,7 +46,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert_rows(Store(spark, tmp_path).read("a"), [("x", 1)])
 
 
-def test_totals_accumulate_across_a_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "n_subfolders"), [(0, 2), (100, 3)], ids=["whole table", "changes only"])
+def test_totals_accumulate_across_a_compaction(spark, tmp_path, monkeypatch, rewrite_share, n_subfolders):
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
     expected = {None: 0}
     for number in range(1, 6):
@@ -56,7 +58,7 @@ def test_totals_accumulate_across_a_compaction(spark, tmp_path, monkeypatch):
         expected[f"k{number % 3}"] = expected.get(f"k{number % 3}", 0) + 1
         store = Store(spark, tmp_path)
         assert_rows(store.read("t"), expected.items())
-        assert len(store.locations()["t"]) <= 3
+    assert len(store.locations()["t"]) == n_subfolders
 
 
 def test_an_unknown_table_is_named(spark, tmp_path):

@@ -91,8 +91,9 @@ def test_current_movie_means(awkward_folder, interrupted):
 
 
 def test_answers(awkward_folder, model_folder, interrupted):
-    store = interrupted(lambda requests, output: scoring.answer_requests(requests, model_folder, output), "score_requests")
-    assert_same_table(store.read("predictions").drop("baseline"), run_sql(live.STREAM_SCORE_REQUESTS_SQL, awkward_folder))
+    store = interrupted(lambda stream, output: scoring.answer_requests(stream, model_folder, output), "score_requests")
+    answers = store.read("predictions").drop("baseline")
+    assert_same_table(answers, run_sql(live.STREAM_SCORE_REQUESTS_SQL, awkward_folder))
 
 
 def test_daily_errors(awkward_folder, model_folder, interrupted):

@@ -15,10 +15,11 @@ from halfstar.models.settings import EQUAL_WEIGHTS, Weights
 from halfstar.models.sweep import Grid
 from halfstar.models.trials import Trial
 from halfstar.models.weights import ErrorForm
-from halfstar.operators.batches import whole_groups
+from halfstar.operators import batches
 from halfstar.queries import diagnostics, selection
 from halfstar.queries.inputs import train_probe_and_movies
-from tests import brute_force
+from halfstar.sources.tables import small_table
+from tests import brute_force, made_up
 from tests.compare import assert_rows, assert_same_table, run_sql, session_settings
 
 
@@ -28,7 +29,7 @@ def sides(folder: str) -> tuple:
 
 def test_a_sweep_in_tiny_steps_with_hot_users_equals_separate_fits(spark, awkward_folder, as_if_large, monkeypatch):
     monkeypatch.setattr(sweep, "_ROWS_PER_STEP", 20)
-    monkeypatch.setattr(sweep, "_MAX_HELD_SUMS", 1)
+    monkeypatch.setattr(batches, "MAX_HELD_NUMBERS", 200)
     weight_sets, penalties = {3: Weights(0.1, 0.7, 0.4), 8: Weights(-0.5, 0, 1)}, [0, 2.5]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         curves = tuning.error_curves(*train_probe_and_movies(spark, awkward_folder), weight_sets, penalties)
@@ -44,6 +45,15 @@ def test_hot_users_in_overlapping_trials(spark, awkward_folder, as_if_large):
     assert_same_table(backtest, run_sql(selection.BACKTEST_BY_YEAR_SQL, awkward_folder))
 
 
+def test_a_movie_and_its_genres_need_not_have_met_in_training(spark):
+    train = [(1, 10, 5.0, "A"), (2, 10, 3.0, "C"), (2, 20, 2.0, "B"), (1, 30, 3.5, "B")]
+    test = [(1, 10, 4.0, "B"), (1, 20, 1.0, "B"), (1, 20, 4.0, "never trained on")]
+    tables = [small_table(spark, rows, f"{made_up.ROW_SCHEMA}, genres string") for rows in (train, test)]
+    errors = brute_force.errors(*(table.toPandas() for table in tables))
+    curve = tuning.error_curves(*tables, None, {1: EQUAL_WEIGHTS}, [6.5])
+    assert_rows(curve, [(1, 6.5, 2, brute_force.rms(errors[:2]))])
+
+
 def test_separate_penalties_are_the_best_of_all_triples(spark, small_folder):
     penalties, (train, probe) = [0.0, 4.0, 10.0], sides(small_folder)
 
@@ -82,12 +92,17 @@ def test_the_best_weights_beat_every_point_of_a_grid(rows):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 9), max_size=60), st.integers(1, 8), st.integers(1, 20))
 def test_recut_batches_keep_every_group_whole(keys, batch_rows, min_rows):
-    batches = pa.table({"k": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
-    pieces = [piece["k"].to_pylist() for piece in whole_groups(batches, ["k"], min_rows)]
+    given_batches = pa.table({"k": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
+    pieces = [piece["k"].to_pylist() for piece in batches.whole_groups(given_batches, "k", min_rows)]
     assert [key for piece in pieces for key in piece] == sorted(keys)
     assert sum(len(set(piece)) for piece in pieces) == len(set(keys))
 
 
+def test_a_divisible_group_is_never_held_whole():
+    pieces = batches.whole_groups(pa.table({"k": [7] * 1_000}).to_batches(10), "k", 20, divisible=[7])
+    assert max(piece.num_rows for piece in pieces) <= 30
+
+
 def test_senseless_experiments_are_refused():
     for make in (lambda: Grid({}), lambda: Grid({1: EQUAL_WEIGHTS}, [1, 1]), lambda: Trial([0], [0])):
         with pytest.raises(ValueError, match="needs"):
