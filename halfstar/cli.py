@@ -1,135 +1,175 @@
-"""The command line: ``python -m halfstar <job> ...``."""
+"""The command line: ``python -m halfstar <job> ...``. A job's parameters are its options."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from halfstar.models.blend import BlendModel
 from halfstar.models.settings import DEFAULT_PENALTY, EQUAL_WEIGHTS, Setting, Weights
-from halfstar.plans import load, report, split, study, training
+from halfstar.plans import ledger, load, merge, report, split, study, training
 from halfstar.queries.catalog import all_queries
+from halfstar.queries.inputs import ratings_and_movies, train_probe_and_movies
 from halfstar.session import build_session
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.sources.store import Store, publish
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import SCHEMAS, read_table, stream_folder
+from halfstar.streaming import ingest, scoring, statistics
+from halfstar.streaming.runner import StreamOptions
 
-Arguments = argparse.Namespace
 
-
-def _weights(text: str) -> Weights:
-    return Weights(*map(float, text.split(",")))
-
-
-_OPTIONS = {
-    "archives": {"required": True, "help": "folder of zip files"},
-    "ratings-member": {"default": RATINGS_MEMBER, "help": "name of the ratings file inside each zip"},
-    "movies-member": {"default": MOVIES_MEMBER, "help": "name of the movies file inside each zip"},
-    "rating-files": {"required": True, "help": "folder of user::movie::rating::time files"},
-    "movie-files": {"required": True, "help": "folder of movie::title::genres files"},
-    "tables": {"required": True, "help": "folder with ratings.parquet, movies.parquet and so on"},
-    "model": {"required": True, "help": "output folder of an earlier fit"},
-    "fraction": {"type": float, "default": 0.1, "help": "share of the ratings to hold out"},
-    "seed": {"type": int, "default": 1, "help": "seed of the split"},
-    "weights": {"type": _weights, "default": EQUAL_WEIGHTS, "help": "genres, movie and user weight, such as .2,.3,.5"},
-    "penalty": {"type": float, "default": DEFAULT_PENALTY, "help": "how strongly biases shrink toward zero"},
-    "count": {"type": int, "default": 10, "help": "movies per user"},
-    "output": {"required": True, "help": "folder for the job's tables"},
-}
-
-
-def _tables(spark: SparkSession, args: Arguments, *names: str) -> list[DataFrame]:
-    return [read_table(spark, args.tables, name) for name in names]
-
-
-def _study(spark: SparkSession, args: Arguments) -> Store:
+def _study(
+    spark: SparkSession, archives: str, ratings_member: str, movies_member: str, fraction: float, seed: int, output: str
+) -> None:
     """Load zip files, profile and split them, tune all models and name the winner."""
-    options = study.StudyOptions(args.ratings_member, args.movies_member, args.fraction, args.seed)
-    return study.run_study(spark, args.archives, args.output, options)
+    study.run_study(spark, archives, output, study.StudyOptions(ratings_member, movies_member, fraction, seed))
 
 
-def _load_archives(spark: SparkSession, args: Arguments) -> Store:
+def _load_archives(spark: SparkSession, archives: str, ratings_member: str, movies_member: str, output: str) -> None:
     """Load zip files into one table of ratings with title and genres."""
-    return load.load_archives(spark, args.archives, args.output, args.ratings_member, args.movies_member)
+    load.load_archives(spark, archives, output, ratings_member, movies_member)
 
 
-def _load_text(spark: SparkSession, args: Arguments) -> Store:
+def _load_text(spark: SparkSession, rating_files: str, movie_files: str, output: str) -> None:
     """Load text files into one table of ratings with title and genres."""
-    return load.load_text_files(spark, args.rating_files, args.movie_files, args.output)
+    load.load_text_files(spark, rating_files, movie_files, output)
+
 
+def _load_new(spark: SparkSession, tables: str, output: str) -> None:
+    """Take in the rows of rating_archives that the ledger does not know yet."""
+    ledger.load_new_archives(read_table(spark, tables, "rating_archives"), output)
 
-def _report(spark: SparkSession, args: Arguments) -> Store:
+
+def _report(spark: SparkSession, tables: str, fraction: float, seed: int, output: str) -> None:
     """Compute previews, top lists, the rating distribution and the tuning curve."""
-    return report.build_report(*_tables(spark, args, "ratings", "movies"), args.output, args.fraction, args.seed)
+    report.build_report(*ratings_and_movies(spark, tables), output, fraction, seed)
 
 
-def _split(spark: SparkSession, args: Arguments) -> Store:
+def _split(spark: SparkSession, tables: str, fraction: float, seed: int, output: str) -> None:
     """Make a stratified train/validation split."""
-    return split.split_ratings(*_tables(spark, args, "ratings", "movies"), args.output, args.fraction, args.seed)
+    split.split_ratings(*ratings_and_movies(spark, tables), output, fraction, seed)
 
 
-def _compare(spark: SparkSession, args: Arguments) -> Store:
+def _compare(spark: SparkSession, tables: str, output: str) -> None:
     """Tune the four standard models on the held-out ratings."""
-    return training.compare_models(*_tables(spark, args, "ratings", "probe_ratings", "movies"), args.output)
+    training.compare_models(*train_probe_and_movies(spark, tables), output)
 
 
-def _fit(spark: SparkSession, args: Arguments) -> Store:
+def _fit(spark: SparkSession, tables: str, weights: Weights, penalty: float, output: str) -> None:
     """Fit and save one model."""
-    setting = Setting(args.weights, args.penalty)
-    return training.train_model(*_tables(spark, args, "ratings", "movies"), args.output, setting)
+    training.train_model(*ratings_and_movies(spark, tables), output, Setting(weights, penalty))
 
 
-def _predict(spark: SparkSession, args: Arguments) -> Store:
+def _predict(spark: SparkSession, tables: str, model: str, output: str) -> None:
     """Answer the score requests from a saved model."""
-    return training.score_requests(*_tables(spark, args, "score_requests"), args.model, args.output)
+    training.score_requests(read_table(spark, tables, "score_requests"), model, output)
 
 
-def _recommend(spark: SparkSession, args: Arguments) -> Store:
+def _recommend(spark: SparkSession, tables: str, model: str, count: int, output: str) -> None:
     """List every user's best unrated movies from a saved model."""
-    model = BlendModel.load(spark, args.model)
-    return training.recommend_movies(model, *_tables(spark, args, "ratings"), args.output, args.count)
+    training.recommend_movies(BlendModel.load(spark, model), read_table(spark, tables, "ratings"), output, count)
+
 
+def _merge_ratings(spark: SparkSession, tables: str, delivery: str, output: str) -> None:
+    """Merge one delivery of feed events into the current ratings, which the first run starts from the tables."""
+    store = Store(spark, output)
+    merge.start_ratings(store, read_table(spark, tables, "ratings"))
+    merge.merge_rating_delivery(store, delivery, spark.read.schema(SCHEMAS["rating_feed"]).parquet(delivery))
 
-def _query(spark: SparkSession, args: Arguments) -> Store:
+
+def _merge_movies(spark: SparkSession, tables: str, delivery: str, output: str) -> None:
+    """Merge one delivery of edits into the current catalog, which the first run starts from the tables."""
+    store = Store(spark, output)
+    merge.start_catalog(store, read_table(spark, tables, "movies"))
+    merge.merge_movie_delivery(store, delivery, spark.read.schema(SCHEMAS["movie_changes"]).parquet(delivery))
+
+
+def _follow(spark: SparkSession, feed: str, tables: str, model: str, interval: str | None, output: str) -> None:
+    """Keep enriched ratings, daily counts, top lists, means and the model's daily error current from a feed."""
+    events, movies = stream_folder(spark, feed, "rating_feed"), read_table(spark, tables, "movies")
+    options = StreamOptions(interval)
+    running = [
+        ingest.enrich_feed(events, movies, f"{output}/enriched", options),
+        statistics.count_daily_ratings(events, f"{output}/daily", options),
+        statistics.rank_recent_movies(events, f"{output}/top", options=options),
+        statistics.average_groups(events, movies, f"{output}/means", options),
+        statistics.average_current_ratings(events, f"{output}/current", options),
+        scoring.watch_errors(events, model, f"{output}/errors", options),
+    ]
+    # Waiting on each in turn for a moment brings the failure of any of them to light.
+    while running := [query for query in running if not query.awaitTermination(1)]:
+        pass
+
+
+def _query(spark: SparkSession, name: str, tables: str, output: str) -> None:
     """Run one of the ready-made queries and keep its result."""
-    return publish(args.output, results=all_queries()[args.name](spark, args.tables))
-
-
-_JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], Store], str]] = {
-    "study": (_study, "archives ratings-member movies-member fraction seed"),
-    "load-archives": (_load_archives, "archives ratings-member movies-member"),
-    "load-text": (_load_text, "rating-files movie-files"),
-    "report": (_report, "tables fraction seed"),
-    "split": (_split, "tables fraction seed"),
-    "compare": (_compare, "tables"),
-    "fit": (_fit, "tables weights penalty"),
-    "predict": (_predict, "tables model"),
-    "recommend": (_recommend, "tables model count"),
-    "query": (_query, "tables"),
+    publish(output, results=all_queries()[name](spark, tables))
+
+
+def _weights(text: str) -> Weights:
+    return Weights(*map(float, text.split(",")))
+
+
+_JOBS = {
+    "study": _study,
+    "load-archives": _load_archives,
+    "load-text": _load_text,
+    "load-new": _load_new,
+    "report": _report,
+    "split": _split,
+    "compare": _compare,
+    "fit": _fit,
+    "predict": _predict,
+    "recommend": _recommend,
+    "merge-ratings": _merge_ratings,
+    "merge-movies": _merge_movies,
+    "follow": _follow,
+    "query": _query,
+}
+_OPTIONS = {
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "archives": {"help": "folder of zip files"},
+    "ratings_member": {"default": RATINGS_MEMBER, "help": "name of the ratings file inside each zip"},
+    "movies_member": {"default": MOVIES_MEMBER, "help": "name of the movies file inside each zip"},
+    "rating_files": {"help": "folder of user::movie::rating::time files"},
+    "movie_files": {"help": "folder of movie::title::genres files"},
+    "tables": {"help": "folder with ratings.parquet, movies.parquet and so on"},
+    "delivery": {"help": "Parquet file or folder; a path that has been merged before is skipped"},
+    "feed": {"help": "folder into which Parquet files of feed events are delivered"},
+    "interval": {"default": None, "help": "keep running and look for files this often, such as '1 minute'"},
+    "model": {"help": "output folder of an earlier fit"},
+    "fraction": {"type": float, "default": 0.1, "help": "share of the ratings to hold out"},
+    "seed": {"type": int, "default": 1, "help": "seed of the split"},
+    "weights": {"type": _weights, "default": EQUAL_WEIGHTS, "help": "genres, movie and user weight, such as .2,.3,.5"},
+    "penalty": {"type": float, "default": DEFAULT_PENALTY, "help": "how strongly biases shrink toward zero"},
+    "count": {"type": int, "default": 10, "help": "movies per user"},
+    "output": {"help": "folder for the job's tables"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job."""
+    """One sub-command per job. Options without a default are required."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Analyse and predict user-movie ratings on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit or the Spark configuration")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, (job, options) in _JOBS.items():
+    for name, job in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        if job is _query:
-            command.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
-        for option in [*options.split(), "output"]:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+        for parameter in list(inspect.signature(job).parameters)[1:]:
+            option = _OPTIONS[parameter]
+            command.add_argument(f"--{parameter.replace('_', '-')}", required="default" not in option, **option)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, show its outcome if it has a table for that, and say where each table lies."""
-    args = build_parser().parse_args(arguments)
-    store = args.job(build_session(args.master), args)
+    options = vars(build_parser().parse_args(arguments))
+    job, spark = options.pop("job"), build_session(options.pop("master"))
+    job(spark, **options)
+    store = Store(spark, options["output"])
     for outcome in ("results", "figures"):
         if outcome in store:
             store.read(outcome).show(truncate=60)

@@ -39,3 +39,8 @@ def power_of_ten_band(count: Column) -> Column:
 def grand_total(table: DataFrame, column: str) -> Column:
     """The sum of a column over a whole table as a scalar subquery; 0 if the table is empty."""
     return table.agg(F.zeroifnull(F.sum(column))).scalar()
+
+
+def row_count(table: DataFrame) -> Column:
+    """The number of rows of a whole table as a scalar subquery."""
+    return table.selectExpr("count(*)").scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
-from halfstar.functions.stats import power_of_ten_band, rmse, sql_double
+from halfstar.functions.stats import power_of_ten_band, rmse, row_count, sql_double
 from halfstar.models.blend import EFFECTS, BlendModel, fit_many
 from halfstar.models.settings import DEFAULT_PENALTY, STANDARD_MODELS, Setting, Weights
 from halfstar.operators.entities import aggregate
@@ -25,7 +25,7 @@ _ERROR_BINS_PER_STAR = 1_000
 def evaluate(model: BlendModel, test: DataFrame) -> DataFrame:
     """One row: ``n_train``, ``n_tested``, the ``n_unseen`` rows that could not be scored, and ``rmse``."""
     tested = aggregate(model.score(test), [], n_tested="count(*)", rmse=rmse())
-    n_unseen = test.agg(F.count("*")).scalar() - F.col("n_tested")
+    n_unseen = row_count(test) - F.col("n_tested")
     return tested.select(model.n_train().alias("n_train"), "n_tested", n_unseen.alias("n_unseen"), "rmse")
 
 

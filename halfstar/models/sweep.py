@@ -40,7 +40,7 @@ from halfstar.operators.batches import (
 )
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import HotKeys
-from halfstar.session import concurrently, shuffle_partitions
+from halfstar.session import concurrently
 
 SETTING = ["model", "lam_movie", "lam_user", "lam_genres"]
 
@@ -51,7 +51,7 @@ _ERRORS_SCHEMA = (
 )
 # What a row is to a trial. Its test parts have the roles 1, 2 and so on.
 _UNUSED, _TRAIN = -1, 0
-_ROWS_PER_STEP = 20_000
+_ROWS_PER_STEP = 40_000
 
 Columns = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
@@ -99,7 +99,7 @@ def sweep(
         hot_sums = collect_sums(hot_rows.mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER)), _USER)
     errors = (
         hot.salt(with_statistics(rows, statistics, trials))
-        .repartition(shuffle_partitions(spark), "user_id", "_salt")
+        .repartition("user_id", "_salt")
         .drop("_salt")
         .sortWithinPartitions("user_id")
         .mapInArrow(partial(_fit_users, trials, grid, hot_sums), sums_schema(_GENRES))

@@ -14,7 +14,7 @@ from halfstar.functions.ratings import (
     rating_is_missing,
     rating_is_on_scale,
 )
-from halfstar.functions.stats import grand_total
+from halfstar.functions.stats import grand_total, row_count
 from halfstar.operators.entities import add_up, aggregate
 from halfstar.operators.joins import lookup, materialize_if_large
 
@@ -30,8 +30,8 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ``repeated_pair`` those beyond the first of a user and movie.
     """
     unlisted = _rated_movies(ratings).join(movies, "movie_id", "left_anti")
-    n_distinct_rows = ratings.select(*RATING_COLUMNS).distinct().agg(F.count("*")).scalar()
-    n_distinct_pairs = ratings.where(has_ids()).select(*PAIR).distinct().agg(F.count("*")).scalar()
+    n_distinct_rows = row_count(ratings.select(*RATING_COLUMNS).distinct())
+    n_distinct_pairs = row_count(ratings.where(has_ids()).select(*PAIR).distinct())
     row_checks = {
         "missing_id": ~has_ids(),
         "missing_rating": rating_is_missing(),
@@ -86,7 +86,7 @@ def compare_sides(train: DataFrame, probe: DataFrame) -> DataFrame:
         "rating",
         "n_train",
         "n_probe",
-        F.try_divide("n_train", train.agg(F.count("*")).scalar()).alias("train_share"),
-        F.try_divide("n_probe", probe.agg(F.count("*")).scalar()).alias("probe_share"),
+        F.try_divide("n_train", row_count(train)).alias("train_share"),
+        F.try_divide("n_probe", row_count(probe)).alias("probe_share"),
         "n_leaked",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.labels import genre_labels
 from halfstar.functions.ratings import rating_date
-from halfstar.functions.stats import power_of_two_band, shrunk_mean
+from halfstar.functions.stats import power_of_two_band, row_count, shrunk_mean
 from halfstar.operators.entities import add_up, aggregate, rating_totals
 from halfstar.operators.joins import lookup, materialize_if_large
 from halfstar.operators.ranking import number_rows, top_with_ties_per_group
@@ -24,7 +24,7 @@ def activity_histogram(ratings: DataFrame) -> DataFrame:
         members = aggregate(ratings, [f"{entity}_id"], n="count(*)")
         band = power_of_two_band(F.col("n")).alias("band")
         banded = aggregate(members, [band], n_members="count(*)", n_ratings="sum(n)")
-        share = F.col("n_ratings") / ratings.agg(F.count("*")).scalar()
+        share = F.col("n_ratings") / row_count(ratings)
         return banded.select(F.lit(entity).alias("entity"), "*", share.alias("share"))
 
     return bands("user").union(bands("movie"))

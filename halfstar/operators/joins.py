@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
@@ -62,13 +63,17 @@ class HotKeys:
         return F.expr(f"{self._hash()} IN ({', '.join(f'{value}L' for value in self.find())})" if self else "false")
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Add a ``_salt`` that keeps each hot key's rows as spread out as they are now.
+        """Add a ``_salt`` that scatters each hot key's rows, and is 0 elsewhere.
 
-        The partition number also separates exact copies, which a hash of the row
-        would not, and unlike a random number it is the same when a task is retried.
+        It hashes a row's integer columns with its partition number, which separates even exact
+        copies. Unlike a random number or a row position, that is the same when a task is retried.
         """
-        spread = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-        return rows.withColumn("_salt", F.when(self.is_hot(), spread).otherwise(0))
+        if not self:
+            return rows.withColumn("_salt", F.lit(0))
+        integers = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        scatter = f"xxhash64({', '.join(['spark_partition_id()', *integers])})"
+        salt = F.expr(f"int(pmod({scatter}, {shuffle_partitions(rows.sparkSession)}))")
+        return rows.withColumn("_salt", F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each hot key's row once for every ``_salt`` that :meth:`salt` can give."""
@@ -157,7 +162,10 @@ class PairRows:
     def join(self, *tables: DataFrame, how: str = "inner") -> DataFrame:
         """Look up each table in turn, by whichever of the two ids it has."""
         if self._may_cache and "user_id" in tables[0].columns and not fits_broadcast(tables[0]):
-            joined, tables = self._join_in_place(tables[0], how), tables[1:]
+            users, *tables = tables
+            hot = self._hot["user_id"]
+            users = hot.replicate(users) if hot else users
+            joined = self._cached_by_user().join(users.hint("merge"), self._user_keys(), how).drop("_salt")
         else:
             joined = self.rows if self._by_user is None else self._by_user.drop("_salt")
         for table in tables:
@@ -165,16 +173,18 @@ class PairRows:
             joined = lookup(joined, table, key, how, hot=self._hot[key])
         return joined
 
-    def _join_in_place(self, users: DataFrame, how: str) -> DataFrame:
-        hot = self._hot["user_id"]
-        keys = ["user_id", "_salt"] if hot else ["user_id"]
+    def _user_keys(self) -> list[str]:
+        return ["user_id", "_salt"] if self._hot["user_id"] else ["user_id"]
+
+    def _cached_by_user(self) -> DataFrame:
         if self._by_user is None:
+            hot, keys = self._hot["user_id"], self._user_keys()
             rows = hot.salt(self.rows) if hot else self.rows
-            partitions = shuffle_partitions(rows.sparkSession)
-            self._by_user = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+            partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+            self._by_user = partitioned.sortWithinPartitions(*keys).persist()
             # Spark only relies on a cache's partitioning once the cache is filled.
             self._by_user.count()
-        return self._by_user.join((hot.replicate(users) if hot else users).hint("merge"), keys, how).drop("_salt")
+        return self._by_user
 
 
 def with_catalog(rows: DataFrame, movies: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:

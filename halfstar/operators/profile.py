@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.labels import movie_label, percent_label
 from halfstar.functions.ratings import RATING_COLUMNS, rating_is_missing
-from halfstar.functions.stats import grand_total
-from halfstar.operators.entities import add_up, stack_entities
+from halfstar.functions.stats import grand_total, row_count
+from halfstar.operators.entities import add_up, aggregate, stack_entities
 from halfstar.operators.ranking import top_with_ties
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -27,7 +27,7 @@ TOP_PLACES = 10
 
 
 def _count_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_ratings"))
+    return aggregate(rows, keys, n_ratings="count(*)")
 
 
 def _share(counts: DataFrame) -> Column:
@@ -50,9 +50,10 @@ def count_genres(movie_counts: DataFrame) -> DataFrame:
 
 
 def count_values(ratings: DataFrame) -> DataFrame:
-    """``n_ratings`` per rating value, NaN counting as null, and how many of them have no time."""
+    """``n_ratings`` per rating value, NaN counting as null, and how many of them lack a user or a time."""
     value = F.when(~rating_is_missing(), F.col("rating")).alias("rating")
-    return ratings.groupBy(value).agg(F.count("*").alias("n_ratings"), F.count_if(F.isnull("ts")).alias("n_untimed"))
+    gaps = {f"no_{name}": f"count_if({name} IS NULL)" for name in ("user_id", "ts")}
+    return aggregate(ratings, [value], n_ratings="count(*)", **gaps)
 
 
 def top_users(user_counts: DataFrame, n: int = TOP_PLACES) -> DataFrame:
@@ -107,25 +108,24 @@ class RatingCounts:
     def shares(self) -> DataFrame:
         """Every user, movie and genres string with its count and its share of all ratings."""
         groups = stack_entities(self.users, self.movies, count_genres(self.movies), "n_ratings")
-        return groups.select("*", _share(self.users))
+        return groups.select("*", _share(self.values))
 
     def missing_cells(self) -> DataFrame:
         """One row per column of the joined ratings: how many of its cells are null or NaN."""
-        missing = self._figures().select("n_rows", *(F.col(f"no_{name}").alias(name) for name in JOINED_COLUMNS))
-        by_column = missing.unpivot("n_rows", JOINED_COLUMNS, "column_name", "n_missing")
+        by_column = self._gaps().unpivot("n_rows", JOINED_COLUMNS, "column_name", "n_missing")
         return by_column.select("column_name", "n_missing", "n_rows")
 
     def summary(self) -> DataFrame:
         """One row: the size of the joined ratings, its distinct counts, the top users' total and missing cells."""
-        return self._figures().select(
+        return self._gaps().select(
             "n_rows",
             F.lit(len(JOINED_COLUMNS)).alias("n_columns"),
-            "n_users",
-            self._n_distinct("movie_id").alias("n_movies"),
-            self._n_distinct("genres").alias("n_genres"),
-            "n_rating_values",
+            row_count(self.users).alias("n_users"),
+            row_count(self.movies.select("movie_id").distinct()).alias("n_movies"),
+            row_count(self.movies.select("genres").distinct()).alias("n_genres"),
+            row_count(self.values).alias("n_rating_values"),
             grand_total(top_with_ties(self.users, "n_ratings", TOP_PLACES), "n_ratings").alias("top_users_ratings"),
-            sum(F.col(f"no_{name}") for name in JOINED_COLUMNS).alias("missing_cells"),
+            F.expr(" + ".join(JOINED_COLUMNS)).alias("missing_cells"),
         )
 
     def tables(self) -> dict[str, DataFrame]:
@@ -138,25 +138,16 @@ class RatingCounts:
             "rating_distribution": rating_distribution(self.values),
         }
 
-    def _n_distinct(self, column: str) -> Column:
-        return self.movies.select(column).distinct().agg(F.count("*")).scalar()
+    def _gaps(self) -> DataFrame:
+        """One row: ``n_rows`` and, under each column's name, its number of missing cells."""
 
-    def _figures(self) -> DataFrame:
-        """One row of the figures that are plain sums over the three count tables."""
+        def without(column: str) -> str:
+            return f"if({column} IS NULL, n_ratings, 0) AS {column}"
 
-        def without(column: str) -> Column:
-            return F.when(F.isnull(column), F.col("n_ratings")).alias(f"no_{column}")
-
-        of_users = self.users.select(without("user_id"), F.lit(1).alias("n_users"))
-        of_movies = self.movies.select(without("movie_id"), without("title"), without("genres"))
-        of_values = self.values.select(
-            without("rating"),
-            F.col("n_untimed").alias("no_ts"),
-            F.col("n_ratings").alias("n_rows"),
-            F.lit(1).alias("n_rating_values"),
-        )
-        terms = of_users.unionByName(of_movies, True).unionByName(of_values, True)
-        return terms.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in terms.columns))
+        of_movies = self.movies.selectExpr(*map(without, ("movie_id", "title", "genres")))
+        own = self.values.selectExpr("n_ratings AS n_rows", "no_user_id AS user_id", without("rating"), "no_ts AS ts")
+        terms = own.unionByName(of_movies, allowMissingColumns=True)
+        return add_up(terms, [], terms.columns).fillna(0)
 
 
 def first_rows(table: DataFrame, order: Sequence[str], n: int = PREVIEW_ROWS) -> DataFrame:

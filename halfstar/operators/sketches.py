@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, has_ids
+from halfstar.functions.ratings import PAIR
 from halfstar.functions.stats import sql_double
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import with_catalog
@@ -31,22 +31,15 @@ def distinct_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes it has seen, so neither repeats nor row order change an estimate.
     """
-    measures = {
-        "users": F.col("user_id"),
-        "movies": F.col("movie_id"),
-        "pairs": F.when(has_ids(), F.xxhash64(*PAIR)),
-        "genres": F.col("genres_hash"),
-    }
-    # Hashing in the catalog keeps the join narrow, and the sketch would skip an empty string.
-    hashed = movies.where(F.isnotnull("genres")).withColumn("genres_hash", F.xxhash64("genres"))
-    rows = with_catalog(ratings.select(*PAIR), hashed, ["genres_hash"])
-    partial = rows.select("*", _merge_group()).groupBy("merge_group").agg(
-        *(F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in measures.items())
-    )
-    estimates = partial.agg(
-        *(F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name) for name in measures)
-    )
-    return estimates.unpivot([], list(measures), "measure", "estimate")
+    ids = ratings.selectExpr("user_id AS users", "movie_id AS movies")
+    pairs = ids.selectExpr("*", "CASE WHEN users IS NOT NULL AND movies IS NOT NULL THEN xxhash64(*) END AS pairs")
+    # Only the different movies meet the catalog. Their genres are hashed, as the sketch would skip an empty string.
+    rated = movies.where("genres IS NOT NULL").join(ratings.select("movie_id").distinct(), "movie_id", "left_semi")
+    values = pairs.unionByName(rated.selectExpr("xxhash64(genres) AS genres"), allowMissingColumns=True)
+    sketches = {name: f"theta_sketch_agg({name}, {DISTINCT_SKETCH_BITS})" for name in values.columns}
+    estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {DISTINCT_SKETCH_BITS}))" for name in sketches}
+    partial = aggregate(values.select("*", _merge_group()), ["merge_group"], **sketches)
+    return aggregate(partial, [], **estimates).unpivot([], list(estimates), "measure", "estimate")
 
 
 def popular_movies(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -6,9 +6,9 @@ Tables written: ``train``, ``validation`` and ``invalid_ratings``.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS, invalid_rows, valid_rows
+from halfstar.functions.stats import row_count
 from halfstar.operators.cold_start import both_sides, repair_split, unseen_ids
 from halfstar.operators.entities import aggregate
 from halfstar.operators.holdout import stratified_holdout
@@ -30,7 +30,7 @@ def check_split(ratings: DataFrame, train: DataFrame, validation: DataFrame) ->
     sides = both_sides(train, validation)
     terms = ratings.selectExpr("-1 AS sign", row_hash).union(sides.selectExpr("1", row_hash))
     balance = aggregate(terms, [], n_rows="sum(sign)", checksum="sum(sign * (hash % 65521))", parity="bit_xor(hash)")
-    unseen = (unseen_ids(sides, key).agg(F.count("*")).scalar().alias(f"unseen_{key}") for key in PAIR)
+    unseen = (row_count(unseen_ids(sides, key)).alias(f"unseen_{key}") for key in PAIR)
     if faults := {name: value for name, value in balance.select("*", *unseen).first().asDict().items() if value}:
         raise SplitError(f"these differences should all be zero: {faults}")
 
@@ -68,5 +68,4 @@ def split_ratings(ratings: DataFrame, movies: DataFrame, output: str, fraction:
 
 def side_sizes(train: DataFrame, validation: DataFrame) -> list[Column]:
     """``n_train`` and ``n_validation``, as scalar subqueries."""
-    sides = {"n_train": train, "n_validation": validation}
-    return [rows.agg(F.count("*")).scalar().alias(name) for name, rows in sides.items()]
+    return [row_count(train).alias("n_train"), row_count(validation).alias("n_validation")]

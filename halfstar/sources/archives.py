@@ -27,7 +27,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup, materialize_if_large
-from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -78,8 +77,7 @@ class ArchiveFolder:
         files = self.scan.where(f"length <= {max_inline_bytes}").selectExpr("file_name", "content", "NULL AS path")
         empty = [(name, b"", None) for name, (_, length, _) in self.listing.items() if not length]
         large = [(name, None, path) for name, (path, length, _) in self.listing.items() if length > max_inline_bytes]
-        one_per_task = small_table(spark, large, schema).repartition(max(len(large), 1))
-        return files.union(small_table(spark, empty, schema).coalesce(1)).union(one_per_task)
+        return files.union(small_table(spark, empty + large, schema).repartition(len(large) + 1))
 
 
 def _open_archive(content: bytes | None, path: str | None) -> BinaryIO:
@@ -160,7 +158,7 @@ class UnpackedArchives:
             block_key = [self.key, "first_line_no"]
             unwanted = lookup(blocks.select(*block_key), skip.select(self.key), self.key, "left_semi")
             blocks = blocks.join(materialize_if_large(unwanted), block_key, "left_anti")
-        spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), self.key, "first_line_no")
+        spread = blocks.repartition(self.key, "first_line_no")
         lines = spread.select(self.key, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         return lines.select(self.key, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
 

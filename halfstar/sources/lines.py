@@ -28,7 +28,7 @@ def drop_carriage_returns(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name`` and ``line`` for the text files in a folder. Pass ``spark.read`` or ``spark.readStream``.
+    """``file_name`` and ``line`` for the text files in a folder. Works with a batch or a stream reader.
 
     Only LF and CRLF end a line; a lone carriage return is an ordinary character.
     """

@@ -8,8 +8,11 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+FILES_PER_BATCH = 1_000
+
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 MOVIE_SCHEMA = "movie_id bigint, title string, genres string"
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -32,12 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_folder(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A stream reader that works off a backlog in batches, so that a stop loses little work."""
+    # By default Spark would pass over a late file that is dated a week before the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_folder(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder into which Parquet files with the schema of table ``name`` are delivered."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.joins import with_catalog
 from halfstar.sources.lines import accepted, keep_text_of_rejects, parse_ratings, read_lines, rejected
 from halfstar.sources.store import Commit, Store
-from halfstar.sources.tables import RATING_SCHEMA
+from halfstar.sources.tables import RATING_SCHEMA, file_stream
 from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch, live_ratings, start
 
 _PARSED_SCHEMA = f"file_name string, line string, {RATING_SCHEMA}, status string"
@@ -23,7 +23,7 @@ def load_rating_files(
     One sink, partitioned by status, takes accepted and rejected lines together, so every line
     ends in exactly one of :func:`loaded_ratings` and :func:`quarantined_lines`.
     """
-    parsed = keep_text_of_rejects(parse_ratings(read_lines(spark.readStream, folder)))
+    parsed = keep_text_of_rejects(parse_ratings(read_lines(file_stream(spark), folder)))
     writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", f"{output}/lines")
     return start(spark, writer, output, options)
 

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.versions import rating_events
+from halfstar.sources.files import SharedPath
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Commit, Store
 
+_CHECKPOINT = "_checkpoint"
 # State grows with the events, so unless the session says otherwise it is kept off the JVM heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,7 +71,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, options: S
     for key in unset:
         spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
-        return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{output}/{_CHECKPOINT}").trigger(**trigger).start()
     finally:
         for key in unset:
             spark.conf.unset(key)
@@ -83,6 +85,9 @@ def commit_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` with every micro-batch, inside one commit. A batch that Spark repeats is committed once."""
+    # Without its checkpoint Spark would number batches from 0 again, and they would pass for done.
+    if store.is_done("batch/0") and not SharedPath(store.spark, f"{store.folder}/{_CHECKPOINT}").names():
+        raise RuntimeError(f"{store.folder} holds streamed tables but no checkpoint; use a new output folder")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch must be computed, exactly once, for Spark to advance its state.

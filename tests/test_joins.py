@@ -28,8 +28,9 @@ def test_lookup_equals_a_nested_loop(spark, either_join, how, match_nulls):
     assert_rows(lookup(rows, table, "k", how, match_nulls=match_nulls), expected)
 
 
-def test_a_dominant_key_of_identical_rows_is_spread_over_tasks(spark, as_if_large):
-    rows = spark.range(0, 24_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id) AS k")
+@pytest.mark.parametrize(("n_partitions", "other"), [(8, "0"), (1, "id")], ids=["exact copies", "one input partition"])
+def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large, n_partitions, other):
+    rows = spark.range(0, 24_000, numPartitions=n_partitions).selectExpr("if(id % 2 = 0, -1, id) AS k", f"{other} AS x")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.halfstar.hotKeyRows": "1000"}
     with session_settings(spark, settings):
         assert len(HotKeys(rows, "k").find()) == 1

@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar import cli
 from halfstar.models.blend import BlendModel
 from halfstar.plans.summaries import group_means
 from halfstar.queries import live
 from halfstar.queries.inputs import probe_rows, saved_default_model
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, stream_folder
+from halfstar.sources.tables import read_table, stream_folder, stream_table
 from halfstar.streaming import ingest, runner, scoring, statistics
 from halfstar.streaming.runner import StreamOptions
 from tests import brute_force
@@ -114,6 +115,21 @@ def test_every_line_ends_once_in_the_table_or_the_quarantine(spark, tmp_path):
     assert_rows(ingest.quarantined_lines(spark, output).select("line"), rejected)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_folder, tmp_path):
+    with Store(spark, tmp_path).commit("batch/0"):
+        pass
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        statistics.count_daily_ratings(stream_table(spark, awkward_folder, "rating_feed"), str(tmp_path))
+
+
+def test_the_command_line_runs_several_jobs_on_one_feed(spark, awkward_folder, model_folder, tmp_path):
+    inputs = ["--feed", f"{awkward_folder}/rating_feed.parquet", "--tables", awkward_folder, "--model", model_folder]
+    cli.main(["follow", *inputs, "--output", str(tmp_path)])
+    top, errors = Store(spark, tmp_path / "top"), Store(spark, tmp_path / "errors")
+    assert_same_table(top.read("top_movies"), run_sql(live.STREAM_TOP_MOVIES_SQL, awkward_folder))
+    assert_same_table(scoring.daily_errors(errors), run_sql(live.STREAM_DAILY_RMSE_SQL, awkward_folder))
+
+
 def test_a_horizon_bounds_the_state_and_still_drops_old_copies(spark, awkward_folder, tmp_path):
     old, new = (1, 1, 1, 4.0, 1, False, NEW_YEAR), (2, 1, 1, 4.0, 2, False, NEW_YEAR + timedelta(30))
     movies, output = read_table(spark, awkward_folder, "movies"), str(tmp_path / "out")
