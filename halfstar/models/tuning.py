@@ -14,7 +14,7 @@ from halfstar.models.settings import DEFAULT_SETTING, EQUAL_WEIGHTS, PENALTY_GRI
 from halfstar.models.sweep import Grid, sweep
 from halfstar.models.trials import Trial, numbered_parts
 from halfstar.operators.entities import aggregate
-from halfstar.operators.ranking import lowest_per_group, mark_lowest
+from halfstar.operators.ranking import first_per_group, lowest_per_group, mark_lowest
 from halfstar.sources.tables import small_table
 
 _HOLD_OUT = [Trial(train=[0], tests=[1])]
@@ -90,6 +90,13 @@ def best_separate_penalties(
     return errors.select(*triple, "rmse").orderBy("rmse", *triple).limit(1)
 
 
+def _folds(ratings: DataFrame, n_folds: int) -> tuple[DataFrame, list[Trial]]:
+    """The fold is ``(user_id + movie_id) mod n_folds``, so repeats of a pair never sit on both sides."""
+    # Reducing each id first keeps the sum from overflowing.
+    parts = ratings.selectExpr("*", f"int((pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds})) % {n_folds}) AS part")
+    return parts, [Trial([other for other in range(n_folds) if other != fold], [fold]) for fold in range(n_folds)]
+
+
 def cross_validate(
     ratings: DataFrame,
     movies: DataFrame,
@@ -97,15 +104,27 @@ def cross_validate(
     weights: Weights = EQUAL_WEIGHTS,
     penalties: Sequence[float] = PENALTY_GRID,
 ) -> DataFrame:
-    """Per ``lam``, the error pooled over all folds, with ``is_best`` on the lowest.
+    """Per ``lam``, the error pooled over all folds, with ``is_best`` on the lowest."""
+    parts, trials = _folds(ratings, n_folds)
+    return mark_lowest(_curves(parts, movies, trials, Grid({1: weights}, penalties)).drop("model"), "rmse", "lam")
+
+
+def winners_by_fold(
+    ratings: DataFrame,
+    movies: DataFrame,
+    n_folds: int = 5,
+    weight_sets: Mapping[int, Weights] = WEIGHT_SETS,
+    penalties: Sequence[float] = PENALTY_GRID,
+) -> DataFrame:
+    """Per ``fold`` with test rows and ``model``: the best ``lam``, its ``rmse`` and the model's ``place`` in the fold.
 
-    The fold is ``(user_id + movie_id) mod n_folds``, so repeats of a pair never sit on both sides.
+    If the places differ from fold to fold, one split is too little to choose a model by.
     """
-    trials = [Trial([other for other in range(n_folds) if other != fold], [fold]) for fold in range(n_folds)]
-    # Reducing each id first keeps the sum from overflowing.
-    folds = ratings.selectExpr("*", f"int((pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds})) % {n_folds}) AS part")
-    curve = _curves(folds, movies, trials, Grid({1: weights}, penalties))
-    return mark_lowest(curve.drop("model"), "rmse", "lam")
+    parts, trials = _folds(ratings, n_folds)
+    errors = sweep(parts, movies, trials, Grid(weight_sets, penalties), per_part=True)
+    curves = errors.selectExpr("part AS fold", "model", "lam_movie AS lam", "rmse")
+    best = lowest_per_group(curves, ["fold", "model"], "rmse", ["lam"]).select(*curves.columns)
+    return first_per_group(best, ["fold"], ["rmse", "model"], len(weight_sets))
 
 
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:

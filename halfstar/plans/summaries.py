@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import valid_rows
-from halfstar.operators.entities import ENTITY_KEY, TOTALS, entity_totals
+from halfstar.operators.entities import ENTITY_KEY, TOTALS, aggregate, entity_totals
 from halfstar.operators.sketches import audience_summaries, merge_audiences
 from halfstar.sources.store import Commit, Store
 
 
-def add_group_totals(commit: Commit, ratings: DataFrame, movies: DataFrame) -> None:
-    """Add valid ratings to the table ``group_totals`` within a commit. Only the groups they touch are written."""
+def _add_totals(commit: Commit, totals: DataFrame) -> None:
     batch = commit.store.properties.get("last_batch", 0) + 1
-    totals = entity_totals(ratings, movies).selectExpr("*", "n_ratings AS n_added", f"{batch} AS batch")
-    commit.accumulate("group_totals", totals, ENTITY_KEY, TOTALS)
+    marked = totals.selectExpr(*ENTITY_KEY, *TOTALS, "n_ratings AS n_added", f"{batch} AS batch")
+    commit.accumulate("group_totals", marked, ENTITY_KEY, TOTALS)
     commit.properties["last_batch"] = batch
 
 
+def add_group_totals(commit: Commit, ratings: DataFrame, movies: DataFrame) -> None:
+    """Add valid ratings to the table ``group_totals`` within a commit. Only the groups they touch are written."""
+    _add_totals(commit, entity_totals(ratings, movies))
+
+
 def add_to_group_means(store: Store, name: str, ratings: DataFrame, movies: DataFrame) -> None:
     """Fold a batch's valid ratings into the means of their users, movies and genres strings."""
     if not store.is_done(label := f"group_totals/{name}"):
@@ -29,11 +33,24 @@ def add_to_group_means(store: Store, name: str, ratings: DataFrame, movies: Data
             add_group_totals(commit, valid_rows(ratings), movies)
 
 
+def regroup_movies(store: Store, name: str, before: DataFrame, after: DataFrame) -> None:
+    """Bring the genres means from the catalog ``before`` to the catalog ``after``, by moving whole movies' totals."""
+    if store.is_done(label := f"regrouping/{name}"):
+        return
+    old, new = before.selectExpr("movie_id", "genres AS old"), after.selectExpr("movie_id", "genres AS new")
+    changed = old.join(new, "movie_id", "full").where("NOT old <=> new")
+    rated = store.read("group_totals").where("entity = 'movie'").selectExpr("entity_id AS movie_id", *TOTALS)
+    moves = rated.join(changed, "movie_id").selectExpr(*TOTALS, "stack(2, old, -1, new, 1) AS (genres, sign)")
+    net = aggregate(moves, ["genres"], **{total: f"sum(sign * {total})" for total in TOTALS})
+    with store.commit(label) as commit:
+        _add_totals(commit, net.selectExpr("*", "'genres' AS entity", "bigint(NULL) AS entity_id"))
+
+
 def group_means(store: Store) -> DataFrame:
-    """Every group's ``n_ratings`` and ``mean_rating``, and ``n_added``, its rows in the latest batch."""
+    """Every group's ``n_ratings`` and ``mean_rating``, and ``n_added``, the rows that the latest batch gained it."""
     n_added = f"if(batch = {store.properties['last_batch']}, n_added, 0) AS n_added"
     mean = "rating_sum / n_ratings AS mean_rating"
-    return store.read("group_totals").selectExpr(*ENTITY_KEY, "n_ratings", mean, n_added)
+    return store.read("group_totals").where("n_ratings > 0").selectExpr(*ENTITY_KEY, "n_ratings", mean, n_added)
 
 
 def add_to_audiences(store: Store, name: str, ratings: DataFrame, movies: DataFrame) -> None:

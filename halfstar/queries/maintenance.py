@@ -77,3 +77,19 @@ REFRESH_GROUP_MEANS_SQL = f"""
 WITH {TRAIN}, {PROBE}, history AS (SELECT *, false AS added FROM train UNION ALL SELECT *, true FROM probe)
 {per_entity("history", "count(*) AS n_ratings, avg(rating) AS mean_rating, count(*) FILTER (added) AS n_added")}
 """
+
+
+def regroup_genres_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored genres means after the catalog's edits have moved movies between genres, and each one's net gain."""
+    store, movies = Store(spark, scratch_folder(spark, "means")), read_table(spark, folder, "movies")
+    summaries.add_to_group_means(store, "ratings", read_table(spark, folder, "ratings"), movies)
+    summaries.regroup_movies(store, "edits", movies, merge_movie_changes(spark, folder))
+    return summaries.group_means(store).where("entity = 'genres'").drop("entity", "entity_id")
+
+
+REGROUP_GENRES_MEANS_SQL = f"""
+WITH {TRAIN}
+SELECT edited.genres, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       count(*) - (SELECT count(*) FROM train t WHERE t.genres IS NOT DISTINCT FROM edited.genres) AS n_added
+FROM train LEFT JOIN ({MERGE_MOVIE_CHANGES_SQL}) edited USING (movie_id) GROUP BY edited.genres
+"""

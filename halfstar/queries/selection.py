@@ -37,6 +37,12 @@ def _curves(settings: str) -> str:
     )"""
 
 
+def _scored_folds(settings: str) -> str:
+    return f"""{TRAIN}, folds AS (
+        SELECT *, ((user_id::HUGEINT + movie_id) % 5 + 5) % 5 = fold AS held FROM train, range(5) t(fold), {settings}
+    ), {fitted("folds WHERE NOT held", "fold, model, lam")}, {scored("folds WHERE held", "fold, model, lam")}"""
+
+
 def _is_best(tie_breaker: str) -> str:
     return f"rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, {tie_breaker}) = 1 AS is_best"
 
@@ -92,16 +98,27 @@ def cross_validate_lambda(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CROSS_VALIDATE_LAMBDA_SQL = f"""
-WITH {TRAIN}, folds AS (
-    SELECT *, ((user_id::HUGEINT + movie_id) % 5 + 5) % 5 = fold AS held
-    FROM train, range(5) t(fold), {FIRST_MODEL_BY_PENALTY}
-), {fitted("folds WHERE NOT held", "fold, lam")}, {scored("folds WHERE held", "fold, lam")}
+WITH {_scored_folds(FIRST_MODEL_BY_PENALTY)}
 SELECT lam, coalesce(n_tested, 0) AS n_tested, rmse, {_is_best("lam")}
 FROM {FIRST_MODEL_BY_PENALTY}
 LEFT JOIN (SELECT lam, count(prediction) AS n_tested, {RMSE} AS rmse FROM scored GROUP BY lam) USING (lam)
 """
 
 
+def compare_models_by_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """The four models tuned and ranked on each of five folds, to show whether the winner hangs on the split."""
+    return tuning.winners_by_fold(*train_and_movies(spark, folder))
+
+
+COMPARE_MODELS_BY_FOLD_SQL = f"""
+WITH {_scored_folds(MODELS_BY_PENALTY)}, best AS (
+    SELECT fold::INT AS fold, model, lam, {RMSE} AS rmse FROM scored WHERE prediction IS NOT NULL
+    GROUP BY scored.fold, model, lam QUALIFY row_number() OVER (PARTITION BY scored.fold, model ORDER BY rmse, lam) = 1
+)
+SELECT *, (row_number() OVER (PARTITION BY fold ORDER BY rmse, model))::INT AS place FROM best
+"""
+
+
 def backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """How well each year's ratings are predicted from the years before."""
     return tuning.backtest_by_year(*train_and_movies(spark, folder))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import lookup, materialize_if_large
+from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -154,10 +154,7 @@ class UnpackedArchives:
         """``line_no`` and ``line`` for every line of a member, except in the archives listed in ``skip``."""
         blocks = self.pieces.where(F.col("member") == member).select(self.key, "first_line_no", "text")
         if skip is not None:
-            # Text is only ever joined by block, a key that stays small however large an archive is.
-            block_key = [self.key, "first_line_no"]
-            unwanted = lookup(blocks.select(*block_key), skip.select(self.key), self.key, "left_semi")
-            blocks = blocks.join(materialize_if_large(unwanted), block_key, "left_anti")
+            blocks = lookup(blocks, skip.select(self.key), self.key, "left_anti")
         spread = blocks.repartition(self.key, "first_line_no")
         lines = spread.select(self.key, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         return lines.select(self.key, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
