@@ -16,7 +16,8 @@ from halfstar.functions.ratings import PAIR
 from halfstar.functions.stats import shrunk_mean, sql_double
 from halfstar.models.blend import EFFECTS, BlendModel, ModelTables
 from halfstar.operators.entities import aggregate, rating_totals
-from halfstar.operators.joins import HotKeys, join_matching_nulls, lookup, materialize_if_large, with_catalog
+from halfstar.operators.joins import join_matching_nulls, lookup, materialize_if_large, with_catalog
+from halfstar.operators.skew import HotKeys
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, release
 

@@ -39,7 +39,7 @@ from halfstar.operators.batches import (
     whole_groups,
 )
 from halfstar.operators.entities import aggregate
-from halfstar.operators.joins import HotKeys
+from halfstar.operators.skew import HotKeys
 from halfstar.session import concurrently
 
 SETTING = ["model", "lam_movie", "lam_user", "lam_genres"]
@@ -99,6 +99,7 @@ def sweep(
         hot_sums = collect_sums(hot_rows.mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER)), _USER)
     errors = (
         hot.salt(with_statistics(rows, statistics, trials))
+        .drop("movie_id")
         .repartition("user_id", "_salt")
         .drop("_salt")
         .sortWithinPartitions("user_id")
@@ -218,6 +219,7 @@ def _fit_genres(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batche
     lam_genres = np.array([grid.later_penalties(lam_movie) for _, lam_movie, _ in fits], float)
     n_tested, squared_error = Counter(), Counter()
     for (_, trial), sums in total_sums(batches, _GENRES):
+        # Each of these is a column: a count, then one sum per user fit.
         train, *tests = sums.reshape(len(fits) + 1, -1).T[..., None]
         bias = train[1:] / np.maximum(train[0] + lam_genres, 1)
         for part, test, squares in zip(trials[trial].tests, tests[::2], tests[1::2]):

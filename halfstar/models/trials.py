@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate, with_genres
-from halfstar.operators.joins import HotKeys, lookup, materialize_if_large
+from halfstar.operators.joins import lookup, materialize_if_large
+from halfstar.operators.skew import HotKeys
 from halfstar.sources.scratch import materialize
 
 # All that a movie's baseline and bias need from one trial's training rows, for any weights and penalty.
@@ -135,11 +136,11 @@ def trial_statistics(
 
 
 def with_statistics(rows: DataFrame, statistics: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    """Swap each row's movie for its :func:`trial_statistics`, dropping the rows that no trial can use."""
+    """Give each row its movie's :func:`trial_statistics`, dropping the rows that no trial can use."""
     keys = [key for key in ("movie_id", "genres") if key in statistics.columns]
     uses = _trials_by_part(trial.parts for trial in trials)
     joined = lookup(rows.where(f"part IN ({_listed(uses)})"), statistics, keys, "inner", match_nulls="genres" in keys)
     # A row need not carry the trials before the first one that uses its part.
     lengths = " ".join(f"WHEN {part} THEN {(len(trials) - used[0]) * len(STATISTICS)}" for part, used in uses.items())
     carried = f"slice(statistics, 1, CASE part {lengths} END) AS statistics"
-    return joined.selectExpr("user_id", "part", "rating", "genres_id", carried)
+    return joined.selectExpr("user_id", "movie_id", "part", "rating", "genres_id", carried)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
-from halfstar.operators.joins import HotKeys, lookup, materialize_if_large
+from halfstar.operators.joins import lookup, materialize_if_large
+from halfstar.operators.skew import HotKeys
 from halfstar.session import concurrently
 
 _FLAGS = {"user_id": "user_unseen", "movie_id": "movie_unseen"}

@@ -58,6 +58,7 @@ class _Cut:
     last: int
     n_wanted: int
     n_rows: int
+    n_stratum: int
 
     @property
     def is_open(self) -> bool:
@@ -69,14 +70,14 @@ class _Cut:
         Digests are uniform, so the first count only looks within six standard deviations
         of where the end is expected. Masses of copies can put it elsewhere.
         """
-        low, high, n_rows = self.first, self.last, self.n_rows
+        low, high = self.first, self.last
         if high - low + 1 == _N_DIGESTS:
-            margin = 3 * math.isqrt(n_rows) + 3
-            low = max(low, _N_DIGESTS * (self.n_wanted - margin) // n_rows)
-            high = min(high, _N_DIGESTS * (self.n_wanted + margin) // n_rows)
-            n_rows = 2 * margin
+            margin = 3 * math.isqrt(self.n_rows) + 3
+            low = max(low, _N_DIGESTS * (self.n_wanted - margin) // self.n_rows)
+            high = min(high, _N_DIGESTS * (self.n_wanted + margin) // self.n_rows)
+        n_expected = min(self.n_rows, self.n_stratum * (high - low) // _N_DIGESTS)
         ignored = 0
-        while min(n_rows, (high - low) // 16**ignored) > _BUCKETS_PER_STEP:
+        while min(n_expected, (high - low) // 16**ignored) > _BUCKETS_PER_STEP:
             ignored += 1
         return low, high, ignored
 
@@ -98,7 +99,7 @@ class _Cut:
         found = bisect_left(before, self.n_wanted) - 1
         first, (low, high, ignored) = int(starts[found], 16), self._focus()
         last = low - 1 if first < low else self.last if first > high else min(first | (16**ignored - 1), high)
-        return _Cut(first, last, self.n_wanted - before[found], buckets[starts[found]])
+        return _Cut(first, last, self.n_wanted - before[found], buckets[starts[found]], self.n_stratum)
 
 
 def _case(column: str, values: Mapping) -> Column:
@@ -148,7 +149,7 @@ def stratified_holdout(
     sizes = {s: sum(n for value, n in counts.items() if strata[value] == s) for s in set(strata.values())}
     rows = ratings.withColumns({"stratum": _case("rating", strata).cast("int"), "_digest": row_digest(seed)})
     share = Fraction(str(fraction))
-    cuts = _find_cuts(rows, {s: _Cut(0, _N_DIGESTS - 1, math.ceil(share * n), n) for s, n in sizes.items()})
+    cuts = _find_cuts(rows, {s: _Cut(0, _N_DIGESTS - 1, math.ceil(share * n), n, n) for s, n in sizes.items()})
 
     last_held = _case("stratum", {stratum: _hex(cut.last) for stratum, cut in cuts.items()})
     marked = rows.withColumn("held", F.col("_digest") <= last_held)

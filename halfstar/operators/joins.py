@@ -2,84 +2,15 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from halfstar.operators.skew import HotKeys
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.halfstar.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and joins as usual.
-MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-
-
-def _as_list(keys: str | Sequence[str]) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
-
-
-class HotKeys:
-    """The keys of a table that hold too many rows for one task, looked for on first use.
-
-    They are estimated from a sample. That only decides where rows are processed:
-    results are the same whichever keys are taken for hot.
-    """
-
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
-        self._rows = rows
-        self._keys = _as_list(keys)
-        self._found: list[int] | None = None
-        self._lock = threading.Lock()
-
-    def __bool__(self) -> bool:
-        return bool(self.find())
-
-    def _hash(self) -> str:
-        # Equal values of different types hash differently, so both sides of a join hash one type.
-        typed = (f"try_cast(`{key}` AS {self._rows.schema[key].dataType.simpleString()})" for key in self._keys)
-        return f"xxhash64({', '.join(typed)})"
-
-    def _search(self) -> list[int]:
-        limit = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        sample = self._rows.select(*self._keys).sample(fraction, seed=0)
-        counts = sample.groupBy(F.expr(f"{self._hash()} AS hash")).count().where(f"count > {limit * fraction}")
-        return [row["hash"] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-    def find(self) -> list[int]:
-        """The hashes of the hot keys. Only the first call reads the table."""
-        with self._lock:
-            if self._found is None:
-                self._found = self._search()
-        return self._found
-
-    def is_hot(self) -> Column:
-        """True on rows with a hot key."""
-        return F.expr(f"{self._hash()} IN ({', '.join(f'{value}L' for value in self.find())})" if self else "false")
-
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Add a ``_salt`` that scatters each hot key's rows, and is 0 elsewhere.
-
-        It hashes a row's integer columns with its partition number, which separates even exact
-        copies. Unlike a random number or a row position, that is the same when a task is retried.
-        """
-        if not self:
-            return rows.withColumn("_salt", F.lit(0))
-        integers = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        scatter = f"xxhash64({', '.join(['spark_partition_id()', *integers])})"
-        salt = F.expr(f"int(pmod({scatter}, {shuffle_partitions(rows.sparkSession)}))")
-        return rows.withColumn("_salt", F.when(self.is_hot(), salt).otherwise(0))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each hot key's row once for every ``_salt`` that :meth:`salt` can give."""
-        last = F.when(self.is_hot(), shuffle_partitions(table.sparkSession) - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, or all the files it is reduced from, is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -126,7 +57,7 @@ def lookup(
     the hot keys are salted. Pass ``hot`` to share one search for them among joins.
     ``how`` is left, inner, left_semi or left_anti.
     """
-    keys = _as_list(on)
+    keys = [on] if isinstance(on, str) else list(on)
     join = join_matching_nulls if match_nulls else DataFrame.join
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys, how)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
-from halfstar.operators.joins import HotKeys
+from halfstar.operators.skew import HotKeys
 from halfstar.session import concurrently
 
 # About 48 days. A key has at most 979 periods before 2100, and a period at most this many seconds.

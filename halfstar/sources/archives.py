@@ -2,8 +2,7 @@
 
 A compressed member can only be inflated from its start, so that much happens in
 one task per archive, as a stream. The task hands on blocks of whole lines, which
-are spread over the cluster before they are split and parsed. One huge archive
-therefore costs its inflation time and nothing more.
+are spread over the cluster before they are split and parsed.
 """
 
 from __future__ import annotations
@@ -33,7 +32,9 @@ from halfstar.sources.tables import small_table
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
-BLOCK_BYTES = 1 << 20
+# Spark reads thousands of rows at a time, so a block of lines has to stay small.
+BLOCK_BYTES = 32 << 10
+_BUFFER_BYTES = 1 << 20
 # Larger files are opened in place by the task, rather than loaded into a row.
 MAX_INLINE_BYTES = 128 << 20
 
@@ -113,7 +114,7 @@ def _line_blocks(member: BinaryIO, block_bytes: int) -> Iterator[dict]:
 def _pieces(source: BinaryIO, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
     """One row that describes the archive and then, if it is sound, the blocks of the wanted members."""
     digest = hashlib.sha256()
-    while chunk := source.read(BLOCK_BYTES):
+    while chunk := source.read(_BUFFER_BYTES):
         digest.update(chunk)
     problem = _find_damage(source)
     yield {"digest": digest.hexdigest(), "problem": problem}
@@ -183,7 +184,7 @@ def unpack(
                     for piece in _pieces(source, members, block_bytes):
                         waiting.append({key: name.as_py(), **piece})
                         n_bytes += len(piece.get("text") or piece.get("digest") or "")
-                        if n_bytes >= BLOCK_BYTES:
+                        if n_bytes >= _BUFFER_BYTES:
                             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
                             waiting, n_bytes = [], 0
         if waiting:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.operators.joins import HOT_KEY_ROWS_SETTING
+from halfstar.operators.skew import HOT_KEY_ROWS_SETTING
 from halfstar.session import build_session
 from tests import made_up
 from tests.compare import session_settings

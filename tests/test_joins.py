@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import HotKeys, PairRows, fits_broadcast, lookup
+from halfstar.operators.joins import PairRows, fits_broadcast, lookup
+from halfstar.operators.skew import HotKeys
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 from tests.compare import assert_rows, assert_same_table, session_settings
@@ -28,16 +29,16 @@ def test_lookup_equals_a_nested_loop(spark, either_join, how, match_nulls):
     assert_rows(lookup(rows, table, "k", how, match_nulls=match_nulls), expected)
 
 
-@pytest.mark.parametrize(("n_partitions", "other"), [(8, "0"), (1, "id")], ids=["exact copies", "one input partition"])
-def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large, n_partitions, other):
-    rows = spark.range(0, 24_000, numPartitions=n_partitions).selectExpr("if(id % 2 = 0, -1, id) AS k", f"{other} AS x")
+@pytest.mark.parametrize("other", ["0", "id"], ids=["exact copies", "different rows"])
+def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large, other):
+    rows = spark.range(0, 24_000, numPartitions=1).selectExpr("if(id % 2 = 0, -1, id) AS k", f"{other} AS x")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.halfstar.hotKeyRows": "1000"}
     with session_settings(spark, settings):
         assert len(HotKeys(rows, "k").find()) == 1
         joined = lookup(rows, spark.range(-1, 24_000).selectExpr("id AS k", "id AS v"), "k")
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count("v").alias("n")).collect()
     assert sum(load.n for load in loads) == 24_000
-    assert max(load.n for load in loads) < 8_000
+    assert max(load.n for load in loads) < 5_000
 
 
 def test_only_tables_known_to_be_small_are_broadcast(spark):
