@@ -12,6 +12,9 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
+# Errors that are equal on paper differ by floating-point noise beyond this many decimals, and must still tie.
+NOISE_DECIMALS = 13
+
 
 def top_with_ties(rows: DataFrame, score: str, n: int) -> DataFrame:
     """The rows whose ``place``, 1 plus the number of rows with a higher score, is ``n`` or better.
@@ -47,12 +50,14 @@ def top_with_ties_per_group(rows: DataFrame, group: Sequence[str], score: str, n
 
 
 def _lowest(metric: str, others: Sequence[str]) -> Column:
-    return F.expr(f"min(struct({', '.join([metric, *others])})) FILTER (WHERE {metric} IS NOT NULL)")
+    fields = ", ".join([f"round({metric}, {NOISE_DECIMALS})", *others, metric])
+    return F.expr(f"min(struct({fields})) FILTER (WHERE {metric} IS NOT NULL)")
 
 
 def lowest_per_group(rows: DataFrame, group: Sequence[str], metric: str, others: Sequence[str]) -> DataFrame:
     """Per group, the lowest ``metric`` and that row's ``others``, which break ties. All null if there is no metric."""
-    return rows.groupBy(*group).agg(_lowest(metric, others).alias("_lowest")).select(*group, "_lowest.*")
+    lowest = rows.groupBy(*group).agg(_lowest(metric, others).alias("_lowest"))
+    return lowest.select(*group, *(f"_lowest.{name}" for name in (metric, *others)))
 
 
 def mark_lowest(rows: DataFrame, metric: str, key: str) -> DataFrame:

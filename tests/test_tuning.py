@@ -18,7 +18,7 @@ from halfstar.models.weights import ErrorForm
 from halfstar.operators import batches
 from halfstar.queries import diagnostics, selection
 from halfstar.queries.inputs import train_probe_and_movies
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import MOVIE_SCHEMA, small_table
 from tests import brute_force, made_up
 from tests.compare import assert_rows, assert_same_table, run_sql, session_settings
 
@@ -54,6 +54,14 @@ def test_a_movie_and_its_genres_need_not_have_met_in_training(spark):
     assert_rows(curve, [(1, 6.5, 2, brute_force.rms(errors[:2]))])
 
 
+def test_penalties_that_make_no_difference_tie(spark):
+    train, test = (small_table(spark, [(1, 1, rating)], made_up.ROW_SCHEMA) for rating in (4.0, 3.0))
+    curves = tuning.error_curves(train, test, small_table(spark, [], MOVIE_SCHEMA))
+    # Weights that total 1 leave nothing of a single rating for a bias to shrink.
+    best = tuning.best_settings(curves.where("model > 1")).select("model", "lam", "is_best")
+    assert_rows(best, [(2, 0.0, True), (3, 0.0, False), (4, 0.0, False)])
+
+
 def test_separate_penalties_are_the_best_of_all_triples(spark, small_folder):
     penalties, (train, probe) = [0.0, 4.0, 10.0], sides(small_folder)
 
