@@ -1,16 +1,16 @@
 """Hold-out error of a whole grid of weights and penalties in three passes over the ratings.
 
-Two passes give the movie statistics, which no setting affects. In the third,
-training and test rows are shuffled by user while they are still narrow. Each task
-then works out its users' biases for every setting and adds up what remains per
-genres string. No table of users by settings, which would dwarf the ratings, is
-ever stored or shuffled.
+Two passes give the movie statistics, which no setting affects. In the third, the
+bare training and test rows are shuffled by user, and meet those statistics only
+afterwards. Each task then works out its users' biases for every setting and adds up
+what remains per genres string. No table of users by settings, which would dwarf the
+ratings, is ever stored or shuffled.
 
 The genres bias comes last and is constant within its group, so the squared error
 follows from those sums: ``sum((x - b)^2) = sum(x^2) - 2 b sum(x) + n b^2``.
 
 A user with too many ratings for one task is divided among many. The few sums that
-decide such a user's biases are added up beforehand and given to every task.
+decide such a user's biases are added up beforehand and travel with each piece.
 """
 
 from __future__ import annotations
@@ -28,23 +28,26 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models.settings import PENALTY_GRID, Weights, check_penalty
-from halfstar.models.trials import STATISTICS, Trial, trial_statistics, with_statistics
+from halfstar.models.trials import STATISTICS, Trial, statistics_keys, trial_statistics, used_rows
 from halfstar.operators.batches import (
     KeyedVectors,
-    collect_sums,
     number_groups,
     partial_sums,
     sums_schema,
+    to_matrix,
     total_sums,
     whole_groups,
 )
 from halfstar.operators.entities import aggregate
+from halfstar.operators.joins import lookup_in_blocks
 from halfstar.operators.skew import HotKeys
-from halfstar.session import concurrently
+from halfstar.session import concurrently, shuffle_partitions
+from halfstar.sources.scratch import materialize, release
 
 SETTING = ["model", "lam_movie", "lam_user", "lam_genres"]
 
 _USER = ["user_id", "trial"]
+_PIECE = ["user_id", "_salt"]
 _GENRES = ["genres_id", "trial"]
 _ERRORS_SCHEMA = (
     "part int, n_tested bigint, model int, lam_movie double, lam_user double, lam_genres double, squared_error double"
@@ -90,26 +93,41 @@ def sweep(
     ``movies``, each row must carry its own ``genres``.
     """
     spark = ratings.sparkSession
-    rows = ratings.select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
+    rows = used_rows(ratings, trials).select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
     hot = HotKeys(rows, "user_id")
     statistics, _ = concurrently(spark, partial(trial_statistics, rows, movies, trials, hot), hot.find)
-    hot_sums: UserSums = {}
+    # Real salts are stored, because several branches of the plan must agree on them.
+    entries = salted = materialize(hot.salt(rows)) if hot else hot.salt(rows)
     if hot:
-        hot_rows = with_statistics(rows.where(hot.is_hot()), statistics, trials)
-        hot_sums = collect_sums(hot_rows.mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER)), _USER)
+        hot_sums = (
+            _by_user(hot.only_hot(salted), statistics)
+            .mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER))
+            .repartition(*_USER)
+            .sortWithinPartitions(*_USER)
+            .mapInArrow(lambda batches: partial_sums(total_sums(batches, _USER), _USER), sums_schema(_USER))
+        )
+        entries = salted.unionByName(hot.replicate(materialize(hot_sums)), allowMissingColumns=True)
     errors = (
-        hot.salt(with_statistics(rows, statistics, trials))
-        .drop("movie_id")
-        .repartition("user_id", "_salt")
-        .drop("_salt")
-        .sortWithinPartitions("user_id")
-        .mapInArrow(partial(_fit_users, trials, grid, hot_sums), sums_schema(_GENRES))
+        _by_user(entries, statistics)
+        .sortWithinPartitions(*_PIECE)
+        .mapInArrow(partial(_fit_users, trials, grid), sums_schema(_GENRES))
         .repartition(*_GENRES)
         .sortWithinPartitions(*_GENRES)
         .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
     )
     pooled = "sqrt(greatest(sum(squared_error), 0) / sum(n_tested))"
-    return aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
+    result = aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
+    if hot:
+        result = materialize(result)
+        release(salted)
+    return result
+
+
+def _by_user(entries: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Bring each user's rows, or each piece of a divided user, into one task, and add their movies' statistics."""
+    n_blocks, keys = shuffle_partitions(entries.sparkSession), statistics_keys(statistics)
+    placed = entries.selectExpr("*", f"int(pmod(bigint(hash(user_id)) + _salt, {n_blocks})) AS _block")
+    return lookup_in_blocks(placed, statistics, keys, n_blocks).drop("_block", *keys)
 
 
 def _unpack(trials: Sequence[Trial], rows: pa.Table | pa.RecordBatch) -> Columns:
@@ -118,6 +136,7 @@ def _unpack(trials: Sequence[Trial], rows: pa.Table | pa.RecordBatch) -> Columns
     for number, trial in enumerate(trials):
         roles[number, trial.parts] = [_TRAIN] * len(trial.train) + list(range(1, len(trial.tests) + 1))
 
+    rows = rows.filter(rows["statistics"].is_valid()) if rows["statistics"].null_count else rows
     statistics = pc.list_flatten(rows["statistics"]).to_numpy().reshape(-1, len(STATISTICS))
     source = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["statistics"]).to_numpy() // len(STATISTICS))
     trial = statistics[:, 0].astype(np.int64)
@@ -205,11 +224,19 @@ def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) ->
     return zip(map(tuple, keys.tolist()), totals.T.copy())
 
 
-def _fit_users(trials: Sequence[Trial], grid: Grid, hot_sums: UserSums, batches: Batches) -> Batches:
+def _hot_sums(entries: pa.Table) -> UserSums:
+    """The sums of the divided users among these entries."""
+    if "sums" not in entries.column_names:
+        return {}
+    given = entries.select([*_USER, "sums"]).drop_null()
+    return dict(zip(zip(*(given[key].to_pylist() for key in _USER)), to_matrix(given["sums"].combine_chunks())))
+
+
+def _fit_users(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batches:
     """Turn a task's rows, sorted by user, into partial sums per genres group."""
     n_tests = max(len(trial.tests) for trial in trials)
-    steps = whole_groups(batches, "user_id", _ROWS_PER_STEP, divisible=[user_id for user_id, _ in hot_sums])
-    sums = (entry for rows in steps for entry in _genres_sums(grid, hot_sums, n_tests, _unpack(trials, rows)))
+    steps = whole_groups(batches, _PIECE, _ROWS_PER_STEP)
+    sums = (entry for rows in steps for entry in _genres_sums(grid, _hot_sums(rows), n_tests, _unpack(trials, rows)))
     return partial_sums(sums, _GENRES)
 
 

@@ -121,8 +121,8 @@ def trial_statistics(
 ) -> DataFrame:
     """Per movie, stored: a numeric ``genres_id`` and ``statistics``, the ``STATISTICS`` of trial after trial.
 
-    Only trials that have trained on the movie appear there, the last one first. Without a catalog
-    ``movies`` each row carries its own ``genres``, and the result has a row per movie and genres string.
+    Only trials that have trained on the movie appear there. Without a catalog ``movies``
+    each row carries its own ``genres``, and the result has a row per movie and genres string.
     """
     keys = ["movie_id", "genres"] if movies is None else ["movie_id"]
     totals = _training_totals(rows, keys, trials, hot_users)
@@ -131,16 +131,15 @@ def trial_statistics(
         described = _describe_listings(totals, needed)
     else:
         described = _describe_movies(totals, movies)
-    last_first = f"flatten(sort_array(collect_list(array({', '.join(STATISTICS)})), false))"
-    return materialize(aggregate(described, [*keys, "genres_id"], statistics=last_first))
-
-
-def with_statistics(rows: DataFrame, statistics: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    """Give each row its movie's :func:`trial_statistics`, dropping the rows that no trial can use."""
-    keys = [key for key in ("movie_id", "genres") if key in statistics.columns]
-    uses = _trials_by_part(trial.parts for trial in trials)
-    joined = lookup(rows.where(f"part IN ({_listed(uses)})"), statistics, keys, "inner", match_nulls="genres" in keys)
-    # A row need not carry the trials before the first one that uses its part.
-    lengths = " ".join(f"WHEN {part} THEN {(len(trials) - used[0]) * len(STATISTICS)}" for part, used in uses.items())
-    carried = f"slice(statistics, 1, CASE part {lengths} END) AS statistics"
-    return joined.selectExpr("user_id", "movie_id", "part", "rating", "genres_id", carried)
+    by_trial = f"flatten(sort_array(collect_list(array({', '.join(STATISTICS)}))))"
+    return materialize(aggregate(described, [*keys, "genres_id"], statistics=by_trial))
+
+
+def statistics_keys(statistics: DataFrame) -> list[str]:
+    """The columns by which a rating finds its row of :func:`trial_statistics`."""
+    return [key for key in ("movie_id", "genres") if key in statistics.columns]
+
+
+def used_rows(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """The rows whose part some trial trains or tests on."""
+    return rows.where(f"part IN ({_listed(_trials_by_part(trial.parts for trial in trials))})")

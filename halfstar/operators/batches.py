@@ -51,18 +51,15 @@ def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, min_rows: int, divisible: Sequence[int] = ()
-) -> Iterator[pa.Table]:
-    """Recut batches sorted by ``key`` into tables of about ``min_rows`` that divide only the ``divisible`` groups."""
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_rows: int) -> Iterator[pa.Table]:
+    """Recut batches sorted by ``keys`` into tables of about ``min_rows`` that divide no group."""
     waiting, n_waiting = [], 0
     for batch in batches:
         waiting.append(batch)
         n_waiting += batch.num_rows
         if n_waiting < min_rows:
             continue
-        may_cut = _group_starts(batch, [key]) | np.isin(batch[key].to_numpy(), np.array(divisible, np.int64))
-        if cut := np.flatnonzero(may_cut).max(initial=0):
+        if cut := np.flatnonzero(_group_starts(batch, keys)).max(initial=0):
             yield pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)])
             waiting, n_waiting = [batch.slice(cut)], batch.num_rows - cut
     if n_waiting:

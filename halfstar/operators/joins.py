@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import HotKeys
@@ -13,23 +13,18 @@ from halfstar.sources.scratch import materialize
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, or all the files it is reduced from, is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether Spark's own estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    A table whose size Spark cannot tell counts as large.
+    A table whose size Spark cannot tell counts as large, and a join as the product of its sides.
     """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = table._jdf.queryExecution().optimizedPlan()
-    if int(plan.stats().sizeInBytes()) <= threshold:
-        return True
-    # Spark takes a join to be as large as the product of its sides, which a join on a unique key never is.
-    inputs = plan.collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= threshold
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def materialize_if_large(table: DataFrame) -> DataFrame:
     """Prepare a derived table for :func:`lookup`.
 
-    One that comes from small inputs is cheaper to recompute than to store. Any other
+    One that is known to be small is cheaper to recompute than to store. Any other
     is stored, which also reveals whether it has become small enough to broadcast.
     """
     return table if fits_broadcast(table) else materialize(table)
@@ -53,20 +48,37 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with one or a few rows per key.
 
-    A table that is small enough is broadcast. Otherwise both sides are shuffled and
+    Spark broadcasts a table that is small enough. Otherwise both sides are shuffled and
     the hot keys are salted. Pass ``hot`` to share one search for them among joins.
     ``how`` is left, inner, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_matching_nulls if match_nulls else DataFrame.join
     if fits_broadcast(table):
-        return join(rows, F.broadcast(table), keys, how)
+        return join(rows, table, keys, how)
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return join(rows, table, keys, how)
     return join(hot.salt(rows), hot.replicate(table), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_blocks(rows: DataFrame, table: DataFrame, on: Sequence[str], n_blocks: int) -> DataFrame:
+    """Send each row to the partition that its ``_block`` names, and only there add its one row of a wide ``table``.
+
+    The rows are shuffled once, without the table's columns. A table too large to broadcast sends a
+    row once to each block that needs it. Null keys match, and rows without a match get nulls.
+    """
+    if fits_broadcast(table):
+        return join_matching_nulls(rows.repartitionById(n_blocks, "_block"), F.broadcast(table), on, "left")
+    packed = table.select(*on, F.struct(*table.drop(*on).columns).alias("_values"))
+    needed = join_matching_nulls(rows.select("_block", *on).distinct(), packed, on, "inner")
+    together = rows.unionByName(needed, allowMissingColumns=True).repartitionById(n_blocks, "_block")
+    table_row_first = Window.partitionBy("_block", *on).orderBy("_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    marked = together.withColumn("_is_row", F.isnull("_values"))
+    filled = marked.withColumn("_values", F.first("_values").over(table_row_first))
+    return filled.where("_is_row").select(*rows.columns, "_values.*")
+
+
 class PairRows:
     """Rows with a ``user_id`` and a ``movie_id`` that are joined to per-user and per-movie tables many times.
 

@@ -40,22 +40,23 @@ def _totals_before_slots(history: DataFrame, key: str, crowded: HotKeys) -> Data
     periods = _add_up_earlier(aggregate(history, [key, F.expr("_period AS _slot")], **_TOTALS), key)
     if not crowded:
         return periods
-    periods = periods.selectExpr("*", "_slot AS _period")
-    seconds = aggregate(history.where(crowded.is_hot()), [key, "_period", F.expr("ts AS _slot")], **_TOTALS)
+    periods = crowded.flag(periods.selectExpr("*", "_slot AS _period"), "_crowded")
+    seconds = aggregate(crowded.only_hot(history), [key, "_period", F.expr("ts AS _slot")], **_TOTALS)
     # A crowded period's opening totals enter as a slot just before its first second.
-    openings = periods.where(crowded.is_hot()).withColumn("_slot", F.expr("_period - 1"))
+    openings = periods.where("_crowded").drop("_crowded").withColumn("_slot", F.expr("_period - 1"))
     fine = _add_up_earlier(seconds.unionByName(openings), key, "_period").where("_slot >= _period")
-    return periods.where(~crowded.is_hot()).unionByName(fine).drop("_period")
+    return periods.where("NOT _crowded").drop("_crowded").unionByName(fine).drop("_period")
 
 
 def _with_earlier_mean(rows: DataFrame, history: DataFrame, key: str, name: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.selectExpr("*", f"avg(rating) {_earlier('ts', key)} AS {name}")
-    history = history.where(hot.is_hot())
+    history = hot.only_hot(history)
     crowded = HotKeys(history, [key, "_period"])
-    slot = F.when(crowded.is_hot(), F.col("ts")).when(hot.is_hot(), F.col("_period")).otherwise(0)
-    rows, before, place = rows.withColumn("_slot", slot), _totals_before_slots(history, key, crowded), [key, "_slot"]
-    if crowded and (instants := HotKeys(history.where(crowded.is_hot()).withColumn("_slot", slot), place)):
+    slot = "CASE WHEN NOT _hot THEN 0 WHEN _crowded THEN ts ELSE _period END AS _slot"
+    rows = crowded.flag(hot.flag(rows, "_hot"), "_crowded").selectExpr("* EXCEPT (_hot, _crowded)", slot)
+    before, place = _totals_before_slots(history, key, crowded), [key, "_slot"]
+    if crowded and (instants := HotKeys(crowded.only_hot(history).selectExpr("*", "ts AS _slot"), place)):
         rows, before, place = instants.salt(rows), instants.replicate(before), [*place, "_salt"]
     # The join and the window share one shuffle.
     in_slot = _earlier("ts", *place)

@@ -5,24 +5,23 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, MapType
+from pyspark.sql.types import IntegralType
 
 from halfstar.operators.entities import aggregate
 from halfstar.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.halfstar.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is treated as usual.
-MAX_HOT_KEYS = 1_000
+# Keys are hashed to this many cells, which bounds the table of hot cells at 9 MB however many keys are hot.
+N_CELLS = 1 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MIN_SALTS = 64
-
-
-def _n_salts(table: DataFrame) -> int:
-    """One per shuffle partition, and more where there are so few that chance would load them unevenly."""
-    return max(shuffle_partitions(table.sparkSession), _MIN_SALTS)
+# More and smaller pieces than strictly needed, since chance deals them unevenly over the tasks.
+_SALTS_PER_LIMIT = 8
+_MIN_SALT_CEILING = 64
 
 
 def _integer_columns(rows: DataFrame) -> list[str]:
@@ -32,29 +31,34 @@ def _integer_columns(rows: DataFrame) -> list[str]:
 class HotKeys:
     """The hot keys of a table, looked for on first use. True if there are any.
 
-    They are estimated from a sample. That only decides where rows are processed:
-    results are the same whichever keys are taken for hot.
+    Every hot key is spread, in proportion to its rows. The counts come from a sample, and a key
+    that shares its hash cell with a hot one is treated like it. That only decides where rows are
+    processed: results are the same whichever keys are taken for hot.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
         self._rows = rows
         self._keys = [keys] if isinstance(keys, str) else list(keys)
-        self._found: dict[int, bool] | None = None
+        self._found: pa.Table | None = None
         self._lock = threading.Lock()
 
     def __bool__(self) -> bool:
-        return bool(self.find())
+        return self.find().num_rows > 0
 
-    def find(self) -> dict[int, bool]:
-        """Each hot key's hash, and whether copies of one row alone make it hot. Only the first call reads the table."""
+    def find(self) -> pa.Table:
+        """Each hot ``_cell``, its ``_n_salts``, and whether ``copies`` of one row make it hot. Reads the table once."""
         with self._lock:
             if self._found is None:
                 self._found = self._search()
         return self._found
 
-    def is_hot(self) -> Column:
-        """True on rows with a hot key."""
-        return F.expr(f"{self._hash()} IN ({', '.join(f'{value}L' for value in self.find())})" if self else "false")
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true on rows with a hot key."""
+        return self._with_n_salts(rows).withColumn(name, F.col("_n_salts") > 1).drop("_n_salts")
+
+    def only_hot(self, rows: DataFrame) -> DataFrame:
+        """The rows with a hot key."""
+        return self.flag(rows, "_is_hot").where("_is_hot").drop("_is_hot")
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add a ``_salt`` that scatters each hot key's rows, and is 0 elsewhere.
@@ -65,27 +69,43 @@ class HotKeys:
         if not self:
             return rows.withColumn("_salt", F.lit(0))
         scatter = f"xxhash64({', '.join(['spark_partition_id()', *_integer_columns(rows)])})"
-        if any(self.find().values()):
-            sortable = (f"`{field.name}`" for field in rows.schema if not isinstance(field.dataType, MapType))
-            rows, scatter = rows.sortWithinPartitions(*sortable), "monotonically_increasing_id()"
-        salt = F.expr(f"int(pmod({scatter}, {_n_salts(rows)}))")
-        return rows.withColumn("_salt", F.when(self.is_hot(), salt).otherwise(0))
+        marked = self._with_n_salts(rows)
+        if pc.any(self.find()["copies"]).as_py():
+            sortable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+            marked, scatter = marked.sortWithinPartitions(*sortable), "monotonically_increasing_id()"
+        return marked.withColumn("_salt", F.expr(f"int(pmod({scatter}, _n_salts))")).drop("_n_salts")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each hot key's row once for every ``_salt`` that :meth:`salt` can give."""
-        last = F.when(self.is_hot(), _n_salts(table) - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        salts = F.expr("explode(sequence(0, _n_salts - 1))")
+        return self._with_n_salts(table).withColumn("_salt", salts).drop("_n_salts")
+
+    def _with_n_salts(self, rows: DataFrame) -> DataFrame:
+        if not self:
+            return rows.withColumn("_n_salts", F.lit(1))
+        cells = rows.sparkSession.createDataFrame(self.find().drop_columns("copies"), "_cell int, _n_salts int")
+        marked = rows.join(F.broadcast(cells), self._cell() == F.col("_cell"), "left")
+        return marked.withColumn("_n_salts", F.expr("coalesce(_n_salts, 1)")).drop("_cell")
 
     def _hash(self) -> str:
         # Equal values of different types hash differently, so both sides of a join hash one type.
         typed = (f"try_cast(`{key}` AS {self._rows.schema[key].dataType.simpleString()})" for key in self._keys)
         return f"xxhash64({', '.join(typed)})"
 
-    def _search(self) -> dict[int, bool]:
-        limit = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    def _cell(self) -> Column:
+        return F.expr(f"int(pmod({self._hash()}, {N_CELLS}))")
+
+    def _search(self) -> pa.Table:
+        spark = self._rows.sparkSession
+        limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        sampled_limit, ceiling = limit * fraction, max(shuffle_partitions(spark), _MIN_SALT_CEILING)
         row = f"xxhash64({', '.join(['0', *_integer_columns(self._rows)])})"
         sample = self._rows.sample(fraction, seed=0).selectExpr(f"{self._hash()} AS key", f"{row} AS row")
         counts = aggregate(aggregate(sample, ["key", "row"], n="count(*)"), ["key"], n="sum(n)", n_copies="max(n)")
-        heaviest = counts.where(f"n > {limit * fraction}").orderBy(F.desc("n")).take(MAX_HOT_KEYS)
-        return {hot.key: hot.n_copies > limit * fraction for hot in heaviest}
+        return aggregate(
+            counts.where(f"n > {sampled_limit}"),
+            [F.expr(f"int(pmod(key, {N_CELLS})) AS _cell")],
+            _n_salts=f"int(least(ceil({_SALTS_PER_LIMIT} * max(n) / {sampled_limit}), {ceiling}))",
+            copies=f"max(n_copies) > {sampled_limit}",
+        ).toArrow()

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,20 +17,34 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.files import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on one machine may do without, and the session is left as it is."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not configured and context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return configured or tempfile.gettempdir()
+
+
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as soon as it is done, not at some later garbage collection."""
+    with _lock:
+        is_ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def _new_folder(spark: SparkSession, name: str) -> OwnFolder:
@@ -50,7 +66,8 @@ def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Compute ``table`` once, now, and return it as read back from shared storage by its own or another session."""
     spark = reader or table.sparkSession
     folder = _new_folder(spark, "table")
-    table.write.parquet(folder.location)
+    with _discarding_shuffles(table.sparkSession):
+        table.write.parquet(folder.location)
     stored = spark.read.schema(table.schema).parquet(folder.location)
     _table_folders[stored] = folder
     return stored

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import PairRows, fits_broadcast, lookup
+from halfstar.operators.joins import PairRows, fits_broadcast, lookup, lookup_in_blocks
+from halfstar.operators.running import with_earlier_means
 from halfstar.operators.skew import HotKeys
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -41,6 +42,36 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, as_if_large, other
     assert max(load.n for load in loads) < 5_000
 
 
+def test_thousands_of_hot_keys_are_all_spread(spark, as_if_large):
+    rows = spark.range(400_000).selectExpr("concat('genres ', id % 2000) AS genres", "id")
+    table = spark.range(2_500).selectExpr("concat('genres ', id) AS genres", "id AS v")
+    hot = HotKeys(rows, "genres")
+    assert hot.salt(rows).groupBy("genres", "_salt").count().agg(F.max("count")).first()[0] <= 30
+    joined = lookup(rows, table, "genres", hot=hot)
+    assert tuple(joined.selectExpr("count(*)", "count_if(v = id % 2000)").first()) == (400_000, 400_000)
+
+
+def test_thousands_of_hot_histories_are_all_cut_up(spark, as_if_large):
+    columns = ["concat('genres ', id % 2000) AS genres", "id DIV 2000 AS ts", "double(ts) AS rating"]
+    rows = spark.range(128_000).selectExpr(*columns)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        means = with_earlier_means(rows, {"genres": "mean"}).withColumn("task", F.spark_partition_id()).toPandas()
+    assert means.groupby(["genres", "task"]).size().max() <= 30
+    assert len(means) == 128_000 and (means["mean"].fillna(-0.5) == (means.ts - 1) / 2).all()
+
+
+def test_rows_meet_a_wide_table_in_their_own_block(spark, either_join):
+    rows = spark.range(60).selectExpr("id", "nullif(id % 6, 5) AS k", "int(id % 4) AS _block")
+    table = small_table(spark, [(0, "a"), (1, "b"), (None, "n"), (9, "unused")], "k bigint, v string")
+    joined = lookup_in_blocks(rows, table, ["k"], 4).select("id", "v", F.spark_partition_id())
+    assert_rows(joined, [(i, {0: "a", 1: "b", 5: "n"}.get(i % 6), i % 4) for i in range(60)])
+
+
+def test_a_join_that_fans_out_is_not_taken_for_small(spark):
+    stored = materialize(spark.range(50_000).selectExpr("id", "0 AS k"))
+    assert fits_broadcast(stored) and not fits_broadcast(stored.join(stored.toDF("other", "k"), "k"))
+
+
 def test_only_tables_known_to_be_small_are_broadcast(spark):
     stored = materialize(spark.range(50_000).selectExpr("id", "xxhash64(id) AS noise"))
     assert fits_broadcast(stored)

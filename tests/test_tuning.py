@@ -101,13 +101,14 @@ def test_the_best_weights_beat_every_point_of_a_grid(rows):
 @given(st.lists(st.integers(0, 9), max_size=60), st.integers(1, 8), st.integers(1, 20))
 def test_recut_batches_keep_every_group_whole(keys, batch_rows, min_rows):
     given_batches = pa.table({"k": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)
-    pieces = [piece["k"].to_pylist() for piece in batches.whole_groups(given_batches, "k", min_rows)]
+    pieces = [piece["k"].to_pylist() for piece in batches.whole_groups(given_batches, ["k"], min_rows)]
     assert [key for piece in pieces for key in piece] == sorted(keys)
     assert sum(len(set(piece)) for piece in pieces) == len(set(keys))
 
 
 def test_a_divisible_group_is_never_held_whole():
-    pieces = batches.whole_groups(pa.table({"k": [7] * 1_000}).to_batches(10), "k", 20, divisible=[7])
+    salted = pa.table({"k": [7] * 1_000, "salt": [i // 7 for i in range(1_000)]})
+    pieces = batches.whole_groups(salted.to_batches(10), ["k", "salt"], 20)
     assert max(piece.num_rows for piece in pieces) <= 30
 
 
