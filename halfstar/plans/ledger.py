@@ -10,24 +10,23 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
 from halfstar.session import concurrently
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, classify, unpack
-from halfstar.sources.scratch import release
+from halfstar.sources.scratch import materialize_and_measure, release
 from halfstar.sources.store import Store
 
 _MEMBERS = {"rating_lines": RATINGS_MEMBER, "movie_lines": MOVIES_MEMBER}
 
 
 def _not_in_ledger(archives: DataFrame, ledger: DataFrame) -> DataFrame | None:
-    """The new archives, or ``None``. Their smallest id is found first, so the scan can skip older content."""
-    first_id = archives.select("archive_id").join(ledger, "archive_id", "left_anti").agg(F.min("archive_id")).first()[0]
-    if first_id is None:
+    """The new archives, or ``None``. Their ids are found first, so older content is skipped and never shuffled."""
+    unknown = archives.select("archive_id").join(ledger, "archive_id", "left_anti")
+    ids, found = materialize_and_measure(unknown, first_id="min(archive_id)")
+    if found["first_id"] is None:
         return None
-    recent = f"archive_id >= {first_id}"
-    return archives.where(recent).join(ledger.where(recent), "archive_id", "left_anti")
+    return archives.where(f"archive_id >= {found['first_id']}").join(ids, "archive_id", "left_semi")
 
 
 def load_new_archives(archives: DataFrame, output: str) -> Store:

@@ -16,16 +16,15 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import BinaryIO
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, materialize_if_large
+from halfstar.sources.files import SharedPath, listed_names
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -35,68 +34,37 @@ MOVIES_MEMBER = "export/movies.dat"
 # Spark reads thousands of rows at a time, so a block of lines has to stay small.
 BLOCK_BYTES = 32 << 10
 _BUFFER_BYTES = 1 << 20
-# Larger files are opened in place by the task, rather than loaded into a row.
-MAX_INLINE_BYTES = 128 << 20
 
+_ZIP_NAMES = "*.[zZ][iI][pP]"
 _PIECE_FIELDS = "digest string, problem string, member string, first_line_no bigint, n_lines bigint, text string"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError)
-
-
-def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Resolve a path in Spark's notation to an Arrow file system, for use inside a task."""
-    if location.startswith("/"):
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(quote(location, safe="/:@").replace("s3a://", "s3://", 1))
+# Spark has read the bytes before a task sees them, so even an OSError comes from a decoder and not from storage.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
 
 
 @dataclass(frozen=True)
 class ArchiveFolder:
-    """The ``.zip`` files directly inside a folder, listed once."""
+    """The ``.zip`` files directly inside a folder, listed once. Spark refuses a file of 2 GiB or more."""
 
-    scan: DataFrame
-    # The path, length and modification time of each file by name; only zeros for a file without bytes.
-    listing: dict[str, tuple[str, int, int]]
+    files: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> ArchiveFolder:
         """List the folder. No content is read."""
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(str(folder))
+        files = spark.read.format("binaryFile").option("pathGlobFilter", _ZIP_NAMES).load(str(folder))
         scan = files.withColumn("file_name", F.substring_index("path", "/", -1))
-        details = scan.selectExpr("file_name", "path", "length", "unix_micros(modificationTime)").toArrow()
-        listing = {name: tuple(rest) for name, *rest in zip(*details.to_pydict().values())}
-        # Spark yields no row for a file of length zero, and such a file too must be reported.
-        names = (unquote(uri.rsplit("/", 1)[-1]) for uri in files.inputFiles())
-        return cls(scan, dict.fromkeys(names, ("", 0, 0)) | listing)
+        # Spark yields no row for a file that is empty or starts with "_" or ".", and those too must be reported.
+        hidden = small_table(spark, zip(SharedPath(spark, folder).names(f"[_.]{_ZIP_NAMES}")), "file_name string")
+        passed_over = listed_names(files).join(scan, "file_name", "left_anti").union(hidden).coalesce(1)
+        return cls(scan.unionByName(passed_over, allowMissingColumns=True))
 
     def fingerprint(self) -> str:
         """A digest that changes when an archive is added, removed or rewritten."""
-        return hashlib.sha256(repr(sorted(self.listing.items())).encode()).hexdigest()
-
-    def read(self, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-        """One row per file: its ``file_name`` and either its ``content`` or, if it is large, its ``path``."""
-        spark, schema = self.scan.sparkSession, "file_name string, content binary, path string"
-        files = self.scan.where(f"length <= {max_inline_bytes}").selectExpr("file_name", "content", "NULL AS path")
-        empty = [(name, b"", None) for name, (_, length, _) in self.listing.items() if not length]
-        large = [(name, None, path) for name, (path, length, _) in self.listing.items() if length > max_inline_bytes]
-        return files.union(small_table(spark, empty + large, schema).repartition(len(large) + 1))
+        digest = "concat_ws(':', count(*), bit_xor(xxhash64(file_name, length, modificationTime)))"
+        return self.files.selectExpr(digest).first()[0]
 
-
-def _open_archive(content: bytes | None, path: str | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    files, inner_path = open_file_system(path)
-    return files.open_input_file(inner_path)
-
-
-def _find_damage(source: BinaryIO) -> str | None:
-    """Why the bytes are not a complete zip. A failing file system is an error of the task, not damage."""
-    damage = (*_DAMAGE, OSError) if isinstance(source, io.BytesIO) else _DAMAGE
-    try:
-        with zipfile.ZipFile(source) as archive:
-            broken = archive.testzip()
-    except damage as error:
-        return f"not a complete zip: {error}"
-    return f"damaged member: {broken}" if broken else None
+    def read(self) -> DataFrame:
+        """One row per file: its ``file_name`` and ``content``, which is null if Spark passes the file over."""
+        return self.files.select("file_name", "content")
 
 
 def _line_blocks(member: BinaryIO, block_bytes: int) -> Iterator[dict]:
@@ -111,20 +79,18 @@ def _line_blocks(member: BinaryIO, block_bytes: int) -> Iterator[dict]:
         yield {"first_line_no": 1, "n_lines": 0}
 
 
-def _pieces(source: BinaryIO, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    """One row that describes the archive and then, if it is sound, the blocks of the wanted members."""
-    digest = hashlib.sha256()
-    while chunk := source.read(_BUFFER_BYTES):
-        digest.update(chunk)
-    problem = _find_damage(source)
-    yield {"digest": digest.hexdigest(), "problem": problem}
-    if problem:
-        return
-    with zipfile.ZipFile(source) as archive:
-        for name in sorted(set(members).intersection(archive.namelist())):
-            with archive.open(name) as member:
-                for block in _line_blocks(member, block_bytes):
-                    yield {"member": name, **block}
+def _pieces(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
+    """The blocks of the wanted members, as far as they can be read, and then one row that describes the archive."""
+    problem = None
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for name in sorted(set(members).intersection(archive.namelist())):
+                with archive.open(name) as member:
+                    for block in _line_blocks(member, block_bytes):
+                        yield {"member": name, **block}
+    except _DAMAGE as error:
+        problem = "empty, or hidden by its name" if content is None else f"not a complete zip: {error}"
+    yield {"digest": hashlib.sha256(content or b"").hexdigest(), "problem": problem}
 
 
 @dataclass(frozen=True)
@@ -149,13 +115,18 @@ class UnpackedArchives:
             F.sum(F.when(F.col("member") == member, F.col("n_lines"))).alias("n_lines"),
         )
         status = F.when(F.isnotnull("problem"), "unreadable").when(F.isnull("n_lines"), "no_member").otherwise("ok")
-        return found.select(self.key, status.alias("status"), "problem", F.zeroifnull("n_lines").alias("n_lines"))
+        n_lines = F.zeroifnull(F.when(F.isnull("problem"), F.col("n_lines")))
+        return found.select(self.key, status.alias("status"), "problem", n_lines.alias("n_lines"))
 
     def lines(self, member: str, skip: DataFrame | None = None) -> DataFrame:
-        """``line_no`` and ``line`` for every line of a member, except in the archives listed in ``skip``."""
+        """``line_no`` and ``line`` for every line of a member, except in the archives to ``skip``.
+
+        By default these are the damaged ones. A list of the caller's must include those.
+        """
         blocks = self.pieces.where(F.col("member") == member).select(self.key, "first_line_no", "text")
-        if skip is not None:
-            blocks = lookup(blocks, skip.select(self.key), self.key, "left_anti")
+        if skip is None:
+            skip = materialize_if_large(self.manifest().where("problem IS NOT NULL").select(self.key))
+        blocks = lookup(blocks, skip.select(self.key), self.key, "left_anti")
         spread = blocks.repartition(self.key, "first_line_no")
         lines = spread.select(self.key, "first_line_no", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         return lines.select(self.key, (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
@@ -167,30 +138,28 @@ def unpack(
     members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
     block_bytes: int = BLOCK_BYTES,
 ) -> UnpackedArchives:
-    """Open the zip files given by ``content`` (or, where that is null, by ``path``) and read UTF-8 members.
+    """Open the zip files given by ``content`` and inflate the wanted UTF-8 members, once.
 
-    An archive is checked in full before any of its lines are handed on, so a
-    damaged one contributes nothing and does not stop the job.
+    An archive is damaged if its directory or a wanted member is; other members are not
+    looked at. A damaged one contributes no line and does not stop the job.
     """
-    path = F.col("path") if "path" in archives.columns else F.lit(None).cast("string")
     schema = StructType.fromDDL(f"`{key}` {archives.schema[key].dataType.simpleString()}, {_PIECE_FIELDS}")
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_bytes = [], 0
         for batch in batches:
-            for name, content, location in zip(*batch.columns):
-                with _open_archive(content.as_py(), location.as_py()) as source:
-                    for piece in _pieces(source, members, block_bytes):
-                        waiting.append({key: name.as_py(), **piece})
-                        n_bytes += len(piece.get("text") or piece.get("digest") or "")
-                        if n_bytes >= _BUFFER_BYTES:
-                            yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
-                            waiting, n_bytes = [], 0
+            for name, content in zip(*batch.columns):
+                for piece in _pieces(content.as_py(), members, block_bytes):
+                    waiting.append({key: name.as_py(), **piece})
+                    n_bytes += len(piece.get("text") or piece.get("digest") or "")
+                    if n_bytes >= _BUFFER_BYTES:
+                        yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                        waiting, n_bytes = [], 0
         if waiting:
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
-    return UnpackedArchives(archives.select(key, "content", path.alias("path")).mapInArrow(read, schema), key)
+    return UnpackedArchives(archives.select(key, "content").mapInArrow(read, schema), key)
 
 
 def classify(manifest: DataFrame, key: str, known_digests: DataFrame | None = None) -> DataFrame:

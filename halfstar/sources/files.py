@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_names(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file behind a scan, straight from Spark's own index and not through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark)
+    return listed.selectExpr("url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name")
 
 
 class SharedPath:
@@ -15,11 +24,21 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def _entries(self, pattern: str) -> Sequence:
+        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._files.listStatus(self._path, matches) if self._files.exists(self._path) else []
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob; none if the folder does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def count(self, pattern: str) -> int:
+        """The number of such names, without fetching them."""
+        return len(self._entries(pattern))
+
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        self._files.mkdirs(self._path)
 
     def n_bytes(self) -> int:
         """The size of this file, or of all files in this folder."""
@@ -58,5 +77,5 @@ class OwnFolder(SharedPath):
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)

@@ -30,7 +30,8 @@ def drop_carriage_returns(lines: DataFrame) -> DataFrame:
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """``file_name`` and ``line`` for the text files in a folder. Works with a batch or a stream reader.
 
-    Only LF and CRLF end a line; a lone carriage return is an ordinary character.
+    Only LF and CRLF end a line; a lone carriage return is an ordinary character. One byte-order mark at the very
+    start of a file is the file's encoding signature. Any other belongs to its line, and reaches the parser.
     """
     text = reader.text(str(folder), lineSep="\n")
     return drop_carriage_returns(text.select("_metadata.file_name", F.col("value").alias("line")))

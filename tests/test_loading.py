@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections import Counter
 
 import pytest
@@ -76,23 +78,27 @@ def test_damaged_archives_are_reported_and_give_no_lines(spark):
     assert_rows(unpacked.lines(RATINGS_MEMBER).select("archive_id"), [(0,)] * 3)
 
 
-def test_large_files_are_opened_in_place(spark, tmp_path):
-    (tmp_path / "large 100%41+.zip").write_bytes(zipped("x" * 900 + "\ny", stored=True))
+def test_only_damage_to_a_wanted_member_counts(spark):
+    bad_notes = zipped("1\n2\n", stored=True, **{"export/notes.txt": "marker"}).replace(b"marker", b"broken")
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w", zipfile.ZIP_BZIP2) as archive:
+        archive.writestr(RATINGS_MEMBER, "1\n2\n")
+    unpacked = unpack(archives_table(spark, [bad_notes, buffer.getvalue().replace(b"BZh", b"???")]), "archive_id")
+    assert_rows(unpacked.report(RATINGS_MEMBER).drop("problem"), [(0, "ok", 2), (1, "unreadable", 0)])
+
+
+def test_every_zip_of_a_folder_is_read_or_reported(spark, tmp_path):
+    (tmp_path / "odd name 100%41+.zip").write_bytes(zipped("x" * 900 + "\ny", stored=True))
     (tmp_path / "cut off.zip").write_bytes(zipped("x" * 900, stored=True)[:700])
     (tmp_path / "small.ZIP").write_bytes(zipped("z"))
-    (tmp_path / "empty.zip").touch()
+    (tmp_path / "_hidden.zip").write_bytes(zipped("z"))
     (tmp_path / "notes.txt").write_text("not an archive")
-    archives = ArchiveFolder.open(spark, str(tmp_path)).read(max_inline_bytes=500)
-    assert_rows(archives.where("content IS NULL").select("file_name"), [("large 100%41+.zip",), ("cut off.zip",)])
-    assert_rows(
-        unpack(archives, "file_name").report(RATINGS_MEMBER).drop("problem"),
-        [
-            ("large 100%41+.zip", "ok", 2),
-            ("cut off.zip", "unreadable", 0),
-            ("small.ZIP", "ok", 1),
-            ("empty.zip", "unreadable", 0),
-        ],
-    )
+    before = ArchiveFolder.open(spark, str(tmp_path)).fingerprint()
+    (tmp_path / "empty.zip").touch()
+    folder = ArchiveFolder.open(spark, str(tmp_path))
+    assert folder.fingerprint() != before
+    unreadable = [(name, "unreadable", 0) for name in ("cut off.zip", "_hidden.zip", "empty.zip")]
+    expected = [("odd name 100%41+.zip", "ok", 2), ("small.ZIP", "ok", 1), *unreadable]
+    assert_rows(unpack(folder.read(), "file_name").report(RATINGS_MEMBER).drop("problem"), expected)
 
 
 def test_text_files_load_the_same_on_a_rerun(spark, tmp_path):
