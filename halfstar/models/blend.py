@@ -119,9 +119,13 @@ class BlendModel(ModelTables):
     @classmethod
     def read_from(cls, store: Store) -> BlendModel:
         """The model that an open store holds."""
-        tables = [store.read(name) for name in ("users", "movies", "genres")]
+        return cls(*(store.read(name) for name in ("users", "movies", "genres")), cls.saved_setting(store))
+
+    @staticmethod
+    def saved_setting(store: Store) -> Setting:
+        """The weights and penalty of the model that an open store holds."""
         saved = store.properties["setting"]
-        return cls(*tables, Setting(Weights(**saved["weights"]), saved["penalty"]))
+        return Setting(Weights(**saved["weights"]), saved["penalty"])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BlendModel:

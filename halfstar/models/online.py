@@ -15,35 +15,48 @@ from pyspark.sql import DataFrame
 from halfstar.functions.ratings import PAIR
 from halfstar.functions.stats import shrunk_mean, sql_double
 from halfstar.models.blend import EFFECTS, BlendModel, ModelTables
+from halfstar.models.settings import Setting
 from halfstar.operators.entities import aggregate, rating_totals
 from halfstar.operators.joins import join_matching_nulls, lookup, materialize_if_large, with_catalog
 from halfstar.operators.skew import HotKeys
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, release
+from halfstar.sources.store import Store
 
 KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres"}
+TABLES = {"movie": "movies", "user": "users", "genres": "genres"}
 
 
-def _new_means(model: BlendModel, rows: DataFrame, effect: str) -> DataFrame:
+def prepare(store: Store) -> Store:
+    """Lay a saved model's tables out for reading single rows, unless they are already."""
+    store.order_by_keys({TABLES[effect]: [key] for effect, key in KEYS.items()})
+    return store
+
+
+def _new_means(store: Store, setting: Setting, rows: DataFrame, effect: str) -> DataFrame:
     """For each group with new rows: its new count and mean, and the ``carried`` residual sum of its old rows."""
     key, n, mean = KEYS[effect], f"n_{effect}", f"{effect}_mean"
-    table = {"movie": model.movies.drop("genres"), "user": model.users, "genres": model.genres}[effect]
     group = [key, "genres"] if effect == "movie" else [key]
     added = rating_totals(rows, *group)
-    known = join_matching_nulls(table, added, [key], "left_semi")
+    known = store.read_keys(TABLES[effect], added.select(key)).select(key, n, mean, f"{effect}_bias")
     both = join_matching_nulls(added, known, [key], "left").fillna(0, [n, mean, f"{effect}_bias"])
     new_mean = f"({n} * {mean} + rating_sum) / ({n} + n_ratings)"
-    weight, penalty = sql_double(getattr(model.setting.weights, effect)), sql_double(model.setting.penalty)
+    weight, penalty = sql_double(getattr(setting.weights, effect)), sql_double(setting.penalty)
     carried = f"{effect}_bias * ({n} + {penalty}) - {n} * {weight} * ({new_mean} - {mean})"
     columns = (f"{n} + n_ratings AS {n}", f"{new_mean} AS {mean}", f"{carried} AS carried")
     return materialize(both.selectExpr(*group, *columns))
 
 
-def fold_in(model: BlendModel, ratings: DataFrame, movies: DataFrame) -> ModelTables:
-    """The new model rows, stored, of the users, movies and genres strings that the new valid ratings touch."""
+def fold_in(store: Store, ratings: DataFrame, movies: DataFrame) -> ModelTables:
+    """The new model rows, stored, of the users, movies and genres strings that the new valid ratings touch.
+
+    Only those rows are read of the model that ``store`` holds, once :func:`prepare` has been called on it.
+    """
+    setting = BlendModel.saved_setting(store)
     rows = materialize_if_large(with_catalog(ratings.select(*PAIR, "rating"), movies, ["genres"]))
     hot = {effect: HotKeys(rows, key) for effect, key in KEYS.items()}
-    means = dict(zip(EFFECTS, concurrently(rows.sparkSession, *(partial(_new_means, model, rows, e) for e in EFFECTS))))
+    updates = (partial(_new_means, store, setting, rows, effect) for effect in EFFECTS)
+    means = dict(zip(EFFECTS, concurrently(rows.sparkSession, *updates)))
 
     def attach(to: DataFrame, effect: str, table: DataFrame, column: str) -> DataFrame:
         key = KEYS[effect]
@@ -52,14 +65,14 @@ def fold_in(model: BlendModel, ratings: DataFrame, movies: DataFrame) -> ModelTa
     described = rows
     for effect in EFFECTS:
         described = attach(described, effect, means[effect], f"{effect}_mean")
-    baseline = model.setting.weights.baseline()
+    baseline = setting.weights.baseline()
     excess = materialize(described.selectExpr(*KEYS.values(), f"rating - {baseline} AS residual"))
 
     residuals, updated = excess, {}
     for effect in EFFECTS:
         key, bias = KEYS[effect], f"{effect}_bias"
         sums = join_matching_nulls(means[effect], aggregate(residuals, [key], added="sum(residual)"), [key], "inner")
-        fitted = shrunk_mean("carried + added", f"n_{effect}", model.setting.penalty)
+        fitted = shrunk_mean("carried + added", f"n_{effect}", setting.penalty)
         updated[effect] = materialize(sums.selectExpr("* EXCEPT (carried, added)", f"{fitted} AS {bias}"))
         explained = attach(residuals, effect, updated[effect], bias)
         residuals = explained.selectExpr(*KEYS.values(), f"residual - {bias} AS residual")

@@ -28,10 +28,10 @@ from halfstar.sources.scratch import release
 from halfstar.sources.store import Commit, Store
 
 
-def _start(store: Store, table: str, rows: DataFrame) -> None:
+def _start(store: Store, table: str, rows: DataFrame, keys: list[str]) -> None:
     if table not in store:
         with store.commit() as commit:
-            commit.replace(table, rows)
+            commit.replace(table, rows, keys)
 
 
 def _merge(
@@ -50,7 +50,7 @@ def start_ratings(store: Store, ratings: DataFrame) -> None:
     latest = latest_ratings(valid_rows(ratings)).selectExpr(
         *PAIR, "ts", "bigint(NULL) AS event_id", "rating", "double(NULL) AS previous_rating", "'insert' AS action"
     )
-    _start(store, "ratings", latest)
+    _start(store, "ratings", latest, PAIR)
 
 
 def merge_events(commit: Commit, events: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def current_ratings(store: Store) -> DataFrame:
 def start_catalog(store: Store, movies: DataFrame) -> None:
     """Write the table ``movies`` from a catalog, unless it exists."""
     unchanged = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id", "false AS removed")
-    _start(store, "movies", movies.selectExpr("movie_id", *unchanged, "title", "genres", "genres AS first_genres"))
+    listed = movies.selectExpr("movie_id", *unchanged, "title", "genres", "genres AS first_genres")
+    _start(store, "movies", listed, ["movie_id"])
 
 
 def merge_movie_delivery(store: Store, name: str, changes: DataFrame) -> None:

@@ -5,6 +5,9 @@ makes a group of writes visible. Nothing is overwritten or removed, so a job tha
 stops halfway leaves the previous tables readable, and a labelled piece of work
 (a stage, a delivery, a micro-batch) can tell that it has been done before.
 A folder takes one writer at a time.
+
+A table with keys is written in the order of their hash, in small Parquet pages. Looking
+up a small batch's keys then reads a page for each, however large the table has grown.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,12 @@ from halfstar.sources.scratch import release
 MAX_PENDING_UPSERTS = 16
 # The table is written whole again only once the changes have reached this share of its size.
 REWRITE_SHARE = 0.25
+# Every so many commits restate all earlier ones, so that opening a folder reads no more files than this.
+COMMITS_PER_SNAPSHOT = 16
+# More keys than this make too long a filter, and are looked up by a scan.
+MAX_PROBED_KEYS = 1_000
+_KEY_HASH = "_key_hash"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 @dataclass(frozen=True)
@@ -52,11 +62,13 @@ class Store:
         self.properties: dict = {}
         self._labels: set[str | None] = set()
         self._writes: dict[str, list[_Write]] = {}
-        self._n_commits = 0
         self._publishing = threading.Lock()
-        for name in SharedPath(spark, f"{self.folder}/_commits").names():
-            if name.endswith(".json"):
-                self._apply(json.loads(SharedPath(spark, f"{self.folder}/_commits/{name}").read_text()))
+        self._n_commits = SharedPath(spark, f"{self.folder}/_commits").count("*.json")
+        entries: list[dict] = []
+        while len(entries) < self._n_commits and not (entries and entries[-1]["is_snapshot"]):
+            entries.append(json.loads(self._commit_file(self._n_commits - 1 - len(entries)).read_text()))
+        for entry in reversed(entries):
+            self._apply(entry)
 
     def __contains__(self, table: str) -> bool:
         return table in self._writes
@@ -76,30 +88,49 @@ class Store:
         return self._resolve(self._writes[table])
 
     def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
-        """The current rows of an upserted table for the given keys, without resolving the other rows."""
-        writes = self._writes[table]
-        versions = join_matching_nulls(self._versions(writes), keys, keys.columns, "left_semi")
-        return _newest(versions, keys.columns) if len(writes) > 1 else versions.drop("_version")
+        """The current rows of a table with keys for the given ones, without resolving the other rows."""
+        writes, names = self._writes[table], keys.columns
+        if any(write.keys != names for write in writes):
+            raise ValueError(f"table {table!r} of {self.folder} was not written with the keys {names}")
+        versions = self._versions(writes, with_hash=True)
+        hashes = keys.select(F.xxhash64(*(F.col(name).cast(versions.schema[name].dataType) for name in names)))
+        if len(probed := hashes.take(MAX_PROBED_KEYS + 1)) <= MAX_PROBED_KEYS:
+            versions = versions.where(_has_hash(sorted({value for (value,) in probed})))
+        versions = join_matching_nulls(versions.drop(_KEY_HASH), keys, names, "left_semi")
+        return _newest(versions, names) if len(writes) > 1 else versions.drop("_version")
+
+    def order_by_keys(self, keys: Mapping[str, Sequence[str]]) -> None:
+        """Prepare tables that were written without keys for :meth:`read_keys`, by writing them once more."""
+        if unordered := [table for table in keys if not self._writes[table][0].keys]:
+            with self.commit() as commit:
+                concurrently(self.spark, *(partial(commit.replace, t, self.read(t), keys[t]) for t in unordered))
 
     @contextmanager
     def commit(self, label: str | None = None) -> Iterator[Commit]:
         """Collect writes, and publish them together if the block ends without an error."""
         pending = Commit(self)
         yield pending
-        entry = {"label": label, "properties": pending.properties, "writes": [asdict(w) for w in pending.writes]}
+        labels, properties, writes = [label], pending.properties, pending.writes
         with self._publishing:
-            SharedPath(self.spark, f"{self.folder}/_commits/{self._n_commits:010d}.json").create(json.dumps(entry))
+            if is_snapshot := self._n_commits % COMMITS_PER_SNAPSHOT == 0:
+                labels, properties = [*self._labels, label], self.properties | properties
+                writes = [*chain.from_iterable(self._writes.values()), *writes]
+            entry = {"is_snapshot": is_snapshot, "labels": labels, "properties": properties}
+            entry["writes"] = [asdict(write) for write in writes]
+            self._commit_file(self._n_commits).create(json.dumps(entry))
             self._apply(entry)
+            self._n_commits += 1
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_commits/{number:010d}.json")
 
     def _apply(self, entry: dict) -> None:
-        self._n_commits += 1
-        self._labels.add(entry["label"])
+        self._labels.update(entry["labels"])
         self.properties.update(entry["properties"])
+        tables = {} if entry["is_snapshot"] else dict(self._writes)
         for write in (_Write(**fields) for fields in entry["writes"]):
-            history = self._writes.setdefault(write.table, [])
-            if write.n_kept is not None:
-                del history[write.n_kept :]
-            history.append(write)
+            tables[write.table] = [*tables.get(write.table, [])[: write.n_kept], write]
+        self._writes = tables
 
     def _location(self, write: _Write) -> str:
         return f"{self.folder}/{write.subfolder}"
@@ -107,13 +138,14 @@ class Store:
     def _n_bytes(self, *writes: _Write) -> int:
         return sum(SharedPath(self.spark, self._location(write)).n_bytes() for write in writes)
 
-    def _scan(self, *writes: _Write) -> DataFrame:
+    def _scan(self, *writes: _Write, with_hash: bool = False) -> DataFrame:
         schema = StructType.fromJson(writes[-1].schema)
-        return self.spark.read.schema(schema).parquet(*(self._location(write) for write in writes))
+        reader = self.spark.read.schema(schema.add(_KEY_HASH, "long") if with_hash else schema)
+        return reader.parquet(*(self._location(write) for write in writes))
 
-    def _versions(self, writes: Sequence[_Write]) -> DataFrame:
-        scans = (self._scan(write).withColumn("_version", F.lit(number)) for number, write in enumerate(writes))
-        return reduce(DataFrame.unionByName, scans)
+    def _versions(self, writes: Sequence[_Write], with_hash: bool = False) -> DataFrame:
+        scans = (self._scan(write, with_hash=with_hash) for write in writes)
+        return reduce(DataFrame.unionByName, (scan.withColumn("_version", F.lit(i)) for i, scan in enumerate(scans)))
 
     def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
         base, *changes = writes
@@ -133,9 +165,19 @@ class Commit:
         self.writes: list[_Write] = []
         self.properties: dict = {}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(table, rows, n_kept=0)
+    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table. Name its ``keys`` if it is to be upserted or read by them."""
+        return self._write(table, rows, keys, n_kept=0)
+
+    def replace_by(self, column: str, tables: Sequence[str], rows: DataFrame) -> list[DataFrame]:
+        """Replace several tables in one pass over ``rows``, whose ``column`` names the table that each goes to."""
+        folder, schema = self.new_subfolder("-".join(tables)), rows.drop(column).schema.jsonValue()
+        rows.write.partitionBy(column).parquet(f"{self.store.folder}/{folder}")
+        writes = [_Write(table, f"{folder}/{column}={table}", schema, [], 0) for table in tables]
+        for write in writes:
+            SharedPath(self.store.spark, self.store._location(write)).make_folder()
+        self.writes += writes
+        return [self.store._scan(write) for write in writes]
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables, writing them side by side."""
@@ -151,7 +193,7 @@ class Commit:
         base, *changes = self.store._writes.get(table, []) + [write for write in self.writes if write.table == table]
         if len(changes) >= MAX_PENDING_UPSERTS:
             if self.store._n_bytes(*changes) >= REWRITE_SHARE * self.store._n_bytes(base):
-                self.replace(table, self.store._resolve([base, *changes]))
+                self.replace(table, self.store._resolve([base, *changes]), keys)
             else:
                 self._write(table, _newest(self.store._versions(changes), keys), keys, n_kept=1)
         return written
@@ -175,7 +217,11 @@ class Commit:
 
     def _write(self, table: str, rows: DataFrame, keys: Sequence[str] = (), n_kept: int | None = None) -> DataFrame:
         write = _Write(table, self.new_subfolder(table), rows.schema.jsonValue(), list(keys), n_kept)
-        rows.write.parquet(self.store._location(write))
+        if keys:
+            ordered = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).orderBy(_KEY_HASH)
+            ordered.write.options(**_SMALL_PAGES).parquet(self.store._location(write))
+        else:
+            rows.write.parquet(self.store._location(write))
         self.writes.append(write)
         return self.store._scan(write)
 
@@ -188,6 +234,16 @@ def publish(folder: str, **tables: DataFrame) -> Store:
     return store
 
 
+def _has_hash(values: Sequence[int]) -> str:
+    """A SQL filter for these key hashes. Spark tests the list quickly; Parquet skips pages by the equalities."""
+
+    def any_of(some: Sequence[int]) -> str:
+        half = len(some) // 2
+        return f"({any_of(some[:half])} OR {any_of(some[half:])})" if half else f"{_KEY_HASH} = {some[0]}L"
+
+    return f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in values)}) AND {any_of(values)}" if values else "false"
+
+
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the latest write. A key has at most one row per pending upsert."""
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))

@@ -48,4 +48,4 @@ def enrich_feed(feed: DataFrame, movies: DataFrame, output: str, options: Stream
     def write(commit: Commit, ratings: DataFrame) -> None:
         commit.append("ratings", with_catalog(ratings, movies))
 
-    return commit_each_batch(live_ratings(feed, options), Store(feed.sparkSession, output), write, options)
+    return commit_each_batch(live_ratings(feed), Store(feed.sparkSession, output), write, options)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,35 +30,17 @@ class StreamOptions:
 
     ``interval``: how often to look for input, such as ``"1 minute"``. Without one, the
     job processes what is there and stops.
-
-    ``horizon``: for how long event ids are remembered, such as ``"30 days"``. This bounds
-    the state, but an event whose ``received_at`` is further behind the newest one is then
-    ignored. Without one, nothing is forgotten and no event is ever too late.
     """
 
     interval: str | None = None
-    horizon: str | None = None
 
 
 CATCH_UP = StreamOptions()
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
-
-
-def live_ratings(feed: DataFrame, options: StreamOptions) -> DataFrame:
-    """The feed's valid, not withdrawn ratings, each ``event_id`` once."""
-    events = rating_events(feed).select("event_id", *RATING_COLUMNS, "received_at")
-    # A stream drops duplicates only after its shuffle, so a flood of one event would land in one task.
-    events = events.mapInArrow(_thin_out_copies, events.schema)
-    if options.horizon:
-        timed = events.withColumn("received_at", events["received_at"].cast("timestamp"))
-        once = timed.withWatermark("received_at", options.horizon).dropDuplicates(["event_id", "received_at"])
-    else:
-        once = events.dropDuplicates(["event_id"])
-    return once.select("event_id", *RATING_COLUMNS)
+def live_ratings(feed: DataFrame) -> DataFrame:
+    """The feed's valid, not withdrawn ratings, each ``event_id`` once. No id is forgotten, so no event is too late."""
+    return rating_events(feed).select("event_id", *RATING_COLUMNS).dropDuplicates(["event_id"])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.models.blend import BlendModel
-from halfstar.models.online import fold_in
+from halfstar.models.online import fold_in, prepare
 from halfstar.operators.entities import aggregate
 from halfstar.session import concurrently
 from halfstar.sources.scratch import release
@@ -44,7 +44,7 @@ def watch_errors(feed: DataFrame, model_folder: str, output: str, options: Strea
         added = aggregate(model.predict(ratings), ["rating_date"], **sums)
         commit.accumulate("error_totals", added, ["rating_date"], list(sums))
 
-    return commit_each_batch(dated_ratings(feed, options), store, write, options)
+    return commit_each_batch(dated_ratings(feed), store, write, options)
 
 
 def daily_errors(store: Store) -> DataFrame:
@@ -62,7 +62,7 @@ def refresh_model(
     """
 
     def write(commit: Commit, ratings: DataFrame) -> None:
-        changed = fold_in(BlendModel.read_from(commit.store), ratings, movies)
+        changed = fold_in(commit.store, ratings, movies)
         concurrently(
             commit.store.spark,
             partial(commit.upsert, "users", changed.users, ["user_id"]),
@@ -71,4 +71,4 @@ def refresh_model(
         )
         release(changed.users, changed.movies, changed.genres)
 
-    return commit_each_batch(live_ratings(feed, options), Store(feed.sparkSession, model_folder), write, options)
+    return commit_each_batch(live_ratings(feed), prepare(Store(feed.sparkSession, model_folder)), write, options)

@@ -15,15 +15,15 @@ from halfstar.sources.tables import RATING_SCHEMA, small_table
 from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch, live_ratings
 
 
-def dated_ratings(feed: DataFrame, options: StreamOptions) -> DataFrame:
+def dated_ratings(feed: DataFrame) -> DataFrame:
     """Live ratings with a plausible time, with their UTC ``rating_date``."""
-    return live_ratings(feed.where(has_plausible_time()), options).withColumn("rating_date", rating_date())
+    return live_ratings(feed.where(has_plausible_time())).withColumn("rating_date", rating_date())
 
 
 def count_daily_ratings(feed: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep the table ``daily_counts`` of ratings per date and value; see :func:`daily_distribution`."""
     keys = ["rating_date", "rating"]
-    counts = aggregate(dated_ratings(feed, options), keys, n_ratings="count(*)")
+    counts = aggregate(dated_ratings(feed), keys, n_ratings="count(*)")
 
     def write(commit: Commit, changed: DataFrame) -> None:
         commit.upsert("daily_counts", changed, keys)
@@ -43,7 +43,7 @@ def rank_recent_movies(
     """Keep the table ``top_movies``: the ``n`` most rated movies, ties included, of every run of ``days`` dates."""
     keys = ["window_start", "movie_id"]
     windows = f"explode(sequence(date_sub(rating_date, {days - 1}), rating_date)) AS window_start"
-    counts = aggregate(dated_ratings(feed, options).selectExpr("movie_id", windows), keys, n_ratings="count(*)")
+    counts = aggregate(dated_ratings(feed).selectExpr("movie_id", windows), keys, n_ratings="count(*)")
 
     def write(commit: Commit, contenders: DataFrame) -> None:
         # Counts only grow, so a movie can only be in a new list if it was in the old one or has just been rated.
@@ -64,7 +64,7 @@ def average_groups(
     def write(commit: Commit, ratings: DataFrame) -> None:
         add_group_totals(commit, ratings, movies)
 
-    return commit_each_batch(live_ratings(feed, options), Store(feed.sparkSession, output), write, options)
+    return commit_each_batch(live_ratings(feed), Store(feed.sparkSession, output), write, options)
 
 
 def average_current_ratings(feed: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:

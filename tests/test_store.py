@@ -50,6 +50,7 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 def test_totals_accumulate_across_a_compaction(spark, tmp_path, monkeypatch, rewrite_share, n_subfolders):
     monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(store_module, "COMMITS_PER_SNAPSHOT", 2)
     expected = {None: 0}
     for number in range(1, 6):
         with Store(spark, tmp_path).commit() as commit:
@@ -61,6 +62,40 @@ def test_totals_accumulate_across_a_compaction(spark, tmp_path, monkeypatch, rew
     assert len(store.locations()["t"]) == n_subfolders
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the file scans hand on while the table is computed."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()) if "parquet" in leaves.apply(i).nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_few_keys_cost_no_more_after_a_tenfold_history(spark, tmp_path):
+    scanned = []
+    for n_rows in (40_000, 400_000):
+        store = Store(spark, tmp_path / str(n_rows))
+        with store.commit() as commit:
+            commit.replace("t", spark.range(n_rows).selectExpr("id AS k", "-id AS n"), ["k"])
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = store.read_keys("t", spark.range(-1, 9).selectExpr("int(id * 1000) AS k"))
+            scanned.append(rows_scanned(found))
+        assert_rows(found, [(k, -k) for k in range(0, 9_000, 1_000)])
+    assert 0 < scanned[1] <= 1.5 * scanned[0] <= 10_000
+    assert store.read_keys("t", spark.range(5_000).toDF("k")).count() == 5_000
+
+
+def test_opening_a_folder_reads_only_the_commits_since_the_last_snapshot(spark, tmp_path):
+    store = publish(tmp_path, a=table(spark, ("x", 1)))
+    for number in range(20):
+        with store.commit(f"step {number}") as commit:
+            commit.properties[f"p{number}"] = number
+    # Deliberately corrupted for the test, which would show if it were read.
+    (tmp_path / "_commits" / f"{3:010d}.json").write_text("not JSON")
+    reopened = Store(spark, tmp_path)
+    assert all(reopened.is_done(f"step {number}") for number in range(20))
+    assert (reopened.properties, reopened.locations()) == (store.properties, store.locations())
+
+
 def test_an_unknown_table_is_named(spark, tmp_path):
     with pytest.raises(KeyError, match="no table 'absent'"):
         Store(spark, tmp_path).read("absent")

@@ -20,7 +20,6 @@ from halfstar.queries.inputs import probe_rows, saved_default_model
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, stream_folder, stream_table
 from halfstar.streaming import ingest, runner, scoring, statistics
-from halfstar.streaming.runner import StreamOptions
 from tests import brute_force
 from tests.compare import assert_rows, assert_same_table, run_sql, session_settings
 from tests.made_up import NEW_YEAR, ODD_RATING_LINES, arrow_table, awkward_tables
@@ -130,15 +129,12 @@ def test_the_command_line_runs_several_jobs_on_one_feed(spark, awkward_folder, m
     assert_same_table(scoring.daily_errors(errors), run_sql(live.STREAM_DAILY_RMSE_SQL, awkward_folder))
 
 
-def test_a_horizon_bounds_the_state_and_still_drops_old_copies(spark, awkward_folder, tmp_path):
-    old, new = (1, 1, 1, 4.0, 1, False, NEW_YEAR), (2, 1, 1, 4.0, 2, False, NEW_YEAR + timedelta(30))
+def test_an_event_counts_once_however_late_it_comes(spark, awkward_folder, tmp_path):
+    old, new = (1, 1, 1, 4.0, 1, False, NEW_YEAR), (2, 1, 1, 4.0, 2, False, NEW_YEAR + timedelta(3_000))
     movies, output = read_table(spark, awkward_folder, "movies"), str(tmp_path / "out")
-    for events in ([old, new], [old, new]):
+    for events in ([new], [old, new, old]):
         deliver(tmp_path / "in", "rating_feed", events)
-        feed = stream_folder(spark, str(tmp_path / "in"), "rating_feed")
-        query = ingest.enrich_feed(feed, movies, output, StreamOptions(horizon="7 days"))
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        ingest.enrich_feed(stream_folder(spark, str(tmp_path / "in"), "rating_feed"), movies, output).awaitTermination()
     assert_rows(Store(spark, output).read("ratings").select("event_id"), [(1,), (2,)])
 
 
