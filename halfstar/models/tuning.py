@@ -40,7 +40,17 @@ def error_curves(
 
     Without a catalog ``movies``, the rows must carry their own ``genres``.
     """
-    return _curves(numbered_parts(train, test), movies, _HOLD_OUT, Grid(weight_sets, penalties))
+    return hold_out_curves(numbered_parts(train, test), movies, weight_sets, penalties)
+
+
+def hold_out_curves(
+    parts: DataFrame,
+    movies: DataFrame | None,
+    weight_sets: Mapping[int, Weights] = WEIGHT_SETS,
+    penalties: Sequence[float] = PENALTY_GRID,
+) -> DataFrame:
+    """:func:`error_curves` for one table whose ``part`` is 0 on training rows and 1 on test rows."""
+    return _curves(parts, movies, _HOLD_OUT, Grid(weight_sets, penalties))
 
 
 def best_settings(curves: DataFrame, weight_sets: Mapping[int, Weights] = WEIGHT_SETS) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
-from halfstar.operators.joins import lookup, materialize_if_large
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.operators.skew import HotKeys
-from halfstar.session import concurrently
+from halfstar.sources.scratch import materialize
 
 _FLAGS = {"user_id": "user_unseen", "movie_id": "movie_unseen"}
 
@@ -20,24 +18,27 @@ def both_sides(train: DataFrame, held: DataFrame) -> DataFrame:
     return train.selectExpr("*", "false AS held").unionByName(held.selectExpr("*", "true AS held"))
 
 
-def unseen_ids(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in held-out rows only. Null is a value."""
-    return aggregate(rows, [key], always_held="bool_and(held)").where("always_held").select(key)
+def unseen_ids(rows: DataFrame) -> DataFrame:
+    """Each ``id`` of either ``key``, user or movie, that occurs in held-out rows only. Null is an id. One pass."""
+    ids = rows.selectExpr("held", "stack(2, true, bigint(user_id), false, bigint(movie_id)) AS (is_user, id)")
+    unseen = aggregate(ids, ["is_user", "id"], always_held="bool_and(held)").where("always_held")
+    return unseen.selectExpr("if(is_user, 'user_id', 'movie_id') AS key", "id")
 
 
-def _flag_held_rows(rows: DataFrame) -> DataFrame:
-    """The held-out rows are joined to the unseen ids, usually few, rather than to all the ids of training."""
-    searches = (partial(materialize_if_large, unseen_ids(rows, key)) for key in _FLAGS)
-    flagged = held = rows.where("held").drop("held")
-    for (key, flag), unseen in zip(_FLAGS.items(), concurrently(rows.sparkSession, *searches)):
-        flagged = lookup(flagged, unseen.withColumn(flag, F.lit(True)), key, match_nulls=True, hot=HotKeys(held, key))
-    return flagged.select(*held.columns, *(F.isnotnull(flag).alias(flag) for flag in _FLAGS.values()))
+def _flag_unseen(rows: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The rows are joined to the unseen ids, usually few, rather than to all the ids of training."""
+    flagged = rows
+    for key, flag in _FLAGS.items():
+        ids = unseen.where(f"key = '{key}'").selectExpr(f"id AS {key}", f"true AS {flag}")
+        flagged = lookup(flagged, ids, key, match_nulls=True, hot=HotKeys(rows, key))
+    return flagged.select(*rows.columns, *(F.isnotnull(flag).alias(flag) for flag in _FLAGS.values()))
 
 
 def cold_rows(rows: DataFrame) -> DataFrame:
     """The held-out rows that cannot be scored, with what is ``unseen``: user, movie or both."""
     unseen = "CASE WHEN NOT movie_unseen THEN 'user' WHEN NOT user_unseen THEN 'movie' ELSE 'both' END AS unseen"
-    return _flag_held_rows(rows).where("user_unseen OR movie_unseen").selectExpr("*", unseen).drop(*_FLAGS.values())
+    flagged = _flag_unseen(rows.where("held"), materialize(unseen_ids(rows)))
+    return flagged.where("user_unseen OR movie_unseen").selectExpr("*", unseen).drop("held", *_FLAGS.values())
 
 
 def repair_split(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,13 @@ def repair_split(rows: DataFrame) -> DataFrame:
 
     Both ids are tested against training as given, so a moved row never makes another row known.
     """
-    moved = "user_unseen OR movie_unseen"
-    held = _flag_held_rows(rows).selectExpr("*", f"if({moved}, 'train', 'validation') AS side", f"{moved} AS moved")
-    train = rows.where("NOT held").drop("held").selectExpr("*", "'train' AS side", "false AS moved")
-    return train.unionByName(held.drop(*_FLAGS.values()))
+    unseen = materialize(unseen_ids(rows))
+    if fits_broadcast(unseen):
+        flagged = _flag_unseen(rows, unseen)
+    else:
+        # Reading the rows twice is cheaper than shuffling those of training, which cannot have an unseen id.
+        known = rows.where("NOT held").withColumns(dict.fromkeys(_FLAGS.values(), F.lit(False)))
+        flagged = known.unionByName(_flag_unseen(rows.where("held"), unseen))
+    moved = "(user_unseen OR movie_unseen)"
+    sides = flagged.selectExpr("*", f"if(held AND NOT {moved}, 'validation', 'train') AS side", f"{moved} AS moved")
+    return sides.drop("held", *_FLAGS.values())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
 from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize
 
 _DIGEST_LENGTH = 32
 _N_DIGESTS = 16**_DIGEST_LENGTH
@@ -123,7 +124,8 @@ def _find_cuts(rows: DataFrame, cuts: dict[int, _Cut]) -> dict[int, _Cut]:
 def _divide_copies(copies: DataFrame, n_wanted: Column, tie_order: Sequence[str]) -> DataFrame:
     """Mark ``n_wanted`` of the rows that share a digest. They are counted and remade, never gathered."""
     variants = Window.partitionBy("_digest").orderBy(*map(F.asc_nulls_last, [*tie_order, *copies.columns]))
-    ranges = aggregate(copies, copies.columns, _n="count(*)").withColumn("_end", F.sum("_n").over(variants))
+    counted = materialize(aggregate(copies, copies.columns, _n="count(*)"))
+    ranges = counted.withColumn("_end", F.sum("_n").over(variants))
     chunks = ranges.withColumn("_start", F.explode(F.expr(f"sequence(_end - _n + 1, _end, {_COPIES_PER_TASK})")))
     spread = chunks.repartition(shuffle_partitions(copies.sparkSession), "_digest", "_start")
     numbers = F.expr(f"sequence(_start, least(_start + {_COPIES_PER_TASK - 1}, _end))")

@@ -130,6 +130,8 @@ class PairRows:
         return self._by_user
 
 
-def with_catalog(rows: DataFrame, movies: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:
+def with_catalog(
+    rows: DataFrame, movies: DataFrame, columns: Sequence[str] = ("title", "genres"), hot: HotKeys | None = None
+) -> DataFrame:
     """Add catalog columns to every row; they are null where the movie is not listed."""
-    return lookup(rows, movies.select("movie_id", *columns), "movie_id").select(*rows.columns, *columns)
+    return lookup(rows, movies.select("movie_id", *columns), "movie_id", hot=hot).select(*rows.columns, *columns)

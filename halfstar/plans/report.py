@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.ratings import valid_rows
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, valid_rows
 from halfstar.models.settings import EQUAL_WEIGHTS
-from halfstar.models.tuning import error_curves
-from halfstar.operators.profile import PREVIEW_ORDER, RatingCounts, first_rows, preview_joined
+from halfstar.models.tuning import hold_out_curves
+from halfstar.operators.profile import RatingCounts, first_rows, preview_joined
 from halfstar.operators.ranking import lowest_per_group
-from halfstar.plans.split import draw_split, side_sizes
+from halfstar.plans.split import draw_split
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize_and_measure, release
 from halfstar.sources.store import Store, publish
 
 
@@ -30,23 +30,28 @@ def build_report(ratings: DataFrame, movies: DataFrame, output: str, fraction: f
     with store.commit() as commit:
 
         def describe() -> DataFrame:
+            preview = preview_joined(ratings, movies)
             profile, *_ = commit.replace_all(
                 **RatingCounts.of(ratings, movies).stored().tables(),
-                ratings_preview=first_rows(ratings, PREVIEW_ORDER),
+                ratings_preview=preview.select("row_no", *RATING_COLUMNS),
                 movies_preview=first_rows(movies, ["movie_id"]),
-                joined_preview=preview_joined(ratings, movies),
+                joined_preview=preview,
             )
             return profile
 
-        def tune() -> tuple[DataFrame, DataFrame]:
-            sides = materialize(draw_split(valid_rows(ratings), fraction, seed).drop("ts"))
-            train, validation = sides.where("side = 'train'"), sides.where("side = 'validation'")
-            curve = error_curves(train, validation, movies, {1: EQUAL_WEIGHTS}).select("lam", "rmse")
+        def tune() -> DataFrame:
+            drawn = draw_split(valid_rows(ratings), fraction, seed)
+            parts, sizes = materialize_and_measure(
+                drawn.selectExpr(*PAIR, "rating", "int(side = 'validation') AS part"),
+                n_train="count_if(part = 0)",
+                n_validation="count_if(part = 1)",
+            )
+            curve = hold_out_curves(parts, movies, {1: EQUAL_WEIGHTS}).select("lam", "rmse")
+            release(parts)
             best = lowest_per_group(commit.replace("error_curve", curve), [], "rmse", ["lam"])
-            return sides, best.select(*side_sizes(train, validation), "lam", "rmse")
+            return best.selectExpr(*(f"{size}L AS {name}" for name, size in sizes.items()), "lam", "rmse")
 
-        profile, (sides, tuning) = concurrently(store.spark, describe, tune)
+        profile, tuning = concurrently(store.spark, describe, tune)
         both = profile.withColumn("tuning", tuning.selectExpr("struct(*)").scalar())
         commit.replace("figures", both.select(*profile.columns, "tuning.*"))
-    release(sides)
     return store

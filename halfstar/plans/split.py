@@ -5,57 +5,70 @@ Tables written: ``train``, ``validation`` and ``invalid_ratings``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS, invalid_rows, valid_rows
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, invalid_rows, is_valid, valid_rows
 from halfstar.functions.stats import row_count
 from halfstar.operators.cold_start import both_sides, repair_split, unseen_ids
-from halfstar.operators.entities import aggregate
 from halfstar.operators.holdout import stratified_holdout
 from halfstar.operators.joins import with_catalog
-from halfstar.sources.scratch import materialize
+from halfstar.operators.skew import HotKeys
+from halfstar.session import concurrently
 from halfstar.sources.store import Commit, Store
 
+SIDES = ("train", "validation")
+
 
 class SplitError(RuntimeError):
     """The written sides do not form a sound split. They are not published."""
 
 
-def check_split(ratings: DataFrame, train: DataFrame, validation: DataFrame) -> None:
-    """Raise unless the two sides add up to ``ratings`` and every validation user and movie occurs in train.
+def _tally(counts: Column) -> list[Column]:
+    """Aggregates of the rows that ``counts`` picks: their number, and two checksums that ignore order."""
+    row_hash = F.when(counts, F.xxhash64(*RATING_COLUMNS))
+    sums = {"n_rows": F.count(row_hash), "checksum": F.sum(row_hash % 65521), "parity": F.bit_xor(row_hash)}
+    return [F.coalesce(value, F.lit(0)).alias(name) for name, value in sums.items()]
+
+
+def tally_valid_rows(ratings: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and what :func:`check_split` expects of their split once they have been read."""
+    tally = Observation()
+    return ratings.observe(tally, *_tally(is_valid())), tally
+
 
-    The rows are compared by their number and two checksums that ignore order, which takes no shuffle.
-    """
-    row_hash = f"xxhash64({', '.join(RATING_COLUMNS)}) AS hash"
+def check_split(expected: dict[str, int], train: DataFrame, validation: DataFrame) -> None:
+    """Raise unless the sides add up to the valid input and every validation user and movie occurs in train."""
     sides = both_sides(train, validation)
-    terms = ratings.selectExpr("-1 AS sign", row_hash).union(sides.selectExpr("1", row_hash))
-    balance = aggregate(terms, [], n_rows="sum(sign)", checksum="sum(sign * (hash % 65521))", parity="bit_xor(hash)")
-    unseen = (row_count(unseen_ids(sides, key)).alias(f"unseen_{key}") for key in PAIR)
-    if faults := {name: value for name, value in balance.select("*", *unseen).first().asDict().items() if value}:
+    unseen = unseen_ids(sides).selectExpr(*(f"count_if(key = '{key}') AS unseen_{key}" for key in PAIR))
+    found, n_unseen = concurrently(sides.sparkSession, sides.select(_tally(F.lit(True))).first, unseen.first)
+    differences = {name: found[name] - value for name, value in expected.items()} | n_unseen.asDict()
+    if faults := {name: value for name, value in differences.items() if value}:
         raise SplitError(f"these differences should all be zero: {faults}")
 
 
 def draw_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Valid ratings with their ``side``: train, or validation if held out and scorable from the rest."""
     drawn = stratified_holdout(ratings, fraction, seed, tie_order=["genres"] if "genres" in ratings.columns else [])
-    return repair_split(materialize(drawn.drop("stratum"))).drop("moved")
+    return repair_split(drawn.drop("stratum")).drop("moved")
 
 
 def write_split(
     commit: Commit, ratings: DataFrame, movies: DataFrame | None = None, fraction: float = 0.1, seed: int = 1
 ) -> None:
     """Split the valid ratings and write both sides. With a catalog ``movies``, they get title and genres last."""
-    valid = valid_rows(ratings)
-    sides = draw_split(valid, fraction, seed)
 
-    def side(name: str) -> DataFrame:
-        rows = sides.where(f"side = '{name}'").select(*ratings.columns)
-        return rows if movies is None else with_catalog(rows, movies)
+    def write_sides() -> list[DataFrame]:
+        sides = draw_split(valid_rows(ratings), fraction, seed).select(*ratings.columns, "side")
+        listed = sides if movies is None else with_catalog(sides, movies, hot=HotKeys(ratings, "movie_id"))
+        return commit.replace_by("side", SIDES, listed)
 
-    train, validation, _ = commit.replace_all(
-        train=side("train"), validation=side("validation"), invalid_ratings=invalid_rows(ratings)
-    )
-    check_split(valid, train, validation)
+    observed, tally = tally_valid_rows(ratings)
+    write_invalid = partial(commit.replace, "invalid_ratings", invalid_rows(observed))
+    sides, _ = concurrently(ratings.sparkSession, write_sides, write_invalid)
+    check_split(tally.get, *sides)
 
 
 def split_ratings(ratings: DataFrame, movies: DataFrame, output: str, fraction: float = 0.1, seed: int = 1) -> Store:

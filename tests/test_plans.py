@@ -49,4 +49,6 @@ def test_a_small_catalog_is_joined_without_a_shuffle(plan_of):
 
 def test_a_large_catalog_is_never_broadcast(plan_of, as_if_large):
     plan = plan_of(loading.enrich_ratings)
-    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(movie_id#\w+, _salt", plan)
+    assert re.search(r"hashpartitioning\(movie_id#\w+, _salt", plan)
+    # All that is broadcast is the bounded table of hot cells.
+    assert set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)#", plan)) == {"_cell"}

@@ -16,7 +16,7 @@ from halfstar.operators import holdout
 from halfstar.operators.cold_start import both_sides, repair_split
 from halfstar.operators.dense_core import dense_core
 from halfstar.operators.holdout import quartile_breaks, stratified_holdout
-from halfstar.plans.split import SplitError, check_split
+from halfstar.plans.split import SplitError, check_split, tally_valid_rows
 from halfstar.queries import splitting
 from halfstar.sources.tables import RATING_SCHEMA, small_table
 from tests import brute_force
@@ -90,8 +90,10 @@ def test_a_moved_row_never_makes_another_known(spark, either_join):
 )
 def test_an_unsound_split_is_refused(spark, validation, fault):
     rows = [(1, 10, 4.0, 1), (1, 10, 3.0, 2), (2, 10, 5.0, 3)]
+    ratings, tally = tally_valid_rows(small_table(spark, rows, RATING_SCHEMA))
+    ratings.collect()
     with pytest.raises(SplitError, match=fault):
-        check_split(*(small_table(spark, side, RATING_SCHEMA) for side in (rows, rows[:1], validation)))
+        check_split(tally.get, *(small_table(spark, side, RATING_SCHEMA) for side in (rows[:1], validation)))
 
 
 def peeled(links: set[tuple[int, int]], min_links: int) -> list[tuple]:
