@@ -7,7 +7,6 @@ and brings back only their inner products with the earlier vectors.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from itertools import count
 
@@ -98,11 +97,10 @@ def _lanczos(
             projected[:, -width:], projected[-width:] = overlap, overlap.T
             values, directions = _leading(projected, n)
             misfits = np.einsum("ik,ij,jk->k", directions[-width:], remainder, directions[-width:])
-            is_settled = not is_new.any() or (misfits <= (tolerance * values) ** 2).all()
-            if not is_settled and step >= max_steps:
-                warnings.warn(f"principal components did not reach the tolerance in {step} steps", stacklevel=3)
-            if is_settled or step >= max_steps:
+            if not is_new.any() or (misfits <= (tolerance * values) ** 2).all():
                 return values, _combine(vectors, np.pad(directions, ((0, width), (0, 0))))
+            if step >= max_steps:
+                raise ArithmeticError(f"principal components did not reach the tolerance in {step} steps")
         normalise = axes[:, is_new] / np.sqrt(lengths[is_new])
         to_basis = np.hstack([np.eye(size + width, size), np.vstack([-overlap @ normalise, normalise])])
         previous, width = vectors, int(is_new.sum())
@@ -117,7 +115,8 @@ def principal_components(
     """Every movie's ``loading`` on each leading ``component``, with that component's ``variance_share``.
 
     Rated cells are centred on their movie's average and all others are 0. Each share is within
-    the relative ``tolerance`` of an exact one. Components without variance are left out.
+    the relative ``tolerance`` of an exact one; if ``max_steps`` do not get there, that is an
+    ``ArithmeticError``. Components without variance are left out.
     """
     centred = materialize(centred_cells(ratings, "movie_id").selectExpr("user_id", "bigint(movie_id)", "residual"))
     width = n_components + _SPARE_VECTORS

@@ -11,7 +11,7 @@ from halfstar.models.components import principal_components
 from halfstar.models.ensemble import MEMBERS, Ensemble, FactorModel, fit_ensemble, fit_factor_model
 from halfstar.models.forest import ForestModel, fit_forest
 from halfstar.models.neighbors import NeighborModel, fit_neighbor_model
-from halfstar.operators.similarity import DEFAULT_LIMITS, WorkLimits, nearest_movies
+from halfstar.operators.similarity import nearest_movies
 from halfstar.queries import learners
 from halfstar.queries.inputs import probe_rows, train_and_movies, train_rows
 from halfstar.sources.scratch import materialize
@@ -64,6 +64,8 @@ def test_the_ensemble_is_its_weighted_members_and_improves_on_the_blend(spark, s
     predictions = predict_after_reloading(spark, model, Ensemble, small_folder, tmp_path)
     combined = sum(model.weights[name] * predictions[column] for name, column in MEMBERS.items())
     np.testing.assert_allclose(predictions.prediction, combined)
+    assert model.neighborhood.residuals.count() == len(brute_force.rated(small_folder).drop_duplicates(PAIR))
+    assert model.factors.users.count() == model.blend.users.count()
     errors = held_out_errors(predictions, small_folder)
     assert errors["prediction"] < 0.97 * errors["blend_prediction"]
     assert max(errors["second_prediction"], errors["third_prediction"]) < errors["blend_prediction"]
@@ -110,19 +112,16 @@ def test_components_without_variance_are_left_out(spark):
     assert principal_components(ratings.where("movie_id = 4")).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [
-        DEFAULT_LIMITS,
-        WorkLimits(products_per_block=2_000, products_per_movie_part=200, ratings_per_piece=7, set_aside_share=1),
-        WorkLimits(ratings_per_piece=20, set_aside_share=0.01),
-    ],
-    ids=["whole", "divided", "users set aside"],
-)
-def test_nearest_movies_do_not_depend_on_how_the_work_is_cut(spark, limits):
+def test_components_that_do_not_converge_are_an_error(spark, awkward_folder):
+    with pytest.raises(ArithmeticError, match="tolerance"):
+        principal_components(train_rows(spark, awkward_folder), tolerance=1e-9, max_steps=1)
+
+
+@pytest.mark.parametrize("products_per_tile", [10**6, 600, 10], ids=["one tile", "several", "popular movies apart"])
+def test_nearest_movies_do_not_depend_on_how_the_work_is_cut(spark, products_per_tile):
     draw = np.random.default_rng(3)
     rated = draw.random((60, 40)) < 0.2
-    rated[:2] = rated[:, 0] = True
+    rated[:2] = rated[:, 0] = rated[:, 4] = True
     matrix = draw.integers(-3, 4, rated.shape) * rated * 1.0
     # Two movies that tie with each other everywhere, and one whose vector is zero.
     rated[:, 2], matrix[:, 2], matrix[:, 3] = rated[:, 1], matrix[:, 1], 0
@@ -136,4 +135,4 @@ def test_nearest_movies_do_not_depend_on_how_the_work_is_cut(spark, limits):
         expected += [(movie, place, o, similarity[movie, o], n_common[movie, o]) for place, o in enumerate(nearest, 1)]
 
     cells = small_table(spark, [(user, movie, matrix[user, movie]) for user, movie in np.argwhere(rated)], CELL_SCHEMA)
-    assert_rows(nearest_movies(materialize(cells), 3, 5, limits), expected)
+    assert_rows(nearest_movies(materialize(cells), 3, 5, products_per_tile), expected)
