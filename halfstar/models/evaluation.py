@@ -14,12 +14,13 @@ from halfstar.functions.stats import power_of_ten_band, rmse, row_count, sql_dou
 from halfstar.models.blend import EFFECTS, BlendModel, fit_many
 from halfstar.models.settings import DEFAULT_PENALTY, STANDARD_MODELS, Setting, Weights
 from halfstar.operators.entities import aggregate
+from halfstar.sources.scratch import materialize_and_measure, release
 from halfstar.sources.tables import small_table
 
 ERROR_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 # An approximate quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
-_ERROR_BINS_PER_STAR = 1_000
+_ERROR_BINS = 4_000
 
 
 def evaluate(model: BlendModel, test: DataFrame) -> DataFrame:
@@ -63,12 +64,15 @@ def error_quantiles(scored: DataFrame, probabilities: Sequence[float] = ERROR_PR
 def bootstrap_interval(scored: DataFrame, level: float = 0.95, n_resamples: int = 2_000, seed: int = 1) -> DataFrame:
     """One row: ``n_tested``, ``rmse`` and its percentile interval under resampling the test rows.
 
-    Only the size of a row's error matters, so Spark reduces the rows to a histogram in
-    thousandths of a star. Resampling rows is then a multinomial draw over a few thousand
+    Only the size of a row's error matters, so Spark reduces the rows to a fine histogram over
+    the range of their errors. Resampling rows is then a multinomial draw over a few thousand
     bins, at the same cost for any number of rows.
     """
-    error_bin = F.expr(f"floor(abs(error) * {_ERROR_BINS_PER_STAR}) AS bin")
-    bins = aggregate(scored, [error_bin], n="count(*)", square="avg(error * error)").toArrow().sort_by("bin")
+    sizes = scored.selectExpr("abs(error) AS error")
+    sizes, span = materialize_and_measure(sizes, low="zeroifnull(min(error))", width="max(error) - min(error)")
+    error_bin = F.floor((F.col("error") - span["low"]) / (span["width"] or 1) * _ERROR_BINS).alias("bin")
+    bins = aggregate(sizes, [error_bin], n="count(*)", square="avg(error * error)").toArrow().sort_by("bin")
+    release(sizes)
     counts, squares = bins["n"].to_numpy(), bins["square"].to_numpy()
     n_tested = int(counts.sum())
     figures = [None] * 3

@@ -18,6 +18,7 @@ from halfstar.models.blend import BlendModel
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup, materialize_if_large
 from halfstar.operators.ranking import first_per_group, number_rows
+from halfstar.sources.scratch import materialize_and_measure
 
 # Predictions this close differ only by floating-point noise, and tie.
 TIE_TOLERANCE = 1e-12
@@ -39,22 +40,22 @@ def rank_movies(model: BlendModel) -> DataFrame:
     return number_rows(levelled, [F.desc("level"), "movie_id"], "rank").drop("level")
 
 
-def recommend(model: BlendModel, train: DataFrame, n: int = 10) -> DataFrame:
-    """Per user, the ``n`` movies with the highest ``prediction`` that have no row in ``train``, by ``place``.
+def recommend(model: BlendModel, ratings: DataFrame, n: int = 10) -> DataFrame:
+    """Per user of the model and ``place``, the ``n`` unrated movies with the highest ``prediction``.
 
-    ``train`` must be the ratings that the model was fitted to.
+    The ratings may be newer or fewer than those that the model was fitted to.
     """
-    ranked = rank_movies(model)
-    depth = (model.users.agg(F.max("n_user")).first()[0] or 0) + n
-    shortlist = materialize_if_large(ranked.where(f"rank < {depth}"))
+    counts = aggregate(ratings, ["user_id"], n_rated="count(*)")
+    counts, measured = materialize_and_measure(counts, most="zeroifnull(max(n_rated))")
+    shortlist = materialize_if_large(rank_movies(model).where(f"rank < {measured['most'] + n}"))
     n_listed = shortlist.count()
 
-    rated = lookup(train.select(*PAIR), shortlist.select("movie_id", "rank"), "movie_id", "inner")
+    rated = lookup(ratings.select(*PAIR), shortlist.select("movie_id", "rank"), "movie_id", "inner")
     masks = aggregate(rated, ["user_id", F.expr("rank div 64 AS block")], rated="bit_or(shiftleft(1L, int(rank % 64)))")
-    blocks = model.users.selectExpr(
+    blocks = model.users.join(counts, "user_id", "left").selectExpr(
         "user_id",
         f"{sql_double(model.setting.weights.user)} * user_mean + user_bias AS user_part",
-        f"explode(sequence(0, (least(n_user + {n}, {n_listed}) - 1) div 64)) AS block",
+        f"explode(sequence(0, (least(zeroifnull(n_rated) + {n}, {n_listed}) - 1) div 64)) AS block",
     )
     open_blocks = blocks.join(masks, ["user_id", "block"], "left").fillna({"rated": 0}).where("rated != -1")
 

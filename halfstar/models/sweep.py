@@ -55,6 +55,8 @@ _ERRORS_SCHEMA = (
 # What a row is to a trial. Its test parts have the roles 1, 2 and so on.
 _UNUSED, _TRAIN = -1, 0
 _ROWS_PER_STEP = 40_000
+# Further digits of an error depend on the order of summation, and would part settings that are equal on paper.
+_TRUSTED_DECIMALS = 14
 
 Columns = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
@@ -115,7 +117,7 @@ def sweep(
         .sortWithinPartitions(*_GENRES)
         .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
     )
-    pooled = "sqrt(greatest(sum(squared_error), 0) / sum(n_tested))"
+    pooled = f"round(sqrt(greatest(sum(squared_error), 0) / sum(n_tested)), {_TRUSTED_DECIMALS})"
     result = aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
     if hot:
         result = materialize(result)

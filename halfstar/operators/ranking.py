@@ -12,9 +12,6 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
-# Errors that are equal on paper differ by floating-point noise beyond this many decimals, and must still tie.
-NOISE_DECIMALS = 13
-
 
 def top_with_ties(rows: DataFrame, score: str, n: int) -> DataFrame:
     """The rows whose ``place``, 1 plus the number of rows with a higher score, is ``n`` or better.
@@ -50,7 +47,7 @@ def top_with_ties_per_group(rows: DataFrame, group: Sequence[str], score: str, n
 
 
 def _lowest(metric: str, others: Sequence[str]) -> Column:
-    fields = ", ".join([f"round({metric}, {NOISE_DECIMALS})", *others, metric])
+    fields = ", ".join([metric, *others])
     return F.expr(f"min(struct({fields})) FILTER (WHERE {metric} IS NOT NULL)")
 
 

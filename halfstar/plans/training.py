@@ -29,7 +29,7 @@ def score_requests(requests: DataFrame, model_folder: str, output: str) -> Store
 
 
 def recommend_movies(model: BlendModel, ratings: DataFrame, output: str, n: int = 10) -> Store:
-    """Write ``recommendations``: every user's ``n`` best movies among those not in the model's training ratings."""
+    """Write ``recommendations``: every user's ``n`` best movies among those that they have no valid rating of."""
     return publish(output, recommendations=recommend(model, valid_rows(ratings), n))
 
 

@@ -9,11 +9,12 @@ import pytest
 from halfstar.functions.ratings import PAIR, SCALE
 from halfstar.models.backfit import backfit
 from halfstar.models.blend import BlendModel, fit
-from halfstar.models.online import fold_in
-from halfstar.models.recommend import rank_movies
+from halfstar.models.online import fold_in, prepare
+from halfstar.models.recommend import rank_movies, recommend
 from halfstar.models.settings import EQUAL_WEIGHTS, Setting, Weights
 from halfstar.plans.training import train_model
 from halfstar.queries import predicting
+from halfstar.sources.store import Store
 from halfstar.sources.tables import MOVIE_SCHEMA, small_table
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.made_up import ROW_SCHEMA, write_tables
@@ -81,9 +82,9 @@ def test_one_backfit_cycle_is_the_plain_fit(train, movies, model, as_if_large):
     assert_same_table(backfit(train, movies, cycles=1).entities(), model.entities())
 
 
-def test_folding_everything_into_an_empty_model_is_the_plain_fit(train, movies, model, either_join):
-    empty = BlendModel(model.users.limit(0), model.movies.limit(0), model.genres.limit(0), model.setting)
-    changed = fold_in(empty, train, movies)
+def test_folding_everything_into_an_empty_model_is_the_plain_fit(spark, train, movies, model, either_join, tmp_path):
+    BlendModel(model.users.limit(0), model.movies.limit(0), model.genres.limit(0), model.setting).save(tmp_path)
+    changed = fold_in(prepare(Store(spark, tmp_path)), train, movies)
     for name in ("users", "movies", "genres"):
         assert_same_table(getattr(changed, name), getattr(model, name))
 
@@ -108,6 +109,14 @@ def test_users_who_rated_nearly_everything_get_what_is_left(spark, tmp_path, eit
     assert_rows(offers.groupBy(PAIR[0]).count(), [(2, 3), (3, 10), (4, 10), (5, 10)])
 
 
+def test_ratings_newer_than_the_model_still_leave_ten_offers(spark, movies):
+    ratings = small_table(spark, [(movie, movie, SCALE[movie % 10]) for movie in range(100)], ROW_SCHEMA)
+    model = fit(ratings, movies)
+    ranking = [movie for movie in column(rank_movies(model), "rank", "movie_id") if movie]
+    newer = small_table(spark, [(0, movie, 3.0) for movie in ranking[:70]], ROW_SCHEMA)
+    assert column(recommend(model, ratings.union(newer)).where("user_id = 0"), "place", "movie_id") == ranking[70:80]
+
+
 def test_earlier_means_with_crowded_keys_periods_and_seconds(spark, awkward_folder, as_if_large):
     replayed = predicting.point_in_time_baseline(spark, awkward_folder)
     assert_same_table(replayed, run_sql(predicting.POINT_IN_TIME_BASELINE_SQL, awkward_folder))

@@ -45,3 +45,8 @@ def test_the_lowest_metric_skips_nulls_and_prefers_the_smaller_key(spark):
     assert_rows(lowest_per_group(table, ["model"], "rmse", ["lam"]), [(1, 2.0, 1.0), (2, None, None)])
     assert_rows(mark_lowest(table, "rmse", "lam"), [(*row, row[1] == 1.0) for row in rows])
     assert_rows(mark_lowest(table.where("model = 2"), "rmse", "lam"), [(2, 3.0, None, False)])
+
+
+def test_the_lowest_metric_is_compared_exactly(spark):
+    table = small_table(spark, [(0.0, 0.80000000000004), (0.25, 0.8)], "lam double, rmse double")
+    assert_rows(mark_lowest(table, "rmse", "lam").drop("rmse"), [(0.0, False), (0.25, True)])

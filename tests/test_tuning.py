@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.models import sweep, tuning
+from halfstar.models import evaluation, sweep, tuning
 from halfstar.models.settings import EQUAL_WEIGHTS, Weights
 from halfstar.models.sweep import Grid
 from halfstar.models.trials import Trial
@@ -134,3 +134,11 @@ def test_the_bootstrap_interval_matches_resampling_single_rows(spark, awkward_fo
     found = diagnostics.bootstrap_rmse_interval(spark, awkward_folder).first()
     assert (found.n_tested, found.rmse) == (len(errors), pytest.approx(brute_force.rms(errors), rel=1e-9))
     assert [found.rmse_low, found.rmse_high] == pytest.approx([low, high], abs=0.06 * (high - low))
+
+
+def test_the_bootstrap_interval_of_nearly_equal_errors_keeps_its_width(spark):
+    errors = 0.5 + np.arange(50) * 1e-5
+    resampled = np.random.default_rng(5).choice(errors**2, (20_000, 50)).mean(axis=1)
+    low, high = np.sqrt(np.quantile(resampled, [0.025, 0.975]))
+    found = evaluation.bootstrap_interval(small_table(spark, errors[:, None], "error double")).first()
+    assert [found.rmse_low, found.rmse_high] == pytest.approx([low, high], abs=0.08 * (high - low), rel=0)
