@@ -13,6 +13,24 @@ QUERIES = all_queries()
 _BESIDE = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 STATEMENTS = {name: sql for name, sql in _BESIDE.items() if sql}
 
+# One query of each family also meets salted joins and empty tables in every run; the others on request.
+REPRESENTATIVES = {
+    "enrich_ratings",
+    "best_movies_per_genres",
+    "audit_ratings",
+    "split_train_validation",
+    "regroup_genres_means",
+    "predict_ratings",
+    "compare_models",
+    "error_by_genres",
+    "similar_movies",
+    "stream_enrich_ratings",
+}
+
+
+def by_family(names) -> list:
+    return [name if name in REPRESENTATIVES else pytest.param(name, marks=pytest.mark.exhaustive) for name in names]
+
 
 def check(spark, name: str, folder: str) -> None:
     assert_same_table(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder))
@@ -34,15 +52,13 @@ def test_on_sample_tables(spark, medium_folder, name):
     check(spark, name, medium_folder)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", by_family(STATEMENTS))
 def test_with_salted_joins_and_without_ansi_mode(spark, awkward_folder, as_if_large, name):
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         check(spark, name, awkward_folder)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", by_family(QUERIES))
 def test_on_empty_tables(spark, empty_folder, name):
     if name in STATEMENTS:
         check(spark, name, empty_folder)
