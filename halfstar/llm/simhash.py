@@ -2,16 +2,16 @@
 
 Equal fingerprints are collapsed first, so a mass of copies costs one node. Fingerprints within a few
 bits of each other agree on whole blocks of bits (Manku et al., 2007), so they are dealt to shards by
-those blocks, and only compared within a shard. A shard is one BK-tree or, if it is crowded, several
-trees of bounded size. The trees are broadcast to the probes while they pass the session's size check,
-and otherwise each is sent to just the tasks that probe its shard.
+those blocks, and only compared within a shard. A crowded shard is dealt again by blocks of its other
+bits, until it fits in a few BK-trees of bounded size. The trees are broadcast to the probes while they
+pass the session's size check, and otherwise each is sent to just the tasks that probe its shard.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
-from itertools import combinations, repeat
+from functools import partial, reduce
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ from halfstar.llm.documents import Batches, map_texts, packed, row_key
 from halfstar.llm.texts import Texts
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import fits_broadcast, lookup
-from halfstar.operators.skew import HotKeys
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 
@@ -34,6 +33,7 @@ MAX_DISTANCE = 3
 TREE_NODES = 2_048
 _SEED = 42
 _MAX_MASKS = 64
+_MAX_TREES_PER_SHARD = 8
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -74,18 +74,38 @@ def _build_trees(batches: Batches) -> Batches:
         yield pa.record_batch({name: batch[name] for name in ("shard", "part", "n_parts")} | arrays)
 
 
+def _wider_masks(max_distance: int) -> str:
+    """SQL for ``mask`` with each of ``max_distance + 1`` blocks of its other bits. Close fingerprints agree on one."""
+    free = "filter(sequence(0, 63), bit -> bit_get(mask, bit) = 0)"
+    block = f"filter({free}, (bit, i) -> i % {max_distance + 1} = number)"
+    return f"transform(sequence(0, {max_distance}), number -> aggregate({block}, mask, (m, b) -> m | shiftleft(1L, b)))"
+
+
 def _shard_trees(fingerprints: DataFrame, n_fingerprints: int, max_distance: int, tree_nodes: int) -> DataFrame:
     """One row per tree: its ``shard``, which ``part`` of ``n_parts`` it holds, its ``nodes`` and ``edges``."""
     n_shards = 4 * n_fingerprints // tree_nodes + 1
-    masks = block_masks(max_distance, n_shards)
-    shards = (f"{i * n_shards}L + pmod(xxhash64(fingerprint & {mask}L), {n_shards})" for i, mask in enumerate(masks))
-    dealt = fingerprints.selectExpr("fingerprint", f"explode(array({', '.join(shards)})) AS shard")
-    sizes = materialize(aggregate(dealt, ["shard"], n_parts=f"ceil(count(*) / {tree_nodes})"))
-    sized, part = lookup(dealt, sizes, "shard", "inner"), F.expr("pmod(xxhash64(fingerprint, shard), n_parts) AS part")
-    members = aggregate(sized, ["shard", part, "n_parts"], nodes="sort_array(collect_list(fingerprint))")
+    masks = f"array({', '.join(f'{mask}L' for mask in block_masks(max_distance, n_shards))})"
+    # A shard with no more other bits than may differ has nothing left to be dealt by.
+    is_crowded = f"count(*) > {_MAX_TREES_PER_SHARD * tree_nodes} AND min(bit_count(~mask)) > {max_distance}"
+    waiting, settled, scratch = fingerprints, [], []
+    for depth in count():
+        shard = f"xxhash64({depth}, mask, pmod(xxhash64(fingerprint & mask), {n_shards})) AS shard"
+        dealt = waiting.selectExpr("fingerprint", f"explode({masks}) AS mask").selectExpr("*", shard)
+        sizes = aggregate(dealt, ["shard"], n_parts=f"ceil(count(*) / {tree_nodes})", is_crowded=is_crowded)
+        sizes, found = materialize_and_measure(sizes, any_crowded="any(is_crowded)")
+        sized = lookup(dealt, sizes, "shard", "inner")
+        settled.append(sized.where("NOT is_crowded"))
+        scratch.append(sizes)
+        if not found["any_crowded"]:
+            break
+        waiting, masks = materialize(sized.where("is_crowded")), _wider_masks(max_distance)
+        scratch.append(waiting)
+
+    tree = ["shard", F.expr("pmod(xxhash64(fingerprint, shard), n_parts) AS part"), "n_parts"]
+    members = aggregate(reduce(DataFrame.union, settled), tree, nodes="sort_array(collect_set(fingerprint))")
     schema = "shard bigint, part bigint, n_parts bigint, nodes array<bigint>, edges array<bigint>"
     trees = materialize(members.mapInArrow(_build_trees, schema))
-    release(sizes)
+    release(*scratch)
     return trees
 
 
@@ -161,8 +181,7 @@ def drop_near_duplicates(
     """
     leading = _grouped(documents, shingle_words, max_distance).where("doc_id <=> component_id")
     chosen = materialize(aggregate(leading, ["root"], key="min(key)").select("key"))
-    rows = packed(documents)
-    kept = lookup(rows, chosen, "key", "left_semi", hot=HotKeys(rows, "key"))
+    kept = lookup(packed(documents), chosen, "key", "left_semi")
     # Spark applies this limit within each task before it shuffles, so repeated rows do not pile up.
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return kept.withColumn("place", place).where("place = 1").select("row.*")

@@ -68,7 +68,7 @@ def test_a_crowded_shard_is_divided_without_losing_links(spark, either_join):
     draw = random.Random(2)
     cloud = [signed(2**63 + sum(1 << bit for bit in draw.sample(range(14), draw.randint(0, 7)))) for _ in range(70)]
     rows = list(enumerate(cloud + cloud[:1] * 50 + [signed(draw.getrandbits(64)) for _ in range(40)]))
-    found = simhash.group_fingerprints(small_table(spark, rows, "doc_id bigint, fingerprint bigint"), tree_nodes=8)
+    found = simhash.group_fingerprints(small_table(spark, rows, "doc_id bigint, fingerprint bigint"), tree_nodes=3)
     assert bag(found.select("doc_id", "fingerprint", "component_id")) == bag(groups(rows))
 
 
