@@ -6,4 +6,6 @@ Operators take a table with an integer ``doc_id`` and a ``text``. Unless an oper
 - a null text counts as empty, and texts are processed whole, whatever their length;
 - other columns are ignored, or carried along unchanged by filters, whatever their names;
 - an empty table gives an empty result with the usual columns.
+
+A task works on a bounded chunk of text at a time, so its memory follows the longest text and not the corpus.
 """

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from halfstar.llm.documents import Batches, packed, row_key, text_bytes, text_chunks
+from halfstar.llm.documents import CHUNK_BYTES, Batches, packed, row_key, text_bytes, text_chunks
 from halfstar.llm.suffix_array import repeated_starts
 from halfstar.llm.texts import Texts, chunks, gram_hashes, window_minima
 from halfstar.operators.batches import whole_groups
@@ -42,26 +42,33 @@ _SORTED_BYTES = 1 << 16
 _REMEMBERED_PIECES = 200_000
 
 
+def _stretches(texts: Texts, length: int, anchor_length: int) -> list[np.ndarray]:
+    """Where each stretch starts and stops, its anchor, and whether that recurs within it."""
+    hashes = gram_hashes(texts.values, anchor_length)
+    anchors = window_minima(hashes, length - anchor_length + 1)
+    has_room, stays = texts.has_room(length)[: len(anchors)], anchors[1:] == anchors[:-1]
+    opens = np.append(True, ~stays | (has_room[1:] != has_room[:-1]))
+    opens[texts.offsets[:-1]] = True
+    starts = np.flatnonzero(opens)
+    stops = np.append(starts[1:], len(anchors))
+    # Two suffixes of one stretch can only be equal if its anchor is still the smallest after being passed.
+    recurs = np.logical_or.reduceat(np.append(stays, False) & (hashes[: len(anchors)] == anchors), starts)
+    return [column[has_room[starts]] for column in (starts, stops, anchors[starts].view(np.int64), recurs)]
+
+
 def _find_stretches(length: int, anchor_length: int, batches: Batches) -> Batches:
-    """Rows of ``key``, the suffixes ``start`` to ``stop``, their ``anchor``, and whether that ``recurs`` in them."""
+    """The :func:`_stretches` of each ``key``'s text, a few segments at a time however long it is."""
     for rows, raw in text_chunks(batches):
-        texts = Texts.of_bytes(raw)
-        hashes = gram_hashes(texts.values, anchor_length)
-        anchors = window_minima(hashes, length - anchor_length + 1)
-        has_room = texts.has_room(length)[: len(anchors)]
-        stays = anchors[1:] == anchors[:-1]
-        opens = np.append(True, ~stays | (has_room[1:] != has_room[:-1]))
-        for begin, end in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-            opens[begin:end:_SEGMENT_BYTES] = True
-        starts = np.flatnonzero(opens)
-        stops = np.append(starts[1:], len(anchors))
-        # Two suffixes of one stretch can only be equal if its anchor is still the smallest after being passed.
-        recurs = np.logical_or.reduceat(np.append(stays, False) & (hashes[: len(anchors)] == anchors), starts)
-        starts, stops, recurs = (column[has_room[starts]] for column in (starts, stops, recurs))
-        row = np.searchsorted(texts.offsets, starts, "right") - 1
-        begin = texts.offsets[row]
-        places = {"key": rows["key"].take(row), "start": starts - begin, "stop": stops - begin}
-        yield pa.record_batch(places | {"anchor": anchors[starts].view(np.int64), "recurs": recurs})
+        segments = [(i, at) for i, text in enumerate(raw) for at in range(0, len(text) - length + 1, _SEGMENT_BYTES)]
+        contents = [raw[i][at : at + _SEGMENT_BYTES + length - 1] for i, at in segments]
+        for some in chunks(np.array(list(map(len, contents))), CHUNK_BYTES, len(contents)):
+            texts = Texts.of_bytes(contents[some])
+            starts, stops, anchors, recurs = _stretches(texts, length, anchor_length)
+            segment = np.searchsorted(texts.offsets, starts, "right") - 1
+            row, at = np.array(segments[some])[segment].T
+            shift = at - texts.offsets[segment]
+            places = {"key": rows["key"].take(row), "start": starts + shift, "stop": stops + shift}
+            yield pa.record_batch(places | {"anchor": anchors, "recurs": recurs})
 
 
 def _deal(texts: DataFrame, length: int, anchor_length: int, shard: str) -> DataFrame:
