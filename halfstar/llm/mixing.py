@@ -15,6 +15,7 @@ import heapq
 import json
 import math
 from collections.abc import Mapping, Sequence
+from types import EllipsisType
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,21 +24,24 @@ from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 
 BLOCK_DOCUMENTS = 8
-# Bounds the two broadcast tables, which have a row per slot of a period and per source.
+# Bounds the broadcast tables, which have a row per slot of a period or per listed source.
 MAX_PERIOD = 100_000
 _CROWDED_BUCKET_ROWS = 10_000
 
-Weights = Mapping[str | None, int]
+# The key under which weights name all sources that they do not list, pooled into one.
+OTHERS = ...
+Weights = Mapping[str | EllipsisType | None, int]
 
 
 def temperature_weights(documents: DataFrame, exponent: float = 0.5, resolution: int = 10_000) -> Weights:
     """Weights in proportion to each ``source``'s number of rows to the ``exponent``: 1 as found, 0 all alike.
 
-    They are whole parts of about ``resolution``; a source due less than half a part gets none.
+    They are whole parts of about ``resolution``. Sources due less than one part pool theirs under ``OTHERS``.
     """
     sizes = documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
-    parts = F.round(resolution * F.col("size") / sizes.select(F.sum("size")).scalar()).cast("int")
-    return dict(sizes.select("source", parts.alias("parts")).where("parts > 0").collect())
+    due = sizes.select("source", (resolution * F.col("size") / sizes.select(F.sum("size")).scalar()).alias("due"))
+    parts = due.groupBy(F.expr("due >= 1"), F.expr("if(due >= 1, source, NULL)")).agg(F.expr("int(round(sum(due)))"))
+    return {source if is_listed else OTHERS: n for is_listed, source, n in parts.collect()}
 
 
 def period_slots(parts: Sequence[int]) -> list[list[int]]:
@@ -105,12 +109,17 @@ def mix(
     if sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"weights may add up to at most {MAX_PERIOD}")
     spark = documents.sparkSession
-    # The prefix gives the null source a name of its own, apart from the empty string.
-    stream = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stream")
-    rows = documents.select(stream, F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct("*").alias("document"))
-    wanted = [{"stream": "" if name is None else f"={name}", "parts": int(w)} for name, w in weights.items() if w]
-    present = rows.join(_literal_table(spark, wanted, "stream string, parts bigint"), "stream")
-    parts = dict(sorted(present.select("stream", "parts").distinct().collect()))
+    # The prefix keeps the null source, the empty string and the pool apart.
+    wanted = {"*" if name is OTHERS else "" if name is None else f"={name}": int(w) for name, w in weights.items()}
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
+    listed = _literal_table(spark, [{"listed": stream} for stream in wanted], "listed string")
+    rows = (
+        documents.select(name, F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct("*").alias("document"))
+        .join(listed, F.expr("name = listed"), "left")
+        .selectExpr("coalesce(listed, '*') AS stream", "draw", "document")
+    )
+    present = sorted(row.stream for row in rows.select("stream").distinct().collect())
+    parts = {stream: wanted[stream] for stream in present if wanted.get(stream)}
     ranked, n_rows = _ranked(rows)
 
     period, slots = max(sum(parts.values()), 1), dict(zip(parts, period_slots(list(parts.values()))))

@@ -57,6 +57,14 @@ def test_temperature_flattens_the_sizes(spark):
     assert mixing.temperature_weights(documents, resolution=100) == {"web": 90, None: 10}
 
 
+def test_sources_too_small_for_a_weight_of_their_own_share_one(spark):
+    documents = table(spark, [(i, "web" if i < 900 else f"site {i}", "") for i in range(930)], COLUMNS)
+    weights = mixing.temperature_weights(documents, resolution=10)
+    assert weights == {"web": 5, mixing.OTHERS: 5}
+    used = mixing.mix(documents, weights, n_blocks=60, block_documents=1).where("position IS NOT NULL")
+    assert sorted(bag(used.select("document.source")).values()) == [1] * 30 + [30]
+
+
 def test_fractional_weights_are_refused(spark):
     with pytest.raises(ValueError, match="whole numbers"):
         mixing.mix(table(spark, [], COLUMNS), {"web": 0.5})
