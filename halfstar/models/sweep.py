@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models.settings import PENALTY_GRID, Weights, check_penalty
-from halfstar.models.trials import STATISTICS, Trial, statistics_keys, trial_statistics, used_rows
+from halfstar.models.trials import STATISTICS, Trial, statistics_keys, trial_statistics, trial_users, used_rows
 from halfstar.operators.batches import (
     KeyedVectors,
     number_groups,
@@ -96,8 +96,10 @@ def sweep(
     """
     spark = ratings.sparkSession
     rows = used_rows(ratings, trials).select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
-    hot = HotKeys(rows, "user_id")
-    statistics, _ = concurrently(spark, partial(trial_statistics, rows, movies, trials, hot), hot.find)
+    users = trial_users(rows, trials)
+    hot = HotKeys(rows, "user_id", counts=users)
+    statistics, _ = concurrently(spark, partial(trial_statistics, rows, users, movies, trials, hot), hot.find)
+    release(users)
     # Real salts are stored, because several branches of the plan must agree on them.
     entries = salted = materialize(hot.salt(rows)) if hot else hot.salt(rows)
     if hot:
@@ -117,8 +119,9 @@ def sweep(
         .sortWithinPartitions(*_GENRES)
         .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
     )
-    pooled = f"round(sqrt(greatest(sum(squared_error), 0) / sum(n_tested)), {_TRUSTED_DECIMALS})"
-    result = aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
+    pooled = f"round(sqrt(try_divide(greatest(sum(squared_error), 0), sum(n_tested))), {_TRUSTED_DECIMALS})"
+    totals = aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
+    result = totals.where("n_tested > 0")
     if hot:
         result = materialize(result)
         release(salted)
@@ -205,8 +208,9 @@ def _residuals(grid: Grid, hot_sums: UserSums, rows: Columns) -> tuple[np.ndarra
 def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) -> KeyedVectors:
     """Per genres group and trial, a flattened matrix of sums.
 
-    Its first row counts and each further row adds up one residual. Its columns are the
-    sum over training and then, for each test part, the sum and the sum of squares.
+    Its first column counts and each further column adds up one residual. Its rows are the
+    sum over training and then, for each test part, the sum and the sum of squares. Only the
+    squares' total over all groups matters, so they are booked on one, and the zeros compress.
     """
     is_known, residuals = _residuals(grid, hot_sums, rows)
     group, keys = number_groups(*(rows[name] for name in _GENRES))
@@ -222,8 +226,12 @@ def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) ->
             columns += [np.bincount(test_group, values, size), np.bincount(test_group, values * values, size)]
         return columns
 
-    totals = np.concatenate([sums(np.ones(len(role))), *map(sums, residuals)], dtype=float)
-    return zip(map(tuple, keys.tolist()), totals.T.copy())
+    totals = np.array([sums(np.ones(len(role))), *map(sums, residuals)], float).T.copy()
+    is_square = np.append(False, np.tile([False, True], n_tests))[:, None]
+    for trial in np.unique(keys[:, 1]).tolist():
+        yield (0, trial), (totals[keys[:, 1] == trial].sum(axis=0) * is_square).ravel()
+    totals[:, 2::2] = 0
+    yield from zip(map(tuple, keys.tolist()), map(np.ravel, totals))
 
 
 def _hot_sums(entries: pa.Table) -> UserSums:
@@ -249,12 +257,11 @@ def _fit_genres(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batche
     n_tested, squared_error = Counter(), Counter()
     for (_, trial), sums in total_sums(batches, _GENRES):
         # Each of these is a column: a count, then one sum per user fit.
-        train, *tests = sums.reshape(len(fits) + 1, -1).T[..., None]
+        train, *tests = sums.reshape(-1, len(fits) + 1, 1)
         bias = train[1:] / np.maximum(train[0] + lam_genres, 1)
         for part, test, squares in zip(trials[trial].tests, tests[::2], tests[1::2]):
-            if n := int(test[0, 0]):
-                n_tested[part] += n
-                squared_error[part] += squares[1:] + bias * (n * bias - 2 * test[1:])
+            n_tested[part] += (n := int(test[0, 0]))
+            squared_error[part] += squares[1:] + bias * (n * bias - 2 * test[1:])
 
     model, lam_movie, lam_user = np.repeat(np.array(fits, float), lam_genres.shape[1], axis=0).T
     settings = dict(zip(SETTING, [model.astype(np.int32), lam_movie, lam_user, lam_genres.ravel()]))

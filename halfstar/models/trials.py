@@ -66,11 +66,17 @@ def _in_each_trial(rows: DataFrame, parts_of_trials: Iterable[Sequence[int]]) ->
     return rows.selectExpr("*", f"explode(CASE part {cases} END) AS trial")
 
 
-def _training_totals(rows: DataFrame, keys: Sequence[str], trials: Sequence[Trial], hot_users: HotKeys) -> DataFrame:
+def trial_users(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """Per user, stored: ``n_rows`` in all parts, and ``user_means``, the mean training rating in each trial."""
+    means = ", ".join(f"avg(rating) FILTER (WHERE part IN ({_listed(trial.train)}))" for trial in trials)
+    return materialize(aggregate(rows, ["user_id"], n_rows="count(*)", user_means=f"array({means})"))
+
+
+def _training_totals(
+    rows: DataFrame, users: DataFrame, keys: Sequence[str], trials: Sequence[Trial], hot_users: HotKeys
+) -> DataFrame:
     """Per ``trial`` and key: the number ``n`` of training rows, their ``total``, and their ``raters``' summed means."""
     train = rows.where(f"part IN ({_listed(_trials_by_part(trial.train for trial in trials))})")
-    means = ", ".join(f"avg(rating) FILTER (WHERE part IN ({_listed(trial.train)}))" for trial in trials)
-    users = materialize_if_large(aggregate(train, ["user_id"], user_means=f"array({means})"))
     rated = _in_each_trial(lookup(train, users, "user_id", "inner", hot=hot_users), (trial.train for trial in trials))
     return aggregate(rated, ["trial", *keys], n="count(*)", total="sum(rating)", raters="sum(user_means[trial])")
 
@@ -117,7 +123,7 @@ def _describe_listings(totals: DataFrame, needed: DataFrame) -> DataFrame:
 
 
 def trial_statistics(
-    rows: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], hot_users: HotKeys
+    rows: DataFrame, users: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], hot_users: HotKeys
 ) -> DataFrame:
     """Per movie, stored: a numeric ``genres_id`` and ``statistics``, the ``STATISTICS`` of trial after trial.
 
@@ -125,7 +131,7 @@ def trial_statistics(
     each row carries its own ``genres``, and the result has a row per movie and genres string.
     """
     keys = ["movie_id", "genres"] if movies is None else ["movie_id"]
-    totals = _training_totals(rows, keys, trials, hot_users)
+    totals = _training_totals(rows, users, keys, trials, hot_users)
     if movies is None:
         needed = _in_each_trial(rows, (trial.parts for trial in trials)).select("trial", *keys).distinct()
         described = _describe_listings(totals, needed)

@@ -31,13 +31,14 @@ def _integer_columns(rows: DataFrame) -> list[str]:
 class HotKeys:
     """The hot keys of a table, looked for on first use. True if there are any.
 
-    Every hot key is spread, in proportion to its rows. The counts come from a sample, and a key
-    that shares its hash cell with a hot one is treated like it. That only decides where rows are
-    processed: results are the same whichever keys are taken for hot.
+    Every hot key is spread, in proportion to its rows. Unless a table ``counts`` with each key's
+    ``n_rows`` is at hand, they are estimated from a sample, and a key that shares its hash cell with a
+    hot one is treated like it. That only decides where rows are processed, and changes no result.
     """
 
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], counts: DataFrame | None = None) -> None:
         self._rows = rows
+        self._counts = counts
         self._keys = [keys] if isinstance(keys, str) else list(keys)
         self._found: pa.Table | None = None
         self._lock = threading.Lock()
@@ -95,16 +96,21 @@ class HotKeys:
     def _cell(self) -> Column:
         return F.expr(f"int(pmod({self._hash()}, {N_CELLS}))")
 
+    def _count(self, fraction: float) -> DataFrame:
+        """Per hashed ``key``, its ``n`` rows and how many may be copies of one row."""
+        if self._counts is not None:
+            return self._counts.selectExpr(f"{self._hash()} AS key", "n_rows AS n", "n_rows AS n_copies")
+        row = f"xxhash64({', '.join(['0', *_integer_columns(self._rows)])})"
+        sample = self._rows.sample(fraction, seed=0).selectExpr(f"{self._hash()} AS key", f"{row} AS row")
+        return aggregate(aggregate(sample, ["key", "row"], n="count(*)"), ["key"], n="sum(n)", n_copies="max(n)")
+
     def _search(self) -> pa.Table:
         spark = self._rows.sparkSession
         limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit) if self._counts is None else 1.0
         sampled_limit, ceiling = limit * fraction, max(shuffle_partitions(spark), _MIN_SALT_CEILING)
-        row = f"xxhash64({', '.join(['0', *_integer_columns(self._rows)])})"
-        sample = self._rows.sample(fraction, seed=0).selectExpr(f"{self._hash()} AS key", f"{row} AS row")
-        counts = aggregate(aggregate(sample, ["key", "row"], n="count(*)"), ["key"], n="sum(n)", n_copies="max(n)")
         return aggregate(
-            counts.where(f"n > {sampled_limit}"),
+            self._count(fraction).where(f"n > {sampled_limit}"),
             [F.expr(f"int(pmod(key, {N_CELLS})) AS _cell")],
             _n_salts=f"int(least(ceil({_SALTS_PER_LIMIT} * max(n) / {sampled_limit}), {ceiling}))",
             copies=f"max(n_copies) > {sampled_limit}",
