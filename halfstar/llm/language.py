@@ -1,6 +1,6 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is a vector of hashed letter 1- to 3-grams, weighted by TF-IDF and scaled to length 1. Spherical
+A text is a vector of hashed letter pairs and triples, weighted by TF-IDF and scaled to length 1. Spherical
 k-means gives each language a few centroids, for its registers or spellings, and a text takes the language
 of the centroid with the highest cosine. Short texts lie far from every centroid by chance alone, so a text
 is rejected only if it is much further away than is usual for its language and length.
@@ -27,6 +27,7 @@ SAMPLE_PER_LANGUAGE = 1_000
 MAX_CENTROIDS = 2_048
 _FEATURE_BITS = 14
 _N_FEATURES = 1 << _FEATURE_BITS
+_IDF_SMOOTHING = 0.001
 _N_LENGTH_CLASSES = 33
 _MIN_CALIBRATION_TEXTS = 10
 _MATCHES = "lang_pred string, score double, rejected boolean"
@@ -34,13 +35,12 @@ _MATCHES = "lang_pred string, score double, rejected boolean"
 
 def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the count of each hashed n-gram, and the number of letters. N-grams see the ends of words."""
-    letters = Texts.of_characters([b" %b " % text for text in texts]).folded(str.isalpha)
+    letters = Texts.of_characters([b"  %b " % text for text in texts]).folded(str.isalpha)
     is_letter, row_start = letters.values != 0, letters.rows[1:-1] << _FEATURE_BITS
     # Odd 32-bit multipliers, the first three primes of xxHash32.
-    single = letters.values[1:-1] * np.uint32(0x9E3779B1)
-    pair = (single + letters.values[2:]) * np.uint32(0x85EBCA77)
+    pair = (letters.values[1:-1] * np.uint32(0x9E3779B1) + letters.values[2:]) * np.uint32(0x85EBCA77)
     triple = (pair + letters.values[:-2]) * np.uint32(0xC2B2AE3D) * is_letter[1:-1]
-    cells = np.concatenate([row_start + (gram >> np.uint32(32 - _FEATURE_BITS)) for gram in (single, pair, triple)])
+    cells = np.concatenate([row_start + (gram >> np.uint32(32 - _FEATURE_BITS)) for gram in (pair, triple)])
     counts = np.bincount(cells, minlength=len(texts) * _N_FEATURES).reshape(len(texts), -1)
     counts[:, 0] = 0
     return counts, np.add.reduceat(is_letter, letters.offsets[:-1], dtype=np.int64)
@@ -83,8 +83,8 @@ class LanguageModel:
 
 
 def _count_documents(batches: Batches) -> Batches:
-    """Partial sums of the number of texts that hold each n-gram, followed by the number of texts."""
-    sums = (np.append(np.count_nonzero(_gram_counts(t)[0], axis=0), float(len(t))) for _, t in text_chunks(batches))
+    """Partial sums, for each n-gram, of the ``share`` of their languages that the texts holding it make up."""
+    sums = (rows["share"].to_numpy() @ (_gram_counts(texts)[0] > 0) for rows, texts in text_chunks(batches))
     return partial_sums((((), vector) for vector in sums), [])
 
 
@@ -104,24 +104,23 @@ def _cluster(idf: np.ndarray, n_centroids: int, sample: pa.Table) -> pa.Table:
         fit_before = fit_now
 
 
-def _sample(training: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+def _sample(training: DataFrame, per_language: int) -> DataFrame:
     """Up to ``per_language`` different texts of each language. Only a few times as many are shuffled."""
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 2 * per_language / n)))
     drawn = training.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    candidates = drawn.where(F.col("draw") < shares[F.col("lang")]).distinct()
+    candidates = drawn.where(f"draw < {2 * per_language} * share").distinct()
     return candidates.withColumn("place", place).where(f"place <= {per_language}")
 
 
 def _floors(training: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Per language and length class: a third of the median cosine, or the far Tukey fence if that is lower."""
+    """Per language and length class: half the median cosine, or the far Tukey fence if that is lower."""
     matches = map_texts(training, model.match, "lang_pred string, score double, length_class int")
     quartiles = "percentile(round(score, 3), array(0.25, 0.5, 0.75))"
     classes = aggregate(matches, ["lang_pred", "length_class"], quartiles=quartiles, n="count(*)")
     floors = np.zeros_like(model.floors)
     for language, length_class, (low, median, high), n in sorted(classes.collect()):
         if n >= _MIN_CALIBRATION_TEXTS:
-            floors[model.languages == language, length_class:] = max(min(median / 3, low - 3 * (high - low)), 0)
+            floors[model.languages == language, length_class:] = max(min(median / 2, low - 3 * (high - low)), 0)
     return floors
 
 
@@ -139,13 +138,16 @@ def fit(
         raise ValueError(f"a model holds at most {MAX_CENTROIDS} centroids; ask for fewer per language")
     if not sizes:
         return LanguageModel(np.ones(_N_FEATURES), np.empty((0, _N_FEATURES)), np.empty(0, object), np.empty(0))
-    (counts,) = collect_sums(training.mapInArrow(_count_documents, sums_schema([])), []).values()
-    idf = (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
+    # Every language weighs the same in the IDF. Otherwise a mixed text would lean toward the rarer one.
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 1 / n)))
+    training = training.withColumn("share", shares[F.col("lang")])
+    (frequencies,) = collect_sums(training.mapInArrow(_count_documents, sums_schema([])), []).values()
+    idf = (1 - np.log(_IDF_SMOOTHING + frequencies / len(sizes))).astype(np.float32)
 
     def cluster(sample: pa.Table) -> pa.Table:
         return _cluster(idf, n_centroids, sample)
 
-    samples = _sample(training, sizes, sample_per_language).groupBy("lang")
+    samples = _sample(training, sample_per_language).groupBy("lang")
     found = samples.applyInArrow(cluster, "lang string, centroid array<float>")
     languages, centroids = found.toArrow().sort_by("lang").columns
     no_floors = np.zeros((len(languages), _N_LENGTH_CLASSES))

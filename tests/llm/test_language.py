@@ -42,6 +42,13 @@ def test_foreign_and_letterless_texts_are_rejected(spark, model):
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in found if not row.rejected)
 
 
+def test_a_language_left_out_of_training_is_rejected(spark):
+    rows = [(i, prose(i, 60, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 30)]
+    documents = table(spark, rows, LABELLED)
+    kept = language.drop_unidentified(documents, language.fit(documents.where("lang != 'cc'")))
+    assert bag(kept.select("lang")) == bag([("aa",), ("bb",)] * 30)
+
+
 def test_without_labels_no_text_with_letters_is_rejected(spark):
     documents = table(spark, [(1, "some words", None), (2, None, None)], LABELLED)
     found = language.identify(documents, language.fit(documents))
