@@ -17,13 +17,14 @@ import math
 from collections.abc import Mapping, Sequence
 from types import EllipsisType
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.entities import aggregate
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 
-BLOCK_DOCUMENTS = 8
+BLOCK_SIZE = 8
 # Bounds the broadcast tables, which have a row per slot of a period or per listed source.
 MAX_PERIOD = 100_000
 _CROWDED_BUCKET_ROWS = 10_000
@@ -63,49 +64,58 @@ def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFr
     return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(records)))
 
 
-def _ranked(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Add each row's ``rank`` by ``draw`` within its ``stream``, and the stream's ``size``. Also counts the rows.
+def _laid_out(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Lay each ``stream``'s rows end to end by ``draw``, adding their ``offset`` and the stream's ``length``.
 
-    A stream is ranked in buckets of draws, each counting on from the buckets before it.
+    A stream is laid out in buckets of draws, each going on from the buckets before it. Also gives the total length.
     """
-    bucket = F.shiftright("draw", 64 - (8 * shuffle_partitions(rows.sparkSession)).bit_length())
-    stream = Window.partitionBy("stream")
-
-    def count_buckets() -> tuple[DataFrame, dict]:
-        counts = rows.groupBy("stream", bucket.alias("bucket")).count()
-        before = F.sum("count").over(stream.orderBy("bucket")) - F.col("count")
-        sized = counts.withColumns({"before": before, "size": F.sum("count").over(stream)})
-        crowded = f"any(count > greatest({_CROWDED_BUCKET_ROWS}, size / {shuffle_partitions(rows.sparkSession)}))"
-        return materialize_and_measure(sized, n_rows="zeroifnull(sum(count))", crowded=crowded)
-
-    buckets, found = count_buckets()
-    if found["crowded"]:
+    n_tasks, stream = shuffle_partitions(rows.sparkSession), Window.partitionBy("stream")
+    bucket = F.shiftright("draw", 64 - (8 * n_tasks).bit_length()).alias("bucket")
+
+    def measure_buckets() -> tuple[DataFrame, dict]:
+        totals = aggregate(rows, ["stream", bucket], n_rows="count(*)", filled="sum(size)")
+        usual_rows = F.greatest(F.lit(_CROWDED_BUCKET_ROWS), F.sum("n_rows").over(stream) / n_tasks)
+        placed = totals.select(
+            "*",
+            (F.sum("filled").over(stream.orderBy("bucket")) - F.col("filled")).alias("before"),
+            F.sum("filled").over(stream).alias("length"),
+            (F.col("n_rows") > usual_rows).alias("is_crowded"),
+        )
+        return materialize_and_measure(placed, total="zeroifnull(sum(filled))", any_crowded="any(is_crowded)")
+
+    buckets, found = measure_buckets()
+    if found["any_crowded"]:
         # Only masses of rows with one id crowd a bucket. Their places part them, stored so that retries agree.
         rows = materialize(rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
         release(buckets)
-        buckets, found = count_buckets()
+        buckets, found = measure_buckets()
     order = Window.partitionBy("stream", "bucket").orderBy("draw", F.xxhash64(F.col("document").cast("string")))
-    placed = rows.withColumn("bucket", bucket).withColumn("place", F.row_number().over(order))
-    return placed.join(buckets, ["stream", "bucket"]).withColumn("rank", F.expr("before + place - 1")), found["n_rows"]
+    reached = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rows.select("*", bucket).withColumn("reached", reached).join(buckets, ["stream", "bucket"])
+    return placed.withColumn("offset", F.expr("before + reached - size")), found["total"]
 
 
 def mix(
     documents: DataFrame,
     weights: Weights,
     n_blocks: int | None = None,
-    block_documents: int = BLOCK_DOCUMENTS,
+    block_size: int = BLOCK_SIZE,
+    size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Schedule ``n_blocks`` blocks, by default the size of the corpus, with sources at whole-number ``weights``.
 
-    A result row is one use of a ``document``, a struct of all its columns: its ``position`` in the mix, its
-    block's ``slot``, ``release`` and ``deadline``, its ``epoch`` and its source's ``target_share``. A source that
-    runs out starts again in a further epoch. A document that the mix does not reach, or whose source has no
+    Blocks and weights count documents or, if each document's ``size`` is given, such units as tokens. A null
+    or smaller size counts as 1, and a document that overruns its block goes on in its source's next one.
+
+    A result row is one use of a ``document``, a struct of all its columns: the ``position`` at which it starts,
+    that block's ``slot``, ``release`` and ``deadline``, its ``epoch`` and its source's ``target_share``. A source
+    that runs out starts again in a further epoch. A document that the mix does not reach, or whose source has no
     weight, appears once with a null position. The null ``source`` is a source like any other, and weights of
     absent sources are shared out among the rest. Repeated rows are separate documents; texts play no part.
     """
-    if block_documents < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("a block needs at least one document, and weights must be whole numbers from 0")
+    if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
+        raise ValueError("block_size must be positive, and weights whole numbers from 0")
     if sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"weights may add up to at most {MAX_PERIOD}")
     spark = documents.sparkSession
@@ -113,34 +123,35 @@ def mix(
     wanted = {"*" if name is OTHERS else "" if name is None else f"={name}": int(w) for name, w in weights.items()}
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
     listed = _literal_table(spark, [{"listed": stream} for stream in wanted], "listed string")
+    units = F.greatest(F.lit(size).cast("bigint"), F.lit(1)).alias("size")
     rows = (
-        documents.select(name, F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct("*").alias("document"))
+        documents.select(name, units, F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct("*").alias("document"))
         .join(listed, F.expr("name = listed"), "left")
-        .selectExpr("coalesce(listed, '*') AS stream", "draw", "document")
+        .selectExpr("coalesce(listed, '*') AS stream", "size", "draw", "document")
     )
     present = sorted(row.stream for row in rows.select("stream").distinct().collect())
     parts = {stream: wanted[stream] for stream in present if wanted.get(stream)}
-    ranked, n_rows = _ranked(rows)
+    laid_out, total = _laid_out(rows)
 
     period, slots = max(sum(parts.values()), 1), dict(zip(parts, period_slots(list(parts.values()))))
-    n_periods, rest = divmod(math.ceil(n_rows / block_documents) if n_blocks is None else n_blocks, period)
+    n_periods, rest = divmod(math.ceil(total / block_size) if n_blocks is None else n_blocks, period)
     quotas = [
-        {"stream": name, "parts": len(own), "quota": block_documents * sum(n_periods + (slot < rest) for slot in own)}
+        {"stream": name, "parts": len(own), "quota": block_size * sum(n_periods + (slot < rest) for slot in own)}
         for name, own in slots.items()
     ]
     turns = [{"stream": name, "turn": i, "phase": slot} for name, own in slots.items() for i, slot in enumerate(own)]
     return (
-        ranked.join(_literal_table(spark, quotas, "stream string, parts bigint, quota bigint"), "stream", "left")
-        .selectExpr("*", "explode_outer(if(rank < quota, sequence(rank, quota - 1, size), NULL)) AS use")
-        .selectExpr("*", f"use DIV {block_documents} AS block", "block % parts AS turn")
+        laid_out.join(_literal_table(spark, quotas, "stream string, parts bigint, quota bigint"), "stream", "left")
+        .selectExpr("*", "explode_outer(if(offset < quota, sequence(offset, quota - 1, length), NULL)) AS use")
+        .selectExpr("*", f"use DIV {block_size} AS block", "block % parts AS turn")
         .join(_literal_table(spark, turns, "stream string, turn bigint, phase bigint"), ["stream", "turn"], "left")
         .selectExpr("*", f"block DIV parts * {period} + phase AS slot")
         .selectExpr(
-            f"slot * {block_documents} + use % {block_documents} AS position",
+            f"slot * {block_size} + use % {block_size} AS position",
             "slot",
             f"block * {period} DIV parts AS release",
             f"((block + 1) * {period} + parts - 1) DIV parts AS deadline",
-            "use DIV size AS epoch",
+            "use DIV length AS epoch",
             f"zeroifnull(parts) / {period} AS target_share",
             "document",
         )

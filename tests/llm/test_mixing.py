@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.llm import mixing
 from tests.compare import session_settings
@@ -34,7 +35,7 @@ def test_a_mix_follows_its_weights_and_accounts_for_every_document(spark):
     rows = [(i, "web", "x") for i in range(200)] + [(200 + i, None, None) for i in range(7)] + [(None, "", "")] * 2
     rows += [(300, "unweighted", "y" * 100_000), (None, "", "other")]
     weights, documents = {"web": 3, None: 5, "": 1}, table(spark, rows, COLUMNS)
-    found = mixing.mix(documents, weights | {"absent": 9}, n_blocks=31, block_documents=4).collect()
+    found = mixing.mix(documents, weights | {"absent": 9}, n_blocks=31, block_size=4).collect()
     used = sorted((row for row in found if row.position is not None), key=lambda row: row.position)
     assert [row.position for row in used] == list(range(124))
     assert all(row.release <= row.slot == row.position // 4 < row.deadline for row in used)
@@ -43,7 +44,16 @@ def test_a_mix_follows_its_weights_and_accounts_for_every_document(spark):
     assert bag(row.document[:3] for row in found if not row.epoch) == bag(rows)
     assert [row.epoch for row in used if row.document.source is None][:15] == [0] * 7 + [1] * 7 + [2]
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert bag(mixing.mix(documents.repartition(5), weights, n_blocks=31, block_documents=4)) == bag(found)
+        assert bag(mixing.mix(documents.repartition(5), weights, n_blocks=31, block_size=4)) == bag(found)
+
+
+def test_weights_can_count_characters_instead_of_documents(spark):
+    documents = table(spark, [(i, "long", "x" * 50) for i in range(9)] + [(9, "short", "y" * 5)] * 99, COLUMNS)
+    mixed = mixing.mix(documents, {"long": 1, "short": 1}, n_blocks=20, block_size=20, size=F.length("text"))
+    used = mixed.where("position IS NOT NULL")
+    characters = used.groupBy("document.source").agg(F.sum(F.length("document.text")))
+    assert bag(characters) == bag([("long", 200), ("short", 200)])
+    assert bag(used.where("document.source = 'long'").select("position")) == bag([(0,), (90,), (200,), (290,)])
 
 
 def test_a_mass_of_rows_with_one_id_gets_a_place_each(spark):
@@ -61,7 +71,7 @@ def test_sources_too_small_for_a_weight_of_their_own_share_one(spark):
     documents = table(spark, [(i, "web" if i < 900 else f"site {i}", "") for i in range(930)], COLUMNS)
     weights = mixing.temperature_weights(documents, resolution=10)
     assert weights == {"web": 5, mixing.OTHERS: 5}
-    used = mixing.mix(documents, weights, n_blocks=60, block_documents=1).where("position IS NOT NULL")
+    used = mixing.mix(documents, weights, n_blocks=60, block_size=1).where("position IS NOT NULL")
     assert sorted(bag(used.select("document.source")).values()) == [1] * 30 + [30]
 
 
