@@ -7,11 +7,14 @@ unchanged. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import decontamination, language, mixing, repeats, simhash
 from halfstar.llm.documents import read_corpus_table
+from halfstar.session import build_session
 from halfstar.sources.scratch import materialize, release
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the mix to a new folder, in the order in which it is to be read."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the mix; it must not exist yet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.tables).orderBy("position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
