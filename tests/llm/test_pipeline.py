@@ -49,10 +49,15 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert docs.where(F.col("`odd.name`") == "extra").count() == 40
 
 
+def test_the_command_takes_an_empty_corpus_through_all_stages(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main(["--tables", empty_corpus, "--output", f"{tmp_path}/mix"])
+    written = spark.read.parquet(f"{tmp_path}/mix")
+    assert written.isEmpty() and written.columns[:6] == ["doc_id", "text", "lang", "source", "n_chars", "position"]
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        corpus_pipeline.run,
         queries.quality_scores,
         queries.language_predictions,
         queries.pseudo_likelihood_scores,
