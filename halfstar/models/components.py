@@ -31,11 +31,14 @@ _SCHEMA = "component int, movie_id bigint, loading double, variance_share double
 
 
 def centred_cells(ratings: DataFrame, around: str) -> DataFrame:
-    """Per user and movie, the ``residual``: its mean rating less the average of such means for its ``around`` id."""
+    """Stored per user and movie, the ``residual``: its mean rating less the mean of those for its ``around`` id."""
     cells = materialize_if_large(aggregate(ratings, PAIR, rating="avg(rating)"))
     centres = materialize_if_large(aggregate(cells, [around], centre="avg(rating)"))
     deviation = f"if(abs(rating - centre) < {sql_double(_ZERO_DEVIATION)}, 0D, rating - centre)"
-    return lookup(cells, centres, around, "inner").selectExpr(*PAIR, f"{deviation} AS residual")
+    centred = lookup(cells, centres, around, "inner")
+    stored = materialize(centred.selectExpr("user_id", "bigint(movie_id)", f"{deviation} AS residual"))
+    release(cells, centres)
+    return stored
 
 
 def _inner_products(vectors: DataFrame, n_last: int) -> np.ndarray:
@@ -118,7 +121,7 @@ def principal_components(
     the relative ``tolerance`` of an exact one; if ``max_steps`` do not get there, that is an
     ``ArithmeticError``. Components without variance are left out.
     """
-    centred = materialize(centred_cells(ratings, "movie_id").selectExpr("user_id", "bigint(movie_id)", "residual"))
+    centred = centred_cells(ratings, "movie_id")
     width = n_components + _SPARE_VECTORS
     # Random vectors that lean toward the movies with the most variance start closer to the answer.
     entries = (f"sqrt(energy) * {hashed_uniform('movie_id', seed, i)}" for i in range(width))

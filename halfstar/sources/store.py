@@ -38,6 +38,8 @@ REWRITE_SHARE = 0.25
 COMMITS_PER_SNAPSHOT = 16
 # More keys than this make too long a filter, and are looked up by a scan.
 MAX_PROBED_KEYS = 1_000
+# By default, Spark hands Parquet a list of up to this length as separate equalities.
+_PUSHED_LIST = 10
 _KEY_HASH = "_key_hash"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
@@ -235,13 +237,13 @@ def publish(folder: str, **tables: DataFrame) -> Store:
 
 
 def _has_hash(values: Sequence[int]) -> str:
-    """A SQL filter for these key hashes. Spark tests the list quickly; Parquet skips pages by the equalities."""
+    """A SQL filter for these key hashes. Spark tests the whole list quickly; Parquet skips pages by short ones."""
 
-    def any_of(some: Sequence[int]) -> str:
-        half = len(some) // 2
-        return f"({any_of(some[:half])} OR {any_of(some[half:])})" if half else f"{_KEY_HASH} = {some[0]}L"
+    def among(some: Sequence[int]) -> str:
+        return f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in some)})"
 
-    return f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in values)}) AND {any_of(values)}" if values else "false"
+    short_lists = (among(values[i : i + _PUSHED_LIST]) for i in range(0, len(values), _PUSHED_LIST))
+    return f"{among(values)} AND ({' OR '.join(short_lists)})" if values else "false"
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

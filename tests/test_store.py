@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 
+from halfstar.queries import learners, selection
+from halfstar.sources import scratch
 from halfstar.sources import store as store_module
 from halfstar.sources.scratch import materialize, release, scratch_folder
 from halfstar.sources.store import Store, publish
@@ -81,7 +85,9 @@ def test_a_few_keys_cost_no_more_after_a_tenfold_history(spark, tmp_path):
             scanned.append(rows_scanned(found))
         assert_rows(found, [(k, -k) for k in range(0, 9_000, 1_000)])
     assert 0 < scanned[1] <= 1.5 * scanned[0] <= 10_000
-    assert store.read_keys("t", spark.range(5_000).toDF("k")).count() == 5_000
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        for n_keys in (store_module.MAX_PROBED_KEYS, store_module.MAX_PROBED_KEYS + 1):
+            assert store.read_keys("t", spark.range(n_keys).toDF("k")).count() == n_keys
 
 
 def test_opening_a_folder_reads_only_the_commits_since_the_last_snapshot(spark, tmp_path):
@@ -113,6 +119,21 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark, tmp_p
     assert Path(tmp_path).exists()
 
 
+@pytest.mark.parametrize("query", [learners.similar_movies, selection.build_report_figures])
+def test_no_copy_of_the_ratings_outlives_a_job(spark, small_folder, tmp_path, as_if_large, query):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            query(spark, small_folder)
+    tables = (ds.dataset(folder) for folder in {file.parent for file in tmp_path.rglob("*.parquet")})
+    largest = max((rows.count_rows() for rows in tables if "user_id" in rows.schema.names), default=0)
+    assert largest < ds.dataset(f"{small_folder}/ratings.parquet").count_rows() / 4
+
+
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert scratch._shared_folder(local) == tempfile.gettempdir() and local.conf == {}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
