@@ -108,7 +108,7 @@ def _sample(training: DataFrame, per_language: int) -> DataFrame:
     """Up to ``per_language`` different texts of each language. Only a few times as many are shuffled."""
     drawn = training.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    candidates = drawn.where(f"draw < {2 * per_language} * share").distinct()
+    candidates = drawn.where(f"draw * n_texts < {2 * per_language}").distinct()
     return candidates.withColumn("place", place).where(f"place <= {per_language}")
 
 
@@ -133,14 +133,15 @@ def fit(
     clustered on a sample, of at most ``sample_per_language`` different texts for each language.
     """
     training = documents.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", text_bytes())
-    sizes = dict(training.groupBy("lang").count().take(MAX_CENTROIDS // n_centroids + 1))
+    counts = aggregate(training, ["lang"], n_rows="count(*)", n_texts="approx_count_distinct(text)")
+    sizes = counts.take(MAX_CENTROIDS // n_centroids + 1)
     if len(sizes) * n_centroids > MAX_CENTROIDS:
         raise ValueError(f"a model holds at most {MAX_CENTROIDS} centroids; ask for fewer per language")
     if not sizes:
         return LanguageModel(np.ones(_N_FEATURES), np.empty((0, _N_FEATURES)), np.empty(0, object), np.empty(0))
     # Every language weighs the same in the IDF. Otherwise a mixed text would lean toward the rarer one.
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 1 / n)))
-    training = training.withColumn("share", shares[F.col("lang")])
+    own = F.create_map(*(F.lit(x) for lang, *numbers in sizes for x in (lang, numbers)))[F.col("lang")]
+    training = training.withColumns({"share": 1 / own[0], "n_texts": own[1]})
     (frequencies,) = collect_sums(training.mapInArrow(_count_documents, sums_schema([])), []).values()
     idf = (1 - np.log(_IDF_SMOOTHING + frequencies / len(sizes))).astype(np.float32)
 

@@ -49,6 +49,11 @@ def test_a_language_left_out_of_training_is_rejected(spark):
     assert bag(kept.select("lang")) == bag([("aa",), ("bb",)] * 30)
 
 
+def test_a_language_known_only_from_copies_of_one_text_is_learned(spark):
+    copies = spark.range(600).selectExpr("id AS doc_id", "'kalo mine' AS text", "'aa' AS lang")
+    assert list(language.fit(copies, sample_per_language=1).languages) == ["aa"]
+
+
 def test_without_labels_no_text_with_letters_is_rejected(spark):
     documents = table(spark, [(1, "some words", None), (2, None, None)], LABELLED)
     found = language.identify(documents, language.fit(documents))
