@@ -17,24 +17,36 @@ from halfstar.llm.documents import read_corpus_table
 from halfstar.session import build_session
 from halfstar.sources.scratch import materialize, release
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2 MB at a time unless the session says otherwise. Each batch is held off the heap twice."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that are far from all of them, null or letterless."""
+    _prefer_small_batches(spark)
     return language.drop_unidentified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest ``doc_id``, of each group of exact and near copies."""
+    _prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated passage of 400 bytes or more, update ``n_chars``, and drop what that leaves empty."""
+    _prefer_small_batches(spark)
     return repeats.remove_repeats(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter one whole."""
+    _prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
