@@ -45,6 +45,20 @@ def _scan(steps: np.ndarray) -> np.ndarray:
     return result / result.sum(axis=0)
 
 
+def _neighbour_odds(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """What a token's ``odds`` of tag 1 say of its neighbour's, given the factor ``links`` of each pair of tags."""
+    return (links[0, 1] + odds * links[1, 1]) / (links[0, 0] + odds * links[1, 0])
+
+
+@dataclass(frozen=True)
+class Stretch:
+    """The ``marginals`` of some stretches' tokens, and the odds that each stretch gives the tokens around it."""
+
+    marginals: np.ndarray
+    for_next: np.ndarray
+    for_previous: np.ndarray
+
+
 @dataclass(frozen=True)
 class ChainModel:
     """The ``weights`` of the features, a ``bias`` for tag 1, and the weights of the ``transitions``."""
@@ -53,10 +67,13 @@ class ChainModel:
     bias: np.ndarray
     transitions: np.ndarray
 
-    def _messages(self, tokens: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward and backward messages, both including the token's own factor, and the marginals of tag 1."""
-        scores = self.weights.take(tokens.features).sum(axis=0) + self.bias
-        own = np.stack([np.ones(len(scores)), np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE))])
+    def _odds(self, tokens: Sequences) -> np.ndarray:
+        """The odds of tag 1 from each token's own features."""
+        return np.exp(np.clip(self.weights.take(tokens.features).sum(axis=0) + self.bias, -_MAX_SCORE, _MAX_SCORE))
+
+    def _messages(self, tokens: Sequences, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forward and backward messages, both including the token's own ``odds``, and the marginals of tag 1."""
+        own = np.stack([np.ones(len(odds)), odds])
         links, continues = np.exp(self.transitions)[:, :, None], tokens.continues()
         forward = _scan(np.where(continues[:-1], links, 1) * own)
         backward = _scan((np.where(continues[1:], links.swapaxes(0, 1), 1) * own)[:, :, ::-1])[:, ::-1]
@@ -65,11 +82,27 @@ class ChainModel:
 
     def marginals(self, tokens: Sequences) -> np.ndarray:
         """Each token's probability of tag 1, given its whole sequence."""
-        return self._messages(tokens)[2]
+        return self._messages(tokens, self._odds(tokens))[2]
+
+    def between(self, tokens: Sequences, before: np.ndarray, after: np.ndarray) -> Stretch:
+        """Tag stretches of longer sequences, exactly as if those were tagged whole.
+
+        ``before`` and ``after`` are the odds of tag 1 that the rest of each sequence gives the stretch's
+        first and last token; 1 where there is no rest. An empty stretch hands them on as they are.
+        """
+        filled, odds, links = np.diff(tokens.offsets) > 0, self._odds(tokens), np.exp(self.transitions)
+        first, last = tokens.offsets[:-1][filled], tokens.offsets[1:][filled] - 1
+        odds[first] *= before[filled]
+        odds[last] *= after[filled]
+        forward, backward, marginals = self._messages(tokens, odds)
+        for_next, for_previous = before.copy(), after.copy()
+        for_next[filled] = _neighbour_odds(forward[1, last] / forward[0, last] / after[filled], links)
+        for_previous[filled] = _neighbour_odds(backward[1, first] / backward[0, first] / before[filled], links.T)
+        return Stretch(marginals, for_next, for_previous)
 
     def gradient(self, tokens: Sequences, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slope of the log-likelihood of ``tags`` in each token's score, and in the transitions."""
-        forward, backward, marginals = self._messages(tokens)
+        forward, backward, marginals = self._messages(tokens, self._odds(tokens))
         linked = np.flatnonzero(tokens.continues())
         pairs = forward[:, None, linked - 1] * np.exp(self.transitions)[:, :, None] * backward[:, linked]
         observed = np.bincount(2 * tags[linked - 1] + tags[linked], minlength=4).reshape(2, 2)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import fetch_columns, map_texts, row_key, without
+from halfstar.llm.segments import overlapping_rounds
 from halfstar.llm.texts import Texts, gram_hashes, nest, scramble, window_minima
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup
@@ -40,16 +41,8 @@ def _may_match(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return np.all([words >> (fingerprints >> shift & 63) & 1 for shift in _BIT_SHIFTS], axis=0)
 
 
-def _winnow(widths: Sequence[int], bitmap: np.ndarray | None, texts: list[bytes]) -> dict:
-    """Per text, its ``marks``: each fingerprint with the ``passage`` of consecutive windows that have it.
-
-    With a ``bitmap`` the texts are documents, searched at all ``widths``. Without, they are
-    benchmark items, each taken at the greatest width that it can fill.
-    """
-    table = _word_bytes()
-    letters = Texts.of_bytes([text.translate(table) for text in texts])
-    spans = letters.runs(letters.values != ord(" "))
-    words = Texts(letters.range_hasher()(spans.starts, spans.ends), spans.offsets)
+def _marks(words: Texts, widths: Sequence[int], bitmap: np.ndarray | None) -> np.ndarray:
+    """For each run of windows with one fingerprint: that, the run's first and last word, and the windows' width."""
     rows, marks = words.rows, [np.empty((4, 0), np.int64)]
     for width in (width for width in widths if width <= len(rows)):
         k = (width + 1) // 2
@@ -63,14 +56,34 @@ def _winnow(widths: Sequence[int], bitmap: np.ndarray | None, texts: list[bytes]
         fingerprints = scramble(minima[first] + np.uint64(width)).view(np.int64)
         wanted = usable[first] if bitmap is None else usable[first] & _may_match(bitmap, fingerprints)
         marks.append(np.array([fingerprints, first, last, np.full(len(first), width)])[:, wanted])
+    return np.hstack(marks)
+
+
+def _winnow(widths: Sequence[int], bitmap: np.ndarray | None, texts: list[bytes]) -> dict:
+    """Per text, its ``marks``: each fingerprint with the ``passage`` of consecutive windows that have it.
+
+    With a ``bitmap`` the texts are documents, searched at all ``widths``. Without, they are
+    benchmark items, each taken at the greatest width that it can fill.
+    """
+    table, widest = _word_bytes(), max(widths, default=1)
+    n_words, marks, passages = np.zeros(len(texts), np.int64), [], []
+    for segments in overlapping_rounds((text.translate(table) for text in texts), widest):
+        letters = Texts.of_bytes(segments)
+        spans, data = letters.runs(letters.values != ord(" ")), letters.values.tobytes()
+        words = Texts(letters.range_hasher()(spans.starts, spans.ends), spans.offsets)
+        n_before = n_words - (widest - 1) * (n_words > 0) * (words.lengths > 0)
+        n_words = n_before + words.lengths
+        fingerprints, first, last, width = _marks(words, widths, bitmap)
+        rows = words.rows_at(first)
+        marks.append([rows, fingerprints, n_before[rows] + first - words.offsets[rows], width])
+        ranges = zip(spans.starts[first].tolist(), spans.ends[last].tolist())
+        passages += [b" ".join(data[start:end].split()) for start, end in ranges]
 
     marks = np.hstack(marks)
-    fingerprints, first, last, width = marks[:, np.argsort(marks[1])]
-    data = letters.values.tobytes()
-    ranges = zip(spans.starts[first].tolist(), spans.ends[last].tolist())
-    passages = pa.array([b" ".join(data[start:end].split()) for start, end in ranges], pa.binary())
-    fields = {"fingerprint": fingerprints, "first": first - words.offsets[rows[first]], "width": width}
-    return {"n_words": words.lengths, "marks": nest(rows[first], len(texts), **fields, passage=passages)}
+    order = np.argsort(marks[0], kind="stable")
+    (rows, fingerprints, first, width), passages = marks[:, order], pa.array(passages, pa.binary()).take(order)
+    fields = {"fingerprint": fingerprints, "first": first, "width": width, "passage": passages}
+    return {"n_words": n_words, "marks": nest(rows, len(texts), **fields)}
 
 
 def _bitmap(fingerprints: DataFrame, n_fingerprints: int) -> np.ndarray:

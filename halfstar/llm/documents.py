@@ -22,7 +22,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
-# A task works on this much text at a time, or on one longer text, which bounds its memory.
+# A task takes this much text at a time, or one longer text, which it then works through in segments.
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 256
 

@@ -8,6 +8,7 @@ is rejected only if it is much further away than is usual for its language and l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import Batches, map_texts, text_bytes, text_chunks
+from halfstar.llm.segments import rounds
 from halfstar.llm.texts import Texts
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema, to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
@@ -33,8 +35,7 @@ _MIN_CALIBRATION_TEXTS = 10
 _MATCHES = "lang_pred string, score double, rejected boolean"
 
 
-def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the count of each hashed n-gram, and the number of letters. N-grams see the ends of words."""
+def _count_segments(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     letters = Texts.of_characters([b"  %b " % text for text in texts]).folded(str.isalpha)
     is_letter, row_start = letters.values != 0, letters.rows[1:-1] << _FEATURE_BITS
     # Odd 32-bit multipliers, the first three primes of xxHash32.
@@ -46,6 +47,16 @@ def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return counts, np.add.reduceat(is_letter, letters.offsets[:-1], dtype=np.int64)
 
 
+def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the count of each hashed n-gram, and the number of letters. N-grams see the ends of their word."""
+    parts = map(_count_segments, rounds(texts))
+    counts, n_letters = next(parts)
+    for more_counts, more_letters in parts:
+        counts += more_counts
+        n_letters += more_letters
+    return counts, n_letters
+
+
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
     vectors *= 1 / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-30))[:, None]
     return vectors

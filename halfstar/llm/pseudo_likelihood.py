@@ -10,7 +10,7 @@ trains its own copy of the network on its rows, and Spark averages the copies (M
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.documents import Batches, fetch_columns, map_texts, text_bytes, text_chunks
+from halfstar.llm.segments import rounds
 from halfstar.llm.texts import Texts
 from halfstar.llm.window_network import Network
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema
@@ -37,7 +38,7 @@ _SCHEDULE = (((0, 0), 0.02), ((1, 2), 0.01), ((3, 6), 0.005))
 _SCORED = "n_tokens bigint, log_pseudo_likelihood double"
 
 
-def _tokens(raw: list[bytes]) -> Texts:
+def _tokens(raw: Sequence[bytes]) -> Texts:
     """Lower-cased runs of letters and digits, and runs of other signs, as hashes whose low bits are their bucket."""
     texts = Texts.of_characters(raw)
     spans = texts.runs(texts.map_characters(lambda c: 0 if c.isspace() else 1 + c.isalnum(), np.uint8))
@@ -54,10 +55,15 @@ class Lexicon:
     symbols: np.ndarray
     log_shares: np.ndarray
 
-    def entries(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's place in ``symbols`` and ``log_shares``."""
-        listed = self.tokens.get_indexer(tokens)
-        return np.where(listed >= 0, listed, len(self.tokens) + (tokens & _N_BUCKETS - 1))
+    def encode(self, raw: list[bytes]) -> tuple[Texts, np.ndarray]:
+        """The symbols of the texts' tokens, and per text the sum of the tokens' log shares within their symbols."""
+        parts, log_shares, narrow = [], np.zeros(len(raw)), np.min_scalar_type(self.symbols.max())
+        for tokens in map(_tokens, rounds(raw)):
+            listed = self.tokens.get_indexer(tokens.values)
+            entries = np.where(listed >= 0, listed, len(self.tokens) + (tokens.values & _N_BUCKETS - 1))
+            parts.append(Texts(self.symbols.take(entries).astype(narrow), tokens.offsets))
+            log_shares += np.bincount(tokens.rows, self.log_shares.take(entries), len(raw))
+        return Texts.joined(parts), log_shares
 
 
 @dataclass(frozen=True)
@@ -68,24 +74,23 @@ class MaskedModel:
     network: Network
     parameters: np.ndarray
 
-    def examples(self, symbols: Texts) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def examples(self, symbols: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of places, contexts and targets. Each batch is spread over all the texts."""
-        contexts, n_batches = self.network.contexts(symbols), -(-len(symbols.values) // _BATCH_TOKENS)
-        for places in (slice(first, None, n_batches) for first in range(n_batches)):
-            yield places, contexts[places], symbols.values[places]
+        n_batches = -(-len(symbols.values) // _BATCH_TOKENS)
+        for places in (np.arange(first, len(symbols.values), n_batches) for first in range(n_batches)):
+            yield places, self.network.contexts(symbols, places), symbols.values.take(places).astype(np.int64)
 
     def score(self, raw: list[bytes]) -> dict[str, np.ndarray]:
         """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        tokens = _tokens(raw)
-        entries = self.lexicon.entries(tokens.values)
-        terms = self.lexicon.log_shares.take(entries)
-        for places, contexts, targets in self.examples(Texts(self.lexicon.symbols.take(entries), tokens.offsets)):
-            terms[places] += self.network.log_probabilities(self.parameters, contexts, targets)
-        return {"n_tokens": tokens.lengths, "log_pseudo_likelihood": np.bincount(tokens.rows, terms, len(raw))}
+        symbols, sums = self.lexicon.encode(raw)
+        for places, contexts, targets in self.examples(symbols):
+            terms = self.network.log_probabilities(self.parameters, contexts, targets)
+            sums += np.bincount(symbols.rows_at(places), terms, len(raw))
+        return {"n_tokens": symbols.lengths, "log_pseudo_likelihood": sums}
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    tokens = (_tokens(raw).values for _, raw in text_chunks(batches))
+    tokens = (_tokens(segments).values for _, raw in text_chunks(batches) for segments in rounds(raw))
     while some := list(islice(tokens, _CHUNKS_PER_COUNT)):
         counted = pa.chunked_array(some).value_counts()
         yield pa.record_batch({"token": counted.field("values"), "n": counted.field("counts")})
@@ -114,13 +119,9 @@ def _lexicon(texts: DataFrame, n_symbols: int, size: int) -> tuple[Lexicon, np.n
 
 def _train_copy(model: MaskedModel, rate: float, batches: Batches) -> Batches:
     """Train on one task's rows. Gives the parameters times the number of tokens, followed by that number."""
-
-    def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tokens in (_tokens(raw) for _, raw in text_chunks(batches)):
-            symbols = Texts(model.lexicon.symbols.take(model.lexicon.entries(tokens.values)), tokens.offsets)
-            yield from (batch[1:] for batch in model.examples(symbols))
-
-    parameters, n_tokens = model.network.train(model.parameters, examples(), rate)
+    encoded = (model.lexicon.encode(raw)[0] for _, raw in text_chunks(batches))
+    examples = (batch[1:] for symbols in encoded for batch in model.examples(symbols))
+    parameters, n_tokens = model.network.train(model.parameters, examples, rate)
     return partial_sums(iter([((), n_tokens * np.append(parameters, 1.0))]), [])
 
 

@@ -10,6 +10,7 @@ a text. The weakest share of the whole corpus is then marked for removal.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.documents import Batches, fetch_columns, labelled_sample, map_texts
 from halfstar.llm.logistic import fit_margins, sigmoid
+from halfstar.llm.segments import rounds
 from halfstar.llm.texts import Texts, gram_hashes
 from halfstar.operators.batches import to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
@@ -50,28 +52,41 @@ def _repetition(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.n
     return np.bincount(rows, counts - 1, n_rows), most
 
 
+def _tally(segments: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, Texts]:
+    """Per segment: the counts of each kind of character and of each shape of word, and the words' hashes."""
+    texts, n = Texts.of_characters(segments), len(segments)
+    kinds = texts.map_characters(_kind, np.uint8)
+    spans = texts.runs(kinds > _NEWLINE)
+    row, sizes = spans.rows, spans.ends - spans.starts
+    shapes = (sizes == 1, sizes <= 3, sizes > 12, kinds[spans.starts] == _UPPER, kinds[spans.ends - 1] >= _PUNCTUATION)
+    return (
+        np.bincount(texts.rows * len(_KINDS) + kinds, minlength=n * len(_KINDS)).reshape(n, -1).T,
+        np.array([np.bincount(row, is_such, n) for is_such in shapes]),
+        Texts(texts.range_hasher()(spans.starts, spans.ends), spans.offsets),
+    )
+
+
+def _repeated_line_share(text: bytes) -> float:
+    lines = list(filter(None, text.split(b"\n")))
+    return (len(lines) - len(set(lines))) / max(len(lines), 1)
+
+
 def _measure(raw: list[bytes]) -> dict[str, pa.Array]:
     """Each text's shares of character kinds, its size, and its rates of word shapes and of repetition."""
-    texts, n = Texts.of_characters(raw), len(raw)
-    kinds, hash_of = texts.map_characters(_kind, np.uint8), texts.range_hasher()
-    spans, lines = texts.runs(kinds > _NEWLINE), texts.runs(kinds != _NEWLINE)
-    words, row, sizes = Texts(hash_of(spans.starts, spans.ends), spans.offsets), spans.rows, spans.ends - spans.starts
-    triples = gram_hashes(words.values, 3)
-    is_triple = words.has_room(3)
-    stutters = (words.values == np.roll(words.values, -1)) & words.has_room(2)
+    kinds, shapes, words = zip(*map(_tally, rounds(raw)))
+    kinds, shapes, words = sum(kinds), sum(shapes), Texts.joined(words)
+    row, n, is_triple = words.rows, len(raw), words.has_room(3)
     per_word = [
-        *(np.bincount(row, is_such, n) for is_such in (sizes == 1, sizes <= 3, sizes > 12, stutters)),
-        np.bincount(row, kinds[spans.starts] == _UPPER, n),
-        np.bincount(row, kinds[spans.ends - 1] >= _PUNCTUATION, n),
+        *shapes,
+        np.bincount(row, (words.values == np.roll(words.values, -1)) & words.has_room(2), n),
         *_repetition(words.values, row, n),
-        _repetition(triples[is_triple[: len(triples)]], row[is_triple], n)[0],
+        _repetition(gram_hashes(words.values, 3)[is_triple[:-2]], row[is_triple], n)[0],
     ]
-    per_character = np.bincount(texts.rows * len(_KINDS) + kinds, minlength=n * len(_KINDS)).reshape(n, -1)
     features = [
-        *(per_character.T / np.maximum(texts.lengths, 1)),
-        *(np.array(per_word) / np.maximum(spans.counts, 1)),
-        _repetition(hash_of(lines.starts, lines.ends), lines.rows, n)[0] / np.maximum(lines.counts, 1),
-        np.log1p(spans.counts),
+        *(kinds / np.maximum(kinds.sum(axis=0), 1)),
+        *(np.array(per_word) / np.maximum(words.lengths, 1)),
+        list(map(_repeated_line_share, raw)),
+        np.log1p(words.lengths),
     ]
     return {"features": to_vectors(np.column_stack(features).astype(np.float32))}
 

@@ -64,7 +64,7 @@ def _find_stretches(length: int, anchor_length: int, batches: Batches) -> Batche
         for some in chunks(np.array(list(map(len, contents))), CHUNK_BYTES, len(contents)):
             texts = Texts.of_bytes(contents[some])
             starts, stops, anchors, recurs = _stretches(texts, length, anchor_length)
-            segment = np.searchsorted(texts.offsets, starts, "right") - 1
+            segment = texts.rows_at(starts)
             row, at = np.array(segments[some])[segment].T
             shift = at - texts.offsets[segment]
             places = {"key": rows["key"].take(row), "start": starts + shift, "stop": stops + shift}

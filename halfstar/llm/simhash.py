@@ -10,6 +10,7 @@ pass the session's size check, and otherwise each is sent to just the tasks that
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import combinations, count, repeat
 
@@ -22,6 +23,7 @@ from xxhash import xxh64_intdigest
 from halfstar.llm.bktree import BKTree
 from halfstar.llm.components import component_roots, unite
 from halfstar.llm.documents import Batches, map_texts, packed, row_key
+from halfstar.llm.segments import overlapping_rounds
 from halfstar.llm.texts import Texts
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import fits_broadcast, lookup
@@ -36,8 +38,8 @@ _MAX_MASKS = 64
 _MAX_TREES_PER_SHARD = 8
 
 
-def _fingerprints(shingle_words: int, texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Per text, the bits that are set in over half of its shingles' XXH64 hashes."""
+def _votes(shingle_words: int, texts: Sequence[bytes]) -> np.ndarray:
+    """Per text and bit, how many more of its shingles' XXH64 hashes have the bit set than not."""
     spaced = Texts.of_bytes([b" ".join(text.lower().split()) for text in texts])
     words = spaced.runs(spaced.values != ord(" "))
     rows, number = words.rows, np.arange(len(words.starts))
@@ -48,11 +50,15 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> dict[str, np.ndarra
     shingles = [data[start:end] for start, end in zip(words.starts[opens].tolist(), ends.tolist())]
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(shingles))
 
-    rows, bits = rows[opens], (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
+    rows, signs = rows[opens], 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
     byte_counts = (np.bincount(rows * 256 + b, minlength=256 * len(texts)) for b in hashes.view("u1").reshape(-1, 8).T)
-    votes = np.hstack([counts.reshape(-1, 256) @ bits for counts in byte_counts])
-    majority = 2 * votes > np.bincount(rows, minlength=len(texts))[:, None]
-    return {"fingerprint": np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()}
+    return np.hstack([counts.reshape(-1, 256) @ signs for counts in byte_counts])
+
+
+def _fingerprints(shingle_words: int, texts: list[bytes]) -> dict[str, np.ndarray]:
+    """Per text, the bits that are set in over half of its shingles' hashes."""
+    votes = sum(_votes(shingle_words, segments) for segments in overlapping_rounds(texts, shingle_words))
+    return {"fingerprint": np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel()}
 
 
 def block_masks(max_distance: int, n_shards: int) -> list[int]:

@@ -107,6 +107,12 @@ class Texts:
         code_points = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
         return cls(code_points, offsets_of([len(text) for text in decoded]))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Texts]) -> Texts:
+        """The texts of which each of ``parts``, in turn, holds the next piece."""
+        pieces = zip(*(np.split(part.values, part.offsets[1:-1]) for part in parts))
+        return cls(np.concatenate([piece for text in pieces for piece in text]), sum(part.offsets for part in parts))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -120,6 +126,10 @@ class Texts:
         """The text that each value lies in."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        """The text that each of these places lies in."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
     def map_characters(self, function: Callable[[str], int], dtype: type) -> np.ndarray:
         """Apply a function to every character, calling it once for each different one."""
         table = np.zeros(max(int(self.values.max(initial=0)) + 1, 128), dtype)

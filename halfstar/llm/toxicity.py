@@ -9,7 +9,7 @@ offending offsets, and their peak, mass and density give its score through a fit
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import crf
 from halfstar.llm.documents import labelled_sample, map_texts, text_bytes, text_chunks
 from halfstar.llm.logistic import fit_margins, sigmoid
+from halfstar.llm.segments import rounds
 from halfstar.llm.texts import Spans, Texts, nest, scramble
 
 SAMPLE_PER_CLASS = 4_000
@@ -44,7 +45,7 @@ class _Words:
     sequences: crf.Sequences
 
     @classmethod
-    def of(cls, raw: list[bytes]) -> _Words:
+    def of(cls, raw: Sequence[bytes]) -> _Words:
         """Runs of letters and digits in lower case. The features of a word are itself and its proper beginnings."""
         texts = Texts.of_characters(raw).folded(str.isalnum)
         spans, hash_of = texts.runs(texts.values != 0), texts.range_hasher()
@@ -55,12 +56,46 @@ class _Words:
         return cls(texts, spans, hashes, crf.Sequences(features, spans.offsets))
 
 
-def _evidence(spans: Spans, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the peak, mass and density of its marginals. Squares keep faint ones from adding up."""
-    rows, peak = spans.rows, np.zeros(len(spans.counts))
-    np.maximum.at(peak, rows, marginals)
-    mass = np.bincount(rows, marginals**2, len(peak))
-    return np.column_stack([np.ones(len(peak)), peak, np.log1p(mass), np.log1p(100 * mass / (spans.counts + 10))])
+def _marginals(chain: crf.ChainModel, raw: list[bytes]) -> Iterator[tuple[_Words, np.ndarray]]:
+    """Round by round, the words and their marginals given their whole text. Later rounds are read backwards first."""
+    parts, before = list(rounds(raw)), np.ones(len(raw))
+    after = [before]
+    for segments in reversed(parts[1:]):
+        after.append(chain.between(_Words.of(segments).sequences, before, after[-1]).for_previous)
+    for words in map(_Words.of, parts):
+        stretch = chain.between(words.sequences, before, after.pop())
+        before = stretch.for_next
+        yield words, stretch.marginals
+
+
+def _toxic_spans(flagged: np.ndarray, n_texts: int) -> pa.Array:
+    """Join neighbours among the ``flagged`` words: their text, number in it, start, end and marginal."""
+    *places, marginals = flagged[:, np.argsort(flagged[0], kind="stable")]
+    rows, numbers, starts, ends = np.array(places, np.int64)
+    opens = (np.diff(rows, prepend=-1) != 0) | (np.diff(numbers, prepend=0) != 1)
+    run = np.cumsum(opens) - 1
+    probability = np.bincount(run, marginals) / np.bincount(run)
+    return nest(rows[opens], n_texts, start=starts[opens], end=ends[np.roll(opens, -1)], probability=probability)
+
+
+def _read(chain: crf.ChainModel, raw: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Per text, its evidence and its toxic spans.
+
+    The evidence is 1, and the peak, mass and density of the marginals. Squares keep faint ones from adding up.
+    """
+    (peak, mass, n_words, n_characters), flagged = np.zeros((4, len(raw))), []
+    for words, marginals in _marginals(chain, raw):
+        spans, rows = words.spans, words.spans.rows
+        np.maximum.at(peak, rows, marginals)
+        mass += np.bincount(rows, marginals**2, len(raw))
+        toxic = np.flatnonzero(marginals > 0.5)
+        row = rows[toxic]
+        numbers, shift = n_words[row] + toxic - spans.offsets[row], n_characters[row] - words.texts.offsets[row]
+        flagged.append([row, numbers, spans.starts[toxic] + shift, spans.ends[toxic] + shift, marginals[toxic]])
+        n_words += spans.counts
+        n_characters += words.texts.lengths
+    evidence = np.column_stack([np.ones(len(raw)), peak, np.log1p(mass), np.log1p(100 * mass / (n_words + 10))])
+    return evidence, _toxic_spans(np.hstack(flagged), len(raw))
 
 
 @dataclass(frozen=True)
@@ -72,17 +107,8 @@ class ToxicityModel:
 
     def tag(self, raw: list[bytes]) -> dict:
         """Each text's score, and the runs of its words that are more likely toxic than not."""
-        words = _Words.of(raw)
-        marginals = self.chain.marginals(words.sequences)
-        runs = Texts(marginals, words.spans.offsets).runs(marginals > 0.5)
-        begin, totals = words.texts.offsets[runs.rows], np.append(0, np.cumsum(marginals))
-        spans = {
-            "start": words.spans.starts[runs.starts] - begin,
-            "end": words.spans.ends[runs.ends - 1] - begin,
-            "probability": np.minimum((totals[runs.ends] - totals[runs.starts]) / (runs.ends - runs.starts), 1),
-        }
-        scores = sigmoid(_evidence(words.spans, marginals) @ self.calibration)
-        return {"score": scores, "spans": nest(runs.rows, len(raw), **spans)}
+        evidence, spans = _read(self.chain, raw)
+        return {"score": sigmoid(evidence @ self.calibration), "spans": spans}
 
 
 def _fetch_sample(rows: DataFrame, labels: DataFrame, per_class: int, bytes_per_class: int) -> list[pa.RecordBatch]:
@@ -97,14 +123,23 @@ def _fetch_sample(rows: DataFrame, labels: DataFrame, per_class: int, bytes_per_
     return sample.toArrow().sort_by("draw").to_batches()
 
 
+def _lessons(sample: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequence[bytes]]]:
+    """The sample in rounds of segments, with their rows and each segment's ``offset`` in its text."""
+    for rows, raw in text_chunks(sample):
+        offsets = np.zeros(len(raw), np.int64)
+        for segments in rounds(raw):
+            yield rows.append_column("offset", pa.array(offsets)), segments
+            offsets = offsets + [len(segment.decode(errors="replace")) for segment in segments]
+
+
 def _find_cues(sample: list[pa.RecordBatch]) -> np.ndarray:
     """True for the features whose excess in toxic texts is large, and beyond chance among so many features.
 
     A word counts once per text and once per pair of neighbours, so that copied passages prove nothing.
     """
     counts, seen = np.zeros((2, crf.N_FEATURES), np.int32), np.zeros(1 << _CONTEXT_BITS, bool)
-    for rows, raw in text_chunks(sample):
-        words = _Words.of(raw)
+    for rows, segments in _lessons(sample):
+        words = _Words.of(segments)
         row, hashes = words.spans.rows, words.hashes
         label = rows["label"].to_numpy()[row]
         around = scramble(hashes + 3 * np.roll(hashes, 1) + 5 * np.roll(hashes, -1) + label.astype(np.uint64))
@@ -124,14 +159,12 @@ def _find_cues(sample: list[pa.RecordBatch]) -> np.ndarray:
 
 
 def _train(sample: list[pa.RecordBatch], tags_of: Callable[[pa.RecordBatch, _Words], np.ndarray]) -> ToxicityModel:
-    chunks = list(text_chunks(sample))
-    steps = ((rows, _Words.of(raw)) for rows, raw in islice(cycle(chunks), max(_EPOCHS * len(chunks), _MIN_STEPS)))
+    lessons, chunks = list(_lessons(sample)), text_chunks(sample)
+    steps = ((rows, _Words.of(raw)) for rows, raw in islice(cycle(lessons), max(_EPOCHS * len(lessons), _MIN_STEPS)))
     chain = crf.train(((words.sequences, tags_of(rows, words)) for rows, words in steps), _PRIOR_LOG_ODDS)
     # An empty text, taken as clean, keeps the score low where there is nothing to learn from.
     examples = [np.array([[-1.0, 0, 0, 0]])]
-    for rows, raw in chunks:
-        words, sign = _Words.of(raw), 2 * rows["label"].to_numpy() - 1
-        examples.append(sign[:, None] * _evidence(words.spans, chain.marginals(words.sequences)))
+    examples += [(2 * rows["label"].to_numpy() - 1)[:, None] * _read(chain, raw)[0] for rows, raw in chunks]
     return ToxicityModel(chain, fit_margins(np.vstack(examples), penalty=0.1))
 
 
@@ -164,9 +197,9 @@ def fit_to_spans(
 
     def tags_of(rows: pa.RecordBatch, words: _Words) -> np.ndarray:
         marked = np.zeros(len(words.texts.values), np.int64)
-        for text, spans in zip(np.split(marked, words.texts.offsets[1:-1]), rows["spans"].to_pylist()):
-            for span in spans:
-                text[span["start"] : span["end"]] = 1
+        for segment, row in zip(np.split(marked, words.texts.offsets[1:-1]), rows.to_pylist()):
+            for span in row["spans"]:
+                segment[max(span["start"] - row["offset"], 0) : max(span["end"] - row["offset"], 0)] = 1
         return marked[words.spans.starts]
 
     return _train(_fetch_sample(annotated, labels, per_class, bytes_per_class), tags_of)

@@ -55,12 +55,14 @@ class Network:
         members[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return parameters
 
-    def contexts(self, symbols: Texts) -> np.ndarray:
-        """For each symbol, its neighbours within its own text. The symbol itself is left out."""
-        places = np.arange(len(symbols.values)) + self.reach * (symbols.rows + 1)
-        padded = np.full(len(places) + self.reach * (len(symbols) + 1), self.n_symbols)
-        padded[places] = symbols.values
-        return np.column_stack([padded.take(places + shift) for shift in range(-self.reach, self.reach + 1) if shift])
+    def contexts(self, symbols: Texts, places: np.ndarray) -> np.ndarray:
+        """For each place, its neighbours within its own text. The symbol at the place itself is left out."""
+        rows = symbols.rows_at(places)
+        neighbours = places + np.delete(np.arange(-self.reach, self.reach + 1), self.reach)[:, None]
+        contexts = symbols.values.take(neighbours, mode="clip").astype(np.int64)
+        contexts[: self.reach][neighbours[: self.reach] < symbols.offsets.take(rows)] = self.n_symbols
+        contexts[self.reach :][neighbours[self.reach :] >= symbols.offsets.take(rows + 1)] = self.n_symbols
+        return contexts.T
 
     def log_probabilities(
         self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None

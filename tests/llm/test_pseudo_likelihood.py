@@ -26,7 +26,7 @@ def random_parameters() -> np.ndarray:
 
 
 def test_a_context_is_both_sides_within_the_text_and_never_the_token():
-    contexts = TINY.contexts(Texts(np.array([0, 1, 2, 3]), np.array([0, 3, 3, 4])))
+    contexts = TINY.contexts(Texts(np.array([0, 1, 2, 3]), np.array([0, 3, 3, 4])), np.arange(4))
     assert contexts.tolist() == [[6, 6, 1, 2], [6, 0, 2, 6], [0, 1, 6, 6], [6, 6, 6, 6]]
 
 

@@ -6,8 +6,9 @@ import random
 from itertools import product
 
 import numpy as np
+import pytest
 
-from halfstar.llm import crf, toxicity
+from halfstar.llm import crf, segments, toxicity
 from tests.llm.corpus import odd_rows, prose, table
 
 # Insults made up for the test.
@@ -54,7 +55,9 @@ def test_spans_are_learned_from_labels_of_whole_documents(spark):
     assert_finds_insults(spark, toxicity.fit(documents, table(spark, labels, LABELS)))
 
 
-def test_spans_are_learned_from_annotations(spark):
+@pytest.mark.parametrize("segment_bytes", [segments.SEGMENT_BYTES, 100])
+def test_spans_are_learned_from_annotations(spark, monkeypatch, segment_bytes):
+    monkeypatch.setattr(segments, "SEGMENT_BYTES", segment_bytes)
     columns = "doc_id bigint, text string, spans array<struct<start int, end int>>"
     annotated = spark.createDataFrame([(i, *text_of(i)) for i in range(90)] + [(90, "unlabelled", None)], columns)
     assert_finds_insults(spark, toxicity.fit_to_spans(annotated))
