@@ -3,6 +3,7 @@
 Each token in turn is hidden and predicted from its neighbours on both sides, and a document's score is
 the sum of those conditional log-probabilities. The network's symbols are the most frequent tokens and, for
 all others, buckets by their last two characters; a token's share of its bucket comes from corpus counts.
+Tasks hold the counts of the most frequent tokens. All other counts stay in a table and are joined to the documents.
 
 Counting and training both cover every token of the corpus. In each training step of the job, every task
 trains its own copy of the network on its rows, and Spark averages the copies (McDonald et al., 2010).
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm.documents import Batches, fetch_columns, map_texts, text_bytes, text_chunks
 from halfstar.llm.segments import rounds
-from halfstar.llm.texts import Texts
+from halfstar.llm.texts import Texts, nest
 from halfstar.llm.window_network import Network
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema
 from halfstar.operators.entities import aggregate
+from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, release
 
 LEXICON_SIZE = 1 << 17
@@ -36,6 +38,7 @@ _CHUNKS_PER_COUNT = 64
 _N_PARTS = 7
 _SCHEDULE = (((0, 0), 0.02), ((1, 2), 0.01), ((3, 6), 0.005))
 _SCORED = "n_tokens bigint, log_pseudo_likelihood double"
+_UNLISTED = "unlisted array<struct<token bigint, n bigint>>"
 
 
 def _tokens(raw: Sequence[bytes]) -> Texts:
@@ -47,32 +50,46 @@ def _tokens(raw: Sequence[bytes]) -> Texts:
     return Texts((hash_of(spans.starts, spans.ends) & ~low_bits | endings & low_bits).view(np.int64), spans.offsets)
 
 
+def _tally(rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The different pairs of row and token with the count of each, as three arrays."""
+    codes, different = pd.factorize(tokens)
+    pairs, n = np.unique(rows * len(different) + codes, return_counts=True)
+    rows, codes = np.divmod(pairs, len(different))
+    return np.array([rows, different[codes], n])
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``symbols`` and the ``log_shares`` within them of the listed ``tokens``, then of each bucket's others."""
+    """The ``symbols`` and the ``log_shares`` within them of the listed ``tokens``, then of one count in each bucket."""
 
     tokens: pd.Index
     symbols: np.ndarray
     log_shares: np.ndarray
 
-    def encode(self, raw: list[bytes]) -> tuple[Texts, np.ndarray]:
-        """The symbols of the texts' tokens, and per text the sum of the tokens' log shares within their symbols."""
+    def encode(self, raw: list[bytes], unlisted: list[np.ndarray] | None = None) -> tuple[Texts, np.ndarray]:
+        """The symbols of the texts' tokens, and per text the sum of the tokens' log shares within their symbols.
+
+        A token that is not listed has a count of 1 here. A given list ``unlisted`` receives tallies of such tokens.
+        """
         parts, log_shares, narrow = [], np.zeros(len(raw)), np.min_scalar_type(self.symbols.max())
         for tokens in map(_tokens, rounds(raw)):
-            listed = self.tokens.get_indexer(tokens.values)
+            listed, rows = self.tokens.get_indexer(tokens.values), tokens.rows
             entries = np.where(listed >= 0, listed, len(self.tokens) + (tokens.values & _N_BUCKETS - 1))
             parts.append(Texts(self.symbols.take(entries).astype(narrow), tokens.offsets))
-            log_shares += np.bincount(tokens.rows, self.log_shares.take(entries), len(raw))
+            log_shares += np.bincount(rows, self.log_shares.take(entries), len(raw))
+            if unlisted is not None:
+                unlisted.append(_tally(rows[listed < 0], tokens.values[listed < 0]))
         return Texts.joined(parts), log_shares
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A lexicon and a trained network."""
+    """A lexicon, a trained network and, if any, the ``rare_counts`` above 1 of tokens that the lexicon lacks."""
 
     lexicon: Lexicon
     network: Network
     parameters: np.ndarray
+    rare_counts: DataFrame | None = None
 
     def examples(self, symbols: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of places, contexts and targets. Each batch is spread over all the texts."""
@@ -80,14 +97,22 @@ class MaskedModel:
         for places in (np.arange(first, len(symbols.values), n_batches) for first in range(n_batches)):
             yield places, self.network.contexts(symbols, places), symbols.values.take(places).astype(np.int64)
 
-    def score(self, raw: list[bytes]) -> dict[str, np.ndarray]:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        symbols, sums = self.lexicon.encode(raw)
+    def score(self, raw: list[bytes], unlisted: list[np.ndarray] | None = None) -> dict[str, np.ndarray]:
+        """Each text's number of tokens and the sum of their conditional log-probabilities, by the lexicon alone."""
+        symbols, sums = self.lexicon.encode(raw, unlisted)
         for places, contexts, targets in self.examples(symbols):
             terms = self.network.log_probabilities(self.parameters, contexts, targets)
             sums += np.bincount(symbols.rows_at(places), terms, len(raw))
         return {"n_tokens": symbols.lengths, "log_pseudo_likelihood": sums}
 
+    def score_and_tally(self, raw: list[bytes]) -> dict[str, np.ndarray | pa.Array]:
+        """Like :meth:`score`, with each text's ``unlisted`` tokens and their number ``n``, segment by segment."""
+        tallies = []
+        scored = self.score(raw, tallies)
+        rows, tokens, n = np.hstack(tallies)
+        order = np.argsort(rows, kind="stable")
+        return scored | {"unlisted": nest(rows[order], len(raw), token=tokens[order], n=n[order])}
+
 
 def _count_tokens(batches: Batches) -> Batches:
     tokens = (_tokens(segments).values for _, raw in text_chunks(batches) for segments in rounds(raw))
@@ -96,25 +121,31 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": counted.field("values"), "n": counted.field("counts")})
 
 
-def _lexicon(texts: DataFrame, n_symbols: int, size: int) -> tuple[Lexicon, np.ndarray]:
-    """Count all tokens and list at most ``size`` of the most frequent. Also gives each symbol's frequency."""
-    counts = materialize(aggregate(texts.mapInArrow(_count_tokens, "token bigint, n bigint"), ["token"], n="sum(n)"))
+def _lexicon(counts: DataFrame, n_symbols: int, size: int) -> tuple[Lexicon, np.ndarray, DataFrame | None]:
+    """List the tokens with a symbol of their own, and the most frequent up to ``size``.
+
+    Also gives each symbol's frequency, and the counts above 1 that are too low to be listed, if there are any.
+    """
     # The ``size`` highest different counts belong to at least as many tokens.
     levels, n_types = fetch_columns(counts.groupBy("n").count().orderBy("n", ascending=False).limit(size + 1))
-    too_rare = levels[np.cumsum(n_types) > size].max(initial=0)
-    tokens, n = fetch_columns(counts.where(f"n > {too_rare}"))
-    rare = counts.where(f"n <= {too_rare}").selectExpr(f"token & {_N_BUCKETS - 1} AS bucket", "n")
-    buckets, *totals = fetch_columns(aggregate(rare, ["bucket"], n_tokens="sum(n)", n_types="count(*)"))
-    release(counts)
+    too_rare, n_own = levels[np.cumsum(n_types) > size].max(initial=0), n_symbols - _N_BUCKETS
+    if n_types[levels > too_rare].sum() >= n_own:
+        tokens, n = fetch_columns(counts.where(f"n > {too_rare}"))
+    else:
+        tokens, n = fetch_columns(counts.orderBy("n", "token", ascending=[False, True]).limit(n_own))
+    bucketed = counts.selectExpr(f"token & {_N_BUCKETS - 1} AS bucket", "n")
+    buckets, totals = fetch_columns(aggregate(bucketed, ["bucket"], n="sum(n)"))
 
-    # Each bucket keeps one count for a token that was never seen.
-    rare_tokens, rare_types = (1 + np.bincount(buckets, total, _N_BUCKETS) for total in totals)
     order = np.lexsort([tokens, -n])
     tokens, n, own = tokens[order], n[order], _N_BUCKETS + np.arange(len(tokens))
-    symbols = np.append(np.where(own < n_symbols, own, tokens & _N_BUCKETS - 1), np.arange(_N_BUCKETS))
-    frequencies = np.maximum(np.bincount(symbols, np.append(n, rare_tokens), n_symbols), 1e-6)
-    log_shares = np.log(np.append(n, rare_tokens / rare_types) / frequencies[symbols])
-    return Lexicon(pd.Index(tokens), symbols, log_shares), frequencies
+    symbols = np.where(own < n_symbols, own, tokens & _N_BUCKETS - 1)
+    unlisted = np.bincount(buckets, totals, _N_BUCKETS) - np.bincount(tokens & _N_BUCKETS - 1, n, _N_BUCKETS)
+    # Each bucket keeps one count for a token that was never seen.
+    symbols = np.append(symbols, np.arange(_N_BUCKETS))
+    frequencies = np.maximum(np.bincount(symbols, np.append(n, unlisted + 1), n_symbols), 1e-6)
+    log_shares = np.log(np.append(n, np.ones(_N_BUCKETS)) / frequencies[symbols])
+    rare_counts = materialize(counts.where(f"n BETWEEN 2 AND {too_rare}")) if too_rare > 1 else None
+    return Lexicon(pd.Index(tokens), symbols, log_shares), frequencies, rare_counts
 
 
 def _train_copy(model: MaskedModel, rate: float, batches: Batches) -> Batches:
@@ -130,19 +161,35 @@ def fit(
 ) -> MaskedModel:
     """Count and train on every ``text``, ``epochs`` times. Without any token, all buckets stay equally likely.
 
-    The ``lexicon_size`` most frequent tokens keep their own count; the others share their bucket's mean.
+    Every token keeps its own count. ``lexicon_size`` says how many are sent to each task, and changes no score.
     The result depends a little on how the rows are divided among tasks.
     """
     if network.n_symbols < _N_BUCKETS:
         raise ValueError(f"the network needs at least {_N_BUCKETS} symbols")
-    lexicon, frequencies = _lexicon(documents.select(text_bytes()), network.n_symbols, lexicon_size)
+    counted = documents.select(text_bytes()).mapInArrow(_count_tokens, "token bigint, n bigint")
+    counts = materialize(aggregate(counted, ["token"], n="sum(n)"))
+    lexicon, frequencies, rare_counts = _lexicon(counts, network.n_symbols, lexicon_size)
+    release(counts)
     model = MaskedModel(lexicon, network, network.start(frequencies))
     for (first, last), rate in _SCHEDULE * epochs:
         texts = documents.where(f"pmod(xxhash64(text), {_N_PARTS}) BETWEEN {first} AND {last}").select(text_bytes())
         sums = collect_sums(texts.mapInArrow(partial(_train_copy, model, rate), sums_schema([])), []).get((), [0])
         if sums[-1]:
             model = replace(model, parameters=(sums[:-1] / sums[-1]).astype(np.float32))
-    return model
+    return replace(model, rare_counts=rare_counts)
+
+
+def _score_with_rare_counts(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """Score by the lexicon, then raise each unlisted token from a count of 1 to its count in the corpus."""
+    in_tasks = replace(model, rare_counts=None)
+    tallied = map_texts(documents, in_tasks.score_and_tally, f"{_SCORED}, {_UNLISTED}", "doc_id")
+    # Ids may be null or repeated, so rows are numbered, and stored so that both readings agree.
+    scored = materialize(tallied.selectExpr("*", "monotonically_increasing_id() AS row"))
+    log_counts = model.rare_counts.selectExpr("token", "ln(n) AS log_count")
+    found = lookup(scored.selectExpr("row", "inline(unlisted)"), log_counts, "token", "inner")
+    gains = aggregate(found, ["row"], gain="sum(n * log_count)")
+    total = "log_pseudo_likelihood + zeroifnull(gain) AS log_pseudo_likelihood"
+    return scored.join(gains, "row", "left").selectExpr("doc_id", "n_tokens", total)
 
 
 def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -150,5 +197,8 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     A null, empty or blank text has no tokens, a sum of 0 and a null perplexity.
     """
-    scored = map_texts(documents, model.score, _SCORED, "doc_id")
+    if model.rare_counts is None:
+        scored = map_texts(documents, model.score, _SCORED, "doc_id")
+    else:
+        scored = _score_with_rare_counts(documents, model)
     return scored.selectExpr("*", "exp(try_divide(-log_pseudo_likelihood, n_tokens)) AS pseudo_perplexity")

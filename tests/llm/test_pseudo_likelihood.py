@@ -59,3 +59,20 @@ def test_held_out_text_in_order_scores_far_above_the_same_words_shuffled(spark):
     assert by_id[3].log_pseudo_likelihood == pytest.approx(by_id[1].log_pseudo_likelihood, abs=1e-3)
     assert [by_id[i][1:] for i in (9_001, 9_002, 9_003)] == [(0, 0.0, None)] * 3
     assert [by_id[i].n_tokens for i in (9_004, 9_005)] == [3, 45_000]
+
+
+def test_the_size_of_the_lexicon_changes_no_score(spark, either_join):
+    # Made-up words with one ending, so that they share a bucket. Word ``i`` occurs ``1 + i % 5`` times.
+    words = [f"w{i}ab" for i in range(1_500) for _ in range(1 + i % 5)]
+    training = [(i, " ".join(words[i::50])) for i in range(50)]
+    rows = [*training, (100, "w0ab"), (101, "w2ab"), (102, "unseen"), (103, None), (7, "w1ab w1ab")]
+    documents = table(spark, rows + [(None, "w1ab w2ab w1ab")] * 40)
+
+    def scores(lexicon_size: int) -> list[tuple]:
+        model = pseudo_likelihood.fit(table(spark, training), lexicon_size=lexicon_size)
+        return sorted(row[:3] for row in pseudo_likelihood.score(documents, model).fillna({"doc_id": -1}).collect())
+
+    small = scores(10)
+    np.testing.assert_allclose(small, scores(10_000), rtol=1e-9)
+    by_id = {doc_id: total for doc_id, _, total in small}
+    assert by_id[101] - by_id[100] == pytest.approx(math.log(3), abs=1e-5)
