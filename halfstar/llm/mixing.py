@@ -37,12 +37,13 @@ Weights = Mapping[str | EllipsisType | None, int]
 def temperature_weights(documents: DataFrame, exponent: float = 0.5, resolution: int = 10_000) -> Weights:
     """Weights in proportion to each ``source``'s number of rows to the ``exponent``: 1 as found, 0 all alike.
 
-    They are whole parts of about ``resolution``. Sources due less than one part pool theirs under ``OTHERS``.
+    They are whole parts of about ``resolution``. Sources due less than one part pool theirs under ``OTHERS``,
+    which gets at least one part, since a weight of 0 would keep them out of the mix.
     """
     sizes = documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
     due = sizes.select("source", (resolution * F.col("size") / sizes.select(F.sum("size")).scalar()).alias("due"))
     parts = due.groupBy(F.expr("due >= 1"), F.expr("if(due >= 1, source, NULL)")).agg(F.expr("int(round(sum(due)))"))
-    return {source if is_listed else OTHERS: n for is_listed, source, n in parts.collect()}
+    return {source if is_listed else OTHERS: max(n, 1) for is_listed, source, n in parts.collect()}
 
 
 def period_slots(parts: Sequence[int]) -> list[list[int]]:

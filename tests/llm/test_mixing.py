@@ -75,6 +75,12 @@ def test_sources_too_small_for_a_weight_of_their_own_share_one(spark):
     assert sorted(bag(used.select("document.source")).values()) == [1] * 30 + [30]
 
 
+def test_a_source_due_under_half_a_part_is_still_mixed_in(spark):
+    documents = table(spark, [(i, "web" if i else "tiny", "") for i in range(901)], COLUMNS)
+    mixed = mixing.mix(documents, mixing.temperature_weights(documents, resolution=10))
+    assert {row.document.source for row in mixed.where("position IS NOT NULL").collect()} == {"web", "tiny"}
+
+
 def test_fractional_weights_are_refused(spark):
     with pytest.raises(ValueError, match="whole numbers"):
         mixing.mix(table(spark, [], COLUMNS), {"web": 0.5})
