@@ -14,6 +14,10 @@ SHINGLE_WORDS = 5
 SCALE = 8
 
 
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+
+
 def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """The sorted, distinct 63-bit hashes of a text's lower-cased word shingles that lie below the threshold.
 
@@ -29,7 +33,7 @@ def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, scale: int =
         return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(coarsen(hashes, scale))))
 
     # As a lambda's argument, the words are split once rather than once for every shingle.
-    words = F.array(F.array_remove(F.split(F.lower(text), r"\s+"), ""))
+    words = F.array(_words(text))
     return F.coalesce(F.transform(words, retained)[0], F.array().cast("array<bigint>"))
 
 
@@ -55,6 +59,37 @@ def resemblance(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(share, F.lit(1.0))
 
 
+def text_containment(
+    part: Column | str,
+    whole: Column | str,
+    part_sketch: Column | str,
+    whole_sketch: Column | str,
+    shingle_words: int = SHINGLE_WORDS,
+) -> Column:
+    """The :func:`containment` of two texts: estimated from their sketches or, where one is empty, from all shingles.
+
+    A ``part`` of fewer than ``shingle_words`` is contained if its words follow each other somewhere in ``whole``.
+    """
+    passage, context = (F.concat(F.lit(" "), F.concat_ws(" ", _words(text)), F.lit(" ")) for text in (part, whole))
+    return (
+        F.when((F.size(part_sketch) > 0) & (F.size(whole_sketch) > 0), containment(part_sketch, whole_sketch))
+        .when(F.size(_words(part)).between(1, shingle_words - 1), F.contains(context, passage).cast("double"))
+        .otherwise(containment(sketch(part, shingle_words, 1), sketch(whole, shingle_words, 1)))
+    )
+
+
+def text_resemblance(
+    left: Column | str,
+    right: Column | str,
+    left_sketch: Column | str,
+    right_sketch: Column | str,
+    shingle_words: int = SHINGLE_WORDS,
+) -> Column:
+    """The :func:`resemblance` of two texts: estimated from their sketches or, where one is empty, from all shingles."""
+    estimate = F.when((F.size(left_sketch) > 0) & (F.size(right_sketch) > 0), resemblance(left_sketch, right_sketch))
+    return estimate.otherwise(resemblance(sketch(left, shingle_words, 1), sketch(right, shingle_words, 1)))
+
+
 def to_hex(hashes: Column | str) -> Column:
     """A sketch as text, 16 lower-case hex digits for each hash."""
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))

@@ -52,3 +52,15 @@ def test_sketches_of_overlapping_halves_merge_to_that_of_the_whole(spark):
     sketches = fingerprints.sketch_documents(table(spark, [(None, half) for half in halves]))
     grouped = fingerprints.merge_groups(sketches, "doc_id")
     assert merged == expected and bag(grouped) == bag((None, value) for value in expected)
+
+
+def test_texts_with_an_empty_sketch_are_compared_exactly(spark):
+    words = [f"w{i}" for i in range(200)]
+    book, short = " ".join(words), [" ".join(words[i : i + 6]) for i in range(20)]
+    expected = {(a, b): (1 / 2, 1 / 3) for a, b in zip(short, short[1:])}
+    expected |= {(a, book): (1, 2 / 196) for a in short} | {(a, "other words"): (0, 0) for a in short}
+    expected |= {("W3  w4", book): (1, 0), ("3 w4", book): (0, 0), (None, ""): (1, 1), ("w1", None): (0, 0)}
+    sketched = pairs(spark, *expected).select("a", "b", sketch("a").alias("of_a"), sketch("b").alias("of_b"))
+    measures = [alike(*sketched.columns) for alike in (fingerprints.text_containment, fingerprints.text_resemblance)]
+    found = {row[:2]: row[2:] for row in sketched.where("size(of_a) = 0").select("a", "b", *measures).collect()}
+    assert found.items() <= expected.items() and set(found.values()) == set(expected.values())
