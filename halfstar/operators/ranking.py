@@ -74,3 +74,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     shifts = [(row["_range"], start - row.first) for start, row in zip(starts, ranges)]
     shifted = placed.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+
+
+def number_within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 0, ties in any order. No ``group`` column may be null.
+
+    The rows are sorted by ranges, which divide large groups and even masses of equal rows, and each part of a
+    group is offset by its parts in the ranges before.
+    """
+    # Sorting first makes a retried task give its rows the same places.
+    apart = rows.sortWithinPartitions(*group, *order).withColumn("_place", F.monotonically_increasing_id())
+    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(apart.orderBy(*group, *order, "_place").withColumns(marks))
+    parts = placed.groupBy(*group, "_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    shift = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_size") - F.col("_first")
+    shifted = placed.join(parts.withColumn("_shift", shift), [*group, "_range"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

@@ -24,6 +24,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path from the root, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def _entries(self, pattern: str) -> Sequence:
         matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return self._files.listStatus(self._path, matches) if self._files.exists(self._path) else []

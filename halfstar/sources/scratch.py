@@ -8,20 +8,24 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.session import session_defaults
 from halfstar.sources.files import OwnFolder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then drops a write's shuffle files as soon as it is done, not at some later garbage collection.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,20 +37,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return configured or tempfile.gettempdir()
 
 
-@contextmanager
-def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files as soon as it is done, not at some later garbage collection."""
-    with _lock:
-        is_ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-        if is_ours:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def _new_folder(spark: SparkSession, name: str) -> OwnFolder:
     with _lock:
         shared = _shared_folder(spark)
@@ -62,14 +52,25 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return _new_folder(spark, name).location
 
 
-def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """The path of a new shared folder that lasts for the length of a block."""
+    folder = _new_folder(spark, name)
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
+
+
+def materialize(table: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once, now, and return it as read back from shared storage by its own or another session."""
     spark = reader or table.sparkSession
     folder = _new_folder(spark, "table")
-    with _discarding_shuffles(table.sparkSession):
-        table.write.parquet(folder.location)
+    with session_defaults(table.sparkSession, _SHUFFLE_CLEANUP):
+        table.write.parquet(folder.location, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(table.schema).parquet(folder.location)
     _table_folders[stored] = folder
+    _made_on_the_way.get([]).append(stored)
     return stored
 
 
@@ -80,6 +81,19 @@ def materialize_and_measure(table: DataFrame, **measures: str) -> tuple[DataFram
     return stored, observation.get
 
 
+def materialize_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that a job returns, and free every table that the job stored on its way there."""
+    token = _made_on_the_way.set([])
+    try:
+        result = job()
+    finally:
+        intermediates = _made_on_the_way.get()
+        _made_on_the_way.reset(token)
+    stored = materialize(result)
+    release(*intermediates)
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that :func:`materialize` returned. Any other table is left alone."""
     for table in tables:
