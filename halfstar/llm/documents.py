@@ -20,6 +20,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
 }
 # A task takes this much text at a time, or one longer text, which it then works through in segments.
@@ -40,8 +41,9 @@ def text_bytes() -> Column:
 
 
 def row_key() -> Column:
-    """A ``key``, never null, that rows share if they have the same ``doc_id`` and ``text``."""
-    return F.expr("unhex(concat(coalesce(hex(doc_id), ''), lpad(hex(xxhash64(doc_id, text)), 16, '0'))) AS key")
+    """A ``key`` that rows share if they have the same ``doc_id`` and ``text``. Keys sort like their ids, null last."""
+    halves = ("coalesce(doc_id ^ shiftleft(1L, 63), -1L)", "xxhash64(doc_id, text)")
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.expr(half)), 16, "0") for half in halves))).alias("key")
 
 
 def packed(documents: DataFrame) -> DataFrame:
@@ -49,6 +51,15 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.struct("*").alias("row"))
 
 
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """Unpack each ``row`` with its new ``text`` and ``n_chars``. A null text changes nothing; a blank one drops it."""
+    fields, changed = rows.schema["row"].dataType, F.col("row").withField("text", F.col("new"))
+    if "n_chars" in fields.names:
+        changed = changed.withField("n_chars", F.length("new").cast(fields["n_chars"].dataType))
+    left = rows.select("row", text.alias("new")).where(r"(new RLIKE '\\S') IS NOT FALSE")
+    return left.select(F.when(F.isnull("new"), F.col("row")).otherwise(changed).alias("row")).select("row.*")
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose :func:`row_key` is not among the ``unwanted`` keys."""
     return lookup(packed(documents), unwanted.select("key").distinct(), "key", "left_anti").select("row.*")

@@ -63,6 +63,17 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def range_minima(values: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """From each position, the minimum of as many values as its own positive width says."""
+    minima, powers = np.empty_like(values), np.frexp(widths)[1] - 1
+    for power, n_ranges in enumerate(np.bincount(powers)):
+        if n_ranges:
+            starts = np.flatnonzero(powers == power)
+            minima[starts] = np.minimum(values.take(starts), values.take(starts + widths.take(starts) - (1 << power)))
+        values = np.minimum(values[: -(1 << power)], values[1 << power :])
+    return minima
+
+
 def nest(rows: np.ndarray, n_rows: int, **fields: np.ndarray | pa.Array) -> pa.Array:
     """A column with, for each row, the list of its records. ``rows`` says in ascending order whose each record is."""
     records = pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ def table(spark: SparkSession, rows: Iterable[Sequence], columns: str = "doc_id
     return small_table(spark, rows, columns).coalesce(3).withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def sample_rows(folder: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of one of a folder's tables, in the order of the first."""
+    stored = pq.read_table(Path(folder) / f"{name}.parquet", columns=list(columns)).sort_by(columns[0])
+    return [tuple(row.values()) for row in stored.to_pylist()]
+
+
+def write_corpus(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
+    """A folder with the given corpus tables."""
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, with their lists and records as tuples."""
 
