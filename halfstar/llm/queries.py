@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import decontamination, language, mixing, pseudo_likelihood, quality, repeats, simhash, toxicity
+from halfstar.llm import (
+    decontamination,
+    filter_audit,
+    language,
+    line_dedup,
+    mixing,
+    pseudo_likelihood,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    whitening,
+)
 from halfstar.llm.documents import read_corpus_table
 from halfstar.llm.url_filter import judge_urls, rule_table
+from halfstar.operators.entities import aggregate
+from halfstar.operators.joins import lookup
+from halfstar.sources.scratch import materialize
 
 # From this score on, a classifier predicts label 1.
 DECISION_SCORE = 0.3
@@ -20,6 +35,18 @@ URL_RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
+# When a document fails each audited filter: it is short, repetitive, loud, marked up, or a copy.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_characters",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+N_WHITENED_COMPONENTS = 8
+# Embeddings in fixed point: steps per unit, and the level that stands for 0.
+FIXED_POINT_STEPS = 1_024
+FIXED_POINT_ZERO = 100_000
 
 
 def _held_out(n_folds: int, fold: int) -> Column:
@@ -135,3 +162,95 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how many of its lines ten or more documents hold, and a digest of the other lines."""
+    found = line_dedup.find_common_lines(read_corpus_table(spark, folder, "documents"))
+    return found.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(kept, 256) AS kept_sha256")
+
+
+COMMON_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines),
+judged AS (SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_common FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_common) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT is_common), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of ``AUDITED_FILTERS`` removes at every step of every order, and at what price."""
+    measured = filter_audit.measure(read_corpus_table(spark, folder, "documents"), "source")
+    kinds = {"good": "any(quality = 1)", "toxic": "any(toxic = 1)"}
+    labelled = lookup(measured, aggregate(read_corpus_table(spark, folder, "labels"), ["doc_id"], **kinds), "doc_id")
+    fails = {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()}
+    watched = {kind: F.col(kind) for kind in kinds}
+    return filter_audit.audit(labelled, fails, F.expr("coalesce(source, '')"), watched).steps()
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || name FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) t(name)
+    WHERE NOT contains(filter_order, name)),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS name, left(filter_order, step - 1) AS earlier
+    FROM orders, range(1, 6) t(step) WHERE length(filter_order) = 5),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, quality, toxic,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents LEFT JOIN labels USING (doc_id)),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+walked AS (
+    SELECT *, contains(failed, name) AS fails, translate(failed, earlier, '') != failed AS gone FROM judged, steps),
+counted AS (
+    SELECT part, filter_order, step, name, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = name) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost
+    FROM walked GROUP BY ALL)
+SELECT * EXCLUDE (name), (sum(removed) OVER (PARTITION BY part, name))::BIGINT AS shapley FROM counted
+"""
+
+
+def _squared_deviation(levels: str, measured: whitening.Moments) -> Column:
+    """The sum over dimensions of ``(n * level - sum of all levels) ** 2``; null if that does not fit 64 bits."""
+    sums = F.lit([int(total) for total in measured.sums if abs(total) < 2**53]).cast("array<bigint>")
+    gaps = F.zip_with(levels, sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(measured.n)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened coordinates of every finite embedding, and how white they have come out.
+
+    Entries are taken in fixed point, which makes each vector's ``deviation`` from the mean a whole number.
+    """
+    level = f"try_add(floor({FIXED_POINT_STEPS} * double(entry)), {FIXED_POINT_ZERO})"
+    finite = read_corpus_table(spark, folder, "embeddings").where(whitening.is_finite("embedding"))
+    vectors = finite.selectExpr("vec_id", f"transform(embedding, entry -> {level}) AS levels")
+    model = whitening.fit(vectors, "levels", N_WHITENED_COMPONENTS)
+    deviation = _squared_deviation("levels", model.moments).alias("deviation")
+    whitened = materialize(vectors.select("vec_id", deviation, model.whiten("levels").alias("coordinates")))
+    return whitened.selectExpr("*", "posexplode(coordinates) AS (position, whitened)").select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.moments.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "position").alias("explained"),
+        F.lit(whitening.moments(whitened, "coordinates").identity_error).alias("identity_error"),
+    )
