@@ -1,80 +1,100 @@
 """Folding new ratings into a fitted blend, without its training rows.
 
-Counts and means come out exactly as in a refit. A bias is its group's summed residual
-over ``n + penalty``; the old rows' sum is recovered from the old bias and corrected for
-the move in the group's own mean, and the new rows' residuals are added. What is left
-out until the next refit is how the other two groups' moves affect the old rows.
+For each user, movie and genres string, a blend comes down to three totals over its ratings: their number, their
+sum, and the sum of what the other two means and the earlier biases have ``explained`` of them. Totals add up, so
+new ratings only add theirs. Counts and means then come out exactly as in a refit. What is left out of a bias until
+the next refit is how later moves of the other two groups affect the earlier ratings.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
 from halfstar.functions.stats import shrunk_mean, sql_double
-from halfstar.models.blend import EFFECTS, BlendModel, ModelTables
+from halfstar.models.blend import EFFECTS, BlendModel
 from halfstar.models.settings import Setting
-from halfstar.operators.entities import aggregate, rating_totals
-from halfstar.operators.joins import join_matching_nulls, lookup, materialize_if_large, with_catalog
+from halfstar.operators.entities import TOTALS, add_up, aggregate, rating_totals
+from halfstar.operators.joins import lookup, with_catalog
 from halfstar.operators.skew import HotKeys
-from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize, release
-from halfstar.sources.store import Store
+from halfstar.sources.scratch import materialize
 
-KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres"}
-TABLES = {"movie": "movies", "user": "users", "genres": "genres"}
+# The columns that describe each kind of entity. The first is its key.
+GROUPS = {"movie": ["movie_id", "genres"], "user": ["user_id"], "genres": ["genres"]}
+SUMS = [*TOTALS, "explained"]
 
 
-def prepare(store: Store) -> Store:
-    """Lay a saved model's tables out for reading single rows, unless they are already."""
-    store.order_by_keys({TABLES[effect]: [key] for effect, key in KEYS.items()})
-    return store
+def _unexplained_by_mean(setting: Setting, effect: str, rating_sum: str = "rating_sum") -> str:
+    """SQL for what a group's own weighted mean leaves of its summed ratings."""
+    return f"{sql_double(1 - getattr(setting.weights, effect))} * ({rating_sum})"
 
 
-def _new_means(store: Store, setting: Setting, rows: DataFrame, effect: str) -> DataFrame:
-    """For each group with new rows: its new count and mean, and the ``carried`` residual sum of its old rows."""
-    key, n, mean = KEYS[effect], f"n_{effect}", f"{effect}_mean"
-    group = [key, "genres"] if effect == "movie" else [key]
-    added = rating_totals(rows, *group)
-    known = store.read_keys(TABLES[effect], added.select(key)).select(key, n, mean, f"{effect}_bias")
-    both = join_matching_nulls(added, known, [key], "left").fillna(0, [n, mean, f"{effect}_bias"])
-    new_mean = f"({n} * {mean} + rating_sum) / ({n} + n_ratings)"
-    weight, penalty = sql_double(getattr(setting.weights, effect)), sql_double(setting.penalty)
-    carried = f"{effect}_bias * ({n} + {penalty}) - {n} * {weight} * ({new_mean} - {mean})"
-    columns = (f"{n} + n_ratings AS {n}", f"{new_mean} AS {mean}", f"{carried} AS carried")
-    return materialize(both.selectExpr(*group, *columns))
+def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.selectExpr(f"'{effect}' AS entity", *GROUPS[effect], *SUMS) for effect, rows in tables.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
 
 
-def fold_in(store: Store, ratings: DataFrame, movies: DataFrame) -> ModelTables:
-    """The new model rows, stored, of the users, movies and genres strings that the new valid ratings touch.
+def model_totals(model: BlendModel) -> DataFrame:
+    """A model as one table of each ``entity``, its ``movie_id``, ``genres`` or ``user_id``, and its three totals."""
 
-    Only those rows are read of the model that ``store`` holds, once :func:`prepare` has been called on it.
+    def totals(effect: str, table: DataFrame) -> DataFrame:
+        residual_sum = f"{effect}_bias * (n_{effect} + {sql_double(model.setting.penalty)})"
+        sums = table.selectExpr("*", f"n_{effect} AS n_ratings", f"n_{effect} * {effect}_mean AS rating_sum")
+        return sums.selectExpr("*", f"{_unexplained_by_mean(model.setting, effect)} - {residual_sum} AS explained")
+
+    tables = {"movie": model.movies, "user": model.users, "genres": model.genres}
+    return _stacked({effect: totals(effect, table) for effect, table in tables.items()})
+
+
+def model_from_totals(fitted: DataFrame, added: DataFrame, setting: Setting) -> BlendModel:
+    """The model whose totals are the ``fitted`` ones plus any number of ``added`` ones."""
+    both = fitted.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
+
+    def table(effect: str) -> DataFrame:
+        key, *described = GROUPS[effect]
+        values = {name: f"max_by({name}, is_added)" for name in described} | {name: f"sum({name})" for name in SUMS}
+        bias = shrunk_mean(f"{_unexplained_by_mean(setting, effect)} - explained", "n_ratings", setting.penalty)
+        columns = (f"n_ratings AS n_{effect}", f"rating_sum / n_ratings AS {effect}_mean", f"{bias} AS {effect}_bias")
+        return aggregate(both.where(f"entity = '{effect}'"), [key], **values).selectExpr(*GROUPS[effect], *columns)
+
+    return BlendModel(table("user"), table("movie"), table("genres"), setting)
+
+
+def added_totals(
+    ratings: DataFrame, movies: DataFrame, current: DataFrame, fitted_genres: DataFrame, setting: Setting
+) -> DataFrame:
+    """The totals that a batch of valid ratings adds.
+
+    ``current`` has, for the batch's users and movies, ``n_ratings`` and ``rating_sum`` up to and including the
+    batch, and ``n_fitted`` and ``explained`` of the fit alone. A bias that enters another's total takes the
+    ratings of the batches in between to have had average counterparts.
     """
-    setting = BlendModel.saved_setting(store)
-    rows = materialize_if_large(with_catalog(ratings.select(*PAIR, "rating"), movies, ["genres"]))
-    hot = {effect: HotKeys(rows, key) for effect, key in KEYS.items()}
-    updates = (partial(_new_means, store, setting, rows, effect) for effect in EFFECTS)
-    means = dict(zip(EFFECTS, concurrently(rows.sparkSession, *updates)))
+    rows = materialize(with_catalog(ratings.select(*PAIR, "rating"), movies, ["genres"]))
+    hot = {effect: HotKeys(rows, key) for effect, (key, *_) in GROUPS.items()}
+    all_genres = fitted_genres.select("genres", *TOTALS).union(rating_totals(rows, "genres"))
+    known = {effect: current.where(f"entity = '{effect}'") for effect in ("movie", "user")}
+    known["genres"] = materialize(add_up(all_genres, ["genres"], TOTALS))
+    overall = aggregate(known["genres"], [], mean="sum(rating_sum) / sum(n_ratings)").scalar()
 
     def attach(to: DataFrame, effect: str, table: DataFrame, column: str) -> DataFrame:
-        key = KEYS[effect]
-        return lookup(to, table.select(key, column), key, match_nulls=effect == "genres", hot=hot[effect])
+        key = GROUPS[effect][0]
+        return lookup(to, table.selectExpr(key, column), key, match_nulls=effect == "genres", hot=hot[effect])
 
-    described = rows
     for effect in EFFECTS:
-        described = attach(described, effect, means[effect], f"{effect}_mean")
-    baseline = setting.weights.baseline()
-    excess = materialize(described.selectExpr(*KEYS.values(), f"rating - {baseline} AS residual"))
-
-    residuals, updated = excess, {}
+        rows = attach(rows, effect, known[effect], f"rating_sum / n_ratings AS {effect}_mean")
+    rows, added = materialize(rows.selectExpr("*", f"{setting.weights.baseline()} AS so_far")), {}
     for effect in EFFECTS:
-        key, bias = KEYS[effect], f"{effect}_bias"
-        sums = join_matching_nulls(means[effect], aggregate(residuals, [key], added="sum(residual)"), [key], "inner")
-        fitted = shrunk_mean("carried + added", f"n_{effect}", setting.penalty)
-        updated[effect] = materialize(sums.selectExpr("* EXCEPT (carried, added)", f"{fitted} AS {bias}"))
-        explained = attach(residuals, effect, updated[effect], bias)
-        residuals = explained.selectExpr(*KEYS.values(), f"residual - {bias} AS residual")
-    release(rows, excess, *means.values())
-    return ModelTables(updated["user"], updated["movie"], updated["genres"])
+        others = f"sum(so_far - {sql_double(getattr(setting.weights, effect))} * {effect}_mean)"
+        sums = aggregate(rows, GROUPS[effect], n_ratings="count(*)", rating_sum="sum(rating)", explained=others)
+        added[effect] = materialize(sums)
+        if effect != EFFECTS[-1]:
+            batch = added[effect].selectExpr(key := GROUPS[effect][0], "n_ratings AS n_new", "explained AS newly")
+            left = _unexplained_by_mean(setting, effect, "rating_sum - (n_ratings - n_fitted - n_new) * overall")
+            bias = shrunk_mean(f"{left} - explained - newly", "n_ratings", setting.penalty)
+            totals = batch.join(known[effect], key).withColumn("overall", overall)
+            rows = attach(rows, effect, totals, f"{bias} AS bias")
+            rows = rows.withColumn("so_far", F.col("so_far") + F.col("bias")).drop("bias")
+    return _stacked(added)

@@ -46,14 +46,21 @@ def unusable_events(events: DataFrame) -> DataFrame:
     return invalid_rows(events.where(~_is_usable_event())).distinct()
 
 
-def deciding_events(events: DataFrame) -> DataFrame:
-    """Per user and movie, the usable event that counts; its rating is null if it is a withdrawal."""
-    usable = events.where(_is_usable_event()).withColumn("rating", F.when(~F.col("withdrawn"), F.col("rating")))
-    return newest(usable, PAIR, RATING_VERSION)
-
-
-def superseding(offered: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The offered rows that beat what is stored, with the stored row as ``previous``. Both have unique keys."""
-    previous = stored.select(*keys, F.struct(*version).alias("_stored"), F.struct("*").alias("previous"))
-    paired = offered.join(previous, list(keys), "left")
-    return paired.where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored"))).drop("_stored")
+def usable_events(events: DataFrame) -> DataFrame:
+    """The events that rate or withdraw a known pair. The rating of a withdrawal is null."""
+    return events.where(_is_usable_event()).withColumn("rating", F.when(~F.col("withdrawn"), F.col("rating")))
+
+
+def keep_newer(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], version: Sequence[str], derived: Sequence[str]
+) -> DataFrame:
+    """Per key, the offered row if its ``version`` is greater, and else the stored one. Both have unique keys.
+
+    ``derived`` is SQL for the stored table's further columns, and may refer to the stored row as ``previous``.
+    """
+    held = stored.select(*keys, F.struct(*stored.drop(*keys).columns).alias("previous"))
+    paired = held.join(offered.withColumn("_is_offered", F.lit(True)), list(keys), "full")
+    is_newer = F.struct(*version) > F.struct(*(f"previous.{name}" for name in version))
+    wins = F.isnull("previous") | (F.col("_is_offered") & is_newer)
+    row = F.when(wins, F.struct(*version, *map(F.expr, derived))).otherwise(F.col("previous"))
+    return paired.select(*keys, row.alias("row")).select(*keys, "row.*")

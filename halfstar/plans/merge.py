@@ -1,7 +1,7 @@
 """Keeping the stored ratings and the stored catalog current, delivery by delivery.
 
-A delivery writes only the rows that it changes. Deleted rows stay as markers, so
-that a late, older record cannot bring them back; the ``current_`` readers hide them.
+A delivery is joined to the partitions that it touches, and those are written anew. Deleted rows stay as
+markers, so that a late, older record cannot bring them back; the ``current_`` readers hide them.
 Each delivery has a name, and one that has been applied is skipped.
 """
 
@@ -13,36 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, valid_rows
-from halfstar.operators.joins import materialize_if_large
 from halfstar.operators.versions import (
     MOVIE_VERSION,
     RATING_VERSION,
-    deciding_events,
+    keep_newer,
     latest_ratings,
     newest,
-    superseding,
     unusable_events,
+    usable_events,
 )
 from halfstar.session import concurrently
-from halfstar.sources.scratch import release
+from halfstar.sources.partitioned import PartitionedTable
 from halfstar.sources.store import Commit, Store
 
+_RATINGS = PartitionedTable("ratings", PAIR)
+_UNUSABLE_EVENTS = PartitionedTable("unusable_events", ["event_id"])
+_MOVIES = PartitionedTable("movies", ["movie_id"])
 
-def _start(store: Store, table: str, rows: DataFrame, keys: list[str]) -> None:
-    if table not in store:
+
+def _start(store: Store, table: PartitionedTable, rows: DataFrame) -> None:
+    if table.name not in store:
         with store.commit() as commit:
-            commit.replace(table, rows, keys)
+            table.create(commit, rows)
 
 
-def _merge(
-    commit: Commit, table: str, offered: DataFrame, keys: list[str], version: list[str], *added: str
-) -> DataFrame:
-    """Upsert the offered rows that beat the stored ones. ``added`` columns may refer to the ``previous`` row."""
-    offered = materialize_if_large(offered)
-    winners = superseding(offered, commit.store.read_keys(table, offered.select(*keys)), keys, version)
-    changes = commit.upsert(table, winners.selectExpr(*keys, *version, *added), keys)
-    release(offered)
-    return changes
+def _apply(commit: Commit, table: PartitionedTable, records: DataFrame, version: list[str], *derived: str) -> None:
+    """Put each key's newest record in place of the stored row, if it beats that."""
+    combine = partial(keep_newer, keys=table.keys, version=version, derived=derived)
+    table.merge(commit, newest(records, table.keys, version), combine)
 
 
 def start_ratings(store: Store, ratings: DataFrame) -> None:
@@ -50,26 +48,24 @@ def start_ratings(store: Store, ratings: DataFrame) -> None:
     latest = latest_ratings(valid_rows(ratings)).selectExpr(
         *PAIR, "ts", "bigint(NULL) AS event_id", "rating", "double(NULL) AS previous_rating", "'insert' AS action"
     )
-    _start(store, "ratings", latest, PAIR)
-
-
-def merge_events(commit: Commit, events: DataFrame) -> DataFrame:
-    """Apply feed events within a commit, and return the changes with their ``previous_rating`` and ``action``."""
-    action = "CASE WHEN rating IS NULL THEN 'delete' WHEN previous.rating IS NULL THEN 'insert' ELSE 'update' END"
-    added = ("previous.rating AS previous_rating", f"{action} AS action")
-    changes, _ = concurrently(
-        commit.store.spark,
-        partial(_merge, commit, "ratings", deciding_events(events), PAIR, RATING_VERSION, *added),
-        partial(commit.upsert, "unusable_events", unusable_events(events), ["event_id"]),
-    )
-    return changes
+    _start(store, _RATINGS, latest)
 
 
 def merge_rating_delivery(store: Store, name: str, events: DataFrame) -> None:
-    """Apply new, corrected and withdrawn ratings. Events that cannot be used go to ``unusable_events``."""
-    if not store.is_done(label := f"ratings/{name}"):
-        with store.commit(label) as commit:
-            merge_events(commit, events)
+    """Apply new, corrected and withdrawn ratings, noting each one's ``previous_rating`` and ``action``.
+
+    Events that cannot be used go to ``unusable_events``.
+    """
+    if store.is_done(label := f"ratings/{name}"):
+        return
+    action = "CASE WHEN rating IS NULL THEN 'delete' WHEN previous.rating IS NULL THEN 'insert' ELSE 'update' END"
+    noted = ("previous.rating AS previous_rating", f"{action} AS action")
+    with store.commit(label) as commit:
+        concurrently(
+            store.spark,
+            partial(_apply, commit, _RATINGS, usable_events(events), RATING_VERSION, *noted),
+            partial(_UNUSABLE_EVENTS.merge, commit, unusable_events(events), lambda a, b: a.unionByName(b).distinct()),
+        )
 
 
 def current_ratings(store: Store) -> DataFrame:
@@ -81,15 +77,14 @@ def start_catalog(store: Store, movies: DataFrame) -> None:
     """Write the table ``movies`` from a catalog, unless it exists."""
     unchanged = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id", "false AS removed")
     listed = movies.selectExpr("movie_id", *unchanged, "title", "genres", "genres AS first_genres")
-    _start(store, "movies", listed, ["movie_id"])
+    _start(store, _MOVIES, listed)
 
 
 def merge_movie_delivery(store: Store, name: str, changes: DataFrame) -> None:
     """Apply added, edited and removed movies. Each change gives a movie's whole new state."""
     if not store.is_done(label := f"movies/{name}"):
         with store.commit(label) as commit:
-            offered = newest(changes, ["movie_id"], MOVIE_VERSION)
-            _merge(commit, "movies", offered, ["movie_id"], MOVIE_VERSION, "previous.first_genres")
+            _apply(commit, _MOVIES, changes, MOVIE_VERSION, "previous.first_genres AS first_genres")
 
 
 def current_catalog(store: Store) -> DataFrame:

@@ -11,26 +11,28 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import valid_rows
 from halfstar.operators.entities import ENTITY_KEY, TOTALS, aggregate, entity_totals
 from halfstar.operators.sketches import audience_summaries, merge_audiences
+from halfstar.sources.partitioned import PartitionedTable
 from halfstar.sources.store import Commit, Store
 
+_GROUP_TOTALS = PartitionedTable("group_totals", ENTITY_KEY)
 
-def _add_totals(commit: Commit, totals: DataFrame) -> None:
-    batch = commit.store.properties.get("last_batch", 0) + 1
-    marked = totals.selectExpr(*ENTITY_KEY, *TOTALS, "n_ratings AS n_added", f"{batch} AS batch")
-    commit.accumulate("group_totals", marked, ENTITY_KEY, TOTALS)
-    commit.properties["last_batch"] = batch
+
+def _summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+    both, sums = stored.unionByName(added), {total: f"sum({total})" for total in TOTALS}
+    return aggregate(both, ENTITY_KEY, **sums, n_added="max_by(n_added, batch)", batch="max(batch)")
 
 
-def add_group_totals(commit: Commit, ratings: DataFrame, movies: DataFrame) -> None:
-    """Add valid ratings to the table ``group_totals`` within a commit. Only the groups they touch are written."""
-    _add_totals(commit, entity_totals(ratings, movies))
+def _add_totals(commit: Commit, totals: DataFrame) -> None:
+    batch = commit.properties["last_batch"] = commit.store.properties.get("last_batch", 0) + 1
+    marked = totals.selectExpr(*ENTITY_KEY, *TOTALS, "n_ratings AS n_added", f"{batch} AS batch")
+    _GROUP_TOTALS.merge(commit, marked, _summed)
 
 
 def add_to_group_means(store: Store, name: str, ratings: DataFrame, movies: DataFrame) -> None:
     """Fold a batch's valid ratings into the means of their users, movies and genres strings."""
     if not store.is_done(label := f"group_totals/{name}"):
         with store.commit(label) as commit:
-            add_group_totals(commit, valid_rows(ratings), movies)
+            _add_totals(commit, entity_totals(valid_rows(ratings), movies))
 
 
 def regroup_movies(store: Store, name: str, before: DataFrame, after: DataFrame) -> None:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.blend import BlendModel
-from halfstar.plans.summaries import group_means
 from halfstar.queries.inputs import saved_default_model
 from halfstar.queries.sql import (
     DEFAULT_FIT,
@@ -74,7 +72,7 @@ def stream_group_means(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of the live ratings of every user, movie and genres string."""
     output = scratch_folder(spark, "means")
     statistics.average_groups(_feed(spark, folder), read_table(spark, folder, "movies"), output).awaitTermination()
-    return group_means(Store(spark, output)).drop("n_added")
+    return statistics.live_group_means(Store(spark, output))
 
 
 STREAM_GROUP_MEANS_SQL = f"WITH {LIVE} {per_entity('live', 'count(*) AS n_ratings, avg(rating) AS mean_rating')}"
@@ -125,6 +123,6 @@ FROM scored WHERE {PLAUSIBLE_TIME} GROUP BY 1
 
 def stream_update_model(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model after the live ratings have been folded in, with the users and movies that they brought."""
-    model_folder = saved_default_model(spark, folder)
-    scoring.refresh_model(_feed(spark, folder), read_table(spark, folder, "movies"), model_folder).awaitTermination()
-    return BlendModel.load(spark, model_folder).entities()
+    movies, output = read_table(spark, folder, "movies"), scratch_folder(spark, "refreshed")
+    scoring.refresh_model(_feed(spark, folder), movies, saved_default_model(spark, folder), output).awaitTermination()
+    return scoring.refreshed_model(Store(spark, output)).entities()

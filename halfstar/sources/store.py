@@ -1,13 +1,8 @@
 """A job's output folder: Parquet tables that change together or not at all.
 
-Every write goes to a new subfolder, and a small JSON file in ``_commits`` then
-makes a group of writes visible. Nothing is overwritten or removed, so a job that
-stops halfway leaves the previous tables readable, and a labelled piece of work
-(a stage, a delivery, a micro-batch) can tell that it has been done before.
-A folder takes one writer at a time.
-
-A table with keys is written in the order of their hash, in small Parquet pages. Looking
-up a small batch's keys then reads a page for each, however large the table has grown.
+Every write goes to a new subfolder, and a small JSON marker in ``_commits`` then publishes a group of
+writes. Nothing is overwritten or removed, so a job that stops halfway leaves the previous tables readable,
+and a labelled piece of work can tell that it has been done before. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,44 +10,18 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from itertools import chain
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import join_matching_nulls, materialize_if_large
 from halfstar.session import concurrently
 from halfstar.sources.files import SharedPath
-from halfstar.sources.scratch import release
 
-# An upsert writes only the changed rows. After this many, they are merged into one.
-MAX_PENDING_UPSERTS = 16
-# The table is written whole again only once the changes have reached this share of its size.
-REWRITE_SHARE = 0.25
-# Every so many commits restate all earlier ones, so that opening a folder reads no more files than this.
-COMMITS_PER_SNAPSHOT = 16
-# More keys than this make too long a filter, and are looked up by a scan.
-MAX_PROBED_KEYS = 1_000
-# By default, Spark hands Parquet a list of up to this length as separate equalities.
-_PUSHED_LIST = 10
-_KEY_HASH = "_key_hash"
-_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
-
-
-@dataclass(frozen=True)
-class _Write:
-    """Rows in a subfolder. With ``keys`` they supersede earlier rows. Only ``n_kept`` earlier writes stay, if set."""
-
-    table: str
-    subfolder: str
-    schema: dict
-    keys: list[str]
-    n_kept: int | None
+_WHOLE = "whole"
 
 
 class Store:
@@ -61,171 +30,116 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.properties: dict = {}
-        self._labels: set[str | None] = set()
-        self._writes: dict[str, list[_Write]] = {}
         self._publishing = threading.Lock()
         self._n_commits = SharedPath(spark, f"{self.folder}/_commits").count("*.json")
-        entries: list[dict] = []
-        while len(entries) < self._n_commits and not (entries and entries[-1]["is_snapshot"]):
-            entries.append(json.loads(self._commit_file(self._n_commits - 1 - len(entries)).read_text()))
-        for entry in reversed(entries):
-            self._apply(entry)
+        latest = json.loads(self._marker(self._n_commits - 1).read_text()) if self._n_commits else {}
+        self.properties: dict = latest.get("properties", {})
+        # Per table: its schema, the subfolder of each partition, and since which commit rows have been appended.
+        self._tables: dict[str, dict] = latest["tables"] if latest else {}
 
     def __contains__(self, table: str) -> bool:
-        return table in self._writes
+        return table in self._tables
 
     def is_done(self, label: str) -> bool:
         """Whether a commit with this label has been made."""
-        return label in self._labels
+        return self._n_commits > 0 and not self._markers().where(F.col("label") == label).isEmpty()
 
     def locations(self) -> dict[str, list[str]]:
         """The subfolders in use, by table. Any other subfolder of a table is superseded or unfinished."""
-        return {table: [self._location(write) for write in writes] for table, writes in self._writes.items()}
+        return {table: [f"{self.folder}/{name}" for name in self._subfolders(table)] for table in self._tables}
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions."""
         if table not in self:
-            raise KeyError(f"{self.folder} has no table {table!r}; it has {sorted(self._writes)}")
-        return self._resolve(self._writes[table])
-
-    def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
-        """The current rows of a table with keys for the given ones, without resolving the other rows."""
-        writes, names = self._writes[table], keys.columns
-        if any(write.keys != names for write in writes):
-            raise ValueError(f"table {table!r} of {self.folder} was not written with the keys {names}")
-        versions = self._versions(writes, with_hash=True)
-        hashes = keys.select(F.xxhash64(*(F.col(name).cast(versions.schema[name].dataType) for name in names)))
-        if len(probed := hashes.take(MAX_PROBED_KEYS + 1)) <= MAX_PROBED_KEYS:
-            versions = versions.where(_has_hash(sorted({value for (value,) in probed})))
-        versions = join_matching_nulls(versions.drop(_KEY_HASH), keys, names, "left_semi")
-        return _newest(versions, names) if len(writes) > 1 else versions.drop("_version")
-
-    def order_by_keys(self, keys: Mapping[str, Sequence[str]]) -> None:
-        """Prepare tables that were written without keys for :meth:`read_keys`, by writing them once more."""
-        if unordered := [table for table in keys if not self._writes[table][0].keys]:
-            with self.commit() as commit:
-                concurrently(self.spark, *(partial(commit.replace, t, self.read(t), keys[t]) for t in unordered))
+            raise KeyError(f"{self.folder} has no table {table!r}; it has {sorted(self._tables)}")
+        stored = self._tables[table]["partitions"]
+        wanted = self._subfolders(table) if partitions is None else filter(None, map(stored.get, map(str, partitions)))
+        return self._scan(StructType.fromJson(self._tables[table]["schema"]), *wanted)
 
     @contextmanager
     def commit(self, label: str | None = None) -> Iterator[Commit]:
         """Collect writes, and publish them together if the block ends without an error."""
         pending = Commit(self)
         yield pending
-        labels, properties, writes = [label], pending.properties, pending.writes
         with self._publishing:
-            if is_snapshot := self._n_commits % COMMITS_PER_SNAPSHOT == 0:
-                labels, properties = [*self._labels, label], self.properties | properties
-                writes = [*chain.from_iterable(self._writes.values()), *writes]
-            entry = {"is_snapshot": is_snapshot, "labels": labels, "properties": properties}
-            entry["writes"] = [asdict(write) for write in writes]
-            self._commit_file(self._n_commits).create(json.dumps(entry))
-            self._apply(entry)
+            state = {"tables": self._tables | pending.tables, "properties": self.properties | pending.properties}
+            marker = {"number": self._n_commits, "label": label, "appended": pending.appended}
+            self._marker(self._n_commits).create(json.dumps(marker | state))
+            self._tables, self.properties = state.values()
             self._n_commits += 1
 
-    def _commit_file(self, number: int) -> SharedPath:
+    def _marker(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_commits/{number:010d}.json")
 
-    def _apply(self, entry: dict) -> None:
-        self._labels.update(entry["labels"])
-        self.properties.update(entry["properties"])
-        tables = {} if entry["is_snapshot"] else dict(self._writes)
-        for write in (_Write(**fields) for fields in entry["writes"]):
-            tables[write.table] = [*tables.get(write.table, [])[: write.n_kept], write]
-        self._writes = tables
-
-    def _location(self, write: _Write) -> str:
-        return f"{self.folder}/{write.subfolder}"
-
-    def _n_bytes(self, *writes: _Write) -> int:
-        return sum(SharedPath(self.spark, self._location(write)).n_bytes() for write in writes)
+    def _markers(self) -> DataFrame:
+        reader = self.spark.read.schema("number bigint, label string, appended map<string, string>")
+        return reader.json(f"{self.folder}/_commits/*.json", mode="FAILFAST").where(f"number < {self._n_commits}")
 
-    def _scan(self, *writes: _Write, with_hash: bool = False) -> DataFrame:
-        schema = StructType.fromJson(writes[-1].schema)
-        reader = self.spark.read.schema(schema.add(_KEY_HASH, "long") if with_hash else schema)
-        return reader.parquet(*(self._location(write) for write in writes))
+    def _subfolders(self, table: str) -> list[str]:
+        entry = self._tables[table]
+        if "since" not in entry:
+            return list(entry["partitions"].values())
+        appended = self._markers().where(f"number >= {entry['since']}").select(F.col("appended")[table]).dropna()
+        return [*entry["partitions"].values(), *sorted(name for (name,) in appended.collect())]
 
-    def _versions(self, writes: Sequence[_Write], with_hash: bool = False) -> DataFrame:
-        scans = (self._scan(write, with_hash=with_hash) for write in writes)
-        return reduce(DataFrame.unionByName, (scan.withColumn("_version", F.lit(i)) for i, scan in enumerate(scans)))
-
-    def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
-        base, *changes = writes
-        if not changes or not changes[-1].keys:
-            return self._scan(*writes)
-        keys = changes[-1].keys
-        untouched = join_matching_nulls(self._scan(base), self._scan(*changes).select(*keys), keys, "left_anti")
-        changed = self._scan(*changes) if len(changes) == 1 else _newest(self._versions(changes), keys)
-        return untouched.unionByName(changed)
+    def _scan(self, schema: StructType, *subfolders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in subfolders))
 
 
 class Commit:
-    """Writes that become visible together. Each method returns the rows it wrote, read back."""
+    """Writes that become visible together, at most one to each table."""
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        self.writes: list[_Write] = []
+        self.tables: dict[str, dict] = {}
+        self.appended: dict[str, str] = {}
         self.properties: dict = {}
 
-    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. Name its ``keys`` if it is to be upserted or read by them."""
-        return self._write(table, rows, keys, n_kept=0)
-
-    def replace_by(self, column: str, tables: Sequence[str], rows: DataFrame) -> list[DataFrame]:
-        """Replace several tables in one pass over ``rows``, whose ``column`` names the table that each goes to."""
-        folder, schema = self.new_subfolder("-".join(tables)), rows.drop(column).schema.jsonValue()
-        rows.write.partitionBy(column).parquet(f"{self.store.folder}/{folder}")
-        writes = [_Write(table, f"{folder}/{column}={table}", schema, [], 0) for table in tables]
-        for write in writes:
-            SharedPath(self.store.spark, self.store._location(write)).make_folder()
-        self.writes += writes
-        return [self.store._scan(write) for write in writes]
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back."""
+        subfolder = self._write(table, rows)
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "partitions": {_WHOLE: subfolder}}
+        return self.store._scan(rows.schema, subfolder)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables, writing them side by side."""
         return concurrently(self.store.spark, *(partial(self.replace, *table) for table in tables.items()))
 
+    def replace_by(self, column: str, tables: Sequence[str], rows: DataFrame) -> list[DataFrame]:
+        """Replace several tables in one pass over ``rows``, whose ``column`` names the table that each goes to."""
+        written, schema = self._write_partitions("-".join(tables), rows, column, tables), rows.drop(column).schema
+        for table, subfolder in written.items():
+            self.tables[table] = {"schema": schema.jsonValue(), "partitions": {_WHOLE: subfolder}}
+        return [self.store._scan(schema, subfolder) for subfolder in written.values()]
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable) -> None:
+        """Make ``rows`` the partitions that these ``values`` of their ``column`` name. The other partitions stay."""
+        kept = self.store._tables.get(table, {}).get("partitions", {})
+        written = self._write_partitions(table, rows, column, values)
+        self.tables[table] = {"schema": rows.drop(column).schema.jsonValue(), "partitions": kept | written}
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(table, rows)
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys. Null keys match."""
-        written = self._write(table, rows, keys)
-        base, *changes = self.store._writes.get(table, []) + [write for write in self.writes if write.table == table]
-        if len(changes) >= MAX_PENDING_UPSERTS:
-            if self.store._n_bytes(*changes) >= REWRITE_SHARE * self.store._n_bytes(base):
-                self.replace(table, self.store._resolve([base, *changes]), keys)
-            else:
-                self._write(table, _newest(self.store._versions(changes), keys), keys, n_kept=1)
-        return written
-
-    def accumulate(self, table: str, increments: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """Upsert ``increments``, one per key, adding the stored values of the columns ``sums`` to them."""
-        if table not in self.store:
-            return self.upsert(table, increments, keys)
-        added = materialize_if_large(increments)
-        stored = self.store.read_keys(table, added.select(*keys)).select(*keys, F.struct(*sums).alias("_stored"))
-        totals = {name: F.expr(f"{name} + zeroifnull(_stored.{name})") for name in sums}
-        updated = join_matching_nulls(added, stored, keys, "left").withColumns(totals).drop("_stored")
-        written = self.upsert(table, updated, keys)
-        if added is not increments:
-            release(added)
-        return written
+        """Add ``rows`` to the table, and return them as read back."""
+        self.appended[table] = self._write(table, rows)
+        new = {"schema": rows.schema.jsonValue(), "partitions": {}, "since": self.store._n_commits}
+        self.tables[table] = new | self.store._tables.get(table, {})
+        return self.store._scan(rows.schema, self.appended[table])
 
     def new_subfolder(self, name: str) -> str:
         """An unused path, relative to the store's folder, for this commit's version of ``name``."""
         return f"{name}/{self.store._n_commits:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: str, rows: DataFrame, keys: Sequence[str] = (), n_kept: int | None = None) -> DataFrame:
-        write = _Write(table, self.new_subfolder(table), rows.schema.jsonValue(), list(keys), n_kept)
-        if keys:
-            ordered = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).orderBy(_KEY_HASH)
-            ordered.write.options(**_SMALL_PAGES).parquet(self.store._location(write))
-        else:
-            rows.write.parquet(self.store._location(write))
-        self.writes.append(write)
-        return self.store._scan(write)
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        subfolder = self.new_subfolder(name)
+        rows.write.parquet(f"{self.store.folder}/{subfolder}", partitionBy=partition_by)
+        return subfolder
+
+    def _write_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable) -> dict[str, str]:
+        parent = self._write(name, rows, column)
+        subfolders = {str(value): f"{parent}/{column}={value}" for value in values}
+        for subfolder in subfolders.values():
+            SharedPath(self.store.spark, f"{self.store.folder}/{subfolder}").make_folder()
+        return subfolders
 
 
 def publish(folder: str, **tables: DataFrame) -> Store:
@@ -234,19 +148,3 @@ def publish(folder: str, **tables: DataFrame) -> Store:
     with store.commit() as commit:
         commit.replace_all(**tables)
     return store
-
-
-def _has_hash(values: Sequence[int]) -> str:
-    """A SQL filter for these key hashes. Spark tests the whole list quickly; Parquet skips pages by short ones."""
-
-    def among(some: Sequence[int]) -> str:
-        return f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in some)})"
-
-    short_lists = (among(values[i : i + _PUSHED_LIST]) for i in range(0, len(values), _PUSHED_LIST))
-    return f"{among(values)} AND ({' OR '.join(short_lists)})" if values else "false"
-
-
-def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest write. A key has at most one row per pending upsert."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
-    return versions.withColumn("_age", age).where("_age = 1").drop("_age", "_version")

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.versions import rating_events
+from halfstar.session import session_defaults
 from halfstar.sources.files import SharedPath
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Commit, Store
 
+# The property of an output folder that holds the number of the last micro-batch.
+LAST_BATCH = "last_micro_batch"
 _CHECKPOINT = "_checkpoint"
 # State grows with the events, so unless the session says otherwise it is kept off the JVM heap.
 _STATE_DEFAULTS = {
@@ -21,6 +24,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # That check guards chained stateful steps against a watermark dropping rows. These jobs have no watermark.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -47,14 +52,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, options: S
     """Start a query whose checkpoint lies in its output folder, so that the two cannot drift apart."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     # A query copies the session's settings when it starts, after which they are put back.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
+    with session_defaults(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output}/{_CHECKPOINT}").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def commit_each_batch(
@@ -66,14 +65,15 @@ def commit_each_batch(
 ) -> StreamingQuery:
     """Call ``write`` with every micro-batch, inside one commit. A batch that Spark repeats is committed once."""
     # Without its checkpoint Spark would number batches from 0 again, and they would pass for done.
-    if store.is_done("batch/0") and not SharedPath(store.spark, f"{store.folder}/{_CHECKPOINT}").names():
+    if LAST_BATCH in store.properties and not SharedPath(store.spark, f"{store.folder}/{_CHECKPOINT}").names():
         raise RuntimeError(f"{store.folder} holds streamed tables but no checkpoint; use a new output folder")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch must be computed, exactly once, for Spark to advance its state.
         rows = materialize(batch, store.spark)
-        if not store.is_done(label := f"batch/{batch_id}"):
-            with store.commit(label) as commit:
+        if batch_id > store.properties.get(LAST_BATCH, -1):
+            with store.commit() as commit:
+                commit.properties[LAST_BATCH] = batch_id
                 write(commit, rows)
         release(rows)
 

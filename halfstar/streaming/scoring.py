@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.functions.ratings import PAIR
 from halfstar.models.blend import BlendModel
-from halfstar.models.online import fold_in, prepare
-from halfstar.operators.entities import aggregate
-from halfstar.session import concurrently
-from halfstar.sources.scratch import release
+from halfstar.models.online import SUMS, added_totals, model_from_totals, model_totals
+from halfstar.operators.entities import add_up, aggregate
+from halfstar.sources.scratch import materialize_result, release
 from halfstar.sources.store import Commit, Store
 from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch, live_ratings
 from halfstar.streaming.statistics import dated_ratings
@@ -41,8 +42,11 @@ def watch_errors(feed: DataFrame, model_folder: str, output: str, options: Strea
     }
 
     def write(commit: Commit, ratings: DataFrame) -> None:
-        added = aggregate(model.predict(ratings), ["rating_date"], **sums)
-        commit.accumulate("error_totals", added, ["rating_date"], list(sums))
+        # With one row per date the table stays small, so each batch writes all of it.
+        totals = aggregate(model.predict(ratings), ["rating_date"], **sums)
+        if "error_totals" in store:
+            totals = add_up(totals.unionByName(store.read("error_totals")), ["rating_date"], list(sums))
+        commit.replace("error_totals", totals)
 
     return commit_each_batch(dated_ratings(feed), store, write, options)
 
@@ -53,22 +57,49 @@ def daily_errors(store: Store) -> DataFrame:
     return store.read("error_totals").selectExpr("rating_date", "n_tested", "n_unseen", rmse)
 
 
+def _touched_totals(feed: DataFrame, store: Store) -> DataFrame:
+    """Per micro-batch: each new rating as an ``event``, and the totals so far of its ``user`` and its ``movie``.
+
+    The fitted totals are streamed in once, ahead of the feed. From then on Spark's state supplies those of
+    the users and movies that a batch touches, and the others are not read.
+    """
+    reader = store.spark.readStream.schema(store.read("fitted").schema)
+    fitted = reader.parquet(*store.locations()["fitted"]).selectExpr("*", "n_ratings AS n_fitted")
+    keys = "'user', user_id, NULL, NULL, 'movie', NULL, movie_id, NULL, 'event', user_id, movie_id, event_id"
+    counts = ("1L AS n_ratings", "rating AS rating_sum", "0L AS n_fitted", "0D AS explained")
+    live = live_ratings(feed).selectExpr(f"stack(3, {keys}) AS (entity, user_id, movie_id, event_id)", *counts)
+    both = live.unionByName(fitted, allowMissingColumns=True)
+    return add_up(both, ["entity", *PAIR, "event_id"], [*SUMS, "n_fitted"])
+
+
 def refresh_model(
-    feed: DataFrame, movies: DataFrame, model_folder: str, options: StreamOptions = CATCH_UP
+    feed: DataFrame, movies: DataFrame, model_folder: str, output: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Fold live ratings into the model saved in a folder, so that new users and movies can be scored.
+    """Fold live ratings into a copy of a saved model, so that new users and movies can be scored.
 
-    ``BlendModel.load`` gives the model as of the last batch. Withdrawals wait for the next full fit.
+    Each batch appends its totals to the table ``added``; see :func:`refreshed_model`. Withdrawals wait for the
+    next full fit, which takes a new output folder.
     """
-
-    def write(commit: Commit, ratings: DataFrame) -> None:
-        changed = fold_in(commit.store, ratings, movies)
-        concurrently(
-            commit.store.spark,
-            partial(commit.upsert, "users", changed.users, ["user_id"]),
-            partial(commit.upsert, "movies", changed.movies, ["movie_id"]),
-            partial(commit.upsert, "genres", changed.genres, ["genres"]),
-        )
-        release(changed.users, changed.movies, changed.genres)
-
-    return commit_each_batch(live_ratings(feed), prepare(Store(feed.sparkSession, model_folder)), write, options)
+    store = Store(feed.sparkSession, output)
+    if "fitted" not in store:
+        model = BlendModel.load(store.spark, model_folder)
+        totals, is_genres = model_totals(model), "entity = 'genres'"
+        with store.commit() as commit:
+            commit.replace_all(fitted=totals.where(f"NOT {is_genres}"), fitted_genres=totals.where(is_genres))
+            commit.properties["setting"] = asdict(model.setting)
+    genres, setting = store.read("fitted_genres"), BlendModel.saved_setting(store)
+
+    def write(commit: Commit, touched: DataFrame) -> None:
+        ratings = touched.where("entity = 'event'").selectExpr(*PAIR, "rating_sum AS rating")
+        added = materialize_result(partial(added_totals, ratings, movies, touched, genres, setting))
+        commit.append("added", added)
+        release(added)
+
+    return commit_each_batch(_touched_totals(feed, store), store, write, options, "update")
+
+
+def refreshed_model(store: Store) -> BlendModel:
+    """The model as of the last batch of :func:`refresh_model`. Save it to serve it from plain tables."""
+    fitted = store.read("fitted").unionByName(store.read("fitted_genres"))
+    added = store.read("added") if "added" in store else fitted.limit(0)
+    return model_from_totals(fitted, added, BlendModel.saved_setting(store))

@@ -1,19 +1,33 @@
-"""Live counts, top lists and means. A late event counts on its own date."""
+"""Live counts, top lists and means, kept in Spark's streaming state. A late event counts on its own date."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from halfstar.functions.ratings import has_plausible_time, rating_date
-from halfstar.operators.entities import TOTALS, aggregate
+from halfstar.functions.ratings import PAIR, has_plausible_time, rating_date
+from halfstar.operators.entities import ENTITY_KEY, TOTALS, add_up, aggregate
 from halfstar.operators.ranking import top_with_ties_per_group
-from halfstar.plans.merge import merge_events, start_ratings
-from halfstar.plans.summaries import add_group_totals
+from halfstar.operators.versions import usable_events
 from halfstar.sources.store import Commit, Store
-from halfstar.sources.tables import RATING_SCHEMA, small_table
+from halfstar.streaming.changes import ChangeTable
 from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch, live_ratings
 
+DAILY_COUNTS = ChangeTable("daily_counts", ["rating_date", "rating"])
+GROUP_TOTALS = ChangeTable("group_totals", ENTITY_KEY)
+MOVIE_TOTALS = ChangeTable("movie_totals", ["movie_id"])
+
+_TOTALS_FIELDS = "n_ratings bigint, rating_sum double"
+_MEAN = "try_divide(rating_sum, n_ratings) AS mean_rating"
+# What decides between two events of a pair, in order and without nulls. A withdrawal has the rating 0.
+_VERSION = ["has_time", "time", "event_id", "stars"]
+_VERSION_FIELDS = "has_time boolean, time bigint, event_id bigint, stars double"
+
 
 def dated_ratings(feed: DataFrame) -> DataFrame:
     """Live ratings with a plausible time, with their UTC ``rating_date``."""
@@ -22,19 +36,13 @@ def dated_ratings(feed: DataFrame) -> DataFrame:
 
 def count_daily_ratings(feed: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep the table ``daily_counts`` of ratings per date and value; see :func:`daily_distribution`."""
-    keys = ["rating_date", "rating"]
-    counts = aggregate(dated_ratings(feed), keys, n_ratings="count(*)")
-
-    def write(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert("daily_counts", changed, keys)
-
-    return commit_each_batch(counts, Store(feed.sparkSession, output), write, options, "update")
+    return DAILY_COUNTS.follow(aggregate(dated_ratings(feed), DAILY_COUNTS.keys, n_ratings="count(*)"), output, options)
 
 
 def daily_distribution(store: Store) -> DataFrame:
     """Per date and rating value, ``n_ratings`` and its ``share`` of that date."""
     share = "n_ratings / sum(n_ratings) OVER (PARTITION BY rating_date) AS share"
-    return store.read("daily_counts").selectExpr("*", share)
+    return DAILY_COUNTS.read(store).selectExpr("*", share)
 
 
 def rank_recent_movies(
@@ -56,40 +64,64 @@ def rank_recent_movies(
     return commit_each_batch(counts, Store(feed.sparkSession, output), write, options, "update")
 
 
+def _partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ratings in map(pa.table, batches):
+        for kind in ("user", "movie"):
+            sums = ratings.group_by(f"{kind}_id", use_threads=False).aggregate([("rating", "count"), ("rating", "sum")])
+            named = sums.select([f"{kind}_id", "rating_count", "rating_sum"]).rename_columns(["id", *TOTALS])
+            yield from named.append_column("kind", pa.repeat(kind, len(sums))).to_batches()
+
+
 def average_groups(
     feed: DataFrame, movies: DataFrame, output: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the means of all live ratings per user, movie and genres string; see ``plans.summaries.group_means``."""
+    """Keep the means of all live ratings per user, movie and genres string; see :func:`live_group_means`."""
+    # A stream has only one aggregation. Tasks add up their own rows first, so that no movie crowds the catalog join.
+    partial = live_ratings(feed).mapInArrow(_partial_totals, f"id bigint, {_TOTALS_FIELDS}, kind string")
+    listed = partial.join(movies.selectExpr("movie_id AS id", "genres AS listed"), "id", "left")
+    counted = listed.selectExpr("*", "explode(if(kind = 'movie', array(kind, 'genres'), array(kind))) AS entity")
+    keyed = counted.selectExpr("*", "if(entity = kind, id, NULL) entity_id", "if(entity = kind, NULL, listed) genres")
+    return GROUP_TOTALS.follow(add_up(keyed, ENTITY_KEY, TOTALS), output, options)
+
+
+def live_group_means(store: Store) -> DataFrame:
+    """Every user's, movie's and genres string's ``n_ratings`` and ``mean_rating``."""
+    return GROUP_TOTALS.read(store).selectExpr(*ENTITY_KEY, "n_ratings", _MEAN)
+
 
-    def write(commit: Commit, ratings: DataFrame) -> None:
-        add_group_totals(commit, ratings, movies)
+def _newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pair's newest event among a task's rows, so that a flood of events for one pair is not shuffled."""
+    for events in map(pa.table, batches):
+        pairs = events.sort_by([(name, "ascending") for name in _VERSION]).group_by(PAIR, use_threads=False)
+        last = pairs.aggregate([(name, "last") for name in _VERSION])
+        yield from last.rename_columns({f"{name}_last": name for name in _VERSION}).select(PAIR + _VERSION).to_batches()
 
-    return commit_each_batch(live_ratings(feed), Store(feed.sparkSession, output), write, options)
+
+def _supersede(pair: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a pair's deciding event as its state. If that changes, give the difference to its movie's totals."""
+    offered = max(event for frame in events for event in zip(*(frame[name].tolist() for name in _VERSION)))
+    if not state.exists or offered > state.get:
+        before, after = state.get[-1] if state.exists else 0.0, offered[-1]
+        state.update(offered)
+        difference = {"n_ratings": [bool(after) - bool(before)], "rating_sum": [after - before]}
+        yield pd.DataFrame({"movie_id": [pair[1]]} | difference)
 
 
 def average_current_ratings(feed: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep each movie's mean over its users' current ratings; see :func:`current_movie_means`.
 
-    The feed is merged into a table of current ratings, and each change takes the pair's
-    previous rating out of the movie's totals. A redelivered event changes nothing there,
-    so this job needs no memory of event ids.
+    A correction or withdrawal takes the pair's previous rating out of the movie's totals. A redelivered
+    event changes nothing there, so this job needs no memory of event ids.
     """
-    store = Store(feed.sparkSession, output)
-    start_ratings(store, small_table(store.spark, [], RATING_SCHEMA))
-
-    def write(commit: Commit, events: DataFrame) -> None:
-        differences = aggregate(
-            merge_events(commit, events),
-            ["movie_id"],
-            n_ratings="count(rating) - count(previous_rating)",
-            rating_sum="sum(zeroifnull(rating) - zeroifnull(previous_rating))",
-        )
-        commit.accumulate("movie_totals", differences, ["movie_id"], TOTALS)
-
-    return commit_each_batch(feed, store, write, options)
+    version = ("ts IS NOT NULL AS has_time", "zeroifnull(ts) AS time", "event_id", "zeroifnull(rating) AS stars")
+    events = usable_events(feed).selectExpr(*PAIR, *version)
+    pairs = events.mapInArrow(_newest_in_batches, events.schema).groupBy(*PAIR)
+    differences = pairs.applyInPandasWithState(
+        _supersede, f"movie_id bigint, {_TOTALS_FIELDS}", _VERSION_FIELDS, "append", GroupStateTimeout.NoTimeout
+    )
+    return MOVIE_TOTALS.follow(add_up(differences, ["movie_id"], TOTALS), output, options)
 
 
 def current_movie_means(store: Store) -> DataFrame:
     """Per movie, ``n_ratings`` that stand and their ``mean_rating``, which is null once all are withdrawn."""
-    mean = "try_divide(rating_sum, n_ratings) AS mean_rating"
-    return store.read("movie_totals").selectExpr("movie_id", "n_ratings", mean)
+    return MOVIE_TOTALS.read(store).selectExpr("movie_id", "n_ratings", _MEAN)

@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pyarrow.dataset as ds
 import pytest
 
+from halfstar.operators.entities import add_up
 from halfstar.queries import learners, selection
 from halfstar.sources import scratch
-from halfstar.sources import store as store_module
+from halfstar.sources.partitioned import PartitionedTable
 from halfstar.sources.scratch import materialize, release, scratch_folder
 from halfstar.sources.store import Store, publish
 from halfstar.sources.tables import small_table
@@ -50,56 +51,41 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert_rows(Store(spark, tmp_path).read("a"), [("x", 1)])
 
 
-@pytest.mark.parametrize(("rewrite_share", "n_subfolders"), [(0, 2), (100, 3)], ids=["whole table", "changes only"])
-def test_totals_accumulate_across_a_compaction(spark, tmp_path, monkeypatch, rewrite_share, n_subfolders):
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
-    monkeypatch.setattr(store_module, "COMMITS_PER_SNAPSHOT", 2)
+def summed(stored, added):
+    return add_up(stored.union(added), ["k"], ["n"])
+
+
+def test_totals_accumulate_over_merges(spark, tmp_path):
     expected = {None: 0}
     for number in range(1, 6):
         with Store(spark, tmp_path).commit() as commit:
-            commit.accumulate("t", table(spark, (None, number), (f"k{number % 3}", 1)), ["k"], ["n"])
+            PartitionedTable("t", ["k"]).merge(commit, table(spark, (None, number), (f"k{number % 3}", 1)), summed)
         expected[None] += number
         expected[f"k{number % 3}"] = expected.get(f"k{number % 3}", 0) + 1
-        store = Store(spark, tmp_path)
-        assert_rows(store.read("t"), expected.items())
-    assert len(store.locations()["t"]) == n_subfolders
-
-
-def rows_scanned(rows) -> int:
-    """How many rows the file scans hand on while the table is computed."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(i) for i in range(leaves.size()) if "parquet" in leaves.apply(i).nodeName())
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
-def test_a_few_keys_cost_no_more_after_a_tenfold_history(spark, tmp_path):
-    scanned = []
-    for n_rows in (40_000, 400_000):
-        store = Store(spark, tmp_path / str(n_rows))
-        with store.commit() as commit:
-            commit.replace("t", spark.range(n_rows).selectExpr("id AS k", "-id AS n"), ["k"])
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            found = store.read_keys("t", spark.range(-1, 9).selectExpr("int(id * 1000) AS k"))
-            scanned.append(rows_scanned(found))
-        assert_rows(found, [(k, -k) for k in range(0, 9_000, 1_000)])
-    assert 0 < scanned[1] <= 1.5 * scanned[0] <= 10_000
-    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
-        for n_keys in (store_module.MAX_PROBED_KEYS, store_module.MAX_PROBED_KEYS + 1):
-            assert store.read_keys("t", spark.range(n_keys).toDF("k")).count() == n_keys
-
-
-def test_opening_a_folder_reads_only_the_commits_since_the_last_snapshot(spark, tmp_path):
-    store = publish(tmp_path, a=table(spark, ("x", 1)))
-    for number in range(20):
+        assert_rows(Store(spark, tmp_path).read("t"), expected.items())
+
+
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    store, totals = Store(spark, tmp_path), PartitionedTable("t", ["k"])
+    with store.commit() as commit:
+        totals.create(commit, spark.range(1_000).selectExpr("id AS k", "1L AS n"))
+    before = set(store.read("t").inputFiles())
+    with store.commit() as commit:
+        totals.merge(commit, spark.range(1).selectExpr("int(7) AS k", "1L AS n"), summed)
+    assert len(before) == 8 and len(set(store.read("t").inputFiles()) - before) == 1
+    assert_rows(store.read("t"), [(k, 1 + (k == 7)) for k in range(1_000)])
+
+
+def test_markers_do_not_grow_with_the_commits_before(spark, tmp_path):
+    store = publish(tmp_path, a=table(spark, ("x", -1)))
+    for number in range(4):
+        earlier = Store(spark, tmp_path)
         with store.commit(f"step {number}") as commit:
-            commit.properties[f"p{number}"] = number
-    # Deliberately corrupted for the test, which would show if it were read.
-    (tmp_path / "_commits" / f"{3:010d}.json").write_text("not JSON")
-    reopened = Store(spark, tmp_path)
-    assert all(reopened.is_done(f"step {number}") for number in range(20))
-    assert (reopened.properties, reopened.locations()) == (store.properties, store.locations())
+            commit.append("a", table(spark, ("x", number)))
+    assert len({marker.stat().st_size for marker in sorted((tmp_path / "_commits").glob("*.json"))[1:]}) == 1
+    assert [earlier.is_done(f"step {number}") for number in (0, 3)] == [True, False]
+    assert_rows(earlier.read("a"), [("x", n) for n in range(-1, 3)])
+    assert_rows(publish(tmp_path, a=table(spark, ("y", 0))).read("a"), [("y", 0)])
 
 
 def test_an_unknown_table_is_named(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,10 +14,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar import cli
-from halfstar.models.blend import BlendModel
-from halfstar.plans.summaries import group_means
 from halfstar.queries import live
 from halfstar.queries.inputs import probe_rows, saved_default_model
+from halfstar.queries.sql import LIVE, TRAIN, per_entity
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, stream_folder, stream_table
 from halfstar.streaming import ingest, runner, scoring, statistics
@@ -41,14 +41,30 @@ def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+@contextmanager
+def unreadable(output: Path, *tables: str):
+    """Deliberately corrupt the files of some stored tables for the length of a block."""
+    contents = {file: file.read_bytes() for table in tables for file in (output / table).rglob("*.parquet")}
+    assert bool(contents) == bool(tables)
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @pytest.fixture
 def interrupted(spark, tmp_path, monkeypatch):
-    """Run a job on shuffled input, stopping it after its first commit but before Spark has noted that."""
+    """Run a job on shuffled input, stopping it after its first commit but before Spark has noted that.
+
+    The stored tables that are named as ``unread`` are deliberately corrupted while the job resumes, which
+    would fail it if a batch read its history.
+    """
 
     def stop(*_):
         raise InterruptedError("stopped by the test")
 
-    def run(start, table="rating_feed"):
+    def run(start, table="rating_feed", unread=()):
         rows, folder, output = awkward_tables()[table], tmp_path / "in", str(tmp_path / "out")
         random.Random(2).shuffle(rows)
         deliver(folder, table, rows[::2])
@@ -57,7 +73,8 @@ def interrupted(spark, tmp_path, monkeypatch):
             patch.setattr(runner, "release", stop)
             start(stream, output).awaitTermination()
         deliver(folder, table, rows[1::2])
-        start(stream, output).awaitTermination()
+        with unreadable(Path(output), *unread):
+            start(stream, output).awaitTermination()
         return Store(spark, output)
 
     return run
@@ -81,12 +98,16 @@ def test_top_movies(awkward_folder, interrupted):
 
 def test_group_means(spark, awkward_folder, interrupted):
     movies = read_table(spark, awkward_folder, "movies")
-    store = interrupted(lambda feed, output: statistics.average_groups(feed, movies, output))
-    assert_same_table(group_means(store).drop("n_added"), run_sql(live.STREAM_GROUP_MEANS_SQL, awkward_folder))
+    store = interrupted(lambda feed, output: statistics.average_groups(feed, movies, output), unread=["group_totals"])
+    expected = run_sql(live.STREAM_GROUP_MEANS_SQL, awkward_folder)
+    assert_same_table(statistics.live_group_means(store), expected)
+    statistics.GROUP_TOTALS.condense(store)
+    assert store.read("group_totals").count() == expected.num_rows
+    assert_same_table(statistics.live_group_means(store), expected)
 
 
 def test_current_movie_means(awkward_folder, interrupted):
-    result = statistics.current_movie_means(interrupted(statistics.average_current_ratings))
+    result = statistics.current_movie_means(interrupted(statistics.average_current_ratings, unread=["movie_totals"]))
     assert_same_table(result, run_sql(live.STREAM_CURRENT_MOVIE_MEANS_SQL, awkward_folder))
 
 
@@ -101,6 +122,14 @@ def test_daily_errors(awkward_folder, model_folder, interrupted):
     assert_same_table(scoring.daily_errors(store), run_sql(live.STREAM_DAILY_RMSE_SQL, awkward_folder))
 
 
+def test_refreshed_counts(spark, awkward_folder, model_folder, interrupted):
+    movies = read_table(spark, awkward_folder, "movies")
+    store = interrupted(lambda feed, output: scoring.refresh_model(feed, movies, model_folder, output))
+    means = per_entity("(FROM train UNION ALL BY NAME FROM live)", "count(*) AS n_ratings, avg(rating) AS mean_rating")
+    expected = run_sql(f"WITH {TRAIN}, {LIVE} {means}", awkward_folder)
+    assert_same_table(scoring.refreshed_model(store).entities().drop("bias"), expected)
+
+
 def test_every_line_ends_once_in_the_table_or_the_quarantine(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
@@ -115,8 +144,8 @@ def test_every_line_ends_once_in_the_table_or_the_quarantine(spark, tmp_path):
 
 
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_folder, tmp_path):
-    with Store(spark, tmp_path).commit("batch/0"):
-        pass
+    with Store(spark, tmp_path).commit() as commit:
+        commit.properties[runner.LAST_BATCH] = 0
     with pytest.raises(RuntimeError, match="no checkpoint"):
         statistics.count_daily_ratings(stream_table(spark, awkward_folder, "rating_feed"), str(tmp_path))
 
@@ -141,11 +170,13 @@ def test_an_event_counts_once_however_late_it_comes(spark, awkward_folder, tmp_p
 def test_a_refreshed_model_stays_close_to_a_refit(spark, small_folder, tmp_path):
     model_folder = saved_default_model(spark, small_folder)
     events = [tuple(row.values()) for row in pq.read_table(f"{small_folder}/rating_feed.parquet").to_pylist()]
-    for part in range(2):
+    movies, output = read_table(spark, small_folder, "movies"), tmp_path / "out"
+    for part, history_tables in enumerate([(), ("fitted", "added")]):
         deliver(tmp_path / "in", "rating_feed", events[part::2] + events[:20])
-    feed = stream_folder(spark, str(tmp_path / "in"), "rating_feed", files_per_batch=1)
-    scoring.refresh_model(feed, read_table(spark, small_folder, "movies"), model_folder).awaitTermination()
-    model = BlendModel.load(spark, model_folder)
+        feed = stream_folder(spark, str(tmp_path / "in"), "rating_feed")
+        with unreadable(output, *history_tables):
+            scoring.refresh_model(feed, movies, model_folder, str(output)).awaitTermination()
+    model = scoring.refreshed_model(Store(spark, output))
 
     history = brute_force.rated(small_folder)
     added = brute_force.rated(small_folder, "rating_feed").drop_duplicates("event_id").query("not withdrawn")
