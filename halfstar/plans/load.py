@@ -7,6 +7,7 @@ Tables written:
 * ``rejected_lines``: each line that could not be parsed, with its ``kind``, file and ``reason``.
 * ``repeated_movies``: ids that are listed more than once, and so multiply their ratings.
 * ``rejected_archives`` (zipped exports only): unreadable archives and copies of other archives.
+* ``skipped_files`` (plain exports only): files that were not read, with their ``kind``, ``path`` and ``reason``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,15 @@ from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import with_catalog
 from halfstar.session import concurrently
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder, classify, unpack
-from halfstar.sources.lines import accepted, keep_text_of_rejects, parse_movies, parse_ratings, read_lines, rejected
+from halfstar.sources.lines import (
+    accepted,
+    keep_text_of_rejects,
+    parse_movies,
+    parse_ratings,
+    passed_over_files,
+    read_lines,
+    rejected,
+)
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Commit, Store
 
@@ -65,6 +74,9 @@ def load_text_files(spark: SparkSession, ratings_folder: str, movies_folder: str
     """Load a folder of rating files and a folder of movie files."""
     store = Store(spark, output)
     with store.commit() as commit:
+        skipped = passed_over_files(spark, ratings_folder).selectExpr("'rating' AS kind", "*")
+        skipped = skipped.union(passed_over_files(spark, movies_folder).selectExpr("'movie'", "*"))
+        commit.replace("skipped_files", skipped)
         write_lines(commit, read_lines(spark.read, ratings_folder), read_lines(spark.read, movies_folder))
     return store
 

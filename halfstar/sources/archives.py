@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup, materialize_if_large
-from halfstar.sources.files import SharedPath, listed_names
+from halfstar.sources.files import SharedPath, listed_files
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -35,27 +35,36 @@ MOVIES_MEMBER = "export/movies.dat"
 BLOCK_BYTES = 32 << 10
 _BUFFER_BYTES = 1 << 20
 
+_NAMES_PER_MESSAGE = 100
 _ZIP_NAMES = "*.[zZ][iI][pP]"
 _PIECE_FIELDS = "digest string, problem string, member string, first_line_no bigint, n_lines bigint, text string"
 # Spark has read the bytes before a task sees them, so even an OSError comes from a decoder and not from storage.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
 
 
+def _refuse_oversize(files: DataFrame) -> None:
+    limit = int(files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    oversize = files.where(f"length > {limit}").select("file_name")
+    if names := [name for (name,) in oversize.orderBy("file_name").take(_NAMES_PER_MESSAGE)]:
+        raise ValueError(f"{oversize.count()} zip(s) exceed {limit} bytes; split or unpack them: {', '.join(names)}")
+
+
 @dataclass(frozen=True)
 class ArchiveFolder:
-    """The ``.zip`` files directly inside a folder, listed once. Spark refuses a file of 2 GiB or more."""
+    """The ``.zip`` files directly inside a folder, listed once."""
 
     files: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> ArchiveFolder:
-        """List the folder. No content is read."""
+        """List the folder without reading any content. Files that Spark would refuse, from 2 GiB on, are an error."""
         files = spark.read.format("binaryFile").option("pathGlobFilter", _ZIP_NAMES).load(str(folder))
         scan = files.withColumn("file_name", F.substring_index("path", "/", -1))
+        _refuse_oversize(scan)
         # Spark yields no row for a file that is empty or starts with "_" or ".", and those too must be reported.
         hidden = small_table(spark, zip(SharedPath(spark, folder).names(f"[_.]{_ZIP_NAMES}")), "file_name string")
-        passed_over = listed_names(files).join(scan, "file_name", "left_anti").union(hidden).coalesce(1)
-        return cls(scan.unionByName(passed_over, allowMissingColumns=True))
+        passed_over = listed_files(files).drop("path").join(scan, "file_name", "left_anti").union(hidden)
+        return cls(scan.unionByName(passed_over.hint("rebalance"), allowMissingColumns=True))
 
     def fingerprint(self) -> str:
         """A digest that changes when an archive is added, removed or rewritten."""

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def listed_names(scan: DataFrame) -> DataFrame:
-    """The ``file_name`` of every file behind a scan, straight from Spark's own index and not through Python."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` and ``file_name`` of every file behind a scan, from Spark's own index and not through Python."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
     uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark)
-    return listed.selectExpr("url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name")
+    paths = listed.selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    return paths.selectExpr("path", "substring_index(path, '/', -1) AS file_name")
 
 
 class SharedPath:

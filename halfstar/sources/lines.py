@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from halfstar.sources.files import SharedPath, listed_files
+from halfstar.sources.tables import small_table
+
 DELIMITER = "::"
 ACCEPTED = "ok"
 
@@ -37,6 +40,19 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return drop_carriage_returns(text.select("_metadata.file_name", F.col("value").alias("line")))
 
 
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of everything in a folder that :func:`read_lines` does not read, and the ``reason``.
+
+    Only the listing is looked at. The markers and checksums that Spark itself writes are not reported.
+    """
+    listing = SharedPath(spark, folder)
+    names = (name for name in listing.names("{[_.]*,*._COPYING_}") if name != "_SUCCESS" and not name.endswith(".crc"))
+    paths = [(f"{listing.absolute()}/{name}", "hidden_name") for name in names]
+    nested = listed_files(spark.read.text(str(folder), recursiveFileLookup=True))
+    unread = nested.join(listed_files(spark.read.text(str(folder))), "path", "left_anti")
+    return small_table(spark, paths, "path string, reason string").union(unread.selectExpr("path", "'in_subfolder'"))
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``movie_id``, ``rating``, ``ts`` and a ``status`` to each ``line``.
 

@@ -21,7 +21,8 @@ def load_rating_files(
     """Parse the rating files that land in a folder.
 
     One sink, partitioned by status, takes accepted and rejected lines together, so every line
-    ends in exactly one of :func:`loaded_ratings` and :func:`quarantined_lines`.
+    ends in exactly one of :func:`loaded_ratings` and :func:`quarantined_lines`. A sender may hide a file by its
+    name until it is complete; ``sources.lines.passed_over_files`` lists those that are still hidden.
     """
     parsed = keep_text_of_rejects(parse_ratings(read_lines(file_stream(spark), folder)))
     writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", f"{output}/lines")

@@ -16,7 +16,7 @@ from halfstar.sources.lines import drop_carriage_returns, parse_movies, parse_ra
 from halfstar.sources.store import Commit, Store
 from halfstar.sources.tables import small_table
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, session_settings
 from tests.made_up import ODD_MOVIE_LINES, ODD_RATING_LINES, awkward_tables, zipped
 
 ODD_LINES_JOINED = [
@@ -101,6 +101,27 @@ def test_every_zip_of_a_folder_is_read_or_reported(spark, tmp_path):
     assert_rows(unpack(folder.read(), "file_name").report(RATINGS_MEMBER).drop("problem"), expected)
 
 
+def test_an_oversize_zip_is_named_before_any_work(spark, tmp_path):
+    (tmp_path / "small.zip").write_bytes(zipped("z"))
+    (tmp_path / "large.zip").write_bytes(zipped("x" * 900, stored=True))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "800"}):
+        with pytest.raises(ValueError, match=r"1 zip.* 800 bytes.*: large\.zip$"):
+            load_archives(spark, tmp_path, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_every_text_file_is_read_or_reported(spark, tmp_path):
+    hidden = ["ratings/_b.dat", "ratings/.c.dat", "ratings/d.dat._COPYING_", "movies/_m.dat"]
+    for name in ["ratings/a.dat", "ratings/_SUCCESS", "ratings/old/e.dat", "movies/m.dat", *hidden]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("1::10::4::5")
+    store = load_text_files(spark, tmp_path / "ratings", tmp_path / "movies", tmp_path / "out")
+    skipped = store.read("skipped_files").selectExpr("kind", f"substring_index(path, '{tmp_path.name}/', -1)", "reason")
+    expected = [(name.split("s/")[0], name, "hidden_name") for name in hidden]
+    assert_rows(skipped, [*expected, ("rating", "ratings/old/e.dat", "in_subfolder")])
+    assert store.read("ratings").count() == 1
+
+
 def test_text_files_load_the_same_on_a_rerun(spark, tmp_path):
     for kind, lines in (("ratings", ODD_RATING_LINES), ("movies", ODD_MOVIE_LINES)):
         (tmp_path / kind).mkdir()
