@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from halfstar.models.blend import BlendModel
 from halfstar.models.settings import DEFAULT_PENALTY, EQUAL_WEIGHTS, Setting, Weights
-from halfstar.plans import ledger, load, merge, report, split, study, training
+from halfstar.plans import ledger, load, matrix, merge, report, retrain, split, study, training
 from halfstar.queries.catalog import all_queries
 from halfstar.queries.inputs import ratings_and_movies, train_probe_and_movies
 from halfstar.session import build_session
@@ -87,6 +87,24 @@ def _merge_movies(spark: SparkSession, tables: str, delivery: str, output: str)
     merge.merge_movie_delivery(store, delivery, spark.read.schema(SCHEMAS["movie_changes"]).parquet(delivery))
 
 
+def _retrain(spark: SparkSession, tables: str, cycle: str, weights: Weights, penalty: float, output: str) -> None:
+    """Merge the tables' feed and catalog edits, refit, and put the new version live if it is no worse."""
+    brought = (read_table(spark, tables, name) for name in ("rating_feed", "movie_changes", "probe_ratings"))
+    news = retrain.Cycle(cycle, *brought)
+    retrain.retrain_and_promote(*ratings_and_movies(spark, tables), news, output, Setting(weights, penalty))
+    print(f"live model: {retrain.live_version(spark, output).folder}")
+
+
+def _export_matrix(spark: SparkSession, tables: str, output: str) -> None:
+    """Write the ratings and the held-out ratings as sparse matrices with shared indices."""
+    matrix.export_matrices(read_table(spark, tables, "ratings"), read_table(spark, tables, "probe_ratings"), output)
+
+
+def _segment(spark: SparkSession, tables: str, segments: int, output: str) -> None:
+    """Divide the users into segments of like genre tastes, and describe each."""
+    training.segment_audience(*ratings_and_movies(spark, tables), output, segments)
+
+
 def _follow(spark: SparkSession, feed: str, tables: str, model: str, interval: str | None, output: str) -> None:
     """Keep enriched ratings, daily counts, top lists, means and the model's daily error current from a feed."""
     events, movies = stream_folder(spark, feed, "rating_feed"), read_table(spark, tables, "movies")
@@ -126,6 +144,9 @@ _JOBS = {
     "recommend": _recommend,
     "merge-ratings": _merge_ratings,
     "merge-movies": _merge_movies,
+    "retrain": _retrain,
+    "export-matrix": _export_matrix,
+    "segment": _segment,
     "follow": _follow,
     "query": _query,
 }
@@ -146,6 +167,8 @@ _OPTIONS = {
     "weights": {"type": _weights, "default": EQUAL_WEIGHTS, "help": "genres, movie and user weight, such as .2,.3,.5"},
     "penalty": {"type": float, "default": DEFAULT_PENALTY, "help": "how strongly biases shrink toward zero"},
     "count": {"type": int, "default": 10, "help": "movies per user"},
+    "cycle": {"help": "name of this refit, such as its date; a finished one is not run again"},
+    "segments": {"type": int, "default": 10, "help": "most segments to make"},
     "output": {"help": "folder for the job's tables"},
 }
 

@@ -40,39 +40,42 @@ def rank_movies(model: BlendModel) -> DataFrame:
     return number_rows(levelled, [F.desc("level"), "movie_id"], "rank").drop("level")
 
 
-def recommend(model: BlendModel, ratings: DataFrame, n: int = 10) -> DataFrame:
-    """Per user of the model and ``place``, the ``n`` unrated movies with the highest ``prediction``.
-
-    The ratings may be newer or fewer than those that the model was fitted to.
-    """
+def first_unrated(users: DataFrame, ranking: DataFrame, ratings: DataFrame, n: int) -> DataFrame:
+    """Each of the ``users`` joined to the first ``n`` rows of a ``ranking`` that they have not rated, by ``place``."""
     counts = aggregate(ratings, ["user_id"], n_rated="count(*)")
     counts, measured = materialize_and_measure(counts, most="zeroifnull(max(n_rated))")
-    shortlist = materialize_if_large(rank_movies(model).where(f"rank < {measured['most'] + n}"))
+    shortlist = materialize_if_large(ranking.where(f"rank < {measured['most'] + n}"))
     n_listed = shortlist.count()
 
     rated = lookup(ratings.select(*PAIR), shortlist.select("movie_id", "rank"), "movie_id", "inner")
     masks = aggregate(rated, ["user_id", F.expr("rank div 64 AS block")], rated="bit_or(shiftleft(1L, int(rank % 64)))")
-    blocks = model.users.join(counts, "user_id", "left").selectExpr(
-        "user_id",
-        f"{sql_double(model.setting.weights.user)} * user_mean + user_bias AS user_part",
+    blocks = users.join(counts, "user_id", "left").selectExpr(
+        *users.columns,
         f"explode(sequence(0, (least(zeroifnull(n_rated) + {n}, {n_listed}) - 1) div 64)) AS block",
     )
     open_blocks = blocks.join(masks, ["user_id", "block"], "left").fillna({"rated": 0}).where("rated != -1")
 
     # A block's first n gaps lie within its first n + (bits set) positions.
     leading = first_per_group(open_blocks, ["user_id"], ["block"], n).selectExpr(
-        "user_id",
-        "user_part",
+        *users.columns,
         "block",
         "rated",
         "sum(bit_count(~rated)) OVER (PARTITION BY user_id ORDER BY block) - bit_count(~rated) AS gaps_before",
     )
     positions = leading.selectExpr("*", f"explode(sequence(0, least(bit_count(rated) + {n - 1}, 63))) AS bit")
     gaps = positions.where("bit_get(rated, bit) = 0").selectExpr(
-        "user_id",
-        "user_part",
+        *users.columns,
         "block * 64 + bit AS rank",
         "int(gaps_before + bit_count(shiftleft(~rated, 63 - bit))) AS place",
     )
-    offers = lookup(gaps.where(f"place <= {n}"), shortlist, "rank", "inner")
+    return lookup(gaps.where(f"place <= {n}"), shortlist, "rank", "inner")
+
+
+def recommend(model: BlendModel, ratings: DataFrame, n: int = 10) -> DataFrame:
+    """Per user of the model and ``place``, the ``n`` unrated movies with the highest ``prediction``.
+
+    The ratings may be newer or fewer than those that the model was fitted to.
+    """
+    user_part = f"{sql_double(model.setting.weights.user)} * user_mean + user_bias AS user_part"
+    offers = first_unrated(model.users.selectExpr("user_id", user_part), rank_movies(model), ratings, n)
     return offers.selectExpr("user_id", "place", "movie_id", "user_part + movie_part AS prediction")

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from halfstar.functions.ratings import invalid_rows, valid_rows
 from halfstar.models.blend import BlendModel, fit
 from halfstar.models.recommend import recommend
+from halfstar.models.segments import segment_by_taste
 from halfstar.models.settings import DEFAULT_SETTING, PENALTY_GRID, WEIGHT_SETS, Setting, Weights
 from halfstar.models.tuning import best_settings, error_curves
 from halfstar.operators.dense_core import dense_core
+from halfstar.operators.entities import aggregate
 from halfstar.sources.store import Store, publish
 
 
@@ -50,3 +52,13 @@ def extract_dense_core(ratings: DataFrame, output: str, min_links: int = 20) ->
     """Write the dense core's ``members`` and the valid ``ratings`` among them, as input for heavier models."""
     core = dense_core(valid_rows(ratings), min_links)
     return publish(output, members=core.members(), ratings=core.restrict(valid_rows(ratings)))
+
+
+def segment_audience(ratings: DataFrame, movies: DataFrame, output: str, n_segments: int = 10) -> Store:
+    """Write the ``users`` with their segment, the ``segments`` with their size, and their ``centres`` per label."""
+    store, found = Store(ratings.sparkSession, output), segment_by_taste(valid_rows(ratings), movies, n_segments)
+    with store.commit() as commit:
+        users = commit.replace("users", found.users)
+        segments = commit.replace("segments", aggregate(users, ["segment"], n_users="count(*)"))
+        commit.replace("centres", found.centres.join(segments, "segment", "left_semi"))
+    return store

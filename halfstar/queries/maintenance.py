@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.versions import latest_ratings
-from halfstar.plans import merge, summaries
-from halfstar.queries.inputs import train_rows
-from halfstar.queries.sql import PROBE, TRAIN, VALID, per_entity
+from halfstar.plans import merge, retrain, summaries
+from halfstar.queries.inputs import ratings_and_movies, train_rows
+from halfstar.queries.sql import FIRST_MODEL, PROBE, TRAIN, VALID, fitted, per_entity, scored
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table
@@ -93,3 +93,31 @@ SELECT edited.genres, count(*) AS n_ratings, avg(rating) AS mean_rating,
        count(*) - (SELECT count(*) FROM train t WHERE t.genres IS NOT DISTINCT FROM edited.genres) AS n_added
 FROM train LEFT JOIN ({MERGE_MOVIE_CHANGES_SQL}) edited USING (movie_id) GROUP BY edited.genres
 """
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """The model before and after the feed and the catalog's edits, judged on held-out ratings, and which is live."""
+    news = (read_table(spark, folder, name) for name in ("rating_feed", "movie_changes", "probe_ratings"))
+    cycle, output = retrain.Cycle("first", *news), scratch_folder(spark, "versions")
+    return retrain.retrain_and_promote(*ratings_and_movies(spark, folder), cycle, output).read("results")
+
+
+RETRAIN_AND_PROMOTE_SQL = f"""
+WITH catalogs AS MATERIALIZED (
+    SELECT 1 AS version, * FROM movies UNION ALL SELECT 2, movie_id, title, genres FROM ({MERGE_MOVIE_CHANGES_SQL})
+), histories AS MATERIALIZED (
+    FROM (SELECT 1 AS version, * FROM ratings UNION ALL SELECT 2, * EXCLUDE (event_id) FROM ({MERGE_RATING_FEED_SQL}))
+    LEFT JOIN catalogs USING (version, movie_id) WHERE {VALID}
+), versions(version) AS (VALUES (1), (2)), held_out AS (
+    FROM (FROM versions, (SELECT *, row_number() OVER () AS number FROM probe_ratings))
+    LEFT JOIN catalogs USING (version, movie_id) WHERE {VALID}
+), {fitted(f"histories, {FIRST_MODEL}", "version")}, {scored(f"held_out, {FIRST_MODEL}", "version")}, figures AS (
+    SELECT version, (SELECT count(*) FROM histories h WHERE h.version = versions.version) AS n_train,
+           count(prediction) AS n_scorable, count(*) FILTER (n_scoring = 2) AS n_tested,
+           sqrt(avg((rating - prediction) ^ 2) FILTER (n_scoring = 2)) AS rmse
+    FROM versions LEFT JOIN (SELECT *, count(prediction) OVER (PARTITION BY number) AS n_scoring FROM scored)
+    USING (version) GROUP BY version
+)
+SELECT *, version = coalesce(arg_min(version, (rmse, -version)) FILTER (n_tested > 0) OVER (), 1) AS is_live
+FROM figures
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.ratings import PAIR
 from halfstar.models.backfit import backfit
 from halfstar.models.blend import BlendModel
+from halfstar.models.list_quality import compare_with_popular
 from halfstar.models.means import MEANS, with_baseline, with_point_in_time_baseline
 from halfstar.models.settings import EQUAL_WEIGHTS, WEIGHT_SETS
 from halfstar.operators.entities import ENTITY_KEY
@@ -17,8 +18,9 @@ from halfstar.queries.inputs import (
     ratings_and_movies,
     saved_default_model,
     train_and_movies,
+    train_rows,
 )
-from halfstar.queries.sql import DEFAULT_ERRORS, DEFAULT_FIT, PLAUSIBLE_TIME, SCORED_REQUESTS, TRAIN
+from halfstar.queries.sql import DEFAULT_ERRORS, DEFAULT_FIT, PLAUSIBLE_TIME, PROBE, SCORED_REQUESTS, TRAIN
 from halfstar.sources.scratch import scratch_folder
 from halfstar.sources.tables import read_table
 
@@ -129,6 +131,34 @@ FROM candidates ANTI JOIN train USING (user_id, movie_id) QUALIFY place <= 10
 """
 
 
+def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the model's ten movies, and the ten most rated, are among those that users went on to like."""
+    return compare_with_popular(default_model(spark, folder), train_rows(spark, folder), probe_rows(spark, folder))
+
+
+EVALUATE_RECOMMENDATIONS_SQL = f"""
+WITH {TRAIN}, {PROBE}, likes AS (
+    SELECT DISTINCT user_id, movie_id, 1 AS hit FROM probe ANTI JOIN train USING (user_id, movie_id)
+    WHERE rating >= 4 AND user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train)
+), judged AS (
+    SELECT user_id, count(*) AS n_likes FROM likes GROUP BY user_id
+), lists AS (
+    SELECT 'model' AS method, user_id, movie_id, place FROM ({RECOMMEND_UNSEEN_MOVIES_SQL})
+    UNION ALL SELECT 'popular', user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) p
+    FROM (FROM judged, (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id))
+    ANTI JOIN train USING (user_id, movie_id) QUALIFY p <= 10
+), users AS (
+    SELECT method, user_id, n_likes, list(movie_id) AS listed, count(hit) AS n_hits,
+           coalesce(sum(hit / log2(place + 1)), 0) AS gain
+    FROM lists JOIN judged USING (user_id) LEFT JOIN likes USING (user_id, movie_id) GROUP BY ALL
+)
+SELECT method, count(user_id) AS n_users, coalesce(len(list_distinct(flatten(list(listed)))), 0) AS n_movies,
+       avg(n_hits / 10) AS mean_precision, avg(n_hits / n_likes) AS mean_recall,
+       avg(gain / list_sum([1 / log2(p + 2) FOR p IN range(least(n_likes, 10))])) AS mean_ndcg
+FROM (VALUES ('model'), ('popular')) t(method) LEFT JOIN users USING (method) GROUP BY method
+"""
+
+
 def backfit_biases(spark: SparkSession, folder: str) -> DataFrame:
     """The movie, user and genres biases after ten cycles in which each is refitted to what the others leave."""
     return backfit(*train_and_movies(spark, folder)).entities().select(*ENTITY_KEY, "bias")

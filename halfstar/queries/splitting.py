@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import cold_start, holdout
+from halfstar.plans.matrix import export_matrices
 from halfstar.plans.split import split_ratings
 from halfstar.plans.training import extract_dense_core
 from halfstar.queries.inputs import probe_rows, ratings_and_movies, train_rows
@@ -83,3 +84,21 @@ FROM (SELECT *, EXISTS (FROM ratings r WHERE r.user_id IS NOT DISTINCT FROM p.us
 def dense_rating_core(spark: SparkSession, folder: str) -> DataFrame:
     """The largest set of users and movies that all have twenty counterparts within it."""
     return extract_dense_core(read_table(spark, folder, "ratings"), scratch_folder(spark, "core")).read("members")
+
+
+def export_rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of the stored training and test matrices, with the row and column that each has in both."""
+    ratings, held_out = (read_table(spark, folder, name) for name in ("ratings", "probe_ratings"))
+    store = export_matrices(ratings, held_out, scratch_folder(spark, "matrices"))
+    train, test = (store.read(side).selectExpr(f"'{side}' AS side", "*") for side in ("train", "test"))
+    return train.union(test)
+
+
+EXPORT_RATING_MATRIX_SQL = f"""
+WITH {TRAIN}, {PROBE}
+SELECT side, user_id, movie_id, user_index, movie_index, avg(rating) AS mean_rating
+FROM (SELECT 'train' AS side, * FROM train UNION ALL SELECT 'test', * FROM probe)
+JOIN (SELECT DISTINCT user_id, dense_rank() OVER (ORDER BY user_id) - 1 AS user_index FROM train) USING (user_id)
+JOIN (SELECT DISTINCT movie_id, dense_rank() OVER (ORDER BY movie_id) - 1 AS movie_index FROM train) USING (movie_id)
+GROUP BY ALL
+"""
