@@ -43,7 +43,8 @@ def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, group_keys
 
 
-def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """True at the first row of each group, in a batch that is sorted by its integer ``keys``."""
     starts = np.arange(batch.num_rows) == 0
     for key in keys:
         values = batch[key].to_numpy()
@@ -59,7 +60,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_row
         n_waiting += batch.num_rows
         if n_waiting < min_rows:
             continue
-        if cut := np.flatnonzero(_group_starts(batch, keys)).max(initial=0):
+        if cut := np.flatnonzero(group_starts(batch, keys)).max(initial=0):
             yield pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)])
             waiting, n_waiting = [batch.slice(cut)], batch.num_rows - cut
     if n_waiting:
@@ -91,7 +92,7 @@ def total_sums(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> KeyedV
     """Finish :func:`partial_sums` that have been shuffled and sorted by their keys, one key at a time."""
     current, total = None, 0
     for batch in batches:
-        starts = np.flatnonzero(_group_starts(batch, keys))
+        starts = np.flatnonzero(group_starts(batch, keys))
         values = zip(*(batch[key].to_numpy()[starts].tolist() for key in keys))
         for key, sums in zip(values, np.add.reduceat(to_matrix(batch["sums"]), starts)):
             if current and key != current:
@@ -109,6 +110,6 @@ def collect_sums(partials: DataFrame, keys: Sequence[str]) -> dict[tuple[int, ..
     if not totals.num_rows:
         return {}
     (ordered,) = totals.sort_by([(name, "ascending") for name in (*keys, "position")]).combine_chunks().to_batches()
-    starts = np.flatnonzero(_group_starts(ordered, keys))
+    starts = np.flatnonzero(group_starts(ordered, keys))
     vectors = np.split(ordered["value"].to_numpy(), starts[1:])
     return {tuple(ordered[key][start].as_py() for key in keys): vector for start, vector in zip(starts, vectors)}
