@@ -154,13 +154,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, how much of it lies in a repeated 400-byte string, and a digest of what is left."""
+    """For each document, how much of it lies in a repeated 400-byte string, and a digest of what is left.
+
+    The last three columns say the same when repeated passages of over 50 words count too, however few their bytes.
+    """
     return repeats.find_repeats(read_corpus_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_bytes - length(rest) AS n_passage_bytes",
+        "bigint(size(passages)) AS n_passages",
+        "sha2(rest, 256) AS rest_sha256",
     )
 
 

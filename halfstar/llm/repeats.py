@@ -4,19 +4,24 @@ Only suffixes with a long common prefix need to be sorted together. Such suffixe
 *anchor*, the smallest hash of a shorter string within that prefix. So Spark deals the suffixes to
 shards by their anchors, and each shard is sorted by the difference-cover algorithm and its adjacent
 prefixes are compared byte by byte. Hashes decide where a suffix goes, not whether it is a repeat.
+The lengths of the common prefixes serve two thresholds at once, one in bytes and one in words.
 
 1. Consecutive suffixes with one anchor form a *stretch*, a row without text.
 2. An anchor that occurs once has no neighbour to compare with. The others go to the shard of one
    text that holds them, so that a shared passage stays in one *piece*.
-3. Pieces are cut out of the texts. Of equal pieces, two are enough to sort.
-4. A shard that is too large for a task is dealt again by longer anchors. The longest is the whole
-   prefix, where a shard is one string, so every shard ends up bounded.
+3. Pieces are cut out of the texts. Of equal pieces, only the first in the corpus is sorted.
+4. A shard with more than a task's share of the pieces is dealt again by longer anchors. The longest is
+   the whole prefix, where a shard is one string, so every shard ends up bounded.
+
+A text or piece is a row with a ``key``, a ``text`` that opens with one byte of context, its number of suffixes
+``n``, and the ``document`` and ``offset`` at which it first occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,148 +30,186 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from halfstar.llm.documents import CHUNK_BYTES, Batches, packed, row_key, text_bytes, text_chunks
-from halfstar.llm.suffix_array import repeated_starts
-from halfstar.llm.texts import Texts, chunks, gram_hashes, window_minima
+from halfstar.llm.documents import CHUNK_BYTES, Batches, packed, row_key, text_bytes, text_chunks, with_text
+from halfstar.llm.heads import Rule, Suffixes
+from halfstar.llm.texts import Texts, chunks
 from halfstar.operators.batches import whole_groups
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup
-from halfstar.session import shuffle_partitions
+from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 
 MIN_LENGTH = 400
+MIN_WORDS = 51
 SHARD_BYTES = 1 << 21
+_MIN_SHARD_BYTES = 1 << 16
 # No stretch or piece runs over a multiple of this position, so that a very long text is spread over shards.
 _SEGMENT_BYTES = 1 << 16
 _SORTED_BYTES = 1 << 16
 _REMEMBERED_PIECES = 200_000
 
+_STRETCHES = "key binary, start bigint, stop bigint, length int, anchor bigint, recurs boolean"
+_PIECES = "key binary, start bigint, shard bigint, digest binary, text binary, n bigint, document binary, offset bigint"
+_COVERS = "key binary, start bigint, end bigint, by_words boolean, document binary, offset bigint"
+
+
+@dataclass(frozen=True)
+class _Dealing:
+    """How suffixes go to shards for some ``rules``, the last of which reaches least far, and the ``finer`` ways."""
 
-def _stretches(texts: Texts, length: int, anchor_length: int) -> list[np.ndarray]:
-    """Where each stretch starts and stops, its anchor, and whether that recurs within it."""
-    hashes = gram_hashes(texts.values, anchor_length)
-    anchors = window_minima(hashes, length - anchor_length + 1)
-    has_room, stays = texts.has_room(length)[: len(anchors)], anchors[1:] == anchors[:-1]
-    opens = np.append(True, ~stays | (has_room[1:] != has_room[:-1]))
-    opens[texts.offsets[:-1]] = True
-    starts = np.flatnonzero(opens)
-    stops = np.append(starts[1:], len(anchors))
-    # Two suffixes of one stretch can only be equal if its anchor is still the smallest after being passed.
-    recurs = np.logical_or.reduceat(np.append(stays, False) & (hashes[: len(anchors)] == anchors), starts)
-    return [column[has_room[starts]] for column in (starts, stops, anchors[starts].view(np.int64), recurs)]
+    rules: Sequence[Rule]
+    anchor_length: int | None = None
+    finer: Sequence[_Dealing] = ()
+    shard: str = "min(anchor)"
 
 
-def _find_stretches(length: int, anchor_length: int, batches: Batches) -> Batches:
-    """The :func:`_stretches` of each ``key``'s text, a few segments at a time however long it is."""
+def _find_stretches(dealing: _Dealing, batches: Batches) -> Batches:
+    """The stretches of each ``key``'s text, a few segments at a time however long it is."""
+    rule = dealing.rules[-1]
     for rows, raw in text_chunks(batches):
-        segments = [(i, at) for i, text in enumerate(raw) for at in range(0, len(text) - length + 1, _SEGMENT_BYTES)]
-        contents = [raw[i][at : at + _SEGMENT_BYTES + length - 1] for i, at in segments]
+        n_suffixes = rows["n"].to_numpy()
+        segments = np.array([(i, at) for i, n in enumerate(n_suffixes) for at in range(0, n, _SEGMENT_BYTES)])
+        contents = [raw[i][at : at + _SEGMENT_BYTES + rule.n_bytes] for i, at in segments.tolist()]
         for some in chunks(np.array(list(map(len, contents))), CHUNK_BYTES, len(contents)):
-            texts = Texts.of_bytes(contents[some])
-            starts, stops, anchors, recurs = _stretches(texts, length, anchor_length)
-            segment = texts.rows_at(starts)
-            row, at = np.array(segments[some])[segment].T
-            shift = at - texts.offsets[segment]
-            places = {"key": rows["key"].take(row), "start": starts + shift, "stop": stops + shift}
-            yield pa.record_batch(places | {"anchor": anchors, "recurs": recurs})
+            row, at = segments[some].T
+            suffixes = Suffixes(Texts.of_bytes(contents[some]), np.minimum(n_suffixes[row] - at, _SEGMENT_BYTES))
+            found = suffixes.stretches(rule, dealing.anchor_length)
+            segment = found.pop("row")
+            found |= {bound: found[bound] + at[segment] for bound in ("start", "stop")}
+            yield pa.record_batch({"key": rows["key"].take(row[segment])} | found)
 
 
-def _deal(texts: DataFrame, length: int, anchor_length: int, shard: str) -> DataFrame:
+def _deal(texts: DataFrame, dealing: _Dealing) -> DataFrame:
     """Per text with a shared anchor, stored: its ``ranges`` of suffixes, and the shard that each goes to."""
-    schema = "key binary, start bigint, stop bigint, anchor bigint, recurs boolean"
-    stretches = materialize(texts.mapInArrow(partial(_find_stretches, length, anchor_length), schema))
-    anchors = aggregate(stretches, ["anchor"], shard=shard, is_shared="count(*) > 1 OR any(recurs)")
+    stretches = materialize(texts.select("key", "text", "n").mapInArrow(partial(_find_stretches, dealing), _STRETCHES))
+    anchors = aggregate(stretches, ["anchor"], shard=dealing.shard, is_shared="count(*) > 1 OR any(recurs)")
     shared = materialize(anchors.where("is_shared").drop("is_shared"))
     dealt = lookup(stretches, shared, "anchor", "inner")
-    ranges = materialize(aggregate(dealt, ["key"], ranges="sort_array(collect_set(struct(start, stop, shard)))"))
+    ranges = aggregate(dealt, ["key"], ranges="sort_array(collect_set(struct(start, stop, length, shard)))")
+    ranges = materialize(ranges)
     release(stretches, shared)
     return ranges
 
 
-def _cut_pieces(length: int, batches: Batches) -> Batches:
+def _cut_pieces(dealing: _Dealing, batches: Batches) -> Batches:
     """Join adjacent ranges of one shard into pieces. A task hands on the ``text`` of equal pieces only once."""
     seen: set[bytes] = set()
     for rows, texts in text_chunks(batches):
         row = np.repeat(np.arange(len(texts)), pc.list_value_length(rows["ranges"]).to_numpy())
-        start, stop, shard = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
+        start, stop, length, shard = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
         opens = np.append(True, (row[1:] != row[:-1]) | (start[1:] != stop[:-1]) | (shard[1:] != shard[:-1]))
-        opens |= start % _SEGMENT_BYTES == 0
-        row, start, end = row[opens], start[opens], stop[np.roll(opens, -1)] + length - 1
+        opens |= (start % _SEGMENT_BYTES == 0) | (dealing.anchor_length is None)
+        closes = np.roll(opens, -1)
+        row, start, n, end = row[opens], start[opens], stop[closes] - start[opens], (stop + length)[closes]
         digests, pieces = [], []
-        for i, first, last in zip(row.tolist(), start.tolist(), end.tolist()):
-            digests.append(xxh3_128_digest(piece := texts[i][first:last]))
+        for i, first, n_suffixes, last in zip(*(column.tolist() for column in (row, start, n, end))):
+            digests.append(xxh3_128_digest(piece := texts[i][first:last], seed=n_suffixes))
             pieces.append(None if digests[-1] in seen else piece)
             seen.add(digests[-1])
-        contents = {"digest": pa.array(digests, pa.binary()), "text": pa.array(pieces, pa.binary())}
-        yield pa.record_batch({"key": rows["key"].take(row), "start": start, "shard": shard[opens]} | contents)
+        holders = rows.drop_columns("ranges").take(row)
+        contents = {"digest": pa.array(digests, pa.binary()), "text": pa.array(pieces, pa.binary()), "n": n}
+        origins = {"document": holders["document"], "offset": pc.add(holders["offset"], start)}
+        yield pa.record_batch({"key": holders["key"], "start": start, "shard": shard[opens]} | contents | origins)
         if len(seen) > _REMEMBERED_PIECES:
             seen.clear()
 
 
-def _sort_shards(length: int, batches: Batches) -> Batches:
-    """From pieces in order of their shards, the ranges of each piece's suffixes that equal an adjacent suffix."""
+def _covers(rules: Sequence[Rule], pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The ranges of bytes that repeated heads cover in each piece, first and later occurrences apart."""
+    suffixes = Suffixes(Texts.of_bytes(pieces["text"].to_pylist()), pieces["n"].to_numpy())
+    offsets, has_copy = pieces["offset"].to_numpy(), pieces["has_copy"].to_numpy(zero_copy_only=False)
+    in_corpus = (pc.rank(pieces["document"], tiebreaker="dense").to_numpy().astype(np.int64) << 32) + offsets
+    for rule, places, lengths, kinds in suffixes.equal_heads(rules):
+        rows, n_equal = suffixes.texts.rows_at(places), np.bincount(kinds)
+        position, first = (in_corpus - suffixes.texts.offsets[:-1])[rows] + places, np.full(len(n_equal), 1 << 62)
+        np.minimum.at(first, kinds, position)
+        repeats, comes_first = (n_equal[kinds] > 1) | has_copy[rows], position == first[kinds]
+        for is_first in (True, False):
+            if (chosen := repeats & (comes_first == is_first)).any():
+                starts, ends = places[chosen], places[chosen] + lengths[chosen]
+                opens = np.append(True, starts[1:] > ends[:-1])
+                row, start, end = suffixes.located(starts[opens], ends[np.roll(opens, -1)])
+                document = pieces["document"].take(row) if is_first else pa.nulls(len(row), pa.binary())
+                columns = [pieces["key"].take(row), start, end, np.full(len(row), bool(rule.n_words)), document]
+                names = ["key", "start", "end", "by_words", "document", "offset"]
+                yield pa.record_batch([*columns, offsets[row] + start], names)
+
+
+def _sort_shards(rules: Sequence[Rule], batches: Batches) -> Batches:
+    """The :func:`_covers` of pieces that come in order of their shards. Small shards are sorted together."""
     for table in whole_groups(batches, ["shard"], min_rows=1):
         bounds = np.append(np.unique(table["shard"].to_numpy(), return_index=True)[1], table.num_rows)
         sizes = np.add.reduceat(pc.binary_length(table["text"]).to_numpy(), bounds[:-1], dtype=np.int64)
         for shards in chunks(sizes, _SORTED_BYTES, len(sizes)):
-            rows = table[bounds[shards.start] : bounds[shards.stop]]
-            pieces = Texts.of_bytes(rows["text"].to_pylist() + rows["text"].filter(rows["has_copy"]).to_pylist())
-            runs = pieces.runs(repeated_starts(pieces, length))
-            row, start, stop = (column[: runs.offsets[rows.num_rows]] for column in (runs.rows, runs.starts, runs.ends))
-            begin = pieces.offsets[row]
-            key = rows["key"].combine_chunks().take(row)
-            yield pa.record_batch({"key": key, "start": start - begin, "stop": stop - begin})
+            (pieces,) = table[bounds[shards.start] : bounds[shards.stop]].combine_chunks().to_batches()
+            yield from _covers(rules, pieces)
 
 
-def _repeated_suffixes(
-    texts: DataFrame, length: int, anchor_lengths: Sequence[int], shard: str, shard_bytes: int
-) -> DataFrame:
-    """Stored ranges ``start`` to ``stop`` of each ``key``'s suffixes whose first ``length`` bytes are repeated."""
-    anchor_length, *longer = anchor_lengths
-    ranges = _deal(texts, length, anchor_length, shard)
-    schema = "key binary, start bigint, shard bigint, digest binary, text binary"
-    pieces = materialize(lookup(texts, ranges, "key", "inner").mapInArrow(partial(_cut_pieces, length), schema))
+def _repeated_ranges(texts: DataFrame, dealing: _Dealing, shard_bytes: int) -> DataFrame:
+    """Stored ranges ``start`` to ``end`` of each ``key``'s bytes that are repeated, ``by_words`` or by bytes.
+
+    A range's strings first occur in the ``document`` and at the ``offset`` that it names, or earlier if it names none.
+    """
+    spark, ranges = texts.sparkSession, _deal(texts, dealing)
+    pieces = materialize(lookup(texts, ranges, "key", "inner").mapInArrow(partial(_cut_pieces, dealing), _PIECES))
     release(ranges)
 
-    distinct = aggregate(pieces, ["shard", F.expr("digest AS key")], text="first(text, true)", has_copy="count(*) > 1")
-    distinct = sortable = materialize(distinct)
-    scratch, found = [pieces, distinct], []
-    if longer:
-        sizes = aggregate(distinct, ["shard"], n_bytes="sum(length(text) * if(has_copy, 2, 1))")
-        crowded, counted = materialize_and_measure(sizes.where(f"n_bytes > {shard_bytes}"), n="count(*)")
+    contents = {"text": "first(text, true)", "has_copy": "count(*) > 1", "origin": "min(struct(document, offset))"}
+    distinct = aggregate(pieces, ["shard", F.expr("digest AS key"), "n"], **contents).select("*", "origin.*")
+    distinct, total = materialize_and_measure(distinct.drop("origin"), n_bytes="zeroifnull(sum(length(text)))")
+    sortable, scratch, found, n_tasks = distinct, [pieces, distinct], [], shuffle_partitions(spark)
+    if dealing.finer:
+        limit = min(shard_bytes, max(total["n_bytes"] // n_tasks, _MIN_SHARD_BYTES))
+        sizes = aggregate(distinct, ["shard"], n_bytes="sum(length(text))")
+        crowded, counted = materialize_and_measure(sizes.where(f"n_bytes > {limit}"), n="count(*)")
         if counted["n"]:
-            sortable = lookup(distinct, crowded, "shard", "left_anti")
-            dealt_again = lookup(distinct, crowded, "shard", "left_semi").select("key", "text", "has_copy")
-            # A piece with a copy is entered twice here too.
-            dealt_again = dealt_again.union(dealt_again.where("has_copy")).drop("has_copy")
-            found.append(_repeated_suffixes(dealt_again, length, longer, "min(anchor)", shard_bytes))
+            sortable, again = (lookup(distinct, crowded, "shard", how) for how in ("left_anti", "left_semi"))
+            # A piece with a copy is entered twice, so that all its parts have one too.
+            again = again.union(again.where("has_copy")).drop("shard", "has_copy")
+            found = concurrently(spark, *(partial(_repeated_ranges, again, way, limit) for way in dealing.finer))
         scratch += [crowded, *found]
 
-    shards = sortable.repartition(shuffle_partitions(texts.sparkSession), "shard").sortWithinPartitions("shard")
-    in_pieces = shards.mapInArrow(partial(_sort_shards, length), "key binary, start bigint, stop bigint")
-    in_pieces = (in_pieces.union(*found) if found else in_pieces).toDF("digest", "first", "last")
-    in_texts = lookup(pieces.select("key", "start", "digest"), in_pieces, "digest", "inner")
-    result = materialize(in_texts.selectExpr("key", "start + first", "start + last").toDF("key", "start", "stop"))
+    shards = sortable.repartition(n_tasks, "shard").sortWithinPartitions("shard")
+    in_pieces = reduce(DataFrame.union, found, shards.mapInArrow(partial(_sort_shards, dealing.rules), _COVERS))
+    holders = pieces.selectExpr("key AS holder", "start AS shift", "digest AS key")
+    in_texts = lookup(holders, in_pieces, "key", "inner").selectExpr(
+        "holder AS key", "shift + start AS start", "shift + end AS end", "by_words", "document", "offset"
+    )
+    result = materialize(in_texts)
     release(*scratch)
     return result
 
 
-def _with_removals(documents: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
-    """Each :func:`packed` ``row`` with the ``bytes`` of its text and the ``spans`` to remove."""
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
-    texts = documents.select(row_key(), text_bytes()).where(f"length(text) >= {min_length}")
-    anchor_lengths = sorted({min_length // 4 + 1, min_length - min_length // 8, min_length})
-    first_holder = f"min(xxhash64(key, start DIV {_SEGMENT_BYTES}))"
-    suffixes = _repeated_suffixes(texts, min_length, anchor_lengths, first_holder, shard_bytes)
+def _first_dealing(min_length: int, min_words: int | None) -> _Dealing:
+    if min_length < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_length and min_words must be positive")
+    by_bytes, by_words = [Rule(min_length)], [Rule(min_length, min_words)] if min_words else []
+    finer = [_Dealing(by_bytes, min_length - min_length // 8, [_Dealing(by_bytes)]), *(_Dealing([r]) for r in by_words)]
+    rules, first_holder = by_bytes + by_words, f"min(xxhash64(key, start DIV {_SEGMENT_BYTES}))"
+    return _Dealing(rules, min(min_length // 4 + 1, rules[-1].shortest), finer, first_holder)
 
-    # The ranges of suffixes are disjoint, so the bytes that they cover are in order at both ends.
-    covers = aggregate(suffixes, ["key"], c=f"sort_array(collect_set(struct(start, stop + {min_length - 1} AS end)))")
-    opening = "filter(c, (x, i) -> i = 0 OR x.start > get(c, i - 1).end)"
-    closing = "filter(c, (x, i) -> i = size(c) - 1 OR x.end < get(c, i + 1).start)"
-    runs = covers.selectExpr("key", f"zip_with({opening}, {closing}, (a, b) -> struct(a.start, b.end)) AS runs")
-    joined = lookup(packed(documents), runs, "key")
-    return joined.selectExpr("row", "binary(coalesce(row.text, '')) AS bytes", "coalesce(runs, array()) AS spans")
+
+def _merged(ranges: DataFrame, name: str) -> DataFrame:
+    """Replace the ranges in a column by the longest runs that they fill. Starts and ends can be sorted apart."""
+    bounds = ranges.selectExpr("*", f"sort_array({name}.start) AS starts", f"sort_array({name}.end) AS ends")
+    opening = "filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))"
+    closing = "filter(ends, (end, i) -> i = size(ends) - 1 OR end < get(starts, i + 1))"
+    runs = F.expr(f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end))")
+    return bounds.withColumn(name, runs).drop("starts", "ends")
+
+
+def _with_removals(documents: DataFrame, dealing: _Dealing, keep_first: bool, shard_bytes: int) -> DataFrame:
+    """Each :func:`packed` ``row`` with the ``bytes`` of its text, and its ``spans`` and ``passages``."""
+    texts = documents.select(row_key(), text_bytes()).where(f"length(text) >= {dealing.rules[-1].shortest}")
+    texts = texts.selectExpr("key", "bigint(length(text)) AS n", "X'20' || text AS text", "key document", "0L offset")
+    ranges = _repeated_ranges(texts, dealing, shard_bytes)
+    if keep_first:
+        ranges = ranges.where("NOT (document <=> key AND offset = start)")
+    listed = "collect_set(struct(start, end))"
+    per_text = aggregate(ranges, ["key"], spans=f"{listed} FILTER (WHERE NOT by_words)", passages=listed)
+    joined = lookup(packed(documents), reduce(_merged, ("spans", "passages"), per_text), "key")
+    lists = (f"coalesce({name}, array()) AS {name}" for name in ("spans", "passages"))
+    return joined.selectExpr("row", "binary(coalesce(row.text, '')) AS bytes", *lists)
 
 
 def _without_spans(starts: str, ends: str) -> str:
@@ -182,28 +225,40 @@ def _at_character_starts(offsets: str, direction: int) -> str:
     return f"transform({offsets}, p -> filter(sequence(p, {last}), q -> {is_start})[0])"
 
 
-def find_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, the maximal repeated ``spans`` (``start``, ``end``), and the bytes ``kept``.
+def find_repeats(
+    documents: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_words: int | None = MIN_WORDS,
+    keep_first: bool = False,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_bytes``, and two lists of maximal repeated runs of bytes (``start``, ``end``).
+
+    A UTF-8 byte is in the ``spans`` if it lies in a string of ``min_length`` bytes that also starts anywhere else,
+    in any text; the two may overlap. The ``passages`` also take in every string of ``min_words`` whole words,
+    between ASCII white space, that does so. ``kept`` is what is left without the spans, ``rest`` without the passages.
 
-    A UTF-8 byte is repeated if it lies in a string of ``min_length`` bytes that also starts anywhere else,
-    in any text; the two may overlap. All occurrences count, so repeated rows lose their text to each other.
-    Null, empty and shorter texts have no spans. ``shard_bytes`` bounds a task's memory, not the result.
+    All occurrences count, so repeated rows lose their text to each other. With ``keep_first``, the occurrence of a
+    string in the smallest ``doc_id`` and earliest in its text does not. A null id comes last, a hash decides between
+    texts of one id, and repeated rows are equally early. Null, empty and short texts have no runs.
+    ``shard_bytes`` bounds a task's memory, not the result.
     """
-    removals = _with_removals(documents.select("doc_id", "text"), min_length, shard_bytes)
-    kept = f"binary({_without_spans('spans.start', 'spans.end')}) AS kept"
-    return removals.selectExpr("row.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", kept)
+    dealing = _first_dealing(min_length, min_words)
+    removals = _with_removals(documents.select("doc_id", "text"), dealing, keep_first, shard_bytes)
+    kept, rest = (f"binary({_without_spans(f'{runs}.start', f'{runs}.end')})" for runs in ("spans", "passages"))
+    return removals.selectExpr(
+        "row.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", f"{kept} AS kept", "passages", f"{rest} AS rest"
+    )
 
 
-def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """The documents, with all their columns, without the spans of :func:`find_repeats`.
+def remove_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = MIN_WORDS, keep_first: bool = True
+) -> DataFrame:
+    """The documents, with all their columns, without the passages of :func:`find_repeats`.
 
-    A character that a span cuts through goes with it. A document that loses everything is dropped, and one
-    without spans, also a null or empty one, is unchanged. A column ``n_chars`` follows a changed text.
+    A character that a passage cuts through goes with it. A document that is left blank is dropped, and one
+    without passages, also a null or empty one, is unchanged. A column ``n_chars`` follows a changed text.
     """
-    left = F.expr(_without_spans(_at_character_starts("spans.start", -1), _at_character_starts("spans.end", 1)))
-    rows = _with_removals(documents, min_length, SHARD_BYTES).withColumn("left", F.when(F.size("spans") > 0, left))
-    changed = F.col("row").withField("text", F.col("left"))
-    if "n_chars" in documents.columns:
-        changed = changed.withField("n_chars", F.length("left").cast(documents.schema["n_chars"].dataType))
-    row = F.when(F.isnull("left"), F.col("row")).otherwise(changed)
-    return rows.where("NOT left <=> ''").select(row.alias("row")).select("row.*")
+    rows = _with_removals(documents, _first_dealing(min_length, min_words), keep_first, SHARD_BYTES)
+    left = _without_spans(_at_character_starts("passages.start", -1), _at_character_starts("passages.end", 1))
+    return with_text(rows, F.expr(f"if(size(passages) > 0, {left}, NULL)"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from halfstar.llm.texts import Texts
-
 _COMPARED_BYTES = 1 << 20
 
 
@@ -63,19 +61,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return merged
 
 
-def repeated_starts(pieces: Texts, length: int) -> np.ndarray:
-    """True at each byte where a string of ``length`` bytes starts that also starts elsewhere, each within a piece.
-
-    Suffixes with the same first ``length`` bytes are adjacent in sorted order, also after those
-    too near the end of their piece are taken out. So comparing adjacent prefixes finds them all.
-    """
-    repeated = np.zeros(len(pieces.values), bool)
-    order = suffix_array(pieces.values.astype(np.int32) + 1)
-    order = order[pieces.has_room(length).take(order)]
-    step = _COMPARED_BYTES // length + 1
-    for start in range(0, len(order) - 1, step):
-        adjacent = order[start : start + step + 1]
-        prefixes = sliding_window_view(pieces.values, length)[adjacent]
-        equal = (prefixes[:-1] == prefixes[1:]).all(axis=1)
-        repeated[adjacent[:-1][equal]] = repeated[adjacent[1:][equal]] = True
-    return repeated
+def common_prefixes(values: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many values, up to the ``limit``, each suffix in ``order`` shares with the one before; 0 for the first."""
+    prefixes = sliding_window_view(np.pad(values, (0, limit + 1)), limit + 1)
+    common, step = np.zeros(len(order), np.int32), _COMPARED_BYTES // limit + 1
+    for start in range(1, len(order), step):
+        adjacent = prefixes[order[start - 1 : start + step]]
+        differs = adjacent[:-1] != adjacent[1:]
+        differs[:, limit] = True
+        common[start : start + step] = differs.argmax(axis=1)
+    return common

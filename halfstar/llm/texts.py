@@ -63,14 +63,15 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def range_minima(values: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """From each position, the minimum of as many values as its own positive width says."""
-    minima, powers = np.empty_like(values), np.frexp(widths)[1] - 1
-    for power, n_ranges in enumerate(np.bincount(powers)):
-        if n_ranges:
-            starts = np.flatnonzero(powers == power)
-            minima[starts] = np.minimum(values.take(starts), values.take(starts + widths.take(starts) - (1 << power)))
-        values = np.minimum(values[: -(1 << power)], values[1 << power :])
+def range_minima(values: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """From each of the ``starts``, the minimum of as many values as its own positive width says."""
+    minima = np.empty(len(starts), values.dtype)
+    for span in (1 << power for power in range(int(widths.max(initial=0)).bit_length())):
+        if 2 * span > widths.min():
+            chosen = np.flatnonzero((widths >= span) & (widths < 2 * span))
+            first = starts.take(chosen)
+            minima[chosen] = np.minimum(values.take(first), values.take(first + widths.take(chosen) - span))
+        values = np.minimum(values[:-span], values[span:])
     return minima
 
 

@@ -3,39 +3,83 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+import re
+from collections import defaultdict
+from hashlib import sha256
+from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import repeats
-from halfstar.llm.suffix_array import suffix_array
-from tests.llm.corpus import bag, odd_rows, prose, runs_of, table
-
-
-def removals(rows: list[tuple], length: int) -> list[tuple]:
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
-    result = []
-    for (doc_id, _), text in zip(rows, texts):
-        starts = {i for i in range(len(text) - length + 1) if counts[text[i : i + length]] > 1}
-        gone = {i for first, stop in runs_of(starts) for i in range(first, stop + length - 1)}
-        result.append((doc_id, len(text), runs_of(gone), bytes(b for i, b in enumerate(text) if i not in gone)))
+from halfstar.llm import queries, repeats
+from halfstar.llm.heads import Rule, Suffixes
+from halfstar.llm.suffix_array import common_prefixes, suffix_array
+from halfstar.llm.texts import Texts
+from tests.llm.corpus import bag, odd_rows, prose, runs_of, sample_rows, table
+
+# Among them a control character, whose value lies between those of two kinds of white space.
+SHORT_TEXTS = st.lists(st.lists(st.sampled_from(b"aab  \n\x10"), max_size=30).map(bytes), min_size=1, max_size=5)
+
+
+def heads_of(text: bytes, rule: Rule) -> list[tuple[int, int]]:
+    if not rule.n_words:
+        return [(i, i + rule.n_bytes) for i in range(len(text) - rule.n_bytes + 1)]
+    words = [word.span() for word in re.finditer(rb"\S+", text)]
+    return [(start, end) for (start, _), (_, end) in zip(words, words[rule.n_words - 1 :])]
+
+
+def removals(rows: list[tuple], length: int = 400, n_words: int = 51, keep_first: bool = False) -> list[tuple]:
+    """What ``find_repeats`` must give. With ``keep_first`` the rows must be in the order of their ids."""
+    texts, gone = [(text or "").encode() for _, text in rows], [set() for _ in rows]
+    result = [[doc_id, len(text)] for (doc_id, _), text in zip(rows, texts)]
+    for rule in (Rule(length), Rule(length, n_words)):
+        places, covered = defaultdict(list), [np.zeros(len(text), bool) for text in texts]
+        for row, text in enumerate(texts):
+            for start, end in heads_of(text, rule):
+                places[text[start:end]].append((row, start, end))
+        for row, start, end in (place for equal in places.values() if equal[1:] for place in equal[keep_first:]):
+            covered[row][start:end] = True
+        for found, text, positions, flags in zip(result, texts, gone, covered):
+            positions.update(np.flatnonzero(flags).tolist())
+            found += [runs_of(positions), bytes(byte for i, byte in enumerate(text) if i not in positions)]
     return result
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([1, 2, 2**30]), max_size=80) | st.lists(st.just(1), max_size=40))
-def test_suffixes_are_sorted(symbols):
-    assert suffix_array(np.array(symbols, np.int32)).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:])
-
-
-def test_repeats_of_400_bytes_and_no_shorter_ones_go(spark):
+def test_suffixes_are_sorted_and_their_common_prefixes_measured(symbols):
+    values = np.array(symbols, np.int32)
+    order = suffix_array(values)
+    suffixes = [symbols[i:] for i in order]
+    assert sorted(order) == list(range(len(symbols))) and suffixes == sorted(suffixes)
+    expected = [len(commonprefix(pair)[:7]) for pair in zip([[], *suffixes], suffixes)]
+    assert common_prefixes(values, order, 7).tolist() == expected
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(SHORT_TEXTS, st.integers(1, 9), st.integers(1, 3))
+def test_one_sort_finds_the_equal_heads_of_both_rules(texts, n_bytes, n_words):
+    suffixes = Suffixes(Texts.of_bytes([b" " + text for text in texts]), np.array(list(map(len, texts))))
+    rules, data = [Rule(n_bytes), Rule(n_bytes, n_words)], suffixes.texts.values.tobytes()
+    found = {rule: list(zip(*columns)) for rule, *columns in suffixes.equal_heads(rules)}
+    for rule in rules:
+        expected = [text[a:b] for text in texts for a, b in heads_of(text, rule) if b - a < n_bytes or not rule.n_words]
+        heads = [(data[place : place + length], kind) for place, length, kind in found.get(rule, [])]
+        assert [head for head, _ in heads] == expected
+        assert len(set(heads)) == len(set(expected)) == len({kind for _, kind in heads})
+
+
+def test_repeats_of_400_bytes_or_51_words_and_no_shorter_ones_go(spark):
     passage, long_text = prose(1, 300), dict(odd_rows())[9_005]
+    short_words = [f"w{i}" for i in range(101)]
     texts = [
         *(f"{edge}{passage[:400]}{edge}" for edge in "<>"),
         *(f"{edge}{passage[500:899]}{edge}" for edge in "<>"),
+        *(" ".join([edge, *words, edge]) for edge in "<>" for words in (short_words[:51], short_words[51:])),
+        " ".join(short_words[:51]),
+        f"x{' '.join(short_words[:51])}",
         passage[1_000:1_200],
         passage[1_200:1_400],
         passage[1_000:1_400],
@@ -46,28 +90,41 @@ def test_repeats_of_400_bytes_and_no_shorter_ones_go(spark):
         long_text[65_300:65_800],
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    assert bag(repeats.find_repeats(table(spark, rows))) == bag(removals(rows, 400))
+    found = repeats.find_repeats(table(spark, rows)).collect()
+    assert bag(found) == bag(removals(rows))
+    assert sorted(row.doc_id for row in found if row.passages and not row.spans and row.doc_id > 3) == [4, 6, 8]
 
 
-def test_crowded_shards_are_dealt_again_with_the_same_result(spark, as_if_large):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_crowded_shards_are_dealt_again_with_the_same_result(spark, as_if_large, keep_first):
     draw = random.Random(4)
 
     def noise(n: int) -> str:
-        return "".join(draw.choices("ab", k=n))
+        return "".join(draw.choices("ab ", k=n))
 
     passage = noise(40)
-    rows = [(i, noise(draw.randint(0, 60)) + passage[: draw.randint(8, 40)] + noise(20)) for i in range(90)]
-    rows += [(100 + i, rows[0][1]) for i in range(45)]
-    assert bag(repeats.find_repeats(table(spark, rows), 16, shard_bytes=150)) == bag(removals(rows, 16))
+    rows = [(i - 9, noise(draw.randint(0, 60)) + passage[: draw.randint(8, 40)] + noise(20)) for i in range(90)]
+    rows += [(100 + i, rows[0][1]) for i in range(45)] + [(200 + i, "=" * (10 + 30 * i)) for i in range(8)]
+    found = repeats.find_repeats(table(spark, reversed(rows)), 16, 4, keep_first, shard_bytes=150)
+    assert bag(found) == bag(removals(rows, 16, 4, keep_first))
 
 
-def test_removal_keeps_whole_characters_and_the_other_columns(spark):
+def test_removal_keeps_the_first_occurrence_whole_characters_and_the_other_columns(spark):
     passage = prose(5, 80)
     # In UTF-8, "ä" and "Ĥ" end alike, and "é" and "è" begin alike.
-    texts = [f"one ä{passage}é end", f"two Ĥ{passage}è fin", passage, "left alone", "", None]
-    rows = [(i, text, -1) for i, text in enumerate(texts)]
+    texts = [f"one ä{passage}é end", f"two Ĥ{passage}è fin", f"{passage}\n", "left alone", "", None]
+    rows = [(None, passage, -1)] + [(i - 1, text, -1) for i, text in enumerate(texts)]
     documents = table(spark, rows, "doc_id bigint, text string, n_chars bigint")
-    cleaned = repeats.remove_repeats(documents)
+    cleaned = repeats.remove_repeats(documents, min_words=None)
     assert cleaned.dtypes == documents.dtypes
-    expected = [(0, "one  end", 8), (1, "two  fin", 8), (3, "left alone", -1), (4, "", -1), (5, None, -1)]
+    expected = [(-1, texts[0], -1), (0, "two  fin", 8), (2, "left alone", -1), (3, "", -1), (4, None, -1)]
     assert bag(cleaned.select("doc_id", "text", "n_chars")) == bag(expected)
+
+
+def test_the_query_equals_counting_every_string(spark, small_folder):
+    def digested(n_bytes: int, runs: list, left: bytes) -> tuple:
+        return n_bytes - len(left), len(runs), sha256(left).hexdigest()
+
+    found = removals(sample_rows(small_folder, "documents", "doc_id", "text"))
+    expected = [(doc_id, n, *digested(n, *lists[:2]), *digested(n, *lists[2:])) for doc_id, n, *lists in found]
+    assert bag(queries.repeated_passages(spark, small_folder)) == bag(expected)
