@@ -1,110 +1,90 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights.
 
-Each source is shuffled and cut into blocks, and the mix takes one block per slot. Block ``j``, from 0,
-of a source with weight ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
-Each slot goes to the released block with the earliest deadline. That meets every deadline, so in every
-prefix of the mix each source is less than one block away from its share.
-
-With whole-number weights the schedule repeats after their sum. One such period follows from the weights
-alone, and a block's slot is then arithmetic on its rank. The corpus is touched only by DataFrame operations.
+Each source is shuffled and cut into blocks, and the mix takes one block per slot of a :mod:`halfstar.llm.pfair`
+schedule. So in every prefix of the mix, each source is less than one block away from its share. Weights and
+schedule are tables, so there may be any number of sources. All of it is DataFrame operations on narrow rows, and
+the documents themselves are shuffled once, to meet their places.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
-import math
-from collections.abc import Mapping, Sequence
-from types import EllipsisType
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm import pfair
 from halfstar.operators.entities import aggregate
+from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import number_within_groups
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize, materialize_and_measure, release
-
-BLOCK_SIZE = 8
-# Bounds the broadcast tables, which have a row per slot of a period or per listed source.
-MAX_PERIOD = 100_000
-_CROWDED_BUCKET_ROWS = 10_000
+from halfstar.sources.scratch import materialize, materialize_and_measure
 
-# The key under which weights name all sources that they do not list, pooled into one.
-OTHERS = ...
-Weights = Mapping[str | EllipsisType | None, int]
+BLOCK_SIZE = 1
+# The prefix keeps the null source apart from the empty string.
+_STREAM = "coalesce('=' || source, '') AS stream"
+_ROW = ["stream", "id", "copy"]
 
 
-def temperature_weights(documents: DataFrame, exponent: float = 0.5, resolution: int = 10_000) -> Weights:
-    """Weights in proportion to each ``source``'s number of rows to the ``exponent``: 1 as found, 0 all alike.
-
-    They are whole parts of about ``resolution``. Sources due less than one part pool theirs under ``OTHERS``,
-    which gets at least one part, since a weight of 0 would keep them out of the mix.
-    """
-    sizes = documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
-    due = sizes.select("source", (resolution * F.col("size") / sizes.select(F.sum("size")).scalar()).alias("due"))
-    parts = due.groupBy(F.expr("due >= 1"), F.expr("if(due >= 1, source, NULL)")).agg(F.expr("int(round(sum(due)))"))
-    return {source if is_listed else OTHERS: max(n, 1) for is_listed, source, n in parts.collect()}
+def weight_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
+    """A table of ``source`` and ``weight`` from a mapping."""
+    listed = json.dumps([{"source": source, "weight": weight} for source, weight in weights.items()])
+    records = F.from_json(F.lit(listed), "array<struct<source string, weight double>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def period_slots(parts: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, earliest deadline first. A tie goes to the earlier source."""
-    period, slots = sum(parts), [[] for _ in parts]
-    waiting, ready = [(0, source) for source in range(len(parts))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // parts[source]), source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // parts[source], source))
-    return slots
+def temperature_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source``'s number of rows to the ``exponent`` as its ``weight``: 1 mixes as found, 0 all alike."""
+    return documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("weight"))
 
 
-def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    records = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(records)))
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number the rows that share a ``stream`` and an ``id``, by a hash of their content. Any other is ``copy`` 0."""
+    counted = aggregate(rows, ["stream", "id"], n="count(*)").where("n > 1").drop("n")
+    shared, found = materialize_and_measure(counted, n="count(*)")
+    if not found["n"]:
+        return rows.selectExpr("*", "0L AS copy")
+    single, copies = (lookup(rows, shared, ["stream", "id"], how) for how in ("left_anti", "left_semi"))
+    copies = copies.selectExpr("*", "xxhash64(string(document)) AS content")
+    numbered = number_within_groups(copies, ["stream", "id"], ["content"], "copy").drop("content")
+    return single.selectExpr("*", "0L AS copy").unionByName(numbered)
 
 
-def _laid_out(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Lay each ``stream``'s rows end to end by ``draw``, adding their ``offset`` and the stream's ``length``.
+def _laid_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lay each stream's rows end to end in drawn order, in buckets of draws.
 
-    A stream is laid out in buckets of draws, each going on from the buckets before it. Also gives the total length.
+    Gives each row's offset ``within`` its ``bucket`` and, stored, how much of the stream lies ``before`` each bucket.
     """
-    n_tasks, stream = shuffle_partitions(rows.sparkSession), Window.partitionBy("stream")
-    bucket = F.shiftright("draw", 64 - (8 * n_tasks).bit_length()).alias("bucket")
-
-    def measure_buckets() -> tuple[DataFrame, dict]:
-        totals = aggregate(rows, ["stream", bucket], n_rows="count(*)", filled="sum(size)")
-        usual_rows = F.greatest(F.lit(_CROWDED_BUCKET_ROWS), F.sum("n_rows").over(stream) / n_tasks)
-        placed = totals.select(
-            "*",
-            (F.sum("filled").over(stream.orderBy("bucket")) - F.col("filled")).alias("before"),
-            F.sum("filled").over(stream).alias("length"),
-            (F.col("n_rows") > usual_rows).alias("is_crowded"),
-        )
-        return materialize_and_measure(placed, total="zeroifnull(sum(filled))", any_crowded="any(is_crowded)")
-
-    buckets, found = measure_buckets()
-    if found["any_crowded"]:
-        # Only masses of rows with one id crowd a bucket. Their places part them, stored so that retries agree.
-        rows = materialize(rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
-        release(buckets)
-        buckets, found = measure_buckets()
-    order = Window.partitionBy("stream", "bucket").orderBy("draw", F.xxhash64(F.col("document").cast("string")))
-    reached = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = rows.select("*", bucket).withColumn("reached", reached).join(buckets, ["stream", "bucket"])
-    return placed.withColumn("offset", F.expr("before + reached - size")), found["total"]
+    n_bits = (8 * shuffle_partitions(rows.sparkSession)).bit_length()
+    draws = "if(copy = 0, id, xxhash64(id, copy)) AS draw", f"shiftright(draw, {64 - n_bits}) AS bucket"
+    drawn = rows.selectExpr(*_ROW, "size", *draws)
+    totals = aggregate(drawn, ["stream", "bucket"], filled="sum(size)", largest="max(size)")
+    before = "sum(filled) OVER (PARTITION BY stream ORDER BY bucket) - filled AS before"
+    within = "sum(size) OVER (PARTITION BY stream, bucket ORDER BY draw, id, copy) - size AS within"
+    return drawn.selectExpr(*_ROW, "bucket", within), materialize(totals.selectExpr("*", before))
+
+
+def _with_documents(uses: DataFrame, rows: DataFrame, streams: DataFrame) -> DataFrame:
+    """Join each use to its ``document``. One that fills more than a task's share of the mix goes to several tasks."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    salts = streams.selectExpr("stream", f"ceil(target_share * largest / length * {n_tasks}) AS n_salts")
+    # The shares add up to 1, so there are fewer such streams than tasks.
+    salts = F.broadcast(salts.where("n_salts > 1"))
+    uses = uses.join(salts, "stream", "left").selectExpr("*", "zeroifnull(epoch % n_salts) AS salt")
+    sent = rows.join(salts, "stream", "left").selectExpr("*", "explode(sequence(0L, zeroifnull(n_salts - 1))) AS salt")
+    return uses.join(sent.select(*_ROW, "salt", "document"), [*_ROW, "salt"])
 
 
 def mix(
     documents: DataFrame,
-    weights: Weights,
+    weights: DataFrame,
     n_blocks: int | None = None,
     block_size: int = BLOCK_SIZE,
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Schedule ``n_blocks`` blocks, by default the size of the corpus, with sources at whole-number ``weights``.
+    """Schedule ``n_blocks`` blocks, by default the size of the corpus, with each ``source`` at its ``weight``.
 
     Blocks and weights count documents or, if each document's ``size`` is given, such units as tokens. A null
     or smaller size counts as 1, and a document that overruns its block goes on in its source's next one.
@@ -112,48 +92,36 @@ def mix(
     A result row is one use of a ``document``, a struct of all its columns: the ``position`` at which it starts,
     that block's ``slot``, ``release`` and ``deadline``, its ``epoch`` and its source's ``target_share``. A source
     that runs out starts again in a further epoch. A document that the mix does not reach, or whose source has no
-    weight, appears once with a null position. The null ``source`` is a source like any other, and weights of
-    absent sources are shared out among the rest. Repeated rows are separate documents; texts play no part.
+    weight, appears once with a null position. The null ``source`` is a source like any other, several weights of
+    one source add up, and those of absent sources are shared out among the rest. Repeated rows, and rows with a
+    shared or null ``doc_id``, are separate documents. The result does not depend on the partitioning.
     """
-    if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("block_size must be positive, and weights whole numbers from 0")
-    if sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights may add up to at most {MAX_PERIOD}")
-    spark = documents.sparkSession
-    # The prefix keeps the null source, the empty string and the pool apart.
-    wanted = {"*" if name is OTHERS else "" if name is None else f"={name}": int(w) for name, w in weights.items()}
-    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
-    listed = _literal_table(spark, [{"listed": stream} for stream in wanted], "listed string")
-    units = F.greatest(F.lit(size).cast("bigint"), F.lit(1)).alias("size")
-    rows = (
-        documents.select(name, units, F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct("*").alias("document"))
-        .join(listed, F.expr("name = listed"), "left")
-        .selectExpr("coalesce(listed, '*') AS stream", "size", "draw", "document")
+    if block_size < 1 or (n_blocks or 0) < 0:
+        raise ValueError("block_size must be positive, and n_blocks not negative")
+    units, drawn = F.greatest(F.lit(size).cast("bigint"), F.lit(1)), F.xxhash64(F.lit(seed), "doc_id")
+    rows = documents.select(F.expr(_STREAM), drawn.alias("id"), units.alias("size"), F.struct("*").alias("document"))
+    rows = _with_copy_numbers(rows)
+    placed, buckets = _laid_out(rows)
+
+    lengths = aggregate(buckets, ["stream"], length="sum(filled)", largest="max(largest)")
+    weighted = lengths.join(aggregate(weights, [F.expr(_STREAM)], weight="sum(double(weight))"), "stream", "left")
+    weighted, corpus = materialize_and_measure(weighted, length="zeroifnull(sum(length))")
+    shares, n_slots = pfair.Shares.of(weighted), -(-corpus["length"] // block_size) if n_blocks is None else n_blocks
+    slots = pfair.schedule(shares, n_slots)
+
+    streams = shares.streams.selectExpr("stream", "length", "largest", f"parts / {shares.total}D AS target_share")
+    quotas = streams.join(aggregate(slots, ["stream"], quota=f"count(*) * {block_size}"), "stream", "left")
+    planned = placed.join(buckets.join(quotas, "stream"), ["stream", "bucket"]).selectExpr(
+        *_ROW, "length", "target_share", "before + within AS offset", "greatest((quota - offset - 1) DIV length + 1, 1) n"
     )
-    present = sorted(row.stream for row in rows.select("stream").distinct().collect())
-    parts = {stream: wanted[stream] for stream in present if wanted.get(stream)}
-    laid_out, total = _laid_out(rows)
-
-    period, slots = max(sum(parts.values()), 1), dict(zip(parts, period_slots(list(parts.values()))))
-    n_periods, rest = divmod(math.ceil(total / block_size) if n_blocks is None else n_blocks, period)
-    quotas = [
-        {"stream": name, "parts": len(own), "quota": block_size * sum(n_periods + (slot < rest) for slot in own)}
-        for name, own in slots.items()
-    ]
-    turns = [{"stream": name, "turn": i, "phase": slot} for name, own in slots.items() for i, slot in enumerate(own)]
-    return (
-        laid_out.join(_literal_table(spark, quotas, "stream string, parts bigint, quota bigint"), "stream", "left")
-        .selectExpr("*", "explode_outer(if(offset < quota, sequence(offset, quota - 1, length), NULL)) AS use")
-        .selectExpr("*", f"use DIV {block_size} AS block", "block % parts AS turn")
-        .join(_literal_table(spark, turns, "stream string, turn bigint, phase bigint"), ["stream", "turn"], "left")
-        .selectExpr("*", f"block DIV parts * {period} + phase AS slot")
-        .selectExpr(
-            f"slot * {block_size} + use % {block_size} AS position",
-            "slot",
-            f"block * {period} DIV parts AS release",
-            f"((block + 1) * {period} + parts - 1) DIV parts AS deadline",
-            "use DIV length AS epoch",
-            f"zeroifnull(parts) / {period} AS target_share",
-            "document",
-        )
+    uses = pfair.repeat_rows(planned, "n", "epoch", n_slots * block_size)
+    uses = uses.selectExpr("*", "offset + epoch * length AS start", f"start DIV {block_size} AS block")
+    return _with_documents(uses.join(slots, ["stream", "block"], "left"), rows, streams).selectExpr(
+        f"slot * {block_size} + start % {block_size} AS position",
+        "slot",
+        "release",
+        "deadline",
+        "if(slot IS NULL, NULL, epoch) AS epoch",
+        "target_share",
+        "document",
     )

@@ -1,86 +1,108 @@
-"""Mixes keep every source within one block of its share, in every prefix."""
+"""Mixes against a plain scheduler, which keeps every source within one block of its share in every prefix."""
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm import mixing
+from halfstar.llm import mixing, pfair, queries
+from halfstar.sources.tables import small_table
 from tests.compare import session_settings
-from tests.llm.corpus import bag, table
+from tests.llm.corpus import bag, table, write_corpus
 
 COLUMNS = "doc_id bigint, source string, text string"
 
 
-def assert_fair(sources: list, weights: dict) -> None:
-    counts = Counter()
-    for n_slots, source in enumerate(sources, 1):
+def plain_schedule(weights: dict[str, int], n_slots: int) -> list[tuple]:
+    """Slot, source, block, release and deadline, by walking through the slots."""
+    shares, counts, result = {s: Fraction(w, sum(weights.values())) for s, w in weights.items()}, Counter(), []
+    for slot in range(n_slots):
+        windows = ((math.ceil((counts[s] + 1) / w), math.floor(counts[s] / w), s) for s, w in shares.items())
+        deadline, release, source = min(window for window in windows if window[1] <= slot)
+        result.append((slot, source, counts[source], release, deadline))
         counts[source] += 1
-        assert all(abs(counts[s] - Fraction(n_slots * w, sum(weights.values()))) < 1 for s, w in weights.items())
+        assert all(abs(counts[s] - (slot + 1) * share) < 1 for s, share in shares.items())
+    return result
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_earliest_deadline_first_is_fair_for_any_weights(parts):
-    owners = {slot: source for source, slots in enumerate(mixing.period_slots(parts)) for slot in slots}
-    assert_fair([owners[slot] for slot in range(sum(parts))] * 2, dict(enumerate(parts)))
+def test_the_schedule_equals_walking_through_the_slots(spark):
+    draw = random.Random(0)
+    parts = [900, 310, *[7] * 25, *(draw.randint(1, 60) for _ in range(30)), 5]
+    weights = {f"s{i:02}": max(part, 5) for i, part in enumerate(parts)}
+    shares = pfair.Shares.of(small_table(spark, weights.items(), "stream string, weight double"))
+    assert sorted(map(tuple, pfair.schedule(shares, 2_000).collect())) == plain_schedule(weights, 2_000)
 
 
 def test_a_mix_follows_its_weights_and_accounts_for_every_document(spark):
-    rows = [(i, "web", "x") for i in range(200)] + [(200 + i, None, None) for i in range(7)] + [(None, "", "")] * 2
+    rows = [(i, "web", "x") for i in range(200)] + [(200 + i, None, None) for i in range(2)] + [(None, "", "")] * 2
     rows += [(300, "unweighted", "y" * 100_000), (None, "", "other")]
-    weights, documents = {"web": 3, None: 5, "": 1}, table(spark, rows, COLUMNS)
-    found = mixing.mix(documents, weights | {"absent": 9}, n_blocks=31, block_size=4).collect()
+    weights = mixing.weight_table(spark, {"web": 0.3, None: 0.5, "": 0.1, "absent": 9})
+    found = mixing.mix(table(spark, rows, COLUMNS), weights, n_blocks=31, block_size=4).collect()
     used = sorted((row for row in found if row.position is not None), key=lambda row: row.position)
     assert [row.position for row in used] == list(range(124))
-    assert all(row.release <= row.slot == row.position // 4 < row.deadline for row in used)
-    assert len({(row.slot, row.document.source) for row in used}) == 31
-    assert_fair([row.document.source for row in used[::4]], weights)
+    sources = {"1": None, "2": "", "3": "web"}
+    expected = [(slot, sources[s], *window) for slot, s, _, *window in plain_schedule({"1": 5, "2": 1, "3": 3}, 31)]
+    assert bag((row.slot, row.document.source, row.release, row.deadline) for row in used) == bag(expected * 4)
     assert bag(row.document[:3] for row in found if not row.epoch) == bag(rows)
-    assert [row.epoch for row in used if row.document.source is None][:15] == [0] * 7 + [1] * 7 + [2]
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert bag(mixing.mix(documents.repartition(5), weights, n_blocks=31, block_size=4)) == bag(found)
+    assert [row.epoch for row in used if row.document.source is None][:5] == [0, 0, 1, 1, 2]
+    assert {row.document.source: row.target_share for row in found} == {
+        "web": 3 / 9,
+        None: 5 / 9,
+        "": 1 / 9,
+        "unweighted": 0,
+    }
 
 
 def test_weights_can_count_characters_instead_of_documents(spark):
-    documents = table(spark, [(i, "long", "x" * 50) for i in range(9)] + [(9, "short", "y" * 5)] * 99, COLUMNS)
-    mixed = mixing.mix(documents, {"long": 1, "short": 1}, n_blocks=20, block_size=20, size=F.length("text"))
-    used = mixed.where("position IS NOT NULL")
-    characters = used.groupBy("document.source").agg(F.sum(F.length("document.text")))
-    assert bag(characters) == bag([("long", 200), ("short", 200)])
-    assert bag(used.where("document.source = 'long'").select("position")) == bag([(0,), (90,), (200,), (290,)])
-
-
-def test_a_mass_of_rows_with_one_id_gets_a_place_each(spark):
-    documents = spark.range(36_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source")
-    summary = mixing.mix(documents, {"web": 1}).selectExpr("count(DISTINCT position)", "max(position)", "max(epoch)")
-    assert tuple(summary.first()) == (36_000, 35_999, 0)
-
-
-def test_temperature_flattens_the_sizes(spark):
-    documents = table(spark, [(1, "web", "")] * 81 + [(2, None, "")], COLUMNS)
-    assert mixing.temperature_weights(documents, resolution=100) == {"web": 90, None: 10}
-
-
-def test_sources_too_small_for_a_weight_of_their_own_share_one(spark):
-    documents = table(spark, [(i, "web" if i < 900 else f"site {i}", "") for i in range(930)], COLUMNS)
-    weights = mixing.temperature_weights(documents, resolution=10)
-    assert weights == {"web": 5, mixing.OTHERS: 5}
-    used = mixing.mix(documents, weights, n_blocks=60, block_size=1).where("position IS NOT NULL")
-    assert sorted(bag(used.select("document.source")).values()) == [1] * 30 + [30]
-
-
-def test_a_source_due_under_half_a_part_is_still_mixed_in(spark):
-    documents = table(spark, [(i, "web" if i else "tiny", "") for i in range(901)], COLUMNS)
-    mixed = mixing.mix(documents, mixing.temperature_weights(documents, resolution=10))
-    assert {row.document.source for row in mixed.where("position IS NOT NULL").collect()} == {"web", "tiny"}
-
-
-def test_fractional_weights_are_refused(spark):
-    with pytest.raises(ValueError, match="whole numbers"):
-        mixing.mix(table(spark, [], COLUMNS), {"web": 0.5})
+    rows = [(i, "long", "x" * 50) if i < 9 else (i, "short", "y" * 5) for i in range(108)]
+    weights = mixing.weight_table(spark, {"long": 1, "short": 1})
+    mixed = mixing.mix(table(spark, rows, COLUMNS), weights, n_blocks=20, block_size=20, size=F.length("text"))
+    used = mixed.where("position IS NOT NULL").select("position", "document.source").collect()
+    assert Counter(row.source for row in used) == {"long": 4, "short": 40}
+    assert sorted(row.position for row in used if row.source == "long") == [0, 90, 200, 290]
+
+
+def test_a_mass_of_rows_with_one_id_gets_the_same_places_in_any_partitioning(spark):
+    def places(n_partitions: int) -> list:
+        rows = spark.range(45_000, numPartitions=n_partitions)
+        documents = rows.selectExpr("if(id % 3 = 0, 7, id) AS doc_id", "string(id % 2) AS source", "string(id) AS text")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            mixed = mixing.mix(documents, mixing.temperature_weights(documents))
+            return sorted(mixed.select("position", "document.text").collect())
+
+    found = places(3)
+    assert [row.position for row in found] == sorted(int(row.text) for row in found) == list(range(45_000))
+    assert 250 < sum(int(row.text) % 3 == 0 for row in found[:1_000]) < 420
+    assert found == places(5)
+
+
+def test_each_of_thirty_thousand_sources_gets_its_own_share(spark):
+    source = "if(id < 20000, 'small ' || id, 'large ' || id DIV 16) AS source"
+    documents = spark.range(180_000).selectExpr("id AS doc_id", source)
+    used = mixing.mix(documents, mixing.temperature_weights(documents)).where("position IS NOT NULL")
+    per_source = used.groupBy("document.source", "target_share").agg(F.count("*").alias("n_uses"))
+    kinds = per_source.groupBy(F.expr("left(source, 5)"), "target_share", "n_uses").count()
+    assert bag(kinds) == bag([("small", 1 / 60_000, 3, 20_000), ("large", 4 / 60_000, 12, 10_000)])
+
+
+def test_the_query_weights_sources_by_the_root_of_their_size(spark, tmp_path):
+    sources = ["web"] * 81 + ["books"] * 16 + ["code"]
+    folder = write_corpus(spark, tmp_path, documents=[(i, "", "aa", source, 0) for i, source in enumerate(sources)])
+    mixed = queries.source_mix(spark, folder)
+    found = mixed.collect()
+    used = [(row.position, row.source, row.release, row.deadline) for row in found if row.position is not None]
+    expected = plain_schedule({"web": 9, "books": 4, "code": 1}, len(sources))
+    assert sorted(used) == [(slot, source, *window) for slot, source, _, *window in expected]
+    assert sorted((row.doc_id, row.source) for row in found if not row.epoch) == list(enumerate(sources))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_negative_weights_are_refused(spark):
+    with pytest.raises(ValueError, match="not negative"):
+        pfair.Shares.of(small_table(spark, [("a", 1.0), ("b", -1.0)], "stream string, weight double"))
