@@ -4,16 +4,19 @@ A text is a vector of hashed letter pairs and triples, weighted by TF-IDF and sc
 k-means gives each language a few centroids, for its registers or spellings, and a text takes the language
 of the centroid with the highest cosine. Short texts lie far from every centroid by chance alone, so a text
 is rejected only if it is much further away than is usual for its language and length.
+
+The centroids are a stored table, of which the tasks get one block at a time. So there may be any number of
+languages: each further block costs one more pass over the texts, and no more memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import Batches, map_texts, text_bytes, text_chunks
@@ -21,18 +24,21 @@ from halfstar.llm.segments import rounds
 from halfstar.llm.texts import Texts
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema, to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
+from halfstar.operators.joins import lookup
+from halfstar.sources.scratch import materialize, materialize_and_measure, materialize_result, release
 
 UNDETERMINED = "und"
 CENTROIDS_PER_LANGUAGE = 4
 SAMPLE_PER_LANGUAGE = 1_000
-# With 64 KB for each centroid, this bounds the model.
-MAX_CENTROIDS = 2_048
+# With 64 KB for each centroid, a block takes about 32 MB.
+BLOCK_CENTROIDS = 512
 _FEATURE_BITS = 14
 _N_FEATURES = 1 << _FEATURE_BITS
 _IDF_SMOOTHING = 0.001
 _N_LENGTH_CLASSES = 33
 _MIN_CALIBRATION_TEXTS = 10
-_MATCHES = "lang_pred string, score double, rejected boolean"
+_CENTROIDS = "lang string, centroid array<float>"
+_MATCHES = "lang_pred string, score double, rejected boolean, length_class int"
 
 
 def _count_segments(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +75,8 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The ``centroids`` with their ``languages``, and per centroid and length class the highest rejected cosine."""
+class CentroidBlock:
+    """Some ``centroids`` with their ``languages``, and per centroid and length class the highest rejected cosine."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -81,16 +87,50 @@ class LanguageModel:
         """Each text's nearest language, its cosine, and whether that is too low."""
         counts, n_letters = _gram_counts(texts)
         length_class = np.frexp(n_letters)[1]
-        if not len(self.languages):
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "rejected": n_letters == 0}
-        cosines = _vectors(counts, self.idf) @ self.centroids.T
-        nearest, score = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
-        return {
-            "lang_pred": np.where(n_letters > 0, self.languages[nearest], UNDETERMINED),
-            "score": score,
-            "rejected": score <= self.floors[nearest, length_class],
-            "length_class": length_class,
-        }
+        found, score, rejected = [UNDETERMINED] * len(texts), np.zeros(len(texts)), n_letters == 0
+        if len(self.languages):
+            cosines = _vectors(counts, self.idf) @ self.centroids.T
+            nearest, score = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
+            found = np.where(n_letters > 0, self.languages[nearest], UNDETERMINED)
+            rejected = score <= self.floors[nearest, length_class]
+        return {"lang_pred": found, "score": score, "rejected": rejected, "length_class": length_class}
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The IDF weights, each ``lang``'s ``centroids`` by ``block``, and its rejection ``floors`` by length class."""
+
+    idf: np.ndarray
+    n_blocks: int
+    centroids: DataFrame
+    floors: DataFrame | None = None
+
+    def block(self, number: int) -> CentroidBlock:
+        """Fetch one block, with its languages in sorted order."""
+        rows = self.centroids.where(f"block = {number}").toArrow().sort_by("lang")
+        languages, floors = rows["lang"].to_numpy(), np.zeros((rows.num_rows, _N_LENGTH_CLASSES))
+        if self.floors is not None:
+            for lang, length_class, floor in sorted(self.floors.where(_block_of(self.n_blocks) == number).collect()):
+                floors[languages == lang, length_class:] = floor
+        return CentroidBlock(self.idf, to_matrix(rows["centroid"].combine_chunks()), languages, floors)
+
+
+def _block_of(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("lang"), F.lit(n_blocks))
+
+
+def _matches(documents: DataFrame, model: LanguageModel, *carried: Column | str) -> DataFrame:
+    """The ``carried`` columns of every row, followed by its best match among all blocks."""
+    if model.n_blocks == 1:
+        return map_texts(documents, model.block(0).match, _MATCHES, *carried)
+    digest, best = F.unhex(F.sha1(text_bytes())).alias("digest"), []
+    for block in (block for block in map(model.block, range(model.n_blocks)) if len(block.languages)):
+        found = map_texts(documents, block.match, _MATCHES, digest)
+        nearest = "min_by(struct(lang_pred, score, rejected, length_class), struct(-score, lang_pred))"
+        merged = aggregate(found.union(*best) if best else found, ["digest"], nearest=nearest)
+        earlier, best = best, [materialize(merged.select("digest", "nearest.*"))]
+        release(*earlier)
+    return lookup(documents.select(*carried, digest), *best, "digest").drop("digest")
 
 
 def _count_documents(batches: Batches) -> Batches:
@@ -99,20 +139,21 @@ def _count_documents(batches: Batches) -> Batches:
     return partial_sums((((), vector) for vector in sums), [])
 
 
-def _cluster(idf: np.ndarray, n_centroids: int, sample: pa.Table) -> pa.Table:
-    """Spherical k-means on one language's sample, until no text changes its centroid."""
-    vectors, filled = np.empty((sample.num_rows, _N_FEATURES), np.float32), 0
-    for _, texts in text_chunks(sample.sort_by("place").to_batches()):
-        vectors[filled : filled + len(texts)] = _vectors(_gram_counts(texts)[0], idf)
-        filled += len(texts)
+def _cluster(idf: np.ndarray, n_centroids: int, sample: Batches) -> Batches:
+    """Spherical k-means on one language's sample, until no text changes its centroid. Only vectors are held."""
+    by_place = {}
+    for rows, texts in text_chunks(sample):
+        by_place.update(zip(rows["place"].to_pylist(), _vectors(_gram_counts(texts)[0], idf)))
+    vectors = np.array([by_place.pop(place) for place in sorted(by_place)])
     nearest, fit_before = np.arange(len(vectors)) % n_centroids, -1.0
     while True:
         centroids = _unit_length((nearest == np.unique(nearest)[:, None]).astype(np.float32) @ vectors)
         cosines = vectors @ centroids.T
         nearest, fit_now = cosines.argmax(axis=1), cosines.max(axis=1).mean()
         if fit_now <= fit_before + 1e-5:
-            return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": to_vectors(centroids)})
+            break
         fit_before = fit_now
+    yield pa.record_batch({"lang": pa.repeat(rows["lang"][0], len(centroids)), "centroid": to_vectors(centroids)})
 
 
 def _sample(training: DataFrame, per_language: int) -> DataFrame:
@@ -123,48 +164,43 @@ def _sample(training: DataFrame, per_language: int) -> DataFrame:
     return candidates.withColumn("place", place).where(f"place <= {per_language}")
 
 
-def _floors(training: DataFrame, model: LanguageModel) -> np.ndarray:
+def _floors(training: DataFrame, model: LanguageModel) -> DataFrame:
     """Per language and length class: half the median cosine, or the far Tukey fence if that is lower."""
-    matches = map_texts(training, model.match, "lang_pred string, score double, length_class int")
     quartiles = "percentile(round(score, 3), array(0.25, 0.5, 0.75))"
-    classes = aggregate(matches, ["lang_pred", "length_class"], quartiles=quartiles, n="count(*)")
-    floors = np.zeros_like(model.floors)
-    for language, length_class, (low, median, high), n in sorted(classes.collect()):
-        if n >= _MIN_CALIBRATION_TEXTS:
-            floors[model.languages == language, length_class:] = max(min(median / 2, low - 3 * (high - low)), 0)
-    return floors
+    classes = aggregate(_matches(training, model), ["lang_pred", "length_class"], q=quartiles, n="count(*)")
+    floor = "greatest(least(q[1] / 2, q[0] - 3 * (q[2] - q[0])), 0) AS floor"
+    return classes.where(f"n >= {_MIN_CALIBRATION_TEXTS}").selectExpr("lang_pred AS lang", "length_class", floor)
 
 
 def fit(
-    documents: DataFrame, n_centroids: int = CENTROIDS_PER_LANGUAGE, sample_per_language: int = SAMPLE_PER_LANGUAGE
+    documents: DataFrame,
+    n_centroids: int = CENTROIDS_PER_LANGUAGE,
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    block_centroids: int = BLOCK_CENTROIDS,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, passing over rows with a null ``lang`` or without a letter.
 
     The IDF weights and the rejection limits come from all those rows. Only the centroids are
     clustered on a sample, of at most ``sample_per_language`` different texts for each language.
+    ``block_centroids`` is about how many centroids a task holds at once, and changes no result.
     """
-    training = documents.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", text_bytes())
-    counts = aggregate(training, ["lang"], n_rows="count(*)", n_texts="approx_count_distinct(text)")
-    sizes = counts.take(MAX_CENTROIDS // n_centroids + 1)
-    if len(sizes) * n_centroids > MAX_CENTROIDS:
-        raise ValueError(f"a model holds at most {MAX_CENTROIDS} centroids; ask for fewer per language")
-    if not sizes:
-        return LanguageModel(np.ones(_N_FEATURES), np.empty((0, _N_FEATURES)), np.empty(0, object), np.empty(0))
+    labelled = documents.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", text_bytes())
     # Every language weighs the same in the IDF. Otherwise a mixed text would lean toward the rarer one.
-    own = F.create_map(*(F.lit(x) for lang, *numbers in sizes for x in (lang, numbers)))[F.col("lang")]
-    training = training.withColumns({"share": 1 / own[0], "n_texts": own[1]})
-    (frequencies,) = collect_sums(training.mapInArrow(_count_documents, sums_schema([])), []).values()
-    idf = (1 - np.log(_IDF_SMOOTHING + frequencies / len(sizes))).astype(np.float32)
+    sizes = aggregate(labelled, ["lang"], share="1 / count(*)", n_texts="approx_count_distinct(text)")
+    sizes, languages = materialize_and_measure(sizes, n="greatest(count(*), 1)")
+    training = lookup(labelled, sizes, "lang", "inner")
+    counted = collect_sums(training.mapInArrow(_count_documents, sums_schema([])), [])
+    idf = (1 - np.log(_IDF_SMOOTHING + counted.get((), np.zeros(_N_FEATURES)) / languages["n"])).astype(np.float32)
 
-    def cluster(sample: pa.Table) -> pa.Table:
+    def cluster(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _cluster(idf, n_centroids, sample)
 
-    samples = _sample(training, sample_per_language).groupBy("lang")
-    found = samples.applyInArrow(cluster, "lang string, centroid array<float>")
-    languages, centroids = found.toArrow().sort_by("lang").columns
-    no_floors = np.zeros((len(languages), _N_LENGTH_CLASSES))
-    model = LanguageModel(idf, to_matrix(centroids.combine_chunks()), languages.to_numpy(), no_floors)
-    return replace(model, floors=_floors(training, model))
+    found = _sample(training, sample_per_language).groupBy("lang").applyInArrow(cluster, _CENTROIDS)
+    n_blocks = -(-languages["n"] * n_centroids // block_centroids)
+    centroids = materialize(found.withColumn("block", _block_of(n_blocks)), partition_by=["block"])
+    release(sizes)
+    model = LanguageModel(idf, n_blocks, centroids)
+    return replace(model, floors=materialize_result(lambda: _floors(labelled, model)))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,15 +209,18 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the first language in sorted order. A null, empty or letterless text is ``und``, scores 0
     and is rejected. A model that has learned no language calls every text ``und`` and rejects no other.
     """
-    return map_texts(documents, model.match, _MATCHES, "doc_id")
+    return _matches(documents, model, "doc_id").drop("length_class")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, with all their columns, that :func:`identify` does not reject. Nothing is shuffled."""
+    """The rows, with all their columns, that :func:`identify` does not reject. One block needs no shuffle."""
+    if model.n_blocks > 1:
+        return _matches(documents, model, F.struct("*").alias("row")).where("NOT rejected").select("row.*")
+    block = model.block(0)
 
     @F.arrow_udf("boolean")
     def is_rejected(texts: pa.Array) -> pa.Array:
-        verdicts = (model.match(chunk)["rejected"] for _, chunk in text_chunks([pa.record_batch({"text": texts})]))
+        verdicts = (block.match(chunk)["rejected"] for _, chunk in text_chunks([pa.record_batch({"text": texts})]))
         return pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
 
     return documents.where(~is_rejected(text_bytes()))

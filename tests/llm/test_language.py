@@ -1,12 +1,16 @@
-"""Language identification by held-out accuracy and on odd rows."""
+"""Language identification by held-out accuracy, against plain cosines and on odd rows."""
 
 from __future__ import annotations
 
+import random
+from string import ascii_lowercase
+from zlib import crc32
+
 import numpy as np
 import pytest
 
-from halfstar.llm import language
-from tests.llm.corpus import SYLLABLES, bag, odd_rows, prose, table
+from halfstar.llm import language, queries
+from tests.llm.corpus import SYLLABLES, bag, odd_rows, prose, table, write_corpus
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -19,8 +23,9 @@ def model(spark) -> language.LanguageModel:
 
 
 def test_each_language_has_several_unit_centroids(model):
-    assert set(model.languages) == set(SYLLABLES) and len(model.languages) >= 2 * len(SYLLABLES)
-    np.testing.assert_allclose(np.linalg.norm(model.centroids, axis=1), 1, rtol=1e-4)
+    block = model.block(0)
+    assert set(block.languages) == set(SYLLABLES) and len(block.languages) >= 2 * len(SYLLABLES)
+    np.testing.assert_allclose(np.linalg.norm(block.centroids, axis=1), 1, rtol=1e-4)
 
 
 def test_unseen_texts_of_any_length_get_their_language(spark, model):
@@ -51,10 +56,59 @@ def test_a_language_left_out_of_training_is_rejected(spark):
 
 def test_a_language_known_only_from_copies_of_one_text_is_learned(spark):
     copies = spark.range(600).selectExpr("id AS doc_id", "'kalo mine' AS text", "'aa' AS lang")
-    assert list(language.fit(copies, sample_per_language=1).languages) == ["aa"]
+    assert list(language.fit(copies, sample_per_language=1).block(0).languages) == ["aa"]
 
 
 def test_without_labels_no_text_with_letters_is_rejected(spark):
     documents = table(spark, [(1, "some words", None), (2, None, None)], LABELLED)
     found = language.identify(documents, language.fit(documents))
     assert bag(found) == bag([(1, "und", 0.0, False), (2, "und", 0.0, True)])
+
+
+def test_six_hundred_languages_are_scored_in_blocks(spark):
+    def text(lang: int, seed: int) -> str:
+        """A made-up language has five words."""
+        letters = "".join(random.Random(lang).choices(ascii_lowercase, k=30))
+        return " ".join(random.Random(seed).choices([letters[i::5] for i in range(5)], k=20))
+
+    rows = [(i, text(i % 600, i), f"l{i % 600}") for i in range(1_800)]
+    model = language.fit(table(spark, rows[:1_200], LABELLED))
+    found = language.identify(table(spark, rows[1_200:], LABELLED), model)
+    assert model.n_blocks > 1 and bag(found.select("doc_id", "lang_pred")) == bag(row[::2] for row in rows[1_200:])
+
+
+def test_the_size_of_the_blocks_changes_no_result(spark, as_if_large):
+    rows = [(i, prose(i, 60, lang), lang) for i, lang in enumerate(list(SYLLABLES) * 15)]
+    documents = table(spark, rows + [(*row, None) for row in [(50, "xyzzy crwth " * 30), *odd_rows()]], LABELLED)
+    whole, in_blocks = (language.fit(documents, block_centroids=size) for size in (512, 3))
+    verdicts = [bag(language.identify(documents, model).drop("score")) for model in (whole, in_blocks)]
+    assert in_blocks.n_blocks == 4 and verdicts[0] == verdicts[1]
+    kept = language.drop_unidentified(documents, in_blocks)
+    assert kept.columns == documents.columns and bag(kept) == bag(language.drop_unidentified(documents, whole))
+
+
+def plain_counts(text: str) -> np.ndarray:
+    """Each pair and triple of letters or word ends, hashed with the first three primes of xxHash32."""
+    codes, counts = [ord(c) if c.isalpha() else 0 for c in f"  {text.lower()} "], np.zeros(1 << 14)
+    for first, second, third in zip(codes, codes[1:], codes[2:]):
+        pair = (second * 0x9E3779B1 + third) * 0x85EBCA77
+        for gram in (pair, (pair + first) * 0xC2B2AE3D if second else 0):
+            counts[gram % 2**32 >> 18] += 1
+    return counts[1:]
+
+
+def test_the_query_gives_the_cosine_to_the_nearest_training_text_whatever_the_held_out_labels(spark, tmp_path):
+    ids = [[i for i in range(60) if (crc32(b"%d" % i) % 3 == 1) == held_out][:12] for held_out in (False, True)]
+    langs = list(SYLLABLES) * 4
+    texts = [prose(i, 30, lang) for side in ids for i, lang in zip(side, langs)]
+    rows = [(i, text, lang, None, None) for i, text, lang in zip(ids[0] + ids[1], texts, langs + ["wrong"] * 12)]
+    found = queries.language_predictions(spark, write_corpus(spark, tmp_path, documents=rows)).collect()
+
+    # With four training texts per language, each is a centroid.
+    counts = np.array(list(map(plain_counts, texts)))
+    vectors = np.sqrt(counts) * (1 - np.log(0.001 + (counts[:12] > 0).mean(axis=0)))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert {row.doc_id: row[1:4] for row in found} == {
+        i: (i in ids[1], langs[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-5))
+        for i, cosines in zip(ids[0] + ids[1], vectors @ vectors[:12].T)
+    }
