@@ -5,11 +5,15 @@ Neighbouring windows mostly share it, so a text has far fewer fingerprints than
 window that two texts have in common always gives both the same one. The corpus's fingerprints are
 joined to the benchmark's; each hit is extended to the windows around it, and those are compared word
 for word. A bitmap of bounded size spares the join the fingerprints that cannot match.
+
+Many items may share a prompt. So a window meets the corpus once, with a digest of its set of items, and the
+items are only listed afterwards, once for each combination of sets that some document has met.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,7 +26,7 @@ from halfstar.llm.segments import overlapping_rounds
 from halfstar.llm.texts import Texts, gram_hashes, nest, scramble, window_minima
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, materialize_result
 
 WINDOW_WORDS = 10
 # 16 MB. A fuller bitmap lets more fingerprints through to the join, and changes no result.
@@ -104,8 +108,25 @@ def _extend(marks: DataFrame, *carried: str) -> DataFrame:
     return placed.selectExpr(*carried, "first + shift AS start", "first + shift + width AS end", window)
 
 
-def _search(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
-    """Stored: every row's ``doc_id``, ``key`` and ``n_words``; and per key with a hit, ``spans`` and ``item_ids``."""
+@dataclass(frozen=True)
+class Overlap:
+    """A corpus's ``rows``, the benchmark's different ``windows``, and the ``hits``: one row for each occurrence."""
+
+    rows: DataFrame
+    windows: DataFrame
+    hits: DataFrame
+
+
+def _digest(array: str) -> str:
+    return f"unhex(sha1(to_json({array})))"
+
+
+def search(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Overlap:
+    """Winnow both sides, join their fingerprints, and compare the windows around them.
+
+    A row has its ``doc_id``, ``key`` and ``n_words``, a window its ``item_ids`` and their digest ``item_set``, and a
+    hit the ``key`` of its row, its words from ``start`` to ``end``, and its window's ``item_set``.
+    """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     items = map_texts(benchmark, partial(_winnow, range(1, window_words + 1), None), _WINNOWED, "item_id")
@@ -115,21 +136,28 @@ def _search(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tu
     rows = materialize(map_texts(documents, winnow, _WINNOWED, "doc_id", row_key()))
 
     test_fingerprints = test_marks.select("fingerprint").distinct()
-    hits = lookup(rows.selectExpr("key", "inline(marks)"), test_fingerprints, "fingerprint", "left_semi")
-    test_windows = materialize(_extend(test_marks, "item_id").select("window", "item_id").distinct())
-    matches = lookup(_extend(hits, "key"), test_windows, "window", "inner")
-    found = aggregate(
-        matches,
-        ["key"],
-        windows="collect_set(struct(start, end))",
-        item_ids="sort_array(collect_set(item_id))",
-    ).selectExpr("*", "sort_array(array_distinct(flatten(transform(windows, w -> sequence(w.start, w.end - 1))))) hit")
+    marks = lookup(rows.selectExpr("key", "inline(marks)"), test_fingerprints, "fingerprint", "left_semi")
+    windows = aggregate(_extend(test_marks, "item_id"), ["window"], item_ids="sort_array(collect_set(item_id))")
+    windows = materialize(windows.selectExpr("*", f"{_digest('item_ids')} AS item_set"))
+    hits = lookup(_extend(marks, "key"), windows.select("window", "item_set"), "window", "inner")
+    return Overlap(rows.drop("marks"), windows, hits.drop("window"))
+
+
+def _findings(overlap: Overlap) -> DataFrame:
+    """Per ``key`` with a hit, its ``spans`` and ``item_ids``."""
+    met = {"windows": "collect_set(struct(start, end))", "item_sets": "sort_array(collect_set(item_set))"}
+    words = "sort_array(array_distinct(flatten(transform(windows, w -> sequence(w.start, w.end - 1))))) AS hit"
     opening = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
     closing = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
     spans = f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b + 1 AS end)) AS spans"
-    found = materialize(found.selectExpr("key", spans, "item_ids"))
-    release(test_marks, test_windows)
-    return rows.drop("marks"), found
+    found = aggregate(overlap.hits, ["key"], **met).selectExpr("*", words)
+    found = materialize(found.selectExpr("key", spans, "item_sets", f"{_digest('item_sets')} AS combination"))
+
+    members = found.selectExpr("combination", "explode(item_sets) AS item_set").distinct()
+    members = lookup(members, overlap.windows.drop("window").dropDuplicates(["item_set"]), "item_set", "inner")
+    items = members.selectExpr("combination", "explode(item_ids) AS item_id")
+    listed = aggregate(items, ["combination"], item_ids="sort_array(collect_set(item_id))")
+    return lookup(found.drop("item_sets"), listed, "combination").drop("combination")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -140,11 +168,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     whole of a shorter item. Null and empty texts have no words, on either side. Items with one id are
     one item, and an item with a null id hits words without being listed.
     """
-    rows, found = _search(documents, benchmark, window_words)
+    overlap = search(documents, benchmark, window_words)
+    found = materialize_result(partial(_findings, overlap))
     lists = (f"coalesce({name}, array()) AS {name}" for name in ("spans", "item_ids"))
-    return lookup(rows, found, "key").selectExpr("doc_id", "n_words", *lists)
+    return lookup(overlap.rows, found, "key").selectExpr("doc_id", "n_words", *lists)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
-    return without(documents, _search(documents, benchmark, window_words)[1])
+    contaminated = materialize_result(lambda: search(documents, benchmark, window_words).hits.select("key").distinct())
+    return without(documents, contaminated)

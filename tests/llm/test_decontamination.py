@@ -57,6 +57,15 @@ def test_no_window_is_missed_among_tied_hashes_and_hot_passages(spark, as_if_lar
     assert bag(found) == bag(overlaps(rows, items))
 
 
+def test_a_prompt_that_many_items_share_is_joined_once_per_occurrence(spark):
+    stem = prose(3, 19)
+    documents = table(spark, [(i, f"{stem} text{i}") for i in range(2_000)])
+    benchmark = table(spark, [(i, f"{stem} item{i}") for i in range(500)], ITEMS)
+    assert decontamination.search(documents, benchmark).hits.count() == 2_000 * 10
+    found = decontamination.find_contamination(documents, benchmark).groupBy("spans", "item_ids").count()
+    assert bag(found) == bag([([(0, 19)], list(range(500)), 2_000)])
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = decontamination.find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
     assert bag(found) == bag([(1, 2, [], [])])
