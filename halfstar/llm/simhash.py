@@ -28,7 +28,7 @@ from halfstar.llm.texts import Texts
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize, materialize_and_measure, release
+from halfstar.sources.scratch import materialize, materialize_and_measure, materialize_result, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -185,9 +185,12 @@ def drop_near_duplicates(
 
     It has the smallest ``doc_id``. Rows that tie on that, repeated rows included, are decided by a hash.
     """
-    leading = _grouped(documents, shingle_words, max_distance).where("doc_id <=> component_id")
-    chosen = materialize(aggregate(leading, ["root"], key="min(key)").select("key"))
-    kept = lookup(packed(documents), chosen, "key", "left_semi")
+
+    def chosen() -> DataFrame:
+        leading = _grouped(documents, shingle_words, max_distance).where("doc_id <=> component_id")
+        return aggregate(leading, ["root"], key="min(key)").select("key")
+
+    kept = lookup(packed(documents), materialize_result(chosen), "key", "left_semi")
     # Spark applies this limit within each task before it shuffles, so repeated rows do not pile up.
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return kept.withColumn("place", place).where("place = 1").select("row.*")
