@@ -8,46 +8,46 @@ unchanged. All but the last return the columns that they were given.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import decontamination, language, mixing, repeats, simhash
 from halfstar.llm.documents import read_corpus_table
-from halfstar.session import build_session
-from halfstar.sources.scratch import materialize, release
+from halfstar.session import build_session, session_defaults
+from halfstar.sources.scratch import materialize_result, release
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 2 MB at a time unless the session says otherwise. Each batch is held off the heap twice."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+# Texts go to Python 2 MB at a time unless the session says otherwise, since each batch is held off the heap twice.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that are far from all of them, null or letterless."""
-    _prefer_small_batches(spark)
-    return language.drop_unidentified(docs, language.fit(docs))
+    with session_defaults(spark, _SMALL_BATCHES):
+        return language.drop_unidentified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest ``doc_id``, of each group of exact and near copies."""
-    _prefer_small_batches(spark)
-    return simhash.drop_near_duplicates(docs)
+    """Keep one row, with the smallest ``doc_id``, of each group of exact and near copies. Wordless texts are one."""
+    with session_defaults(spark, _SMALL_BATCHES):
+        return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes or more, update ``n_chars``, and drop what that leaves empty."""
-    _prefer_small_batches(spark)
-    return repeats.remove_repeats(docs)
+    """Cut all but the first occurrence of every passage of over 50 words or of 400 bytes, and update ``n_chars``.
+
+    So of near copies that the stage before has missed, the shared text survives once. A document that is
+    left blank is dropped; one that was null or empty stays.
+    """
+    with session_defaults(spark, _SMALL_BATCHES):
+        return repeats.remove_repeats(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter one whole."""
-    _prefer_small_batches(spark)
-    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    with session_defaults(spark, _SMALL_BATCHES):
+        return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared scratch folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
 
