@@ -5,8 +5,9 @@ the sum of those conditional log-probabilities. The network's symbols are the mo
 all others, buckets by their last two characters; a token's share of its bucket comes from corpus counts.
 Tasks hold the counts of the most frequent tokens. All other counts stay in a table and are joined to the documents.
 
-Counting and training both cover every token of the corpus. In each training step of the job, every task
-trains its own copy of the network on its rows, and Spark averages the copies (McDonald et al., 2010).
+Counting and training both cover every token of the corpus. The texts are cut into short excerpts, which a hash deals
+to a fixed number of slices. In each training step, Spark adds up the gradient over one slice, and one optimiser
+moves the one network. So the model does not depend on the number of tasks.
 """
 
 from __future__ import annotations
@@ -20,23 +21,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.llm.documents import Batches, fetch_columns, map_texts, text_bytes, text_chunks
 from halfstar.llm.segments import rounds
 from halfstar.llm.texts import Texts, nest
-from halfstar.llm.window_network import Network
+from halfstar.llm.window_network import Network, train
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize, release
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize, materialize_and_measure, release
 
 LEXICON_SIZE = 1 << 17
+N_SLICES = 40
 _N_BUCKETS = 128
 _BATCH_TOKENS = 4_096
 _CHUNKS_PER_COUNT = 64
-# An epoch is three averagings, over ever more of the seven parts of the corpus and at ever lower rates.
-_N_PARTS = 7
-_SCHEDULE = (((0, 0), 0.02), ((1, 2), 0.01), ((3, 6), 0.005))
+_EXCERPT_TOKENS = 128
+_TASK_TOKENS = 250_000
 _SCORED = "n_tokens bigint, log_pseudo_likelihood double"
 _UNLISTED = "unlisted array<struct<token bigint, n bigint>>"
 
@@ -148,35 +151,71 @@ def _lexicon(counts: DataFrame, n_symbols: int, size: int) -> tuple[Lexicon, np.
     return Lexicon(pd.Index(tokens), symbols, log_shares), frequencies, rare_counts
 
 
-def _train_copy(model: MaskedModel, rate: float, batches: Batches) -> Batches:
-    """Train on one task's rows. Gives the parameters times the number of tokens, followed by that number."""
-    encoded = (model.lexicon.encode(raw)[0] for _, raw in text_chunks(batches))
-    examples = (batch[1:] for symbols in encoded for batch in model.examples(symbols))
-    parameters, n_tokens = model.network.train(model.parameters, examples, rate)
-    return partial_sums(iter([((), n_tokens * np.append(parameters, 1.0))]), [])
+def _cut_excerpts(lexicon: Lexicon, network: Network, batches: Batches) -> Batches:
+    for rows, raw in text_chunks(batches):
+        row, numbers, excerpts = network.excerpts(lexicon.encode(raw)[0], _EXCERPT_TOKENS)
+        symbols = pa.array([excerpt.tobytes() for excerpt in excerpts], pa.binary())
+        yield pa.record_batch({"draw": rows["draw"].take(row), "number": numbers, "symbols": symbols})
+
+
+def _slices(documents: DataFrame, lexicon: Lexicon, network: Network, n_slices: int, n_tokens: int) -> DataFrame:
+    """The ``symbols`` of all excerpts, stored by ``slice``, each slice in enough parts to keep the cluster busy."""
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    n_parts = min(n_tokens // (n_slices * _TASK_TOKENS) + 1, n_tasks)
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("draw"), text_bytes())
+    excerpts = texts.mapInArrow(partial(_cut_excerpts, lexicon, network), "draw bigint, number bigint, symbols binary")
+    dealt = excerpts.selectExpr(
+        "symbols",
+        f"pmod(xxhash64(draw, number), {n_slices}) AS slice",
+        f"pmod(xxhash64(draw, number, spark_partition_id()), {n_parts}) AS part",
+    )
+    return materialize(dealt.repartition(n_tasks, "slice", "part").drop("part"), partition_by=["slice"])
+
+
+def _sum_gradients(network: Network, parameters: np.ndarray, batches: Batches) -> Batches:
+    """The gradient of the log-probabilities of a task's tokens, followed by their number."""
+    total, gradient = np.zeros(len(parameters) + 1), np.empty_like(parameters)
+    for batch in batches:
+        for start in range(0, batch.num_rows, size := _BATCH_TOKENS // _EXCERPT_TOKENS):
+            some = batch["symbols"][start : start + size].to_pylist()
+            contexts, targets = network.examples(np.frombuffer(b"".join(some), np.uint16).reshape(len(some), -1))
+            network.log_probabilities(parameters, contexts, targets, gradient)
+            total[:-1] += gradient
+            total[-1] += len(targets)
+    return partial_sums(iter([((), total)]), [])
 
 
 def fit(
-    documents: DataFrame, network: Network = Network(), epochs: int = 1, lexicon_size: int = LEXICON_SIZE
+    documents: DataFrame,
+    network: Network = Network(),
+    epochs: int = 1,
+    lexicon_size: int = LEXICON_SIZE,
+    n_slices: int = N_SLICES,
 ) -> MaskedModel:
     """Count and train on every ``text``, ``epochs`` times. Without any token, all buckets stay equally likely.
 
+    An epoch takes a step for each of ``n_slices``, or fewer if a slice would have under some thousand tokens.
     Every token keeps its own count. ``lexicon_size`` says how many are sent to each task, and changes no score.
-    The result depends a little on how the rows are divided among tasks.
+    The partitioning of the rows changes only the rounding of sums.
     """
-    if network.n_symbols < _N_BUCKETS:
-        raise ValueError(f"the network needs at least {_N_BUCKETS} symbols")
+    if not _N_BUCKETS <= network.n_symbols < 1 << 16 or n_slices < 1:
+        raise ValueError(f"the network needs from {_N_BUCKETS} to 65,535 symbols, and n_slices must be positive")
     counted = documents.select(text_bytes()).mapInArrow(_count_tokens, "token bigint, n bigint")
-    counts = materialize(aggregate(counted, ["token"], n="sum(n)"))
+    counts, corpus = materialize_and_measure(aggregate(counted, ["token"], n="sum(n)"), n_tokens="zeroifnull(sum(n))")
     lexicon, frequencies, rare_counts = _lexicon(counts, network.n_symbols, lexicon_size)
     release(counts)
-    model = MaskedModel(lexicon, network, network.start(frequencies))
-    for (first, last), rate in _SCHEDULE * epochs:
-        texts = documents.where(f"pmod(xxhash64(text), {_N_PARTS}) BETWEEN {first} AND {last}").select(text_bytes())
-        sums = collect_sums(texts.mapInArrow(partial(_train_copy, model, rate), sums_schema([])), []).get((), [0])
-        if sums[-1]:
-            model = replace(model, parameters=(sums[:-1] / sums[-1]).astype(np.float32))
-    return replace(model, rare_counts=rare_counts)
+    n_slices = min(n_slices, corpus["n_tokens"] // _BATCH_TOKENS + 1)
+    slices = _slices(documents, lexicon, network, n_slices, corpus["n_tokens"])
+
+    def mean_gradient(step: int, parameters: np.ndarray) -> np.ndarray:
+        excerpts = slices.where(f"slice = {step % n_slices}").select("symbols")
+        sums = collect_sums(excerpts.mapInArrow(partial(_sum_gradients, network, parameters), sums_schema([])), [])
+        total = sums.get((), np.zeros(len(parameters) + 1))
+        return total[:-1] / max(total[-1], 1)
+
+    parameters = train(network.start(frequencies), mean_gradient, epochs * n_slices)
+    release(slices)
+    return MaskedModel(lexicon, network, parameters, rare_counts)
 
 
 def _score_with_rare_counts(documents: DataFrame, model: MaskedModel) -> DataFrame:

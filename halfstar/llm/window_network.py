@@ -2,18 +2,23 @@
 
 The neighbours' embeddings are concatenated and passed through one rectified layer. The output is
 factored (Goodman, 2001): a softmax over classes of symbols, then one over the members of the true
-class. All parameters are views of one vector, so that copies trained apart are easy to average.
+class. All parameters are views of one vector, so that the gradients of many tasks are easy to add up.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from halfstar.llm.texts import Texts, offsets_of
+from halfstar.llm.texts import Texts, offsets_of, positions_in
+
+# Adam for few steps on very large batches: a high rate and short memories.
+_RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.15, 0.7, 0.9
+_WARMING_STEPS, _COOLING_SHARE = 3, 0.4
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,22 @@ class Network:
         contexts[self.reach :][neighbours[self.reach :] >= symbols.offsets.take(rows + 1)] = self.n_symbols
         return contexts.T
 
+    def excerpts(self, symbols: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut the texts every ``length`` symbols: each excerpt's text, its number, and its symbols with their context."""
+        counts = -(-symbols.lengths // length)
+        rows, numbers = np.repeat(np.arange(len(symbols)), counts), positions_in(np.zeros_like(counts), counts)
+        starts = offsets_of(counts * length + self.reach)
+        padded = np.full(starts[-1] + length + 2 * self.reach, self.n_symbols, np.uint16)
+        for start, text in zip(starts + self.reach, np.split(symbols.values, symbols.offsets[1:-1])):
+            padded[start : start + len(text)] = text
+        return rows, numbers, sliding_window_view(padded, length + 2 * self.reach)[starts[rows] + numbers * length]
+
+    def examples(self, excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts and the targets that some :meth:`excerpts` hold."""
+        windows = sliding_window_view(excerpts.astype(np.int64), 2 * self.reach + 1, axis=1)
+        windows = windows[windows[:, :, self.reach] != self.n_symbols]
+        return np.delete(windows, self.reach, axis=1), windows[:, self.reach]
+
     def log_probabilities(
         self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
@@ -99,19 +120,17 @@ class Network:
             d_embeddings[:, dimension] = np.bincount(neighbours, slopes, len(embeddings))
         return result
 
-    def train(
-        self, parameters: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
-    ) -> tuple[np.ndarray, int]:
-        """The parameters after one Adam step per batch of contexts and targets, and the number of targets."""
-        parameters, n_targets = parameters.copy(), 0
-        gradient, mean, square = np.zeros((3, len(parameters)), parameters.dtype)
-        for step, (contexts, targets) in enumerate(batches, 1):
-            self.log_probabilities(parameters, contexts, targets, gradient)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            parameters += rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-3)
-            n_targets += len(targets)
-        return parameters, n_targets
+
+def train(parameters: np.ndarray, mean_gradient: Callable[[int, np.ndarray], np.ndarray], n_steps: int) -> np.ndarray:
+    """The parameters after Adam steps along ``mean_gradient(step, parameters)``, at a rate that rises and falls."""
+    mean, square = np.zeros((2, len(parameters)))
+    for step in range(n_steps):
+        gradient, n = mean_gradient(step, parameters), step + 1
+        mean += (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**n) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**n) * (gradient**2 - square)
+        rate = _RATE * min(1, n / _WARMING_STEPS, (n_steps - step) / (_COOLING_SHARE * n_steps))
+        parameters = (parameters + rate * mean / (np.sqrt(square) + 1e-6)).astype(parameters.dtype)
+    return parameters
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, leave_errors: bool) -> np.ndarray:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from halfstar.llm import pseudo_likelihood
+from halfstar.llm import pseudo_likelihood, queries
 from halfstar.llm.texts import Texts
 from halfstar.llm.window_network import Network
-from tests.llm.corpus import odd_rows, table
+from tests.compare import session_settings
+from tests.llm.corpus import odd_rows, table, write_corpus
 
 TINY = Network(reach=2, embedding=3, hidden=4, n_classes=3, n_members=2)
 
@@ -30,6 +32,13 @@ def test_a_context_is_both_sides_within_the_text_and_never_the_token():
     assert contexts.tolist() == [[6, 6, 1, 2], [6, 0, 2, 6], [0, 1, 6, 6], [6, 6, 6, 6]]
 
 
+@pytest.mark.parametrize("length", [1, 3, 20])
+def test_excerpts_hold_every_token_once_and_in_its_context(length):
+    symbols = Texts(np.arange(13) % 6, np.array([0, 0, 6, 7, 7, 13]))
+    contexts, targets = TINY.examples(TINY.excerpts(symbols, length)[2])
+    assert (contexts.tolist(), list(targets)) == (TINY.contexts(symbols, np.arange(13)).tolist(), list(symbols.values))
+
+
 def test_probabilities_add_up_to_one():
     logs = TINY.log_probabilities(random_parameters(), np.tile([1, 6, 0, 3], (6, 1)), np.array([3, 0, 5, 1, 4, 2]))
     assert np.exp(logs).sum() == pytest.approx(1)
@@ -76,3 +85,33 @@ def test_the_size_of_the_lexicon_changes_no_score(spark, either_join):
     np.testing.assert_allclose(small, scores(10_000), rtol=1e-9)
     by_id = {doc_id: total for doc_id, _, total in small}
     assert by_id[101] - by_id[100] == pytest.approx(math.log(3), abs=1e-5)
+
+
+def plain_log_probability(model: pseudo_likelihood.MaskedModel, context: list[int], target: int) -> float:
+    embeddings, layer, classes, members = model.network._views(model.parameters.astype(float))
+    hidden = np.append(np.maximum(layer @ embeddings[context].ravel(), 0), 1)
+    kind, member = divmod(target, model.network.n_members)
+    class_odds, member_odds = np.exp(classes @ hidden), np.exp(members[kind] @ hidden)
+    return math.log(class_odds[kind] / class_odds.sum() * member_odds[member] / member_odds.sum())
+
+
+def test_the_query_sums_token_by_token_under_a_model_that_ignores_the_partitioning(spark, tmp_path):
+    draw = random.Random(1)
+    texts = [[word if draw.random() < 0.8 else f"r{draw.randrange(900)}" for word in counting(i)] for i in range(100)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=[(*row, None, None, None) for row in rows])
+    found = sorted(queries.pseudo_likelihood_scores(spark, folder).collect())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        model = pseudo_likelihood.fit(table(spark, rows).repartition(23))
+
+    # Each of the 128 buckets keeps one count for tokens never seen.
+    counts, in_symbol = Counter(word for words in texts for word in words), Counter(range(128))
+    symbols = dict(zip(counts, model.lexicon.encode([word.encode() for word in counts])[0].values.tolist()))
+    for word, n in counts.items():
+        in_symbol[symbols[word]] += n
+    for row, words in zip(found, texts, strict=True):
+        padded, expected = [512, 512, *map(symbols.get, words), 512, 512], 0.0
+        for i, word in enumerate(words):
+            expected += plain_log_probability(model, padded[i : i + 2] + padded[i + 3 : i + 5], symbols[word])
+            expected += math.log(counts[word] / in_symbol[symbols[word]])
+        assert row[1:] == pytest.approx((len(words), expected, math.exp(-expected / len(words))), rel=1e-3)
