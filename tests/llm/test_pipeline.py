@@ -9,44 +9,53 @@ import corpus_pipeline
 from halfstar.llm import fingerprints, queries
 from halfstar.llm.documents import SCHEMAS, read_corpus_table
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import small_table
-from tests.llm.corpus import odd_rows, prose, table
+from tests.llm.corpus import bag, odd_rows, prose, table, write_corpus
 
 
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty_corpus")
-    for name, schema in SCHEMAS.items():
-        small_table(spark, [], schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    return write_corpus(spark, tmp_path_factory.mktemp("empty_corpus"), **dict.fromkeys(SCHEMAS, []))
 
 
 def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
-    passage, item = prose(500, 80), prose(501, 15)
-    small_table(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    passage, item = " ".join(word[:5] for word in prose(500, 55).split()), prose(501, 15)
+    halves = prose(502, 60), prose(503, 60)
+    assert len(passage) < 320
+    folder = write_corpus(spark, tmp_path, benchmark=[(1, item)])
     planted = [(50, "жил был пёс " * 60), (51, prose(0, 70)), (54, f"{prose(54, 70)} {item}")]
-    planted += [(i, f"{prose(i, 70)}{edge}{passage}") for i, edge in ((52, ","), (53, ";"))]
+    planted += [(i, f"{prose(i, 70)} {passage}") for i in (52, 53)]
+    # Near copies, whose fingerprints differ in more than three bits.
+    planted += [(i, f" {prose(i, 4)} ".join(halves)) for i in (55, 56)]
     rows = [(i, prose(i, 70), "aa", f"s{i % 3 // 2}", 0) for i in range(30)]
     rows += [(*row, None, None, None) for row in planted + odd_rows()[:-2]]
-    docs, results = table(spark, rows, SCHEMAS["documents"]), []
+    docs, results, settings = table(spark, rows, SCHEMAS["documents"]), [], spark.conf.getAll
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, str(tmp_path)))
+        docs = materialize(stage(spark, docs, folder))
         results.append(docs.collect())
 
     def special(found: list) -> list[int]:
-        assert {row.doc_id for row in found} >= set(range(30))
+        assert {row[:2] for row in found} >= {row[:2] for row in rows[:30]}
         return sorted(row.doc_id or -1 for row in found if row.doc_id not in range(30))
 
-    assert special(results[0]) == [-1, 51, 52, 53, 54, 9_005, 9_006, 9_006, 9_007, 9_007]
-    assert special(results[1]) == special(results[2]) == [-1, 52, 53, 54, 9_005, 9_006, 9_007, 9_007]
-    left = f"{prose(52, 70)},"
-    assert [(row.text, row.n_chars) for row in results[2] if row.doc_id == 52] == [(left, len(left))]
-    assert special(results[3]) == [-1, 52, 53, 9_005, 9_006, 9_007, 9_007]
-    assert sorted(row.position for row in results[4]) == list(range(40))
+    assert special(results[0]) == [-1, 51, 52, 53, 54, 55, 56, 9_005, 9_006, 9_006, 9_007, 9_007]
+    assert special(results[1]) == special(results[2]) == [-1, 52, 53, 54, 55, 56, 9_005, 9_006, 9_007, 9_007]
+    assert [[row.doc_id for row in results[2] if text in row.text] for text in (passage, *halves)] == [[52], [55], [55]]
+    left = f"{prose(53, 70)} "
+    assert [(row.text, row.n_chars) for row in results[2] if row.doc_id == 53] == [(left, len(left))]
+    assert special(results[3]) == [-1, 52, 53, 55, 56, 9_005, 9_006, 9_007, 9_007]
+    assert sorted(row.position for row in results[4]) == list(range(39))
     assert {row.text for row in results[4]} <= {row.text for row in results[3]}
-    assert docs.where(F.col("`odd.name`") == "extra").count() == 40
+    assert docs.where(F.col("`odd.name`") == "extra").count() == 39 and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("number", "kept"), [(1, [1, 3]), (2, [1, 1, 2, 3]), (3, [1, 1, 2, 3]), (4, [1, 1, 2, 3])])
+def test_the_later_stages_take_null_and_empty_texts(spark, empty_corpus, number, kept):
+    texts = {1: None, 2: "", 3: "some words"}
+    docs = table(spark, [(i, texts[i], None, None, None) for i in (1, 1, 2, 3)], SCHEMAS["documents"])
+    found = corpus_pipeline.STAGES[number][1](spark, docs, empty_corpus)
+    assert bag(found.select("doc_id", "text")) == bag((i, texts[i]) for i in kept)
 
 
 def test_the_command_takes_an_empty_corpus_through_all_stages(spark, empty_corpus, tmp_path):
@@ -58,11 +67,15 @@ def test_the_command_takes_an_empty_corpus_through_all_stages(spark, empty_corpu
 @pytest.mark.parametrize(
     "job",
     [
+        queries.simhash_groups,
         queries.quality_scores,
         queries.language_predictions,
         queries.pseudo_likelihood_scores,
         queries.toxicity_scores,
+        queries.benchmark_overlap,
         queries.url_verdicts,
+        queries.source_mix,
+        queries.repeated_passages,
         lambda spark, folder: fingerprints.sketch_documents(read_corpus_table(spark, folder, "documents")),
     ],
 )

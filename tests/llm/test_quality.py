@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pytest
 
-from halfstar.llm import quality
+from halfstar.llm import quality, queries
 from halfstar.llm.logistic import fit_margins, sigmoid
 from halfstar.sources.tables import small_table
-from tests.llm.corpus import bag, odd_rows, prose, table
+from tests.llm.corpus import bag, odd_rows, prose, table, write_corpus
 
 LABELS = "doc_id bigint, quality int"
 
@@ -36,6 +38,38 @@ def test_held_out_junk_ranks_below_prose_and_the_lowest_share_goes(spark, measur
     assert len({row.score for row in rows if row.doc_id in (9_001, 9_002)}) == 1
 
 
+def test_scores_follow_from_the_weights_that_minimise_the_pairwise_loss(spark, measured):
+    pairs = [(winner, loser) for winner in range(1, 40, 2) for loser in range(0, 40, 4)]
+    model = quality.fit(measured, small_table(spark, pairs, "winner bigint, loser bigint"))
+    ramps = {
+        doc_id: np.array(
+            [
+                min(max((value - low) / max(high - low, 0.001), 0), 1)
+                for lows, highs in zip(model.knots, model.knots[1:])
+                for value, low, high in zip(features, lows, highs)
+            ]
+        )
+        for doc_id, features in measured.where("doc_id BETWEEN 0 AND 239").collect()
+    }
+    differences = [ramps[winner] - ramps[loser] for winner, loser in pairs]
+    slope = sum(difference / (1 + np.exp(difference @ model.weights)) for difference in differences)
+    np.testing.assert_allclose(slope, quality.PENALTY * model.weights, atol=1e-4)
+    for row in quality.score(measured, model, 0).where("doc_id BETWEEN 0 AND 239").collect():
+        odds = np.exp(ramps[row.doc_id] @ model.weights - model.borderline)
+        assert row.score == pytest.approx(odds / (1 + odds), abs=2e-4)
+
+
+def test_the_query_predicts_the_held_out_labels_without_seeing_them(spark, tmp_path):
+    held_out = [crc32(b"%d" % i) % 5 == 0 for i in range(200)]
+    documents, results = [(i, text_of(i), None, None, None) for i in range(200)], []
+    for flipped in (False, True):
+        labels = [(i, int((i % 4 > 0) != (flipped and held_out[i])), 0) for i in range(200)]
+        folder = write_corpus(spark, tmp_path / str(flipped), documents=documents, labels=labels)
+        results.append(sorted(queries.quality_scores(spark, folder).collect()))
+    assert results[0] == results[1]
+    assert [(row.held_out, row.predicted) for row in results[0]] == [(held_out[i], i % 4 > 0) for i in range(200)]
+
+
 def test_without_preferences_all_texts_tie_and_stay(spark, measured):
     preferences = quality.preferences_from_labels(small_table(spark, [(1, 1), (2, 1)], LABELS))
     scored = quality.score(measured, quality.fit(measured, preferences), drop_share=0.5)

@@ -12,11 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from halfstar.llm import simhash
+from halfstar.llm import queries, simhash
 from halfstar.llm.bktree import BKTree, hamming
 from halfstar.llm.components import component_roots
 from halfstar.sources.tables import small_table
-from tests.llm.corpus import bag, odd_rows, prose, table
+from tests.llm.corpus import bag, odd_rows, prose, sample_rows, table
 
 
 def signed(value: int) -> int:
@@ -56,6 +56,13 @@ def test_groups_equal_the_definition(spark, rows):
     assert bag(simhash.near_duplicate_groups(table(spark, rows))) == bag(expected)
 
 
+def test_the_query_equals_the_definition(spark, small_folder):
+    documents = sample_rows(small_folder, "documents", "doc_id", "text")
+    found = groups([(doc_id, fingerprint(text)) for doc_id, text in documents])
+    expected = [(doc_id, f"{value % 2**64:016x}", group) for doc_id, value, group in found]
+    assert bag(queries.simhash_groups(spark, small_folder)) == bag(expected)
+
+
 def test_one_whole_row_of_each_group_stays(spark, rows):
     documents = table(spark, rows)
     kept = simhash.drop_near_duplicates(documents)

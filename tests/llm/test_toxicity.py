@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from halfstar.llm import crf, segments, toxicity
-from tests.llm.corpus import odd_rows, prose, table
+from halfstar.llm import crf, queries, segments, toxicity
+from tests.llm.corpus import odd_rows, prose, table, write_corpus
 
 # Insults made up for the test.
 INSULTS = ["grobnik", "Zlorp", "fnärd"]
@@ -39,6 +40,32 @@ def test_marginals_and_gradient_equal_an_enumeration():
     np.testing.assert_allclose(found, slopes, atol=1e-12)
 
 
+def test_a_score_follows_from_the_marginals_of_all_taggings():
+    draw, words = np.random.default_rng(1), prose(1, 8).split()
+    chain = crf.ChainModel(draw.normal(size=crf.N_FEATURES), np.array([-0.5]), draw.normal(size=(2, 2)))
+    own = [chain.weights[toxicity._Words.of([word.encode()]).sequences.features].sum() - 0.5 for word in words]
+    taggings = np.array(list(product((0, 1), repeat=len(words))))
+    odds = np.exp(taggings @ own + chain.transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1))
+    marginals = odds @ taggings / odds.sum()
+    mass = (marginals**2).sum()
+    logit = -2 + marginals.max() + 0.5 * np.log(1 + mass) + 0.25 * np.log(1 + 100 * mass / (len(words) + 10))
+    found = toxicity.ToxicityModel(chain, np.array([-2, 1, 0.5, 0.25])).tag([(text := " ".join(words)).encode()])
+    assert found["score"] == pytest.approx([1 / (1 + np.exp(-logit))])
+    flagged = [word for span in found["spans"][0].as_py() for word in text[span["start"] : span["end"]].split()]
+    assert flagged == [word for word, marginal in zip(words, marginals) if marginal > 0.5]
+
+
+def test_the_query_predicts_the_held_out_labels_without_seeing_them(spark, tmp_path):
+    held_out = [crc32(b"%d" % i) % 4 == 2 for i in range(200)]
+    documents, results = [(i, text_of(i)[0], None, None, None) for i in range(200)], []
+    for flipped in (False, True):
+        labels = [(i, 0, int((i % 3 == 0) != (flipped and held_out[i]))) for i in range(200)]
+        folder = write_corpus(spark, tmp_path / str(flipped), documents=documents, labels=labels)
+        results.append(sorted(queries.toxicity_scores(spark, folder).collect()))
+    assert results[0] == results[1]
+    assert [(row.held_out, row.predicted) for row in results[0]] == [(held_out[i], i % 3 == 0) for i in range(200)]
+
+
 def assert_finds_insults(spark, model: toxicity.ToxicityModel) -> None:
     held_out = [(i, text_of(i)[0]) for i in range(300, 360)]
     found = toxicity.score(table(spark, held_out + odd_rows()), model).collect()
