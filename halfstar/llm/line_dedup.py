@@ -49,7 +49,7 @@ def _hash_lines(batches: Batches) -> Batches:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Per line that is not blank: its row's ``key``, its ``number``, its ``hash``, and if it ``is_first`` in the row."""
+    """Per line that is not blank: its row's ``key``, its ``number`` and ``hash``, and if it ``is_first`` there."""
     schema = "key binary, number bigint, hash binary, is_first boolean"
     return documents.select(row_key(), text_bytes()).mapInArrow(_hash_lines, schema)
 
@@ -100,7 +100,9 @@ def _cleaned(documents: DataFrame, numbers: DataFrame) -> DataFrame:
     return with_text(_cut(documents, numbers), F.expr("if(n_dropped > 0, kept, NULL)"))
 
 
-def find_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, n_batches: int = N_BATCHES) -> DataFrame:
+def find_common_lines(
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, ``n_dropped``, and the other lines as the text that is ``kept``.
 
     A line that at least ``min_documents`` hold is dropped everywhere, each time that it occurs. ``n_batches``

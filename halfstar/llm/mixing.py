@@ -111,10 +111,10 @@ def mix(
 
     streams = shares.streams.selectExpr("stream", "length", "largest", f"parts / {shares.total}D AS target_share")
     quotas = streams.join(aggregate(slots, ["stream"], quota=f"count(*) * {block_size}"), "stream", "left")
-    planned = placed.join(buckets.join(quotas, "stream"), ["stream", "bucket"]).selectExpr(
-        *_ROW, "length", "target_share", "before + within AS offset", "greatest((quota - offset - 1) DIV length + 1, 1) n"
-    )
-    uses = pfair.repeat_rows(planned, "n", "epoch", n_slots * block_size)
+    planned = placed.join(buckets.join(quotas, "stream"), ["stream", "bucket"])
+    epochs = "before + within AS offset", "greatest((quota - offset - 1) DIV length + 1, 1) AS n_epochs"
+    planned = planned.selectExpr(*_ROW, "length", "target_share", *epochs)
+    uses = pfair.repeat_rows(planned, "n_epochs", "epoch", n_slots * block_size)
     uses = uses.selectExpr("*", "offset + epoch * length AS start", f"start DIV {block_size} AS block")
     return _with_documents(uses.join(slots, ["stream", "block"], "left"), rows, streams).selectExpr(
         f"slot * {block_size} + start % {block_size} AS position",

@@ -56,7 +56,7 @@ def repeat_rows(rows: DataFrame, n: str, counter: str, most: int) -> DataFrame:
 
 
 def block_windows(shares: Shares, n_slots: int) -> DataFrame:
-    """Every ``block`` of every ``stream`` that is released within ``n_slots``, with its ``release`` and ``deadline``."""
+    """Each ``block`` of each ``stream`` that is released within ``n_slots``, with its ``release`` and ``deadline``."""
     total = f"{shares.total}BD"
     counted = shares.streams.selectExpr("stream", "parts", f"({n_slots}BD * parts + {total} - 1) DIV {total} AS n")
     return repeat_rows(counted, "n", "block", n_slots).selectExpr(

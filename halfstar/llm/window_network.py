@@ -70,7 +70,7 @@ class Network:
         return contexts.T
 
     def excerpts(self, symbols: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut the texts every ``length`` symbols: each excerpt's text, its number, and its symbols with their context."""
+        """Cut the texts every ``length`` symbols: each excerpt's text, its number, and its symbols in context."""
         counts = -(-symbols.lengths // length)
         rows, numbers = np.repeat(np.arange(len(symbols)), counts), positions_in(np.zeros_like(counts), counts)
         starts = offsets_of(counts * length + self.reach)
