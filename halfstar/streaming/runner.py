@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -43,9 +44,16 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for events in map(pa.table, batches):
+        yield from events.group_by(events.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def live_ratings(feed: DataFrame) -> DataFrame:
     """The feed's valid, not withdrawn ratings, each ``event_id`` once. No id is forgotten, so no event is too late."""
-    return rating_events(feed).select("event_id", *RATING_COLUMNS).dropDuplicates(["event_id"])
+    events = rating_events(feed).select("event_id", *RATING_COLUMNS)
+    # A stream drops duplicates only after its shuffle, where a flood of one event would crowd one task.
+    return events.mapInArrow(_distinct_in_batches, events.schema).dropDuplicates(["event_id"])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions) -> StreamingQuery:

@@ -167,6 +167,26 @@ def test_an_event_counts_once_however_late_it_comes(spark, awkward_folder, tmp_p
     assert_rows(Store(spark, output).read("ratings").select("event_id"), [(1,), (2,)])
 
 
+def test_a_flood_of_one_event_is_thinned_before_the_shuffle(spark, tmp_path):
+    deliver(tmp_path / "in", "rating_feed", [(1, 1, 1, 4.0, 1_735_700_000, False, NEW_YEAR)] * 50_000)
+    feed = stream_folder(spark, str(tmp_path / "in"), "rating_feed")
+    (query := statistics.count_daily_ratings(feed, str(tmp_path / "out"))).awaitTermination()
+    (dropping,) = (step for step in query.lastProgress.stateOperators if step.operatorName == "dedupe")
+    assert dropping.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_rows(statistics.daily_distribution(Store(spark, tmp_path / "out")).select("n_ratings"), [(1,)])
+
+
+def test_a_batch_of_ten_thousand_keys_reads_and_rewrites_no_history(spark, awkward_folder, tmp_path):
+    movies, output = read_table(spark, awkward_folder, "movies"), tmp_path / "out"
+    for events, history_tables in ((range(40_000), ()), (range(40_000, 50_000), ["group_totals"])):
+        deliver(tmp_path / "in", "rating_feed", [(i, i % 40_000, 1, 4.0, 1, False, NEW_YEAR) for i in events])
+        feed = stream_folder(spark, str(tmp_path / "in"), "rating_feed")
+        with unreadable(output, *history_tables):
+            statistics.average_groups(feed, movies, str(output)).awaitTermination()
+    written = Store(spark, output).read("group_totals").where("entity = 'user'")
+    assert_rows(written.groupBy("batch", "n_ratings").count(), [(0, 1, 40_000), (1, 2, 10_000)])
+
+
 def test_a_refreshed_model_stays_close_to_a_refit(spark, small_folder, tmp_path):
     model_folder = saved_default_model(spark, small_folder)
     events = [tuple(row.values()) for row in pq.read_table(f"{small_folder}/rating_feed.parquet").to_pylist()]
