@@ -10,8 +10,10 @@ The lengths of the common prefixes serve two thresholds at once, one in bytes an
 2. An anchor that occurs once has no neighbour to compare with. The others go to the shard of one
    text that holds them, so that a shared passage stays in one *piece*.
 3. Pieces are cut out of the texts. Of equal pieces, only the first in the corpus is sorted.
-4. A shard with more than a task's share of the pieces is dealt again by longer anchors. The longest is
-   the whole prefix, where a shard is one string, so every shard ends up bounded.
+4. A shard with more than a task's share of the pieces is sorted in parts. That settles every occurrence of a
+   string but each part's first, so a much copied text shrinks to one copy per part.
+5. What is not settled is dealt again by longer anchors. The longest is the whole prefix, where a shard is one
+   string, so no shard is left to divide.
 
 A text or piece is a row with a ``key``, a ``text`` that opens with one byte of context, its number of suffixes
 ``n``, and the ``document`` and ``offset`` at which it first occurs.
@@ -37,7 +39,7 @@ from halfstar.operators.batches import whole_groups
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup
 from halfstar.session import concurrently, shuffle_partitions
-from halfstar.sources.scratch import materialize, materialize_and_measure, release
+from halfstar.sources.scratch import materialize, materialize_and_measure, materialize_result, release
 
 MIN_LENGTH = 400
 MIN_WORDS = 51
@@ -50,7 +52,7 @@ _REMEMBERED_PIECES = 200_000
 
 _STRETCHES = "key binary, start bigint, stop bigint, length int, anchor bigint, recurs boolean"
 _PIECES = "key binary, start bigint, shard bigint, digest binary, text binary, n bigint, document binary, offset bigint"
-_COVERS = "key binary, start bigint, end bigint, by_words boolean, document binary, offset bigint"
+_RANGES = "key binary, start bigint, end bigint, by_words boolean, document binary, offset bigint, text binary"
 
 
 @dataclass(frozen=True)
@@ -114,11 +116,24 @@ def _cut_pieces(dealing: _Dealing, batches: Batches) -> Batches:
             seen.clear()
 
 
-def _covers(rules: Sequence[Rule], pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The ranges of bytes that repeated heads cover in each piece, first and later occurrences apart."""
-    suffixes = Suffixes(Texts.of_bytes(pieces["text"].to_pylist()), pieces["n"].to_numpy())
-    offsets, has_copy = pieces["offset"].to_numpy(), pieces["has_copy"].to_numpy(zero_copy_only=False)
+def _sort_pieces(rules: Sequence[Rule], pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The ranges of bytes that repeated heads cover in each piece, first and later occurrences apart.
+
+    From a part of a divided shard also come the ranges of suffixes that are not settled. Only those have a ``text``.
+    """
+    texts, offsets = pieces["text"].to_pylist(), pieces["offset"].to_numpy()
+    suffixes = Suffixes(Texts.of_bytes(texts), pieces["n"].to_numpy())
+    has_copy, is_divided = (pieces[name].to_numpy(zero_copy_only=False) for name in ("has_copy", "is_divided"))
     in_corpus = (pc.rank(pieces["document"], tiebreaker="dense").to_numpy().astype(np.int64) << 32) + offsets
+
+    def ranges(rule: Rule, starts: np.ndarray, ends: np.ndarray, is_first: bool, is_settled: bool) -> pa.RecordBatch:
+        row, start, end = suffixes.located(starts, ends)
+        nothing = pa.nulls(len(row), pa.binary())
+        text = nothing if is_settled else [texts[i][a : b + rule.n_bytes] for i, a, b in zip(row, start, end)]
+        place = {"key": pieces["key"].take(row), "start": start, "end": end}
+        origin = {"document": pieces["document"].take(row) if is_first else nothing, "offset": offsets[row] + start}
+        return pa.record_batch(place | {"by_words": np.full(len(row), bool(rule.n_words))} | origin | {"text": text})
+
     for rule, places, lengths, kinds in suffixes.equal_heads(rules):
         rows, n_equal = suffixes.texts.rows_at(places), np.bincount(kinds)
         position, first = (in_corpus - suffixes.texts.offsets[:-1])[rows] + places, np.full(len(n_equal), 1 << 62)
@@ -128,56 +143,70 @@ def _covers(rules: Sequence[Rule], pieces: pa.RecordBatch) -> Iterator[pa.Record
             if (chosen := repeats & (comes_first == is_first)).any():
                 starts, ends = places[chosen], places[chosen] + lengths[chosen]
                 opens = np.append(True, starts[1:] > ends[:-1])
-                row, start, end = suffixes.located(starts[opens], ends[np.roll(opens, -1)])
-                document = pieces["document"].take(row) if is_first else pa.nulls(len(row), pa.binary())
-                columns = [pieces["key"].take(row), start, end, np.full(len(row), bool(rule.n_words)), document]
-                names = ["key", "start", "end", "by_words", "document", "offset"]
-                yield pa.record_batch([*columns, offsets[row] + start], names)
+                yield ranges(rule, starts[opens], ends[np.roll(opens, -1)], is_first, is_settled=True)
+        if (unsettled := comes_first & is_divided[rows]).any():
+            runs = Texts(places, np.searchsorted(places, suffixes.texts.offsets)).runs(unsettled)
+            yield ranges(rule, places[runs.starts], places[runs.ends - 1] + 1, is_first=True, is_settled=False)
 
 
 def _sort_shards(rules: Sequence[Rule], batches: Batches) -> Batches:
-    """The :func:`_covers` of pieces that come in order of their shards. Small shards are sorted together."""
+    """Sort pieces that come in order of their shards. Small shards are sorted together."""
     for table in whole_groups(batches, ["shard"], min_rows=1):
         bounds = np.append(np.unique(table["shard"].to_numpy(), return_index=True)[1], table.num_rows)
         sizes = np.add.reduceat(pc.binary_length(table["text"]).to_numpy(), bounds[:-1], dtype=np.int64)
         for shards in chunks(sizes, _SORTED_BYTES, len(sizes)):
             (pieces,) = table[bounds[shards.start] : bounds[shards.stop]].combine_chunks().to_batches()
-            yield from _covers(rules, pieces)
+            yield from _sort_pieces(rules, pieces)
+
+
+def _sorted(pieces: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    shards = pieces.repartition(shuffle_partitions(pieces.sparkSession), "shard").sortWithinPartitions("shard")
+    return shards.mapInArrow(partial(_sort_shards, rules), _RANGES)
+
+
+def _in_holders(pieces: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Move ranges from each piece's ``digest`` to every ``key`` that holds the piece at some ``start``."""
+    holders = pieces.selectExpr("key AS holder", "start AS shift", "digest AS key")
+    return lookup(holders, ranges, "key", "inner").selectExpr(
+        "holder AS key", "shift + start AS start", "shift + end AS end", "by_words", "document", "offset"
+    )
+
+
+def _sorted_in_parts(pieces: DataFrame, crowded: DataFrame, dealing: _Dealing, shard_bytes: int) -> DataFrame:
+    """The repeated ranges of different pieces, if each ``crowded`` shard is divided into ``n_parts``."""
+    part = "if(n_parts IS NULL, shard, xxhash64(shard, pmod(xxhash64(key), n_parts))) AS shard"
+    parts = lookup(pieces, crowded, "shard").selectExpr("* EXCEPT (shard)", part, "n_parts IS NOT NULL AS is_divided")
+    found = materialize(_sorted(parts, dealing.rules))
+
+    def across_parts(finer: _Dealing) -> DataFrame:
+        rests = found.where(f"text IS NOT NULL AND by_words = {bool(finer.rules[0].n_words)}")
+        rests = rests.selectExpr("*", "key || binary(string(start)) AS digest")
+        texts = rests.selectExpr("digest AS key", "end - start AS n", "text", "document", "offset")
+        return _in_holders(rests, materialize_result(partial(_repeated_ranges, texts, finer, shard_bytes)))
+
+    across = concurrently(pieces.sparkSession, *(partial(across_parts, finer) for finer in dealing.finer))
+    return reduce(DataFrame.union, across, found.where("text IS NULL").drop("text"))
 
 
 def _repeated_ranges(texts: DataFrame, dealing: _Dealing, shard_bytes: int) -> DataFrame:
-    """Stored ranges ``start`` to ``end`` of each ``key``'s bytes that are repeated, ``by_words`` or by bytes.
+    """The ranges ``start`` to ``end`` of each ``key``'s bytes that are repeated, ``by_words`` or by bytes.
 
-    A range's strings first occur in the ``document`` and at the ``offset`` that it names, or earlier if it names none.
+    A range has an earlier occurrence unless it lies in the ``document`` and at the ``offset`` that it names.
     """
-    spark, ranges = texts.sparkSession, _deal(texts, dealing)
+    ranges = _deal(texts, dealing)
     pieces = materialize(lookup(texts, ranges, "key", "inner").mapInArrow(partial(_cut_pieces, dealing), _PIECES))
     release(ranges)
 
     contents = {"text": "first(text, true)", "has_copy": "count(*) > 1", "origin": "min(struct(document, offset))"}
     distinct = aggregate(pieces, ["shard", F.expr("digest AS key"), "n"], **contents).select("*", "origin.*")
     distinct, total = materialize_and_measure(distinct.drop("origin"), n_bytes="zeroifnull(sum(length(text)))")
-    sortable, scratch, found, n_tasks = distinct, [pieces, distinct], [], shuffle_partitions(spark)
     if dealing.finer:
-        limit = min(shard_bytes, max(total["n_bytes"] // n_tasks, _MIN_SHARD_BYTES))
-        sizes = aggregate(distinct, ["shard"], n_bytes="sum(length(text))")
-        crowded, counted = materialize_and_measure(sizes.where(f"n_bytes > {limit}"), n="count(*)")
+        limit = min(shard_bytes, max(total["n_bytes"] // shuffle_partitions(texts.sparkSession), _MIN_SHARD_BYTES))
+        sizes = aggregate(distinct, ["shard"], n_parts=f"ceil(sum(length(text)) / {limit})")
+        crowded, counted = materialize_and_measure(sizes.where("n_parts > 1"), n="count(*)")
         if counted["n"]:
-            sortable, again = (lookup(distinct, crowded, "shard", how) for how in ("left_anti", "left_semi"))
-            # A piece with a copy is entered twice, so that all its parts have one too.
-            again = again.union(again.where("has_copy")).drop("shard", "has_copy")
-            found = concurrently(spark, *(partial(_repeated_ranges, again, way, limit) for way in dealing.finer))
-        scratch += [crowded, *found]
-
-    shards = sortable.repartition(n_tasks, "shard").sortWithinPartitions("shard")
-    in_pieces = reduce(DataFrame.union, found, shards.mapInArrow(partial(_sort_shards, dealing.rules), _COVERS))
-    holders = pieces.selectExpr("key AS holder", "start AS shift", "digest AS key")
-    in_texts = lookup(holders, in_pieces, "key", "inner").selectExpr(
-        "holder AS key", "shift + start AS start", "shift + end AS end", "by_words", "document", "offset"
-    )
-    result = materialize(in_texts)
-    release(*scratch)
-    return result
+            return _in_holders(pieces, _sorted_in_parts(distinct, crowded, dealing, limit))
+    return _in_holders(pieces, _sorted(distinct.selectExpr("*", "false AS is_divided"), dealing.rules))
 
 
 def _first_dealing(min_length: int, min_words: int | None) -> _Dealing:
@@ -202,7 +231,7 @@ def _with_removals(documents: DataFrame, dealing: _Dealing, keep_first: bool, sh
     """Each :func:`packed` ``row`` with the ``bytes`` of its text, and its ``spans`` and ``passages``."""
     texts = documents.select(row_key(), text_bytes()).where(f"length(text) >= {dealing.rules[-1].shortest}")
     texts = texts.selectExpr("key", "bigint(length(text)) AS n", "X'20' || text AS text", "key document", "0L offset")
-    ranges = _repeated_ranges(texts, dealing, shard_bytes)
+    ranges = materialize_result(partial(_repeated_ranges, texts, dealing, shard_bytes))
     if keep_first:
         ranges = ranges.where("NOT (document <=> key AND offset = start)")
     listed = "collect_set(struct(start, end))"
