@@ -9,12 +9,11 @@ import pytest
 from halfstar.functions.ratings import PAIR, SCALE
 from halfstar.models.backfit import backfit
 from halfstar.models.blend import BlendModel, fit
-from halfstar.models.online import fold_in, prepare
+from halfstar.models.online import added_totals, model_from_totals, model_totals
 from halfstar.models.recommend import rank_movies, recommend
 from halfstar.models.settings import EQUAL_WEIGHTS, Setting, Weights
 from halfstar.plans.training import train_model
 from halfstar.queries import predicting
-from halfstar.sources.store import Store
 from halfstar.sources.tables import MOVIE_SCHEMA, small_table
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.made_up import ROW_SCHEMA, write_tables
@@ -82,9 +81,10 @@ def test_one_backfit_cycle_is_the_plain_fit(train, movies, model, as_if_large):
     assert_same_table(backfit(train, movies, cycles=1).entities(), model.entities())
 
 
-def test_folding_everything_into_an_empty_model_is_the_plain_fit(spark, train, movies, model, either_join, tmp_path):
-    BlendModel(model.users.limit(0), model.movies.limit(0), model.genres.limit(0), model.setting).save(tmp_path)
-    changed = fold_in(prepare(Store(spark, tmp_path)), train, movies)
+def test_folding_everything_into_an_empty_model_is_the_plain_fit(train, movies, model, either_join):
+    totals = model_totals(model)
+    nothing, counted = totals.limit(0), totals.selectExpr("* EXCEPT (explained)", "0L AS n_fitted", "0D AS explained")
+    changed = model_from_totals(nothing, added_totals(train, movies, counted, nothing, model.setting), model.setting)
     for name in ("users", "movies", "genres"):
         assert_same_table(getattr(changed, name), getattr(model, name))
 
