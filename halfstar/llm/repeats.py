@@ -44,7 +44,7 @@ from halfstar.sources.scratch import materialize, materialize_and_measure, mater
 MIN_LENGTH = 400
 MIN_WORDS = 51
 SHARD_BYTES = 1 << 21
-_MIN_SHARD_BYTES = 1 << 16
+_MIN_SHARD_BYTES = 1 << 14
 # No stretch or piece runs over a multiple of this position, so that a very long text is spread over shards.
 _SEGMENT_BYTES = 1 << 16
 _SORTED_BYTES = 1 << 16
