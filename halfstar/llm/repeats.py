@@ -164,6 +164,22 @@ def _sorted(pieces: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return shards.mapInArrow(partial(_sort_shards, rules), _RANGES)
 
 
+def _merged(ranges: DataFrame, name: str) -> DataFrame:
+    """Replace the ranges in a column by the longest runs that they fill. Starts and ends can be sorted apart."""
+    bounds = ranges.selectExpr("*", f"sort_array({name}.start) AS starts", f"sort_array({name}.end) AS ends")
+    opening = "filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))"
+    closing = "filter(ends, (end, i) -> i = size(ends) - 1 OR end < get(starts, i + 1))"
+    runs = F.expr(f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end))")
+    return bounds.withColumn(name, runs).drop("starts", "ends")
+
+
+def _in_runs(ranges: DataFrame) -> DataFrame:
+    """Join up each ``key``'s overlapping ranges of one origin, so that its many holders do not get one per head."""
+    origin = ["key", "by_words", "document", F.expr("if(document IS NULL, NULL, offset - start) AS base")]
+    listed = aggregate(ranges, origin, runs="collect_set(struct(start, end))")
+    return _merged(listed, "runs").selectExpr("* EXCEPT (runs)", "inline(runs)").selectExpr("*", "base + start offset")
+
+
 def _in_holders(pieces: DataFrame, ranges: DataFrame) -> DataFrame:
     """Move ranges from each piece's ``digest`` to every ``key`` that holds the piece at some ``start``."""
     holders = pieces.selectExpr("key AS holder", "start AS shift", "digest AS key")
@@ -182,7 +198,7 @@ def _sorted_in_parts(pieces: DataFrame, crowded: DataFrame, dealing: _Dealing, s
         rests = found.where(f"text IS NOT NULL AND by_words = {bool(finer.rules[0].n_words)}")
         rests = rests.selectExpr("*", "key || binary(string(start)) AS digest")
         texts = rests.selectExpr("digest AS key", "end - start AS n", "text", "document", "offset")
-        return _in_holders(rests, materialize_result(partial(_repeated_ranges, texts, finer, shard_bytes)))
+        return _in_holders(rests, materialize_result(lambda: _in_runs(_repeated_ranges(texts, finer, shard_bytes))))
 
     across = concurrently(pieces.sparkSession, *(partial(across_parts, finer) for finer in dealing.finer))
     return reduce(DataFrame.union, across, found.where("text IS NULL").drop("text"))
@@ -218,15 +234,6 @@ def _first_dealing(min_length: int, min_words: int | None) -> _Dealing:
     return _Dealing(rules, min(min_length // 4 + 1, rules[-1].shortest), finer, first_holder)
 
 
-def _merged(ranges: DataFrame, name: str) -> DataFrame:
-    """Replace the ranges in a column by the longest runs that they fill. Starts and ends can be sorted apart."""
-    bounds = ranges.selectExpr("*", f"sort_array({name}.start) AS starts", f"sort_array({name}.end) AS ends")
-    opening = "filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))"
-    closing = "filter(ends, (end, i) -> i = size(ends) - 1 OR end < get(starts, i + 1))"
-    runs = F.expr(f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end))")
-    return bounds.withColumn(name, runs).drop("starts", "ends")
-
-
 def _with_removals(documents: DataFrame, dealing: _Dealing, keep_first: bool, shard_bytes: int) -> DataFrame:
     """Each :func:`packed` ``row`` with the ``bytes`` of its text, and its ``spans`` and ``passages``."""
     texts = documents.select(row_key(), text_bytes()).where(f"length(text) >= {dealing.rules[-1].shortest}")
