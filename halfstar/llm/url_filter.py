@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, decided by Bloom filter cascades instead of a join.
 
-A rule is a host and the start of a path, and its key is the two joined. A URL's keys are the endings
-of its host joined to the beginnings of its path, in the shapes that any rule has. Those keys of all
-pages are the cascade's universe, so its answers are exact, and the pages are never shuffled.
+A rule is a host and the start of a path, and its key is the two joined. One cascade tells which endings of
+a URL's host have any rule. Only those are joined to the beginnings of its path, in the lengths that rules
+have, and a second cascade tells which of these keys are rules. Each cascade's universe is all that the pages
+will ask of it, so its answers are exact, and the pages are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 from halfstar.llm.bloom_cascade import Cascade
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 
-# A cascade travels with the tasks and takes under 16 bytes per rule. More rules take more passes.
+# Three cascades travel with the tasks, and each takes under 16 bytes per rule. More rules take more passes.
 RULES_PER_PASS = 2_000_000
 
+# For each number of labels that a rule's host has, the lengths of the paths of such rules.
+_Shapes = dict[int, list[int]]
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules as a table of ``verdict``, ``host`` and ``path``."""
@@ -39,30 +43,57 @@ def _split_urls(pages: DataFrame) -> DataFrame:
 
 
 def _usable_rules(rules: DataFrame) -> DataFrame:
-    """Per rule: its ``key``, whether it ``blocks``, and its ``shape``: labels of the host, length of the path."""
+    """Per rule: ``key``, ``host``, whether it ``blocks``, and its ``shape``: labels of the host, length of the path."""
     tidy = rules.select("verdict", _lower_ascii("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     usable = tidy.where("verdict IN ('allow', 'block') AND host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
     shape = F.expr("array(size(split(host, '[.]')), length(path)) AS shape")
-    return usable.groupBy(F.concat("host", "path").alias("key"), shape).agg(F.expr("any(verdict = 'block') AS blocks"))
+    same_rule = usable.groupBy(F.concat("host", "path").alias("key"), "host", shape)
+    return same_rule.agg(F.expr("any(verdict = 'block') AS blocks"))
+
+
+def _by_labels(pairs: Iterable[list[int]]) -> _Shapes:
+    shapes: _Shapes = {}
+    for n_labels, length in sorted(map(tuple, pairs)):
+        shapes.setdefault(n_labels, []).append(length)
+    return shapes
+
+
+def _host_endings(shapes: _Shapes) -> Column:
+    """The endings of a row's ``host`` that a rule could name: each as a ``key``, with the path ``lengths`` to try."""
+
+    def ending(shape: Column) -> Column:
+        key = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["n_labels"])
+        return F.struct(key.alias("key"), shape["lengths"].alias("lengths"))
+
+    listed = json.dumps([{"n_labels": n_labels, "lengths": lengths} for n_labels, lengths in shapes.items()])
+    return F.transform(F.from_json(F.lit(listed), "array<struct<n_labels int, lengths array<int>>>"), ending)
+
+
+def _candidates(endings: Column) -> Column:
+    """The rules that would fit these endings of a row's host and its ``path``, as records that sort by precedence."""
+
+    def with_paths(ending: Column) -> Column:
+        def candidate(length: Column) -> Column:
+            host_length, key = F.length(ending["key"]), F.concat(ending["key"], F.left("path", length))
+            return F.struct((host_length + length).alias("length"), host_length.alias("host_length"), key.alias("key"))
 
+        return F.transform(F.filter(ending["lengths"], lambda length: length <= F.length("path")), candidate)
 
-def _candidates(shapes: list[list[int]]) -> Column:
-    """The rules that would fit a row's ``host`` and ``path``, as records that sort by precedence."""
+    return F.flatten(F.transform(endings, with_paths))
 
-    def candidate(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-        key = F.concat(host, F.left("path", shape[1]))
-        return F.struct(F.length(key).alias("length"), F.length(host).alias("host_length"), key.alias("key"))
 
-    return F.transform(F.from_json(F.lit(json.dumps(sorted(shapes))), "array<array<int>>"), candidate)
+def _listed_among(records: Column, listed: DataFrame, urls: DataFrame, most_records: int) -> Column:
+    """Those of a row's ``records`` whose ``key`` is listed, by a cascade over the records of all ``urls``."""
+    cascade = Cascade.build(listed, urls.select(F.explode(records["key"]).alias("key")), most_records)
+    return F.filter(records, lambda record: cascade.contains(record["key"]))
 
 
-def _best_rule(urls: DataFrame, n_urls: int, rules: DataFrame, shapes: list[list[int]]) -> Column:
+def _best_rule(urls: DataFrame, n_urls: int, rules: DataFrame, shapes: _Shapes) -> Column:
     """The fitting rule of highest precedence and whether it blocks, from one cascade for each question."""
-    universe = urls.select(F.explode(_candidates(shapes)["key"]).alias("key"))
-    is_rule = Cascade.build(rules, universe, n_urls * len(shapes))
+    hosts = rules.selectExpr("host AS key").distinct()
+    ruled = _listed_among(_host_endings(shapes), hosts, urls, n_urls * len(shapes))
+    fitting = _listed_among(_candidates(ruled), rules, urls, n_urls * sum(map(len, shapes.values())))
     is_blocking = Cascade.build(rules.where("blocks"), rules, rules.count())
-    fitting = F.filter(_candidates(shapes), lambda rule: is_rule.contains(rule["key"]))
     return F.array_max(F.transform(fitting, lambda rule: rule.withField("blocks", is_blocking.contains(rule["key"]))))
 
 
@@ -84,7 +115,7 @@ def judge_urls(
     n_passes = max(math.ceil(found["n"] / rules_per_pass), 1)
     for number in range(n_passes):
         share = usable.where(f"pmod(xxhash64(key), {n_passes}) = {number}")
-        best = _best_rule(judged, n_pages, share, [list(shape) for shape in found["shapes"]])
+        best = _best_rule(judged, n_pages, share, _by_labels(found["shapes"]))
         earlier, judged = judged, judged.withColumn("best", F.greatest("best", best) if number else best)
         if number + 1 < n_passes:
             judged = materialize(judged)

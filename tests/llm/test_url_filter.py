@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import queries
@@ -47,6 +49,48 @@ def test_ties_and_unusable_rules_over_several_passes(spark):
     assert bag(judge_urls(pages, rule_table(spark, [])).select("rule", "verdict")) == bag([(None, "allow")] * 3)
 
 
+def _verdict_by_trying_every_rule(host, path, rules):
+    fitting = [
+        (len(name + start), len(name), verdict == "block", name + start, verdict)
+        for verdict, name, start in rules
+        if f".{host}".endswith(f".{name}") and path.startswith(start)
+    ]
+    return max(fitting)[-2:] if fitting else (None, "allow")
+
+
+@pytest.mark.parametrize("rules_per_pass", [1_000, 150])
+def test_rules_of_many_shapes_give_what_trying_every_rule_gives(spark, rules_per_pass):
+    draw = random.Random(5)
+
+    # Made-up addresses from so few letters that rules nest, tie and repeat.
+    def address(most_labels):
+        host = ".".join(draw.choices(["a", "b", "ab", "é", "net"], k=draw.randint(1, most_labels)))
+        return host, ("/" + "".join(draw.choices("x/😀", k=12)))[: draw.randint(0, 12)]
+
+    rules = [(draw.choice(["allow", "block"]), *address(3)) for _ in range(300)]
+    addresses = [address(5) for _ in range(1_500)]
+    pages = table(spark, [(i, f"s://{host}{path}") for i, (host, path) in enumerate(addresses)], PAGES)
+    judged = judge_urls(pages, rule_table(spark, rules), rules_per_pass=rules_per_pass)
+    expected = [(i, *parts, *_verdict_by_trying_every_rule(*parts, rules)) for i, parts in enumerate(addresses)]
+    assert len({row[3] for row in expected}) > 50
+    assert bag(judged) == bag(expected)
+
+
+def test_paths_are_tried_only_where_the_host_has_rules(spark, monkeypatch):
+    build, universe_sizes = Cascade.build, []
+
+    def counting(listed, universe, n_universe):
+        universe_sizes.append(universe.count())
+        return build(listed, universe, n_universe)
+
+    monkeypatch.setattr(Cascade, "build", counting)
+    rules = rule_table(spark, [("block", "site7.test", "/" + "p" * n) for n in range(100)])
+    pages = spark.range(2_000).selectExpr("id AS page_id", "'s://site' || id || '.test/' || repeat('p', 59) AS url")
+    blocked = judge_urls(pages, rules).where("verdict = 'block'")
+    assert bag(blocked.select("page_id", "rule")) == bag([(7, "site7.test/" + "p" * 59)])
+    assert universe_sizes == [2_000, 60, 100]
+
+
 def test_a_cascade_of_several_levels_is_exact_on_its_universe(spark):
     universe = spark.range(60_000).selectExpr("string(id) AS key", "id % 13 = 0 AS is_listed")
     cascade = Cascade.build(universe.where("is_listed"), universe, 60_000)
