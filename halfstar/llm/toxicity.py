@@ -111,15 +111,22 @@ class ToxicityModel:
         return {"score": sigmoid(evidence @ self.calibration), "spans": spans}
 
 
-def _fetch_sample(rows: DataFrame, labels: DataFrame, per_class: int, bytes_per_class: int) -> list[pa.RecordBatch]:
-    """Whole texts with their ``label``, each once and in mixed order, within both limits."""
+def _choose_sample(rows: DataFrame, labels: DataFrame, per_class: int, bytes_per_class: int) -> DataFrame:
+    """``doc_id``, ``label`` and the text's hash ``draw`` of different texts within both limits. No text is shuffled."""
     drawn = rows.join(F.broadcast(labelled_sample(labels, "toxic", per_class)), "doc_id")
-    drawn = drawn.withColumn("draw", F.xxhash64("text"))
+    drawn = drawn.selectExpr("doc_id", "label", "xxhash64(text) AS draw", "length(text) AS size")
     for key in ("doc_id", "draw"):
         place = F.row_number().over(Window.partitionBy(key).orderBy("draw", "doc_id"))
         drawn = drawn.withColumn("place", place).where("place = 1")
-    bytes_before = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw")) - F.length("text")
-    sample = drawn.withColumn("before", bytes_before).where(f"before < {bytes_per_class}")
+    bytes_before = F.sum("size").over(Window.partitionBy("label").orderBy("draw")) - F.col("size")
+    fitting = drawn.withColumn("before", bytes_before).where(f"before < {bytes_per_class}")
+    return fitting.select("doc_id", "label", "draw")
+
+
+def _fetch_sample(rows: DataFrame, labels: DataFrame, per_class: int, bytes_per_class: int) -> list[pa.RecordBatch]:
+    """Whole texts with their ``label``, each once and in mixed order, within both limits."""
+    chosen = F.broadcast(_choose_sample(rows, labels, per_class, bytes_per_class))
+    sample = rows.join(chosen, "doc_id").where("xxhash64(text) = draw").dropDuplicates(["doc_id"])
     return sample.toArrow().sort_by("draw").to_batches()
 
 

@@ -8,8 +8,10 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from xxhash import xxh64_digest
 
 from halfstar.llm import crf, queries, segments, toxicity
+from halfstar.llm.documents import text_bytes
 from tests.llm.corpus import odd_rows, prose, table, write_corpus
 
 # Insults made up for the test.
@@ -90,6 +92,21 @@ def test_spans_are_learned_from_annotations(spark, monkeypatch, segment_bytes):
     assert_finds_insults(spark, toxicity.fit_to_spans(annotated))
 
 
+def test_the_sample_takes_each_text_once_and_stops_at_the_bytes_of_its_class(spark):
+    texts = [text_of(i)[0] for i in range(60)]
+    rows = [*enumerate(texts), *((i + 60, text) for i, text in enumerate(texts))] * 3
+    labels = table(spark, [(i, int(i % 3 == 0)) for i in range(120)], LABELS)
+    sample = toxicity._fetch_sample(table(spark, rows).select("doc_id", text_bytes()), labels, 100, 2_000)
+
+    expected, taken = [], [0, 0]
+    for i in sorted(range(60), key=lambda i: int.from_bytes(xxh64_digest(texts[i].encode(), 42), "big", signed=True)):
+        if taken[label := int(i % 3 == 0)] < 2_000:
+            expected.append((i, label, texts[i].encode()))
+            taken[label] += len(texts[i].encode())
+    assert 2 < len(expected) < 40
+    assert [(row["doc_id"], row["label"], row["text"]) for batch in sample for row in batch.to_pylist()] == expected
+
+
 def test_without_labels_nothing_is_toxic(spark):
     documents = table(spark, [(1, text_of(3)[0]), (2, None)])
     found = toxicity.score(documents, toxicity.fit(documents, table(spark, [], LABELS))).collect()
