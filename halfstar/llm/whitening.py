@@ -3,6 +3,8 @@
 Spark takes the mean of all vectors, and then sums the products of the centred vectors, so a large common offset
 costs no precision. Only that square matrix, whose size follows the dimension and not the rows, reaches the
 driver, where :mod:`halfstar.llm.feast` finds its leading components. No vector is shuffled.
+
+Moments can be merged, so a stored whitener takes in a further delivery without reading the earlier vectors again.
 """
 
 from __future__ import annotations
@@ -20,9 +22,12 @@ from halfstar.llm.documents import Batches
 from halfstar.llm.feast import leading_eigenpairs
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema, to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
+from halfstar.sources.store import Commit, Store
+from halfstar.sources.tables import small_table
 
 # The squares of larger entries could not be summed. They count as not finite.
 _LARGEST_ENTRY = 1e140
+_DIMENSIONS = "dimension int, total double, covariances array<double>, loadings array<double>"
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -44,6 +49,16 @@ class Moments:
         """The largest absolute entry of the covariance minus the identity; 0 without dimensions."""
         return float(np.abs(self.covariance - np.eye(len(self.sums))).max(initial=0))
 
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors together, from centred terms only (Chan et al., 1979)."""
+        if not self.n or not other.n:
+            return self if self.n else other
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"vectors of {len(self.sums)} and of {len(other.sums)} dimensions cannot be merged")
+        n, gap = self.n + other.n, self.sums / self.n - other.sums / other.n
+        within = self.n / n * self.covariance + other.n / n * other.covariance
+        return Moments(n, self.sums + other.sums, within + self.n * other.n / n**2 * np.outer(gap, gap))
+
 
 def _centred_products(mean: np.ndarray, batches: Batches) -> Batches:
     centred = (to_matrix(batch["vector"]) - mean for batch in batches if batch.num_rows)
@@ -73,6 +88,32 @@ class Whitener:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, measured: Moments, n_components: int) -> Whitener:
+        """The whitener of some vectors, from their moments alone; see :func:`fit`."""
+        if n_components < 1:
+            raise ValueError("n_components must be positive")
+        variances, components = leading_eigenpairs(measured.covariance, n_components)
+        # Equal vectors can seem to vary by the rounding error of their mean.
+        is_real = variances > np.sum((np.finfo(float).eps * measured.sums) ** 2) / max(measured.n, 1)
+        return cls(measured, variances[is_real], components[:, is_real])
+
+    @classmethod
+    def read_from(cls, store: Store) -> Whitener:
+        """The whitener that an open store holds, to the last bit."""
+        rows, saved = sorted(store.read("whitener").collect()), store.properties["whitener"]
+        size, variances = len(rows), np.array(saved["variances"])
+        covariance = np.reshape([row.covariances for row in rows], (size, size))
+        components = np.reshape([row.loadings for row in rows], (size, len(variances)))
+        return cls(Moments(saved["n"], np.array([row.total for row in rows]), covariance), variances, components)
+
+    def write_to(self, commit: Commit) -> None:
+        """Write the table ``whitener``, a row per dimension, so that later vectors can get the same coordinates."""
+        columns = (array.tolist() for array in (self.moments.sums, self.moments.covariance, self.components))
+        rows = zip(range(len(self.components)), *columns)
+        commit.replace("whitener", small_table(commit.store.spark, rows, _DIMENSIONS))
+        commit.properties["whitener"] = {"n": self.moments.n, "variances": self.variances.tolist()}
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -98,10 +139,19 @@ def fit(table: DataFrame, vector: Column | str, n_components: int) -> Whitener:
     Directions without variance cannot be whitened, so there are fewer than ``n_components`` if the vectors span
     fewer dimensions, and none if the table is empty or all its vectors are equal.
     """
-    if n_components < 1:
-        raise ValueError("n_components must be positive")
-    measured = moments(table, vector)
-    variances, components = leading_eigenpairs(measured.covariance, n_components)
-    # Equal vectors can seem to vary by the rounding error of their mean.
-    is_real = variances > np.sum((np.finfo(float).eps * measured.sums) ** 2) / max(measured.n, 1)
-    return Whitener(measured, variances[is_real], components[:, is_real])
+    return Whitener.of(moments(table, vector), n_components)
+
+
+def fit_delivery(store: Store, name: str, table: DataFrame, vector: Column | str, n_components: int) -> Whitener:
+    """Store and return the whitener of this delivery and all earlier ones. A ``name`` that has come before is skipped.
+
+    A delivery without usable vectors adds nothing, and one of another length is an error. The components move with
+    every delivery, so only coordinates from one and the same whitener can be compared.
+    """
+    if not store.is_done(label := f"whitener/{name}"):
+        measured = moments(table, vector)
+        if "whitener" in store:
+            measured = Whitener.read_from(store).moments.merged(measured)
+        with store.commit(label) as commit:
+            Whitener.of(measured, n_components).write_to(commit)
+    return Whitener.read_from(store)

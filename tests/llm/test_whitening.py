@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm import feast, queries, whitening
+from halfstar.sources.store import Store
 from tests.llm.corpus import sample_rows, table, write_corpus
 
 VECTORS = "vec_id bigint, vector array<double>"
@@ -68,6 +69,26 @@ def test_directions_without_variance_give_no_component(spark, vectors, n_compone
     assert [white and len(white) or 0 for (white,) in found] == [n_components] * len(vectors)
 
 
+def test_deliveries_give_the_whitener_of_all_their_vectors_and_count_once(spark, tmp_path):
+    def deliver(name: str, vectors: list) -> whitening.Whitener:
+        rows = table(spark, enumerate(vectors), VECTORS)
+        return whitening.fit_delivery(Store(spark, tmp_path), name, rows, "vector", 2)
+
+    points = np.random.default_rng(1).normal(size=(90, 3)) * [4, 2, 1] + 1e6
+    points[60:] += [0, 9, 3]
+    assert deliver("nothing", [None]).moments.n == 0
+    deliver("monday", points[:60].tolist())
+    for _ in range(2):
+        model = deliver("tuesday", points[60:].tolist())
+    assert model.moments.n == 90
+    np.testing.assert_allclose(model.moments.covariance, np.cov(points.T, bias=True), rtol=0, atol=1e-8)
+    np.testing.assert_array_equal(model.components, whitening.Whitener.of(model.moments, 2).components)
+    white = table(spark, enumerate(points.tolist()), VECTORS).select(model.whiten("vector").alias("white"))
+    assert whitening.moments(white, "white").identity_error < 1e-8
+    with pytest.raises(ValueError, match="3 and of 2 dimensions"):
+        deliver("other model", [[1.0, 2.0]])
+
+
 def test_the_query_equals_numpy_on_all_rows(spark, small_folder, tmp_path):
     rows = sample_rows(small_folder, "embeddings", "vec_id", "embedding")
     spoiled = [(-1 - i, [entry, *rows[0][1][1:]]) for i, entry in enumerate([None, math.nan, math.inf, 3e38])]
