@@ -10,12 +10,14 @@ common, and adds the rest as a run. Every row counts as a document, also if it i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from io import BytesIO
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from xxhash import xxh3_128_digest
 
 from halfstar.llm.documents import Batches, packed, row_key, text_bytes, text_chunks, with_text
@@ -23,7 +25,8 @@ from halfstar.llm.sorted_runs import SortedRuns
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, materialize_result, release, temporary_folder
-from halfstar.sources.store import Store
+from halfstar.sources.store import Commit, Store
+from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch
 
 MIN_DOCUMENTS = 10
 N_BATCHES = 6
@@ -58,11 +61,11 @@ def _n_holders(lines: DataFrame) -> DataFrame:
     return aggregate(lines.where("is_first"), ["hash"], n="count(*)")
 
 
-def _numbers_to_drop(lines: DataFrame, runs: SortedRuns) -> DataFrame:
-    """Stored, per ``key`` with a line that is common by the runs, the numbers of its ``dropped`` lines."""
+def _numbers_to_drop(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Stored, per ``key`` with a line that has one of the hashes, the numbers of its ``dropped`` lines."""
 
     def find() -> DataFrame:
-        common = lookup(lines.select("key", "number", "hash"), materialize(runs.full()), "hash", "left_semi")
+        common = lookup(lines.select("key", "number", "hash"), materialize(hashes), "hash", "left_semi")
         return aggregate(common, ["key"], dropped="collect_set(int(number))")
 
     return materialize_result(find)
@@ -79,7 +82,7 @@ def _common_in_corpus(documents: DataFrame, min_documents: int, n_batches: int)
         for batch in range(n_batches):
             with runs.store.commit() as commit:
                 runs.add(commit, _n_holders(lines.where(f"batch = {batch}")))
-        numbers = _numbers_to_drop(lines, runs)
+        numbers = _numbers_to_drop(lines, runs.full())
     release(lines)
     return numbers
 
@@ -123,18 +126,31 @@ def remove_common_lines(
     return _cleaned(documents, _common_in_corpus(documents, min_documents, n_batches))
 
 
+def _admit(runs: SortedRuns, commit: Commit, documents: DataFrame) -> None:
+    lines = materialize(_lines(documents))
+    counts = materialize(_n_holders(lines))
+    numbers = _numbers_to_drop(lines, runs.full_among(counts))
+    commit.append("documents", _cleaned(documents, numbers))
+    runs.add(commit, counts)
+    release(lines, counts, numbers)
+
+
 def admit_delivery(store: Store, name: str, documents: DataFrame, min_documents: int = 1) -> None:
     """Append a delivery to the table ``documents``, without the lines that ``min_documents`` of earlier ones hold.
 
     Texts change as in :func:`remove_common_lines`. The delivery's documents and its run are published
-    together, so a stop leaves neither, and a ``name`` that has been admitted is skipped.
+    together, so a stop leaves neither, and a ``name`` that has been admitted is skipped. Only the delivery's own
+    lines are shuffled, however many came before.
     """
     runs = SortedRuns(store, min_documents)
-    if store.is_done(label := f"documents/{name}"):
-        return
-    lines = materialize(_lines(documents))
-    numbers = _numbers_to_drop(lines, runs)
-    with store.commit(label) as commit:
-        commit.append("documents", _cleaned(documents, numbers))
-        runs.add(commit, _n_holders(lines))
-    release(lines, numbers)
+    if not store.is_done(label := f"documents/{name}"):
+        with store.commit(label) as commit:
+            _admit(runs, commit, documents)
+
+
+def admit_stream(
+    documents: DataFrame, output: str, min_documents: int = 1, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
+    """Admit each micro-batch of a stream as in :func:`admit_delivery`, exactly once, also across restarts."""
+    runs = SortedRuns(Store(documents.sparkSession, output), min_documents)
+    return commit_each_batch(documents, runs.store, partial(_admit, runs), options)

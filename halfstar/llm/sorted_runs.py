@@ -66,6 +66,14 @@ class SortedRuns:
         """Every ``hash`` that reaches the limit in all runs together."""
         return self._merged(list(self.levels)).where(f"n >= {self.limit}").select("hash")
 
+    def full_among(self, counts: DataFrame) -> DataFrame:
+        """Each ``hash`` of a batch that is :meth:`full`. Each run is merged past the batch, and stays in place."""
+        totals = counts.selectExpr("hash", "0L AS total").repartition(self._n_buckets, "hash")
+        for run in self.levels:
+            met = totals.join(self._read(run).hint("merge"), "hash", "left")
+            totals = met.selectExpr("hash", "total + zeroifnull(n) AS total")
+        return totals.where(f"total >= {self.limit}").select("hash")
+
     def add(self, commit: Commit, counts: DataFrame) -> None:
         """Within a commit, add a batch's ``n`` per ``hash`` as a run, and compact the levels whose turn it is."""
         levels = self.levels | {self._write(commit, self.not_full(counts)): 0}

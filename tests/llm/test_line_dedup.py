@@ -59,6 +59,9 @@ def test_runs_are_sorted_levelled_and_merged_without_a_shuffle(spark, tmp_path):
     assert bag(runs.full().selectExpr("string(hash)")) == bag([("hot",), ("slow",)])
     merging, joining = (rows._jdf.queryExecution().simpleString() for rows in (runs.full(), runs.not_full(counts)))
     assert (merging.count("Exchange"), joining.count("Exchange"), joining.count("SortMergeJoin")) == (0, 1, 2)
+    asked = runs.full_among(counts.where("string(hash) != 'hot'"))
+    assert asked._jdf.queryExecution().simpleString().count("Exchange") == 1
+    assert bag(asked.selectExpr("string(hash)")) == bag([("slow",)])
     assert spark.catalog.listTables() == []
     with pytest.raises(ValueError, match="counts up to 3"):
         SortedRuns(Store(spark, folder), limit=5)
@@ -77,5 +80,17 @@ def test_a_delivery_loses_the_lines_of_earlier_ones_and_counts_once(spark, tmp_p
     assert bag(admitted) == bag([(1, "a\nb"), (2, "b"), (3, "c")])
 
 
+def test_a_stream_adds_up_holders_over_micro_batches_and_restarts(spark, tmp_path):
+    arriving, output = str(tmp_path / "arriving"), str(tmp_path / "output")
+    footers = [f"footer {i}" for i in range(200)]
+    deliveries = [[(1, "\n".join(footers)), (2, None)], [(3, "\n".join(footers[1:]))], [(4, "\n".join(footers))]]
+    for rows in deliveries:
+        (delivery := table(spark, rows)).write.mode("append").parquet(arriving)
+        stream = spark.readStream.schema(delivery.schema).parquet(arriving)
+        line_dedup.admit_stream(stream, output, min_documents=2).awaitTermination()
+    admitted = Store(spark, output).read("documents").select("doc_id", "text")
+    assert bag(admitted) == bag([*deliveries[0], *deliveries[1], (4, "footer 0")])
+
+
 def test_the_query_equals_its_sql(spark, small_folder):
     assert_same_table(queries.common_lines(spark, small_folder), run_sql(queries.COMMON_LINES_SQL, small_folder))
