@@ -29,8 +29,10 @@ def held_out_likes(model: BlendModel, train: DataFrame, held_out: DataFrame, lik
 
 def judge_lists(lists: DataFrame, likes: DataFrame, n: int) -> DataFrame:
     """One row: the users with ``likes``, the movies in the ``lists`` of ``n``, and mean precision, recall and NDCG."""
-    hits = aggregate(lists.join(likes, PAIR), ["user_id"], n_hits="count(*)", gain="sum(1 / log2(place + 1))")
-    users = aggregate(likes, ["user_id"], n_likes="count(*)").join(hits, "user_id", "left").fillna(0)
+    # Lists repeat the same few movies. Stored, millions of rows look small enough to broadcast, so the joins are fixed.
+    liked = lists.join(likes.hint("merge"), PAIR)
+    hits = aggregate(liked, ["user_id"], n_hits="count(*)", gain="sum(1 / log2(place + 1))")
+    users = aggregate(likes, ["user_id"], n_likes="count(*)").join(hits.hint("merge"), "user_id", "left").fillna(0)
     best_gain = f"aggregate(sequence(1, least(n_likes, {n})), 0D, (total, place) -> total + 1 / log2(place + 1))"
     measures = {"precision": f"n_hits / {n}", "recall": "n_hits / n_likes", "ndcg": f"gain / {best_gain}"}
     means = {f"mean_{name}": f"avg({measure})" for name, measure in measures.items()}

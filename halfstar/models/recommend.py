@@ -49,11 +49,13 @@ def first_unrated(users: DataFrame, ranking: DataFrame, ratings: DataFrame, n: i
 
     rated = lookup(ratings.select(*PAIR), shortlist.select("movie_id", "rank"), "movie_id", "inner")
     masks = aggregate(rated, ["user_id", F.expr("rank div 64 AS block")], rated="bit_or(shiftleft(1L, int(rank % 64)))")
-    blocks = users.join(counts, "user_id", "left").selectExpr(
+    # Counts and masks grow with the users, however well they compress, so neither may be broadcast.
+    blocks = users.join(counts.hint("merge"), "user_id", "left").selectExpr(
         *users.columns,
         f"explode(sequence(0, (least(zeroifnull(n_rated) + {n}, {n_listed}) - 1) div 64)) AS block",
     )
-    open_blocks = blocks.join(masks, ["user_id", "block"], "left").fillna({"rated": 0}).where("rated != -1")
+    masked = blocks.join(masks.hint("merge"), ["user_id", "block"], "left")
+    open_blocks = masked.fillna({"rated": 0}).where("rated != -1")
 
     # A block's first n gaps lie within its first n + (bits set) positions.
     leading = first_per_group(open_blocks, ["user_id"], ["block"], n).selectExpr(
