@@ -14,6 +14,12 @@ from halfstar.session import build_session
 from tests import made_up
 from tests.compare import session_settings
 
+# These hold whole query plans, and would make up most of the event log.
+_PLAN_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,6 +30,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         },
