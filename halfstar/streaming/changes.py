@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,13 @@ class ChangeTable:
     name: str
     keys: Sequence[str]
 
-    def follow(self, totals: DataFrame, output: str, options: StreamOptions) -> StreamingQuery:
-        """Start writing the changes of a streaming aggregation by the keys."""
+    def follow(
+        self, totals: DataFrame, output: str, options: StreamOptions, properties: Mapping[str, object] | None = None
+    ) -> StreamingQuery:
+        """Start writing the changes of a streaming aggregation by the keys. Each batch also stores ``properties``."""
 
         def write(commit: Commit, changed: DataFrame) -> None:
+            commit.properties.update(properties or {})
             commit.append(self.name, changed.selectExpr(f"{commit.properties[LAST_BATCH]}L AS batch", "*"))
 
         return commit_each_batch(totals, Store(totals.sparkSession, output), write, options, "update")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from halfstar.functions.ratings import PAIR, has_plausible_time, rating_date
 from halfstar.operators.entities import ENTITY_KEY, TOTALS, add_up, aggregate
 from halfstar.operators.ranking import top_with_ties_per_group
 from halfstar.operators.versions import usable_events
+from halfstar.session import shuffle_partitions
 from halfstar.sources.store import Commit, Store
 from halfstar.streaming.changes import ChangeTable
 from halfstar.streaming.runner import CATCH_UP, StreamOptions, commit_each_batch, live_ratings
@@ -26,7 +28,10 @@ _TOTALS_FIELDS = "n_ratings bigint, rating_sum double"
 _MEAN = "try_divide(rating_sum, n_ratings) AS mean_rating"
 # What decides between two events of a pair, in order and without nulls. A withdrawal has the rating 0.
 _VERSION = ["has_time", "time", "event_id", "stars"]
-_VERSION_FIELDS = "has_time boolean, time bigint, event_id bigint, stars double"
+_EVENT = np.dtype(list(zip(PAIR + _VERSION, ["<i8", "<i8", "?", "<i8", "<i8", "<f8"])))
+# Pairs share their state in hash buckets, since one call into Python costs as much as deciding thousands of pairs.
+_BUCKETS_PER_PARTITION = 64
+_N_BUCKETS = "n_pair_buckets"
 
 
 def dated_ratings(feed: DataFrame) -> DataFrame:
@@ -97,29 +102,43 @@ def _newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from last.rename_columns({f"{name}_last": name for name in _VERSION}).select(PAIR + _VERSION).to_batches()
 
 
-def _supersede(pair: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a pair's deciding event as its state. If that changes, give the difference to its movie's totals."""
-    offered = max(event for frame in events for event in zip(*(frame[name].tolist() for name in _VERSION)))
-    if not state.exists or offered > state.get:
-        before, after = state.get[-1] if state.exists else 0.0, offered[-1]
-        state.update(offered)
-        difference = {"n_ratings": [bool(after) - bool(before)], "rating_sum": [after - before]}
-        yield pd.DataFrame({"movie_id": [pair[1]]} | difference)
+def _supersede(bucket: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the deciding event of a bucket's pairs as its state, and give the differences to their movies' totals."""
+    held = np.frombuffer(state.get[0] if state.exists else b"", _EVENT)
+    offered = (np.rec.fromarrays([frame[name].to_numpy() for name in _EVENT.names], _EVENT) for frame in events)
+    # The sort is stable, so a held event beats its redelivered copies.
+    known = np.concatenate([*offered, held])
+    order = np.lexsort([known[name] for name in reversed(_EVENT.names)])
+    users, movies = (known[name][order] for name in PAIR)
+    deciding = order[np.append((users[1:] != users[:-1]) | (movies[1:] != movies[:-1]), True)]
+
+    # 1 for an event that has come to decide, and -1 for one that no longer does.
+    signs = np.bincount(deciding, minlength=len(known))
+    signs[len(known) - len(held) :] -= 1
+    if signs.any():
+        state.update((known[deciding].tobytes(),))
+        changed, signs = known[signs != 0], signs[signs != 0]
+        difference = {"n_ratings": signs * (changed["stars"] > 0), "rating_sum": signs * changed["stars"]}
+        yield pd.DataFrame({"movie_id": changed["movie_id"]} | difference)
 
 
 def average_current_ratings(feed: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep each movie's mean over its users' current ratings; see :func:`current_movie_means`.
 
     A correction or withdrawal takes the pair's previous rating out of the movie's totals. A redelivered
-    event changes nothing there, so this job needs no memory of event ids.
+    event changes nothing there, so this job needs no memory of event ids. The number of buckets that hold
+    the pairs follows the shuffle partitions at the first start, as Spark's own state partitions do.
     """
+    spark = feed.sparkSession
+    n_buckets = Store(spark, output).properties.get(_N_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(spark))
     version = ("ts IS NOT NULL AS has_time", "zeroifnull(ts) AS time", "event_id", "zeroifnull(rating) AS stars")
-    events = usable_events(feed).selectExpr(*PAIR, *version)
-    pairs = events.mapInArrow(_newest_in_batches, events.schema).groupBy(*PAIR)
-    differences = pairs.applyInPandasWithState(
-        _supersede, f"movie_id bigint, {_TOTALS_FIELDS}", _VERSION_FIELDS, "append", GroupStateTimeout.NoTimeout
+    events = usable_events(feed).selectExpr(*(f"bigint({key})" for key in PAIR), *version)
+    thinned = events.mapInArrow(_newest_in_batches, events.schema)
+    buckets = thinned.selectExpr(f"pmod(xxhash64(user_id, movie_id), {n_buckets}) AS bucket", "*").groupBy("bucket")
+    differences = buckets.applyInPandasWithState(
+        _supersede, f"movie_id bigint, {_TOTALS_FIELDS}", "events binary", "append", GroupStateTimeout.NoTimeout
     )
-    return MOVIE_TOTALS.follow(add_up(differences, ["movie_id"], TOTALS), output, options)
+    return MOVIE_TOTALS.follow(add_up(differences, ["movie_id"], TOTALS), output, options, {_N_BUCKETS: n_buckets})
 
 
 def current_movie_means(store: Store) -> DataFrame:

@@ -111,6 +111,23 @@ def test_current_movie_means(awkward_folder, interrupted):
     assert_same_table(result, run_sql(live.STREAM_CURRENT_MOVIE_MEANS_SQL, awkward_folder))
 
 
+def test_pairs_share_their_state_and_find_it_again_under_other_settings(spark, tmp_path):
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def catch_up(n_events: int, ts: int, withdrawn: str) -> int:
+        ids = (f"id + {ts * 10_000} AS event_id", "id AS user_id", "id % 2 AS movie_id")
+        rest = (f"{ts}D AS rating", f"{ts}L AS ts", f"{withdrawn} AS withdrawn", "localtimestamp() AS received_at")
+        spark.range(n_events).selectExpr(*ids, *rest).write.parquet(folder, mode="append")
+        job = statistics.average_current_ratings(stream_folder(spark, folder, "rating_feed"), output)
+        job.awaitTermination()
+        return max(state.numRowsTotal for batch in job.recentProgress for state in batch.stateOperators)
+
+    assert catch_up(4_000, 2, "false") <= 200
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert catch_up(2_000, 4, "id % 2 = 1") <= 200
+    assert_rows(statistics.current_movie_means(Store(spark, output)), [(0, 2_000, 3.0), (1, 1_000, 2.0)])
+
+
 def test_answers(awkward_folder, model_folder, interrupted):
     store = interrupted(lambda stream, output: scoring.answer_requests(stream, model_folder, output), "score_requests")
     answers = store.read("predictions").drop("baseline")
