@@ -22,8 +22,7 @@ def _cycle(ratings: PairRows, state: DataFrame, setting: Setting) -> tuple[DataF
     refitted = state.selectExpr("* EXCEPT (raters)", f"{movie_bias} AS movie_bias")
     offset = f"{setting.weights.movie_part()} + movie_bias + genres_bias"
     offsets = materialize_if_large(refitted.selectExpr("movie_id", f"{offset} AS offset"))
-    users = aggregate(ratings.join(offsets), ["user_id"], **USER_TOTALS, user_bias=user_bias(setting, "offset"))
-    per_user = materialize_if_large(users)
+    per_user = ratings.per_user(offsets, **USER_TOTALS, user_bias=user_bias(setting, "offset"))
     raters = aggregate(ratings.join(per_user.drop(*USER_TOTALS)), ["movie_id"], raters="sum(user_bias)")
     return materialize(refitted.drop("genres_bias").join(raters, "movie_id")), per_user
 
@@ -50,4 +49,6 @@ def backfit(train: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETT
             # The newest user table may still read the cycle before it, but none earlier.
             tables += [per_movie, per_user]
             release(*tables[:-4])
-    return BlendModel(per_user, per_movie.select(*MOVIE_COLUMNS, "movie_bias"), per_genres, setting)
+        users = materialize(per_user.select("user_id", *USER_TOTALS, "user_bias"))
+        release(per_user)
+    return BlendModel(users, per_movie.select(*MOVIE_COLUMNS, "movie_bias"), per_genres, setting)

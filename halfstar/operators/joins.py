@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.entities import aggregate
 from halfstar.operators.skew import HotKeys
-from halfstar.session import shuffle_partitions
+from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize
 
+# A movie's row is sent to every block in which it is rated, so blocks of bare ratings are made larger than other tasks.
+_TASKS_PER_BLOCK = 5
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -82,52 +86,87 @@ def lookup_in_blocks(rows: DataFrame, table: DataFrame, on: Sequence[str], n_blo
 class PairRows:
     """Rows with a ``user_id`` and a ``movie_id`` that are joined to per-user and per-movie tables many times.
 
-    Inside a ``with`` block, the first user table that is too large to broadcast leaves the rows
-    cached by user. Further user joins then shuffle no rows, and sums per user collapse within
-    their task. The cache keeps its lineage, so a lost executor costs only recomputation.
+    Inside a ``with`` block, the first table that is too large to broadcast leaves the rows cached in blocks
+    of users, and they are never shuffled again. A user's row of a table goes to that user's block, and a movie's
+    row to the blocks in which it is rated. The cache keeps its lineage, so a lost executor costs only recomputation.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
         self._hot = {key: HotKeys(rows, key) for key in ("user_id", "movie_id")}
         self._may_cache = False
+        self._n_blocks = 0
         self._by_user: DataFrame | None = None
+        self._routes: DataFrame | None = None
 
     def __enter__(self) -> PairRows:
         self._may_cache = True
         return self
 
     def __exit__(self, *exception: object) -> None:
-        if self._by_user is not None:
-            self._by_user.unpersist()
-        self._may_cache, self._by_user = False, None
+        for cached in (self._routes, self._by_user):
+            if cached is not None:
+                cached.unpersist()
+        self._may_cache, self._by_user, self._routes = False, None, None
 
     def join(self, *tables: DataFrame, how: str = "inner") -> DataFrame:
         """Look up each table in turn, by whichever of the two ids it has."""
-        if self._may_cache and "user_id" in tables[0].columns and not fits_broadcast(tables[0]):
-            users, *tables = tables
-            hot = self._hot["user_id"]
-            users = hot.replicate(users) if hot else users
-            joined = self._cached_by_user().join(users.hint("merge"), self._user_keys(), how).drop("_salt")
-        else:
-            joined = self.rows if self._by_user is None else self._by_user.drop("_salt")
+        return self._join(tables, how).drop("_block", "_salt")
+
+    def per_user(self, table: DataFrame, **values: str) -> DataFrame:
+        """SQL aggregates per user over the rows joined to ``table``, to be passed on to :meth:`join`.
+
+        Where each user's rows lie in one block, the result stays in that ``_block``, neither shuffled nor stored.
+        """
+        joined = self._join([table], "inner")
+        if "_block" in joined.columns and not self._hot["user_id"]:
+            return aggregate(joined, ["_block", "user_id"], **values)
+        return materialize_if_large(aggregate(joined, ["user_id"], **values))
+
+    def _join(self, tables: Sequence[DataFrame], how: str) -> DataFrame:
+        if self._may_cache and self._by_user is None and not all(map(fits_broadcast, tables)):
+            self._cache_by_user()
+        joined = self.rows if self._by_user is None else self._by_user
         for table in tables:
             (key,) = self._hot.keys() & table.columns
-            joined = lookup(joined, table, key, how, hot=self._hot[key])
+            if self._by_user is None:
+                joined = lookup(joined, table, key, how, hot=self._hot[key])
+            elif "_block" not in table.columns and fits_broadcast(table):
+                joined = joined.join(F.broadcast(table), key, how)
+            elif key == "user_id":
+                joined = joined.join(self._users_in_blocks(table).hint("merge"), self._user_keys(), how)
+            else:
+                joined = joined.join(self._movies_in_blocks(table).hint("shuffle_hash"), ["_block", key], how)
         return joined
 
     def _user_keys(self) -> list[str]:
-        return ["user_id", "_salt"] if self._hot["user_id"] else ["user_id"]
-
-    def _cached_by_user(self) -> DataFrame:
-        if self._by_user is None:
-            hot, keys = self._hot["user_id"], self._user_keys()
-            rows = hot.salt(self.rows) if hot else self.rows
-            partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-            self._by_user = partitioned.sortWithinPartitions(*keys).persist()
-            # Spark only relies on a cache's partitioning once the cache is filled.
-            self._by_user.count()
-        return self._by_user
+        return ["_block", "user_id", "_salt"] if self._hot["user_id"] else ["_block", "user_id"]
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("_block", self._hot["user_id"].block(self._n_blocks))
+        return placed.repartitionById(self._n_blocks, "_block")
+
+    def _cache_by_user(self) -> None:
+        hot = self._hot["user_id"]
+        self._n_blocks = tasks_for(self.rows.sparkSession, hot.n_rows() / _TASKS_PER_BLOCK)
+        dealt = self._deal(hot.salt(self.rows) if hot else self.rows)
+        self._by_user = _cached(dealt.sortWithinPartitions(*self._user_keys()))
+
+    def _users_in_blocks(self, users: DataFrame) -> DataFrame:
+        hot = self._hot["user_id"]
+        return users if "_block" in users.columns else self._deal(hot.replicate(users) if hot else users)
+
+    def _movies_in_blocks(self, movies: DataFrame) -> DataFrame:
+        if self._routes is None:
+            routes = self._by_user.select("_block", "movie_id").distinct().repartition(self._n_blocks, "movie_id")
+            self._routes = _cached(routes.sortWithinPartitions("movie_id"))
+        return self._routes.join(movies.hint("merge"), "movie_id").repartitionById(self._n_blocks, "_block")
+
+
+def _cached(table: DataFrame) -> DataFrame:
+    # Spark only relies on a cache's partitioning once the cache is filled.
+    table.persist().count()
+    return table
 
 
 def with_catalog(

@@ -22,6 +22,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # More and smaller pieces than strictly needed, since chance deals them unevenly over the tasks.
 _SALTS_PER_LIMIT = 8
 _MIN_SALT_CEILING = 64
+_NOT_HOT = -1
 
 
 def _integer_columns(rows: DataFrame) -> list[str]:
@@ -48,10 +49,15 @@ class HotKeys:
 
     def find(self) -> pa.Table:
         """Each hot ``_cell``, its ``_n_salts``, and whether ``copies`` of one row make it hot. Reads the table once."""
-        with self._lock:
-            if self._found is None:
-                self._found = self._search()
-        return self._found
+        return self._cells().filter(pc.field("_cell") != _NOT_HOT).drop_columns("n_rows")
+
+    def n_rows(self) -> float:
+        """About how many rows the whole table has, from the same search."""
+        return pc.sum(self._cells()["n_rows"], min_count=0).as_py()
+
+    def block(self, n_blocks: int) -> Column:
+        """Which of ``n_blocks`` a row's key goes to. If any key is hot, the row needs its ``_salt``."""
+        return F.expr(f"int((pmod({self._hash()}, {n_blocks}) + {'_salt' if self else 0}) % {n_blocks})")
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is true on rows with a hot key."""
@@ -81,6 +87,12 @@ class HotKeys:
         salts = F.expr("explode(sequence(0, _n_salts - 1))")
         return self._with_n_salts(table).withColumn("_salt", salts).drop("_n_salts")
 
+    def _cells(self) -> pa.Table:
+        with self._lock:
+            if self._found is None:
+                self._found = self._search()
+        return self._found
+
     def _with_n_salts(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("_n_salts", F.lit(1))
@@ -110,8 +122,9 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit) if self._counts is None else 1.0
         sampled_limit, ceiling = limit * fraction, max(shuffle_partitions(spark), _MIN_SALT_CEILING)
         return aggregate(
-            self._count(fraction).where(f"n > {sampled_limit}"),
-            [F.expr(f"int(pmod(key, {N_CELLS})) AS _cell")],
+            self._count(fraction),
+            [F.expr(f"if(n > {sampled_limit}, int(pmod(key, {N_CELLS})), {_NOT_HOT}) AS _cell")],
             _n_salts=f"int(least(ceil({_SALTS_PER_LIMIT} * max(n) / {sampled_limit}), {ceiling}))",
             copies=f"max(n_copies) > {sampled_limit}",
+            n_rows=f"double(sum(n)) / {fraction}",
         ).toArrow()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+TASK_ROWS_SETTING = "spark.halfstar.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 # Jobs here are chains of many small plans. Recording the Python call site of every column, and
 # compiling the same generated code again, would take a noticeable part of their time.
 _DEFAULTS = {
@@ -48,6 +52,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
+def fewest_tasks(spark: SparkSession) -> int:
+    """The number of tasks that keeps every core busy, as far as the session's shuffles would."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks to keep the cores busy and to give each at most ``spark.halfstar.taskRows`` of these rows."""
+    return max(fewest_tasks(spark), math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that short jobs share the cluster. Results keep their order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
