@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from halfstar.models.backfit import backfit
+from halfstar.models.factors import fit_factors
 from halfstar.sources.scratch import materialize
 from tests.compare import assert_same_table, session_settings
 from tests.work import measured
@@ -31,3 +32,11 @@ def test_backfitting_shuffles_the_ratings_once(spark, ratings, movies):
         model = backfit(ratings, movies, cycles=2)
     assert work.shuffled_rows < 1.5 * N_RATINGS
     assert_same_table(model.entities(), backfit(ratings, movies, cycles=2).entities())
+
+
+def test_fitting_factors_shuffles_the_residuals_once(spark, ratings):
+    residuals = ratings.selectExpr("user_id", "movie_id", "rating - 2.75 AS residual")
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        factors = fit_factors(residuals, steps=2)
+    assert work.shuffled_rows < 1.5 * N_RATINGS
+    assert_same_table(factors.users, fit_factors(residuals, steps=2).users)
