@@ -69,7 +69,7 @@ def _extend(cells: PairRows, basis: DataFrame, first: int, width: int) -> DataFr
     sums = {name: f"sum(residual * {name})" for name in names}
     block = basis.selectExpr("movie_id", *(f"entries[{first + i}] AS {name}" for i, name in enumerate(names)))
     block = materialize_if_large(block)
-    per_user = materialize_if_large(aggregate(cells.join(block), ["user_id"], **sums))
+    per_user = cells.per_user(block, **sums)
     images = aggregate(cells.join(per_user), ["movie_id"], **sums)
     appended = f"concat(entries, array({', '.join(names)})) AS entries"
     extended = materialize(basis.join(images, "movie_id").selectExpr("movie_id", appended))

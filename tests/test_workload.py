@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from halfstar.models.backfit import backfit
+from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
 from halfstar.sources.scratch import materialize
 from tests.compare import assert_same_table, session_settings
@@ -40,3 +41,11 @@ def test_fitting_factors_shuffles_the_residuals_once(spark, ratings):
         factors = fit_factors(residuals, steps=2)
     assert work.shuffled_rows < 1.5 * N_RATINGS
     assert_same_table(factors.users, fit_factors(residuals, steps=2).users)
+
+
+def test_steps_toward_the_components_shuffle_no_ratings(spark, ratings):
+    tastes = ratings.selectExpr("user_id", "movie_id", "if((user_id + movie_id) % 2 = 0, 5D, 1D) AS rating")
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        principal_components(tastes, n_components=1)
+    # Once each to merge repeats, to centre the cells and to deal them into blocks.
+    assert work.shuffled_rows < 3.75 * N_RATINGS
