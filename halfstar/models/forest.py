@@ -14,7 +14,7 @@ from halfstar.functions.stats import shrunk_mean, sql_double
 from halfstar.models.means import movie_means
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import PairRows, materialize_if_large
-from halfstar.session import concurrently
+from halfstar.session import concurrently, fewest_tasks, tasks_for
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 from halfstar.sources.store import Store
 
@@ -84,9 +84,10 @@ def fit_forest(train: DataFrame, movies: DataFrame, n_trees: int = 12, depth: in
     """Fit a forest with one example per user and movie of the valid ratings."""
     spark = train.sparkSession
     per_user = aggregate(train, ["user_id"], n_user="count(*)", user_mean="avg(rating)")
+    totals = {"n_ratings": "sum(n_user)", "overall_mean": "sum(n_user * user_mean) / sum(n_user)"}
     (users, measured), rated = concurrently(
         spark,
-        partial(materialize_and_measure, per_user, overall_mean="sum(n_user * user_mean) / sum(n_user)"),
+        partial(materialize_and_measure, per_user, **totals),
         lambda: materialize(movie_means(train, movies).drop("genres")),
     )
     if measured["overall_mean"] is None:
@@ -94,8 +95,12 @@ def fit_forest(train: DataFrame, movies: DataFrame, n_trees: int = 12, depth: in
 
     pairs = materialize_if_large(aggregate(train, PAIR, n_pair="count(*)", rating="avg(rating)"))
     features = _features(PairRows(pairs).join(users, rated), measured["overall_mean"], "n_pair", "rating")
+    # In MLlib's cache an example takes many times its stored size, so the files are no guide to the size of a task.
+    n_tasks = tasks_for(spark, measured["n_ratings"])
+    task = [f"int(pmod(xxhash64(user_id, movie_id), {n_tasks})) AS task"] if n_tasks > fewest_tasks(spark) else []
     # MLlib reads its input several times before it caches it.
-    examples = materialize(features.selectExpr("rating", *(f"float({name}) AS {name}" for name in FEATURES)))
+    examples = materialize(features.selectExpr("rating", *task, *(f"float({name}) AS {name}" for name in FEATURES)))
+    dealt = examples.repartitionById(n_tasks, "task") if task else examples
     learner = RandomForestRegressor(
         labelCol="rating",
         numTrees=n_trees,
@@ -104,6 +109,6 @@ def fit_forest(train: DataFrame, movies: DataFrame, n_trees: int = 12, depth: in
         featureSubsetStrategy="0.5",
         seed=seed,
     )
-    forest = learner.fit(_assemble(examples))
+    forest = learner.fit(_assemble(dealt))
     release(pairs, examples)
     return ForestModel(users, rated, measured["overall_mean"], forest)

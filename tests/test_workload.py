@@ -7,12 +7,15 @@ import pytest
 from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
+from halfstar.models.forest import fit_forest
+from halfstar.session import TASK_ROWS_SETTING
 from halfstar.sources.scratch import materialize
 from tests.compare import assert_same_table, session_settings
 from tests.work import measured
 
 N_RATINGS = 40_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {TASK_ROWS_SETTING: "2000"}
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +52,13 @@ def test_steps_toward_the_components_shuffle_no_ratings(spark, ratings):
         principal_components(tastes, n_components=1)
     # Once each to merge repeats, to centre the cells and to deal them into blocks.
     assert work.shuffled_rows < 3.75 * N_RATINGS
+
+
+def test_the_forest_gets_all_its_examples_in_small_tasks(spark, ratings, movies, monkeypatch):
+    def task_sizes(_, examples) -> list[int]:
+        return [n for _, n in examples.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+
+    monkeypatch.setattr("pyspark.ml.regression.RandomForestRegressor.fit", task_sizes)
+    with session_settings(spark, SMALL_TASKS):
+        sizes = fit_forest(ratings, movies).forest
+    assert sum(sizes) == N_RATINGS and max(sizes) < 2_500
