@@ -24,6 +24,7 @@ from halfstar.operators.batches import KeyedVectors, collect_sums, partial_sums,
 from halfstar.operators.entities import aggregate, rating_totals
 from halfstar.operators.joins import lookup, materialize_if_large
 from halfstar.operators.ranking import number_rows
+from halfstar.operators.skew import HotKeys
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -62,7 +63,9 @@ class _Tastes:
 
 def _taste_vectors(ratings: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
     """Per user: ``n_ratings`` and the ``tastes`` other than 0. Each is one division, so equal tastes come out equal."""
-    labelled = rating_totals(lookup(ratings, labels, "movie_id", "inner"), "user_id", "number")
+    # In the order of the files, nearly every label of every rating would be a group of its own in its task's memory.
+    by_user = HotKeys(ratings, "user_id").spread(lookup(ratings, labels, "movie_id", "inner"))
+    labelled = rating_totals(by_user.selectExpr("*", "explode(numbers) AS number"), "user_id", "number")
     lists = aggregate(labelled, ["user_id"], sums="sort_array(collect_list(struct(number, n_ratings, rating_sum)))")
     excess = "n_ratings * s.rating_sum - s.n_ratings * rating_sum"
     taste = f"struct(s.number, ({excess}) / (n_ratings * (s.n_ratings + {sql_double(penalty)})) AS taste)"
@@ -129,7 +132,8 @@ def segment_by_taste(
     """
     labelled = movies.select("movie_id", F.explode(genre_labels(F.col("genres"))).alias("label"))
     numbers = materialize(number_rows(labelled.select("label").distinct(), ["label"], "number"))
-    labels = materialize_if_large(lookup(labelled, numbers, "label", "inner").drop("label"))
+    numbered = lookup(labelled, numbers, "label", "inner")
+    labels = materialize_if_large(aggregate(numbered, ["movie_id"], numbers="sort_array(collect_list(number))"))
     vectors = materialize(_taste_vectors(ratings.withColumn("user_id", F.expr("bigint(user_id)")), labels, penalty))
 
     centres = _first_centres(vectors, n_segments, numbers.count())

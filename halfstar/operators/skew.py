@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from halfstar.operators.entities import aggregate
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, tasks_for
 
 HOT_KEY_ROWS_SETTING = "spark.halfstar.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -87,6 +87,13 @@ class HotKeys:
         salts = F.expr("explode(sequence(0, _n_salts - 1))")
         return self._with_n_salts(table).withColumn("_salt", salts).drop("_n_salts")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle narrow rows by key into tasks of bounded size. Only hot keys are divided."""
+        n_tasks = tasks_for(rows.sparkSession, self.n_rows())
+        if not self:
+            return rows.repartition(n_tasks, *self._keys)
+        return self.salt(rows).repartition(n_tasks, *self._keys, "_salt").drop("_salt")
+
     def _cells(self) -> pa.Table:
         with self._lock:
             if self._found is None:

@@ -8,6 +8,7 @@ from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
 from halfstar.models.forest import fit_forest
+from halfstar.models.segments import segment_by_taste
 from halfstar.session import TASK_ROWS_SETTING
 from halfstar.sources.scratch import materialize
 from tests.compare import assert_same_table, session_settings
@@ -62,3 +63,11 @@ def test_the_forest_gets_all_its_examples_in_small_tasks(spark, ratings, movies,
     with session_settings(spark, SMALL_TASKS):
         sizes = fit_forest(ratings, movies).forest
     assert sum(sizes) == N_RATINGS and max(sizes) < 2_500
+
+
+def test_ratings_meet_by_user_before_they_are_repeated_per_label(spark, ratings, movies):
+    many_users = ratings.selectExpr("user_id * 100 + movie_id div 20 AS user_id", "movie_id", "rating")
+    many_labels = movies.selectExpr("movie_id", "array_join(sequence(movie_id, movie_id + 19), '|') AS genres")
+    with measured(spark) as work:
+        segment_by_taste(many_users, many_labels, n_segments=1)
+    assert work.shuffled_rows < 1.5 * N_RATINGS
