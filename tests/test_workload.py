@@ -9,6 +9,7 @@ from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
 from halfstar.models.forest import fit_forest
 from halfstar.models.segments import segment_by_taste
+from halfstar.models.weights import best_weights
 from halfstar.session import TASK_ROWS_SETTING
 from halfstar.sources.scratch import materialize
 from tests.compare import assert_same_table, session_settings
@@ -71,3 +72,9 @@ def test_ratings_meet_by_user_before_they_are_repeated_per_label(spark, ratings,
     with measured(spark) as work:
         segment_by_taste(many_users, many_labels, n_segments=1)
     assert work.shuffled_rows < 1.5 * N_RATINGS
+
+
+def test_the_weight_search_shuffles_the_ratings_once(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        assert best_weights(ratings, ratings.where("user_id < 3"), movies).count() == 1
+    assert work.shuffled_rows < 1.5 * N_RATINGS
