@@ -41,7 +41,7 @@ from halfstar.operators.batches import (
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import lookup_in_blocks
 from halfstar.operators.skew import HotKeys
-from halfstar.session import concurrently, shuffle_partitions
+from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize, release
 
 SETTING = ["model", "lam_movie", "lam_user", "lam_genres"]
@@ -55,6 +55,8 @@ _ERRORS_SCHEMA = (
 # What a row is to a trial. Its test parts have the roles 1, 2 and so on.
 _UNUSED, _TRAIN = -1, 0
 _ROWS_PER_STEP = 40_000
+# A block holds twice the usual rows of a task, or fewer if its movies each bring more numbers than this.
+_NUMBERS_PER_MOVIE = 24
 # Further digits of an error depend on the order of summation, and would part settings that are equal on paper.
 _TRUSTED_DECIMALS = 14
 
@@ -98,13 +100,15 @@ def sweep(
     rows = used_rows(ratings, trials).select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
     users = trial_users(rows, trials)
     hot = HotKeys(rows, "user_id", counts=users)
-    statistics, _ = concurrently(spark, partial(trial_statistics, rows, users, movies, trials, hot), hot.find)
-    release(users)
+    width = max(len(trials) * len(STATISTICS) / _NUMBERS_PER_MOVIE, 1)
+    n_blocks = tasks_for(spark, hot.n_rows() * width / 2)
     # Real salts are stored, because several branches of the plan must agree on them.
     entries = salted = materialize(hot.salt(rows)) if hot else hot.salt(rows)
+    statistics = trial_statistics(salted.withColumn("_block", hot.block(n_blocks)), users, movies, trials, n_blocks)
+    release(users)
     if hot:
         hot_sums = (
-            _by_user(hot.only_hot(salted), statistics)
+            _by_user(hot.only_hot(salted), statistics, hot, n_blocks)
             .mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER))
             .repartition(*_USER)
             .sortWithinPartitions(*_USER)
@@ -112,8 +116,7 @@ def sweep(
         )
         entries = salted.unionByName(hot.replicate(materialize(hot_sums)), allowMissingColumns=True)
     errors = (
-        _by_user(entries, statistics)
-        .sortWithinPartitions(*_PIECE)
+        _by_user(entries, statistics, hot, n_blocks)
         .mapInArrow(partial(_fit_users, trials, grid), sums_schema(_GENRES))
         .repartition(*_GENRES)
         .sortWithinPartitions(*_GENRES)
@@ -128,11 +131,10 @@ def sweep(
     return result
 
 
-def _by_user(entries: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Bring each user's rows, or each piece of a divided user, into one task, and add their movies' statistics."""
-    n_blocks, keys = shuffle_partitions(entries.sparkSession), statistics_keys(statistics)
-    placed = entries.selectExpr("*", f"int(pmod(bigint(hash(user_id)) + _salt, {n_blocks})) AS _block")
-    return lookup_in_blocks(placed, statistics, keys, n_blocks).drop("_block", *keys)
+def _by_user(entries: DataFrame, statistics: DataFrame, hot: HotKeys, n_blocks: int) -> DataFrame:
+    """Sort each user's rows, or each piece of a divided user, into one task, and add their movies' statistics."""
+    placed, keys = entries.withColumn("_block", hot.block(n_blocks)), statistics_keys(statistics)
+    return lookup_in_blocks(placed, statistics, keys, n_blocks, _PIECE if hot else ["user_id"]).drop("_block", *keys)
 
 
 def _unpack(trials: Sequence[Trial], rows: pa.Table | pa.RecordBatch) -> Columns:

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate, with_genres
-from halfstar.operators.joins import lookup, materialize_if_large
-from halfstar.operators.skew import HotKeys
+from halfstar.operators.joins import fits_broadcast, lookup, lookup_in_blocks, materialize_if_large
 from halfstar.sources.scratch import materialize
 
 # All that a movie's baseline and bias need from one trial's training rows, for any weights and penalty.
@@ -73,12 +72,23 @@ def trial_users(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
 
 
 def _training_totals(
-    rows: DataFrame, users: DataFrame, keys: Sequence[str], trials: Sequence[Trial], hot_users: HotKeys
+    rows: DataFrame, users: DataFrame, keys: Sequence[str], trials: Sequence[Trial], n_blocks: int
 ) -> DataFrame:
     """Per ``trial`` and key: the number ``n`` of training rows, their ``total``, and their ``raters``' summed means."""
     train = rows.where(f"part IN ({_listed(_trials_by_part(trial.train for trial in trials))})")
-    rated = _in_each_trial(lookup(train, users, "user_id", "inner", hot=hot_users), (trial.train for trial in trials))
-    return aggregate(rated, ["trial", *keys], n="count(*)", total="sum(rating)", raters="sum(user_means[trial])")
+    if fits_broadcast(users):
+        rated = train.join(F.broadcast(users), "user_id")
+    else:
+        rated = lookup_in_blocks(train, users, ["user_id"], n_blocks)
+
+    def totals(number: int, trial: Trial) -> str:
+        sums = {"n": "count(*)", "total": "sum(rating)", "raters": f"sum(user_means[{number}])"}
+        fields = (f"{sql} FILTER (WHERE part IN ({_listed(trial.train)})) AS {name}" for name, sql in sums.items())
+        return f"struct({number} AS trial, {', '.join(fields)})"
+
+    # All trials share one group per key, which a task holds and shuffles once.
+    per_key = aggregate(rated, keys, totals=f"array({', '.join(totals(*entry) for entry in enumerate(trials))})")
+    return per_key.selectExpr(*keys, "inline(totals)").where("n > 0")
 
 
 def _genres_means(totals: DataFrame) -> DataFrame:
@@ -123,15 +133,16 @@ def _describe_listings(totals: DataFrame, needed: DataFrame) -> DataFrame:
 
 
 def trial_statistics(
-    rows: DataFrame, users: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], hot_users: HotKeys
+    rows: DataFrame, users: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], n_blocks: int
 ) -> DataFrame:
     """Per movie, stored: a numeric ``genres_id`` and ``statistics``, the ``STATISTICS`` of trial after trial.
 
     Only trials that have trained on the movie appear there. Without a catalog ``movies``
     each row carries its own ``genres``, and the result has a row per movie and genres string.
+    Each row names the ``_block``, one of ``n_blocks``, in which it is to meet its user.
     """
     keys = ["movie_id", "genres"] if movies is None else ["movie_id"]
-    totals = _training_totals(rows, users, keys, trials, hot_users)
+    totals = _training_totals(rows, users, keys, trials, n_blocks)
     if movies is None:
         needed = _in_each_trial(rows, (trial.parts for trial in trials)).select("trial", *keys).distinct()
         described = _describe_listings(totals, needed)

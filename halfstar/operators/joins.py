@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
@@ -34,10 +34,16 @@ def materialize_if_large(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in on}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+def join_matching_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, never_null: Sequence[str] = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join in which a null key matches a null key.
+
+    Further keys that are ``never_null`` are compared plainly, which lets Spark rely on a partitioning by them.
+    """
+    comparisons = dict.fromkeys(never_null, "=") | dict.fromkeys(on, "<=>")
+    renamed = {key: f"_right_{key}" for key in comparisons}
+    same_key = F.expr(" AND ".join(f"`{key}` {comparisons[key]} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -66,21 +72,27 @@ def lookup(
     return join(hot.salt(rows), hot.replicate(table), [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_in_blocks(rows: DataFrame, table: DataFrame, on: Sequence[str], n_blocks: int) -> DataFrame:
+def lookup_in_blocks(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], n_blocks: int, order: Sequence[str] = ()
+) -> DataFrame:
     """Send each row to the partition that its ``_block`` names, and only there add its one row of a wide ``table``.
 
-    The rows are shuffled once, without the table's columns. A table too large to broadcast sends a
-    row once to each block that needs it. Null keys match, and rows without a match get nulls.
+    The rows are shuffled once, and sorted in ``order``, without the table's columns. A table too large to broadcast
+    sends a row once to each block that needs it, and a task holds its block's share in memory. Null keys match,
+    and rows without a match get nulls.
     """
+    placed = rows.repartitionById(n_blocks, "_block")
+    if order:
+        # Spark drops a sort below a join, unless a step that depends on the partition lies between them.
+        placed = placed.sortWithinPartitions(*order).where(F.spark_partition_id() >= 0)
     if fits_broadcast(table):
-        return join_matching_nulls(rows.repartitionById(n_blocks, "_block"), F.broadcast(table), on, "left")
-    packed = table.select(*on, F.struct(*table.drop(*on).columns).alias("_values"))
-    needed = join_matching_nulls(rows.select("_block", *on).distinct(), packed, on, "inner")
-    together = rows.unionByName(needed, allowMissingColumns=True).repartitionById(n_blocks, "_block")
-    table_row_first = Window.partitionBy("_block", *on).orderBy("_is_row").rowsBetween(Window.unboundedPreceding, 0)
-    marked = together.withColumn("_is_row", F.isnull("_values"))
-    filled = marked.withColumn("_values", F.first("_values").over(table_row_first))
-    return filled.where("_is_row").select(*rows.columns, "_values.*")
+        joined = join_matching_nulls(placed, F.broadcast(table), on, "left")
+    else:
+        needed = join_matching_nulls(rows.select("_block", *on).distinct(), table.hint("merge"), on, "inner")
+        shares = needed.repartitionById(n_blocks, "_block").hint("shuffle_hash")
+        joined = join_matching_nulls(placed, shares, on, "left", never_null=["_block"])
+    # Both joins keep the order of the rows, so Spark has nothing left to sort here.
+    return joined.sortWithinPartitions(*order) if order else joined
 
 
 class PairRows:

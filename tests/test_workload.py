@@ -10,6 +10,7 @@ from halfstar.models.factors import fit_factors
 from halfstar.models.forest import fit_forest
 from halfstar.models.segments import segment_by_taste
 from halfstar.models.weights import best_weights
+from halfstar.operators.joins import lookup_in_blocks
 from halfstar.session import TASK_ROWS_SETTING
 from halfstar.sources.scratch import materialize
 from tests.compare import assert_same_table, session_settings
@@ -78,3 +79,14 @@ def test_the_weight_search_shuffles_the_ratings_once(spark, ratings, movies):
     with session_settings(spark, NO_BROADCAST), measured(spark) as work:
         assert best_weights(ratings, ratings.where("user_id < 3"), movies).count() == 1
     assert work.shuffled_rows < 1.5 * N_RATINGS
+
+
+def test_rows_are_sorted_before_a_wide_table_is_added(spark, either_join, ratings, movies):
+    wide = materialize(movies.selectExpr("movie_id", "array_repeat(double(movie_id), 100) AS numbers"))
+    rows = ratings.selectExpr("user_id", "movie_id", "int(user_id div 200) AS _block")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_in_blocks(rows, wide, ["movie_id"], 2, ["user_id"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("HashJoin") < plan.index("Sort [user_id")
+    users = joined.where("numbers[99] = movie_id").toArrow()["user_id"].to_pylist()
+    assert users == sorted(users) and len(users) == N_RATINGS
