@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from halfstar.functions.ratings import PAIR
+from halfstar.functions.stats import shrunk_mean, sql_double
 from halfstar.models.settings import PENALTY_GRID, Weights, check_penalty
 from halfstar.models.trials import STATISTICS, Trial, statistics_keys, trial_statistics, trial_users, used_rows
 from halfstar.operators.batches import (
@@ -86,6 +87,10 @@ class Grid:
         """Model, movie penalty and user penalty of every different set of user biases."""
         return [(model, m, u) for model in self.weight_sets for m in self.penalties for u in self.later_penalties(m)]
 
+    def statistics(self) -> Sequence[str]:
+        """What a task needs per movie and trial. For a single setting, one number sums up the ``STATISTICS``."""
+        return ("trial", "offset") if len(self.weight_sets) == len(self.penalties) == 1 else STATISTICS
+
 
 def sweep(
     ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], grid: Grid, per_part: bool = False
@@ -100,12 +105,14 @@ def sweep(
     rows = used_rows(ratings, trials).select("part", *PAIR, "rating", *(["genres"] if movies is None else []))
     users = trial_users(rows, trials)
     hot = HotKeys(rows, "user_id", counts=users)
-    width = max(len(trials) * len(STATISTICS) / _NUMBERS_PER_MOVIE, 1)
+    width = max(len(trials) * len(grid.statistics()) / _NUMBERS_PER_MOVIE, 1)
     n_blocks = tasks_for(spark, hot.n_rows() * width / 2)
     # Real salts are stored, because several branches of the plan must agree on them.
     entries = salted = materialize(hot.salt(rows)) if hot else hot.salt(rows)
     statistics = trial_statistics(salted.withColumn("_block", hot.block(n_blocks)), users, movies, trials, n_blocks)
     release(users)
+    if "offset" in grid.statistics():
+        statistics = _offsets(statistics, *grid.weight_sets.values(), *grid.penalties)
     if hot:
         hot_sums = (
             _by_user(hot.only_hot(salted), statistics, hot, n_blocks)
@@ -131,26 +138,41 @@ def sweep(
     return result
 
 
+def _offsets(statistics: DataFrame, weights: Weights, penalty: float) -> DataFrame:
+    """Reduce each trial's statistics to the ``offset``: the movie's part of the baseline plus its bias."""
+    trial, n_movie, movie_mean, genres_mean, rater_mean, movie_genres_mean = (
+        f"statistics[i + {position}]" for position in range(len(STATISTICS))
+    )
+    w_genres, w_movie, w_user = map(sql_double, (weights.genres, weights.movie, weights.user))
+    baseline = f"{w_genres} * {movie_genres_mean} + {w_movie} * {movie_mean} + {w_user} * {rater_mean}"
+    bias = shrunk_mean(f"{n_movie} * ({movie_mean} - ({baseline}))", n_movie, penalty)
+    offset = f"{w_genres} * {genres_mean} + {w_movie} * {movie_mean} + {bias}"
+    starts = f"sequence(0, size(statistics) - 1, {len(STATISTICS)})"
+    reduced = f"flatten(transform({starts}, i -> array({trial}, {offset})))"
+    return statistics.selectExpr("* EXCEPT (statistics)", f"{reduced} AS statistics")
+
+
 def _by_user(entries: DataFrame, statistics: DataFrame, hot: HotKeys, n_blocks: int) -> DataFrame:
     """Sort each user's rows, or each piece of a divided user, into one task, and add their movies' statistics."""
     placed, keys = entries.withColumn("_block", hot.block(n_blocks)), statistics_keys(statistics)
     return lookup_in_blocks(placed, statistics, keys, n_blocks, _PIECE if hot else ["user_id"]).drop("_block", *keys)
 
 
-def _unpack(trials: Sequence[Trial], rows: pa.Table | pa.RecordBatch) -> Columns:
+def _unpack(trials: Sequence[Trial], grid: Grid, rows: pa.Table | pa.RecordBatch) -> Columns:
     """One entry for each row and each trial that uses it, with the row's ``role`` in that trial."""
     roles = np.full((len(trials), max(max(trial.parts) for trial in trials) + 1), _UNUSED)
     for number, trial in enumerate(trials):
         roles[number, trial.parts] = [_TRAIN] * len(trial.train) + list(range(1, len(trial.tests) + 1))
 
     rows = rows.filter(rows["statistics"].is_valid()) if rows["statistics"].null_count else rows
-    statistics = pc.list_flatten(rows["statistics"]).to_numpy().reshape(-1, len(STATISTICS))
-    source = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["statistics"]).to_numpy() // len(STATISTICS))
+    names = grid.statistics()
+    statistics = pc.list_flatten(rows["statistics"]).to_numpy().reshape(-1, len(names))
+    source = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["statistics"]).to_numpy() // len(names))
     trial = statistics[:, 0].astype(np.int64)
     role = roles[trial, rows["part"].to_numpy()[source]]
     used = role != _UNUSED
     of_row = {name: rows[name].to_numpy()[source[used]] for name in ("user_id", "genres_id", "rating")}
-    return of_row | dict(zip(STATISTICS, statistics[used].T.copy())) | {"trial": trial[used], "role": role[used]}
+    return of_row | dict(zip(names, statistics[used].T.copy())) | {"trial": trial[used], "role": role[used]}
 
 
 def _user_terms(grid: Grid, rows: Columns) -> Iterator[np.ndarray]:
@@ -159,8 +181,12 @@ def _user_terms(grid: Grid, rows: Columns) -> Iterator[np.ndarray]:
     That is 1, the rating and then, for each weight set and movie penalty, the rating less
     everything that does not depend on the user: the movie's part of the baseline and its bias.
     """
-    rating, n_movie, movie_mean = rows["rating"], rows["n_movie"], rows["movie_mean"]
+    rating = rows["rating"]
     yield from (np.ones(len(rating)), rating)
+    if "offset" in rows:
+        yield rating - rows["offset"]
+        return
+    n_movie, movie_mean = rows["n_movie"], rows["movie_mean"]
     for w in grid.weight_sets.values():
         excess = rating - w.genres * rows["genres_mean"] - w.movie * movie_mean
         movie_baseline = w.genres * rows["movie_genres_mean"] + w.movie * movie_mean + w.user * rows["rater_mean"]
@@ -173,7 +199,7 @@ def _sum_users(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batches
     """Turn a task's rows, in any order, into partial sums of the user terms."""
 
     def sums() -> KeyedVectors:
-        for rows in (_unpack(trials, batch) for batch in batches):
+        for rows in (_unpack(trials, grid, batch) for batch in batches):
             user, keys = number_groups(*(rows[name] for name in _USER))
             is_train = rows["role"] == _TRAIN
             totals = np.column_stack([np.bincount(user, is_train * term) for term in _user_terms(grid, rows)])
@@ -247,8 +273,8 @@ def _hot_sums(entries: pa.Table) -> UserSums:
 def _fit_users(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batches:
     """Turn a task's rows, sorted by user, into partial sums per genres group."""
     n_tests = max(len(trial.tests) for trial in trials)
-    steps = whole_groups(batches, _PIECE, _ROWS_PER_STEP)
-    sums = (entry for rows in steps for entry in _genres_sums(grid, _hot_sums(rows), n_tests, _unpack(trials, rows)))
+    steps = ((_hot_sums(rows), _unpack(trials, grid, rows)) for rows in whole_groups(batches, _PIECE, _ROWS_PER_STEP))
+    sums = (entry for hot_sums, rows in steps for entry in _genres_sums(grid, hot_sums, n_tests, rows))
     return partial_sums(sums, _GENRES)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from halfstar.models import tuning
 from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
@@ -90,3 +91,10 @@ def test_rows_are_sorted_before_a_wide_table_is_added(spark, either_join, rating
     assert plan.index("HashJoin") < plan.index("Sort [user_id")
     users = joined.where("numbers[99] = movie_id").toArrow()["user_id"].to_pylist()
     assert users == sorted(users) and len(users) == N_RATINGS
+
+
+def test_a_backtest_sends_its_tasks_one_number_per_movie_and_year(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST | SMALL_TASKS | {"spark.sql.shuffle.partitions": "40"}):
+        with measured(spark) as work:
+            assert tuning.backtest_by_year(ratings, movies).where("rmse > 0").count() == 11
+    assert work.shuffled_bytes < 60 * N_RATINGS
