@@ -40,7 +40,7 @@ def _start(store: Store, table: PartitionedTable, rows: DataFrame) -> None:
 def _apply(commit: Commit, table: PartitionedTable, records: DataFrame, version: list[str], *derived: str) -> None:
     """Put each key's newest record in place of the stored row, if it beats that."""
     combine = partial(keep_newer, keys=table.keys, version=version, derived=derived)
-    table.merge(commit, newest(records, table.keys, version), combine)
+    table.merge(commit, newest(records, table.keys, version), combine, by_join=True)
 
 
 def start_ratings(store: Store, ratings: DataFrame) -> None:

@@ -23,12 +23,19 @@ class PartitionedTable:
     def create(self, commit: Commit, rows: DataFrame) -> None:
         """Write the table for the first time."""
         n_partitions = commit.properties[f"{self.name}/n_partitions"] = shuffle_partitions(commit.store.spark)
-        self._write(commit, rows, n_partitions, range(n_partitions))
-
-    def merge(self, commit: Commit, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        self._write(commit, rows.repartition(n_partitions, *self.keys), n_partitions, range(n_partitions))
+
+    def merge(
+        self,
+        commit: Commit,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        by_join: bool = False,
+    ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``; no other is read.
 
-        If the table does not exist yet, the changes become its rows.
+        If the table does not exist yet, the changes become its rows. Say ``by_join`` if ``combine`` joins
+        on the keys: the join's shuffle then also sorts the rows into their partitions.
         """
         if self.name not in commit.store:
             return self.create(commit, changes)
@@ -37,13 +44,18 @@ class PartitionedTable:
         typed = changes.withColumns({key: F.col(key).cast(fields.schema[key].dataType) for key in self.keys})
         stored, found = materialize_and_measure(typed, touched=f"collect_set({self._partition(n_partitions)})")
         if touched := found["touched"]:
-            self._write(commit, combine(commit.store.read(self.name, touched), stored), n_partitions, touched)
+            sides = commit.store.read(self.name, touched), stored
+            if by_join:
+                dealt = combine(*(side.repartition(n_partitions, *self.keys) for side in sides))
+            else:
+                dealt = combine(*sides).repartition(n_partitions, *self.keys)
+            self._write(commit, dealt, n_partitions, touched)
         release(stored)
 
     def _partition(self, n_partitions: int) -> str:
         # This is Spark's own rule for a shuffle, so each task writes one partition as one file.
         return f"pmod(hash({', '.join(self.keys)}), {n_partitions})"
 
-    def _write(self, commit: Commit, rows: DataFrame, n_partitions: int, partitions: Iterable[int]) -> None:
-        dealt = rows.repartition(n_partitions, *self.keys).selectExpr("*", f"{self._partition(n_partitions)} AS part")
-        commit.replace_partitions(self.name, dealt, "part", partitions)
+    def _write(self, commit: Commit, dealt: DataFrame, n_partitions: int, partitions: Iterable[int]) -> None:
+        rows = dealt.selectExpr("*", f"{self._partition(n_partitions)} AS part")
+        commit.replace_partitions(self.name, rows, "part", partitions)

@@ -12,8 +12,10 @@ from halfstar.models.forest import fit_forest
 from halfstar.models.segments import segment_by_taste
 from halfstar.models.weights import best_weights
 from halfstar.operators.joins import lookup_in_blocks
+from halfstar.plans import merge
 from halfstar.session import TASK_ROWS_SETTING
 from halfstar.sources.scratch import materialize
+from halfstar.sources.store import Store
 from tests.compare import assert_same_table, session_settings
 from tests.work import measured
 
@@ -98,3 +100,14 @@ def test_a_backtest_sends_its_tasks_one_number_per_movie_and_year(spark, ratings
         with measured(spark) as work:
             assert tuning.backtest_by_year(ratings, movies).where("rmse > 0").count() == 11
     assert work.shuffled_bytes < 60 * N_RATINGS
+
+
+def test_a_delivery_shuffles_the_stored_ratings_once(spark, ratings, tmp_path):
+    store = Store(spark, tmp_path)
+    merge.start_ratings(store, ratings)
+    withdrawals = ratings.where("user_id = 0").selectExpr("movie_id AS event_id", "*", "true AS withdrawn")
+    with measured(spark) as work:
+        merge.merge_rating_delivery(store, "first", withdrawals)
+    assert work.shuffled_rows < 1.5 * N_RATINGS
+    assert merge.current_ratings(store).count() == N_RATINGS - 100
+    assert len(store.read("ratings").inputFiles()) == store.properties["ratings/n_partitions"]
