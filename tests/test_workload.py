@@ -111,3 +111,10 @@ def test_a_delivery_shuffles_the_stored_ratings_once(spark, ratings, tmp_path):
     assert work.shuffled_rows < 1.5 * N_RATINGS
     assert merge.current_ratings(store).count() == N_RATINGS - 100
     assert len(store.read("ratings").inputFiles()) == store.properties["ratings/n_partitions"]
+
+
+def test_folds_take_as_many_blocks_as_their_ratings_need(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "200"}), measured(spark) as work:
+        assert tuning.winners_by_fold(ratings, movies, penalties=[1.0, 5.0]).count() == 20
+    # Once to meet their users' means, and once to meet their movies' statistics.
+    assert work.shuffled_rows < 2.5 * N_RATINGS
