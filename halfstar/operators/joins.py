@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.entities import aggregate
 from halfstar.operators.skew import HotKeys
-from halfstar.session import tasks_for
+from halfstar.session import fewest_tasks, shuffle_partitions, tasks_for
 from halfstar.sources.scratch import materialize
 
 # A movie's row is sent to every block in which it is rated, so blocks of bare ratings are made larger than other tasks.
@@ -67,9 +67,14 @@ def lookup(
     if fits_broadcast(table):
         return join(rows, table, keys, how)
     hot = HotKeys(rows, keys) if hot is None else hot
-    if not hot:
-        return join(rows, table, keys, how)
-    return join(hot.salt(rows), hot.replicate(table), [*keys, "_salt"], how).drop("_salt")
+    if hot:
+        rows, table, keys = hot.salt(rows), hot.replicate(table), [*keys, "_salt"]
+    spark = rows.sparkSession
+    if not match_nulls and (n_tasks := tasks_for(spark, hot.n_rows())) > fewest_tasks(spark):
+        # Spark would size the tasks by compressed bytes, and narrow rows take many times that once they are sorted.
+        rows, table = (side.repartition(max(n_tasks, shuffle_partitions(spark)), *keys) for side in (rows, table))
+    joined = join(rows, table, keys, how)
+    return joined.drop("_salt") if hot else joined
 
 
 def lookup_in_blocks(

@@ -9,7 +9,9 @@ from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
 from halfstar.models.forest import fit_forest
+from halfstar.models.means import with_baseline
 from halfstar.models.segments import segment_by_taste
+from halfstar.models.settings import EQUAL_WEIGHTS
 from halfstar.models.weights import best_weights
 from halfstar.operators.joins import lookup_in_blocks
 from halfstar.plans import merge
@@ -118,3 +120,10 @@ def test_folds_take_as_many_blocks_as_their_ratings_need(spark, ratings, movies)
         assert tuning.winners_by_fold(ratings, movies, penalties=[1.0, 5.0]).count() == 20
     # Once to meet their users' means, and once to meet their movies' statistics.
     assert work.shuffled_rows < 2.5 * N_RATINGS
+
+
+def test_large_joins_get_more_tasks_than_the_session_would_give(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST | SMALL_TASKS), measured(spark) as work:
+        blended = with_baseline(ratings, movies, EQUAL_WEIGHTS).toArrow()
+    assert work.task_rows < N_RATINGS / 8
+    assert_same_table(blended, with_baseline(ratings, movies, EQUAL_WEIGHTS))
