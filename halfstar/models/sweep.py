@@ -19,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -208,8 +208,10 @@ def _sum_users(trials: Sequence[Trial], grid: Grid, batches: Batches) -> Batches
     return partial_sums(sums(), _USER)
 
 
-def _residuals(grid: Grid, hot_sums: UserSums, rows: Columns) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """Which rows' users are known and, for each user fit, what is left of every rating before the genres bias."""
+def _user_totals(
+    grid: Grid, hot_sums: UserSums, rows: Columns
+) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """Each row's user as a number, and each of the user terms with its totals per user."""
     user, keys = number_groups(*(rows[name] for name in _USER))
     hot = np.flatnonzero(np.isin(keys[:, 0], np.array([user_id for user_id, _ in hot_sums], np.int64)))
     is_train = (rows["role"] == _TRAIN).astype(float)
@@ -220,7 +222,12 @@ def _residuals(grid: Grid, hot_sums: UserSums, rows: Columns) -> tuple[np.ndarra
             totals[hot] = [hot_sums[tuple(key)][position] for key in keys[hot].tolist()]
             yield term, totals
 
-    terms = with_totals()
+    return user, with_totals()
+
+
+def _residuals(grid: Grid, hot_sums: UserSums, rows: Columns) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Which rows' users are known and, for each user fit, what is left of every rating before the genres bias."""
+    user, terms = _user_totals(grid, hot_sums, rows)
     (_, n_trained), (_, rating_sum) = next(terms), next(terms)
     n_user = np.maximum(n_trained, 1)
 
@@ -233,16 +240,10 @@ def _residuals(grid: Grid, hot_sums: UserSums, rows: Columns) -> tuple[np.ndarra
     return n_trained[user] > 0, residuals()
 
 
-def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) -> KeyedVectors:
-    """Per genres group and trial, a flattened matrix of sums.
-
-    Its first column counts and each further column adds up one residual. Its rows are the
-    sum over training and then, for each test part, the sum and the sum of squares. Only the
-    squares' total over all groups matters, so they are booked on one, and the zeros compress.
-    """
+def _sum_fit_by_fit(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns, group: np.ndarray) -> np.ndarray:
+    """The matrix of :func:`_genres_sums` for each ``group``, in one pass over the rows per user fit."""
     is_known, residuals = _residuals(grid, hot_sums, rows)
-    group, keys = number_groups(*(rows[name] for name in _GENRES))
-    role, size = rows["role"], len(keys)
+    role, size = rows["role"], group.max(initial=-1) + 1
     train_group = np.where(role == _TRAIN, group, size)
     tests = [np.flatnonzero(is_known & (role == number)) for number in range(1, n_tests + 1)]
     test_groups = [group[tested] for tested in tests]
@@ -254,7 +255,47 @@ def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) ->
             columns += [np.bincount(test_group, values, size), np.bincount(test_group, values * values, size)]
         return columns
 
-    totals = np.array([sums(np.ones(len(role))), *map(sums, residuals)], float).T.copy()
+    return np.array([sums(np.ones(len(role))), *map(sums, residuals)], float).T.copy()
+
+
+def _sum_crossed_fits(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns, group: np.ndarray) -> np.ndarray:
+    """The same where every movie penalty ``m`` goes with every user penalty ``u``.
+
+    A residual is ``rest[m] - excess[m] * shrink[u]``, so its sums for all ``m`` and ``u`` are matrix products.
+    """
+    user, terms = _user_totals(grid, hot_sums, rows)
+    (_, n_trained), (_, rating_sum) = next(terms), next(terms)
+    n_user, n_fits = np.maximum(n_trained, 1), len(grid.penalties) ** 2
+    shrinks = 1 / np.add.outer(n_user, grid.penalties)
+    totals = np.zeros((group.max(initial=-1) + 1, 1 + 2 * n_tests, 1 + len(grid.weight_sets) * n_fits))
+    known = np.flatnonzero(n_trained[user] > 0)
+    cells = group[known] * (n_tests + 1) + rows["role"][known]
+    order = np.argsort(cells, kind="stable")
+    runs = np.split(known[order], np.flatnonzero(np.diff(cells[order], prepend=-1)))[1:]
+    for number, w in enumerate(grid.weight_sets.values()):
+        term, total = map(np.array, zip(*islice(terms, len(grid.penalties))))
+        rests, excesses = (term - (w.user * rating_sum / n_user)[user]).T.copy(), (total - w.user * rating_sum).T.copy()
+        fits = slice(1 + number * n_fits, 1 + (number + 1) * n_fits)
+        for run in runs:
+            rest, excess, shrink = rests[run], excesses[user[run]], shrinks[user[run]]
+            own, role = totals[group[run[0]]], rows["role"][run[0]]
+            line = max(2 * role - 1, 0)
+            own[line, 0], own[line, fits] = len(run), (rest.sum(axis=0)[:, None] - excess.T @ shrink).ravel()
+            if role != _TRAIN:
+                squares = (rest**2).sum(axis=0)[:, None] - 2 * (rest * excess).T @ shrink + (excess**2).T @ shrink**2
+                own[line + 1, fits] = squares.ravel()
+    return totals
+
+
+def _genres_sums(grid: Grid, hot_sums: UserSums, n_tests: int, rows: Columns) -> KeyedVectors:
+    """Per genres group and trial, a flattened matrix of sums.
+
+    Its first column counts and each further column adds up one residual. Its rows are the
+    sum over training and then, for each test part, the sum and the sum of squares. Only the
+    squares' total over all groups matters, so they are booked on one, and the zeros compress.
+    """
+    group, keys = number_groups(*(rows[name] for name in _GENRES))
+    totals = (_sum_crossed_fits if grid.separate else _sum_fit_by_fit)(grid, hot_sums, n_tests, rows, group)
     is_square = np.append(False, np.tile([False, True], n_tests))[:, None]
     for trial in np.unique(keys[:, 1]).tolist():
         yield (0, trial), (totals[keys[:, 1] == trial].sum(axis=0) * is_square).ravel()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.models import tuning
+from halfstar.models import sweep, tuning
 from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
 from halfstar.models.factors import fit_factors
@@ -12,6 +16,7 @@ from halfstar.models.forest import fit_forest
 from halfstar.models.means import with_baseline
 from halfstar.models.segments import segment_by_taste
 from halfstar.models.settings import EQUAL_WEIGHTS
+from halfstar.models.trials import Trial
 from halfstar.models.weights import best_weights
 from halfstar.operators.joins import lookup_in_blocks
 from halfstar.plans import merge
@@ -127,3 +132,22 @@ def test_large_joins_get_more_tasks_than_the_session_would_give(spark, ratings,
         blended = with_baseline(ratings, movies, EQUAL_WEIGHTS).toArrow()
     assert work.task_rows < N_RATINGS / 8
     assert_same_table(blended, with_baseline(ratings, movies, EQUAL_WEIGHTS))
+
+
+def test_separate_penalties_take_no_pass_over_the_rows_per_pair(monkeypatch):
+    draw, n = np.random.default_rng(0), 500
+    ids = {"user_id": np.sort(draw.integers(60, size=n)), "genres_id": draw.integers(4, size=n)}
+    statistics = [[0.0, *row] for row in draw.uniform(1, 5, (n, 5))]
+    rest = {"part": draw.integers(3, size=n), "rating": draw.integers(1, 11, n) / 2, "statistics": statistics}
+    rows, trials = pa.record_batch(ids | rest | {"_salt": np.zeros(n, int)}), [Trial([0], [1, 2])]
+    grid = sweep.Grid({1: EQUAL_WEIGHTS}, separate=True)
+
+    def errors() -> np.ndarray:
+        sums = pa.Table.from_batches(sweep._fit_users(trials, grid, [rows])).sort_by("genres_id")
+        return pa.Table.from_batches(sweep._fit_genres(trials, grid, sums.to_batches()))["squared_error"].to_numpy()
+
+    with mock.patch.object(np, "bincount", wraps=np.bincount) as passes:
+        crossed = errors()
+    assert passes.call_count < 2 * len(grid.penalties)
+    monkeypatch.setattr(sweep, "_sum_crossed_fits", sweep._sum_fit_by_fit)
+    np.testing.assert_allclose(crossed, errors(), rtol=1e-12)
