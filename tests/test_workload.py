@@ -20,6 +20,7 @@ from halfstar.models.trials import Trial
 from halfstar.models.weights import best_weights
 from halfstar.operators.joins import lookup_in_blocks
 from halfstar.plans import merge
+from halfstar.plans.split import split_ratings
 from halfstar.session import TASK_ROWS_SETTING
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
@@ -151,3 +152,10 @@ def test_separate_penalties_take_no_pass_over_the_rows_per_pair(monkeypatch):
     assert passes.call_count < 2 * len(grid.penalties)
     monkeypatch.setattr(sweep, "_sum_crossed_fits", sweep._sum_fit_by_fit)
     np.testing.assert_allclose(crossed, errors(), rtol=1e-12)
+
+
+def test_a_split_is_joined_and_written_in_small_tasks(spark, ratings, movies, tmp_path):
+    with session_settings(spark, NO_BROADCAST | SMALL_TASKS), measured(spark) as work:
+        store = split_ratings(ratings, movies, tmp_path)
+    assert work.task_rows < N_RATINGS / 6
+    assert store.read("train").count() + store.read("validation").count() == N_RATINGS
