@@ -15,6 +15,7 @@ Predictions are not clipped to the rating scale.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,7 +172,7 @@ def _fit_movies(statistics: DataFrame, settings: Sequence[Setting]) -> DataFrame
 def _fit_users(ratings: PairRows, per_movie: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     offsets = (f"{setting.weights.movie_part()} + movie_bias_{i} AS offset_{i}" for i, setting in enumerate(settings))
     biases = {f"user_bias_{i}": user_bias(setting, f"offset_{i}") for i, setting in enumerate(settings)}
-    return aggregate(ratings.join(per_movie.selectExpr("movie_id", *offsets)), ["user_id"], **USER_TOTALS, **biases)
+    return ratings.stored_per_user(per_movie.selectExpr("movie_id", *offsets), **USER_TOTALS, **biases)
 
 
 def _fit_genres(ratings: PairRows, per_movie: DataFrame, per_user: DataFrame, settings: Sequence[Setting]) -> DataFrame:
@@ -185,18 +186,21 @@ def _fit_genres(ratings: PairRows, per_movie: DataFrame, per_user: DataFrame, se
     return aggregate(per_movie.join(from_raters, "movie_id"), ["genres", "n_genres", "genres_mean"], **biases)
 
 
-def fit_many(train: DataFrame, movies: DataFrame, settings: Sequence[Setting]) -> BlendFamily:
+def fit_many(train: DataFrame | PairRows, movies: DataFrame, settings: Sequence[Setting]) -> BlendFamily:
     """Fit a handful of settings in the same four passes over the ratings. For whole grids see ``models.sweep``."""
-    with PairRows(train.select(*PAIR, "rating")) as ratings:
+    with nullcontext(train) if isinstance(train, PairRows) else PairRows(train.select(*PAIR, "rating")) as ratings:
         per_movie = _fit_movies(movie_statistics(ratings, movies), settings)
-        per_user = materialize(_fit_users(ratings, per_movie, settings))
+        per_user = _fit_users(ratings, per_movie, settings)
         per_genres = materialize(_fit_genres(ratings, per_movie, per_user, settings))
     biases = (f"movie_bias_{i}" for i in range(len(settings)))
     return BlendFamily(per_user, per_movie.select(*MOVIE_COLUMNS, *biases), per_genres, tuple(settings))
 
 
-def fit(train: DataFrame, movies: DataFrame, setting: Setting = DEFAULT_SETTING) -> BlendModel:
-    """Fit one blend to valid ratings; ``movies`` gives each ``movie_id`` its ``genres``."""
+def fit(train: DataFrame | PairRows, movies: DataFrame, setting: Setting = DEFAULT_SETTING) -> BlendModel:
+    """Fit one blend to valid ratings; ``movies`` gives each ``movie_id`` its ``genres``.
+
+    A caller that goes on to use the ratings can pass them as open ``PairRows``, and so share their one shuffle.
+    """
     family = fit_many(train, movies, [setting])
     names = {f"{effect}_bias_0": f"{effect}_bias" for effect in EFFECTS}
     return BlendModel(*(t.withColumnsRenamed(names) for t in (family.users, family.movies, family.genres)), setting)

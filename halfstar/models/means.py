@@ -34,7 +34,7 @@ def movie_statistics(train: PairRows, movies: DataFrame) -> DataFrame:
 
     From these few numbers a movie's bias follows for any weights and penalty, without the ratings.
     """
-    users = materialize_if_large(user_means(train.rows))
+    users = train.per_user(user_mean="avg(rating)")
     statistics = materialize(movie_means(train.join(users), movies, rater_mean="sum(user_mean) / count(*)"))
     release(users)
     return statistics

@@ -103,7 +103,7 @@ def lookup_in_blocks(
 class PairRows:
     """Rows with a ``user_id`` and a ``movie_id`` that are joined to per-user and per-movie tables many times.
 
-    Inside a ``with`` block, the first table that is too large to broadcast leaves the rows cached in blocks
+    Inside a ``with`` block, rows that are too large to broadcast, or that meet such a table, are cached in blocks
     of users, and they are never shuffled again. A user's row of a table goes to that user's block, and a movie's
     row to the blocks in which it is rated. The cache keeps its lineage, so a lost executor costs only recomputation.
     """
@@ -130,18 +130,27 @@ class PairRows:
         """Look up each table in turn, by whichever of the two ids it has."""
         return self._join(tables, how).drop("_block", "_salt")
 
-    def per_user(self, table: DataFrame, **values: str) -> DataFrame:
-        """SQL aggregates per user over the rows joined to ``table``, to be passed on to :meth:`join`.
+    def per_user(self, *tables: DataFrame, **values: str) -> DataFrame:
+        """SQL aggregates per user over the rows joined to ``tables``, to be passed on to :meth:`join`.
 
         Where each user's rows lie in one block, the result stays in that ``_block``, neither shuffled nor stored.
         """
-        joined = self._join([table], "inner")
-        if "_block" in joined.columns and not self._hot["user_id"]:
-            return aggregate(joined, ["_block", "user_id"], **values)
-        return materialize_if_large(aggregate(joined, ["user_id"], **values))
+        totals = self._per_user(tables, values)
+        return totals if "_block" in totals.columns else materialize_if_large(totals)
+
+    def stored_per_user(self, *tables: DataFrame, **values: str) -> DataFrame:
+        """Like :meth:`per_user`, as a stored table that outlasts the ``with`` block."""
+        return materialize(self._per_user(tables, values).drop("_block"))
+
+    def _has_whole_users(self) -> bool:
+        return self._by_user is not None and not self._hot["user_id"]
+
+    def _per_user(self, tables: Sequence[DataFrame], values: dict[str, str]) -> DataFrame:
+        joined = self._join(tables, "inner")
+        return aggregate(joined, self._user_keys() if self._has_whole_users() else ["user_id"], **values)
 
     def _join(self, tables: Sequence[DataFrame], how: str) -> DataFrame:
-        if self._may_cache and self._by_user is None and not all(map(fits_broadcast, tables)):
+        if self._may_cache and self._by_user is None and not all(map(fits_broadcast, [self.rows, *tables])):
             self._cache_by_user()
         joined = self.rows if self._by_user is None else self._by_user
         for table in tables:

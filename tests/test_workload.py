@@ -159,3 +159,15 @@ def test_a_split_is_joined_and_written_in_small_tasks(spark, ratings, movies, tm
         store = split_ratings(ratings, movies, tmp_path)
     assert work.task_rows < N_RATINGS / 6
     assert store.read("train").count() + store.read("validation").count() == N_RATINGS
+
+
+def many_users(ratings):
+    return materialize(ratings.selectExpr("user_id * 200 + movie_id AS user_id", "movie_id", "rating"))
+
+
+def test_the_weight_search_keeps_sums_per_user_in_their_blocks(spark, ratings, movies):
+    train = many_users(ratings)
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        assert best_weights(train, train.where("user_id < 600"), movies).count() == 1
+    # The ratings move once, and the users' biases once each to the training and the test rows.
+    assert work.shuffled_rows < 3.75 * N_RATINGS
