@@ -17,7 +17,7 @@ from halfstar.models.means import with_baseline
 from halfstar.models.segments import segment_by_taste
 from halfstar.models.settings import EQUAL_WEIGHTS
 from halfstar.models.trials import Trial
-from halfstar.models.weights import best_weights
+from halfstar.models.weights import best_weights, weight_grid
 from halfstar.operators.joins import lookup_in_blocks
 from halfstar.plans import merge
 from halfstar.plans.split import split_ratings
@@ -171,3 +171,11 @@ def test_the_weight_search_keeps_sums_per_user_in_their_blocks(spark, ratings, m
         assert best_weights(train, train.where("user_id < 600"), movies).count() == 1
     # The ratings move once, and the users' biases once each to the training and the test rows.
     assert work.shuffled_rows < 3.75 * N_RATINGS
+
+
+def test_the_weight_grid_is_the_same_with_users_kept_in_their_blocks(spark, ratings, movies):
+    train, test = many_users(ratings), many_users(ratings.where("user_id < 3"))
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        grid = weight_grid(train, test, movies)
+    assert work.shuffled_rows < 3.75 * N_RATINGS
+    assert_same_table(grid, weight_grid(train, test, movies))
