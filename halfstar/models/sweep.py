@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, product
@@ -40,7 +41,7 @@ from halfstar.operators.batches import (
     whole_groups,
 )
 from halfstar.operators.entities import aggregate
-from halfstar.operators.joins import lookup_in_blocks
+from halfstar.operators.joins import fits_broadcast, kept_in_blocks, lookup_in_blocks
 from halfstar.operators.skew import HotKeys
 from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize, release
@@ -109,40 +110,45 @@ def sweep(
     n_blocks = tasks_for(spark, hot.n_rows() * width / 2)
     # Real salts are stored, because several branches of the plan must agree on them.
     entries = salted = materialize(hot.salt(rows)) if hot else hot.salt(rows)
-    statistics = trial_statistics(salted.withColumn("_block", hot.block(n_blocks)), users, movies, trials, n_blocks)
-    release(users)
-    if "offset" in grid.statistics():
-        statistics = _offsets(statistics, *grid.weight_sets.values(), *grid.penalties)
-    if hot:
-        hot_sums = (
-            _by_user(hot.only_hot(salted), statistics, hot, n_blocks)
-            .mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER))
-            .repartition(*_USER)
-            .sortWithinPartitions(*_USER)
-            .mapInArrow(lambda batches: partial_sums(total_sums(batches, _USER), _USER), sums_schema(_USER))
+    placed = salted.withColumn("_block", hot.block(n_blocks))
+    # Rows that must be shuffled to meet their users stay in those blocks to meet their movies.
+    kept = not hot and not fits_broadcast(users)
+    with kept_in_blocks(placed, n_blocks, ["user_id"]) if kept else nullcontext(placed) as placed:
+        statistics = trial_statistics(placed, users, movies, trials, n_blocks, kept)
+        release(users)
+        if "offset" in grid.statistics():
+            statistics = _offsets(statistics, *grid.weight_sets.values(), *grid.penalties)
+        if hot:
+            hot_sums = (
+                _by_user(hot.only_hot(salted), statistics, hot, n_blocks)
+                .mapInArrow(partial(_sum_users, trials, grid), sums_schema(_USER))
+                .repartition(*_USER)
+                .sortWithinPartitions(*_USER)
+                .mapInArrow(lambda batches: partial_sums(total_sums(batches, _USER), _USER), sums_schema(_USER))
+            )
+            entries = salted.unionByName(hot.replicate(materialize(hot_sums)), allowMissingColumns=True)
+        errors = (
+            _by_user(placed if kept else entries, statistics, hot, n_blocks, kept)
+            .mapInArrow(partial(_fit_users, trials, grid), sums_schema(_GENRES))
+            .repartition(*_GENRES)
+            .sortWithinPartitions(*_GENRES)
+            .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
         )
-        entries = salted.unionByName(hot.replicate(materialize(hot_sums)), allowMissingColumns=True)
-    errors = (
-        _by_user(entries, statistics, hot, n_blocks)
-        .mapInArrow(partial(_fit_users, trials, grid), sums_schema(_GENRES))
-        .repartition(*_GENRES)
-        .sortWithinPartitions(*_GENRES)
-        .mapInArrow(partial(_fit_genres, trials, grid), _ERRORS_SCHEMA)
-    )
-    pooled = f"round(sqrt(try_divide(greatest(sum(squared_error), 0), sum(n_tested))), {_TRUSTED_DECIMALS})"
-    totals = aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
-    result = totals.where("n_tested > 0")
-    if hot:
-        result = materialize(result)
-        release(salted)
+        pooled = f"round(sqrt(try_divide(greatest(sum(squared_error), 0), sum(n_tested))), {_TRUSTED_DECIMALS})"
+        totals = aggregate(errors, ["part", *SETTING] if per_part else SETTING, n_tested="sum(n_tested)", rmse=pooled)
+        result = totals.where("n_tested > 0")
+        if hot or kept:
+            result = materialize(result)
+            release(salted)
     return result
 
 
 def _offsets(statistics: DataFrame, weights: Weights, penalty: float) -> DataFrame:
     """Reduce each trial's statistics to the ``offset``: the movie's part of the baseline plus its bias."""
-    trial, n_movie, movie_mean, genres_mean, rater_mean, movie_genres_mean = (
+    trial, genres_mean, movie_genres_mean, n_movie, rating_sum, rater_mean = (
         f"statistics[i + {position}]" for position in range(len(STATISTICS))
     )
+    movie_mean = f"({rating_sum} / {n_movie})"
     w_genres, w_movie, w_user = map(sql_double, (weights.genres, weights.movie, weights.user))
     baseline = f"{w_genres} * {movie_genres_mean} + {w_movie} * {movie_mean} + {w_user} * {rater_mean}"
     bias = shrunk_mean(f"{n_movie} * ({movie_mean} - ({baseline}))", n_movie, penalty)
@@ -152,10 +158,11 @@ def _offsets(statistics: DataFrame, weights: Weights, penalty: float) -> DataFra
     return statistics.selectExpr("* EXCEPT (statistics)", f"{reduced} AS statistics")
 
 
-def _by_user(entries: DataFrame, statistics: DataFrame, hot: HotKeys, n_blocks: int) -> DataFrame:
+def _by_user(entries: DataFrame, statistics: DataFrame, hot: HotKeys, n_blocks: int, kept: bool = False) -> DataFrame:
     """Sort each user's rows, or each piece of a divided user, into one task, and add their movies' statistics."""
-    placed, keys = entries.withColumn("_block", hot.block(n_blocks)), statistics_keys(statistics)
-    return lookup_in_blocks(placed, statistics, keys, n_blocks, _PIECE if hot else ["user_id"]).drop("_block", *keys)
+    placed = entries if kept else entries.withColumn("_block", hot.block(n_blocks))
+    keys, order = statistics_keys(statistics), _PIECE if hot else ["user_id"]
+    return lookup_in_blocks(placed, statistics, keys, n_blocks, order, kept).drop("_block", *keys)
 
 
 def _unpack(trials: Sequence[Trial], grid: Grid, rows: pa.Table | pa.RecordBatch) -> Columns:
@@ -186,7 +193,7 @@ def _user_terms(grid: Grid, rows: Columns) -> Iterator[np.ndarray]:
     if "offset" in rows:
         yield rating - rows["offset"]
         return
-    n_movie, movie_mean = rows["n_movie"], rows["movie_mean"]
+    n_movie, movie_mean = rows["n_movie"], rows["rating_sum"] / rows["n_movie"]
     for w in grid.weight_sets.values():
         excess = rating - w.genres * rows["genres_mean"] - w.movie * movie_mean
         movie_baseline = w.genres * rows["movie_genres_mean"] + w.movie * movie_mean + w.user * rows["rater_mean"]

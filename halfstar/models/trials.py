@@ -19,8 +19,9 @@ from halfstar.operators.joins import fits_broadcast, lookup, lookup_in_blocks, m
 from halfstar.sources.scratch import materialize
 
 # All that a movie's baseline and bias need from one trial's training rows, for any weights and penalty.
-# The last two are averages over the movie's ratings: of their users' means and of their genres' means.
-STATISTICS = ("trial", "n_movie", "movie_mean", "genres_mean", "rater_mean", "movie_genres_mean")
+# ``movie_genres_mean`` and ``rater_mean`` average, over the movie's ratings, their genres' and their users' means.
+# The movie's own mean travels as a sum of half steps, which compresses better.
+STATISTICS = ("trial", "genres_mean", "movie_genres_mean", "n_movie", "rating_sum", "rater_mean")
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,14 @@ def trial_users(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
 
 
 def _training_totals(
-    rows: DataFrame, users: DataFrame, keys: Sequence[str], trials: Sequence[Trial], n_blocks: int
+    rows: DataFrame, users: DataFrame, keys: Sequence[str], trials: Sequence[Trial], n_blocks: int, kept: bool
 ) -> DataFrame:
     """Per ``trial`` and key: the number ``n`` of training rows, their ``total``, and their ``raters``' summed means."""
     train = rows.where(f"part IN ({_listed(_trials_by_part(trial.train for trial in trials))})")
     if fits_broadcast(users):
         rated = train.join(F.broadcast(users), "user_id")
     else:
-        rated = lookup_in_blocks(train, users, ["user_id"], n_blocks)
+        rated = lookup_in_blocks(train, users, ["user_id"], n_blocks, kept=kept)
 
     def totals(number: int, trial: Trial) -> str:
         sums = {"n": "count(*)", "total": "sum(rating)", "raters": f"sum(user_means[{number}])"}
@@ -105,7 +106,7 @@ def _describe_movies(totals: DataFrame, movies: DataFrame) -> DataFrame:
         "*",
         "first_movie AS genres_id",
         "n AS n_movie",
-        "total / n AS movie_mean",
+        "total AS rating_sum",
         "means[trial] AS genres_mean",
         "raters / n AS rater_mean",
         "means[trial] AS movie_genres_mean",
@@ -123,7 +124,7 @@ def _describe_listings(totals: DataFrame, needed: DataFrame) -> DataFrame:
         lookup(totals, per_genres, "genres", match_nulls=True),
         ["trial", "movie_id"],
         n_movie="sum(n)",
-        movie_mean="sum(total) / sum(n)",
+        rating_sum="sum(total)",
         rater_mean="sum(raters) / sum(n)",
         movie_genres_mean="sum(n * means[trial]) / sum(n)",
     )
@@ -133,16 +134,16 @@ def _describe_listings(totals: DataFrame, needed: DataFrame) -> DataFrame:
 
 
 def trial_statistics(
-    rows: DataFrame, users: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], n_blocks: int
+    rows: DataFrame, users: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], n_blocks: int, kept: bool
 ) -> DataFrame:
     """Per movie, stored: a numeric ``genres_id`` and ``statistics``, the ``STATISTICS`` of trial after trial.
 
     Only trials that have trained on the movie appear there. Without a catalog ``movies``
     each row carries its own ``genres``, and the result has a row per movie and genres string.
-    Each row names the ``_block``, one of ``n_blocks``, in which it is to meet its user.
+    Each row names the ``_block``, one of ``n_blocks``, in which it is to meet its user, or is ``kept`` there already.
     """
     keys = ["movie_id", "genres"] if movies is None else ["movie_id"]
-    totals = _training_totals(rows, users, keys, trials, n_blocks)
+    totals = _training_totals(rows, users, keys, trials, n_blocks, kept)
     if movies is None:
         needed = _in_each_trial(rows, (trial.parts for trial in trials)).select("trial", *keys).distinct()
         described = _describe_listings(totals, needed)

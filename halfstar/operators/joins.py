@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,16 +79,26 @@ def lookup(
     return joined.drop("_salt") if hot else joined
 
 
+@contextmanager
+def kept_in_blocks(rows: DataFrame, n_blocks: int, order: Sequence[str] = ("_block",)) -> Iterator[DataFrame]:
+    """The rows in the partitions that their ``_block`` names, sorted and cached on disk until the ``with`` ends."""
+    placed = rows.repartitionById(n_blocks, "_block").sortWithinPartitions(*order)
+    try:
+        yield _cached(placed, StorageLevel.DISK_ONLY)
+    finally:
+        placed.unpersist()
+
+
 def lookup_in_blocks(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], n_blocks: int, order: Sequence[str] = ()
+    rows: DataFrame, table: DataFrame, on: Sequence[str], n_blocks: int, order: Sequence[str] = (), kept: bool = False
 ) -> DataFrame:
     """Send each row to the partition that its ``_block`` names, and only there add its one row of a wide ``table``.
 
     The rows are shuffled once, and sorted in ``order``, without the table's columns. A table too large to broadcast
     sends a row once to each block that needs it, and a task holds its block's share in memory. Null keys match,
-    and rows without a match get nulls.
+    and rows without a match get nulls. Say ``kept`` for rows from :func:`kept_in_blocks`, which need no shuffle.
     """
-    placed = rows.repartitionById(n_blocks, "_block")
+    placed = rows if kept else rows.repartitionById(n_blocks, "_block")
     if order:
         # Spark drops a sort below a join, unless a step that depends on the partition lies between them.
         placed = placed.sortWithinPartitions(*order).where(F.spark_partition_id() >= 0)
@@ -189,9 +201,9 @@ class PairRows:
         return self._routes.join(movies.hint("merge"), "movie_id").repartitionById(self._n_blocks, "_block")
 
 
-def _cached(table: DataFrame) -> DataFrame:
+def _cached(table: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> DataFrame:
     # Spark only relies on a cache's partitioning once the cache is filled.
-    table.persist().count()
+    table.persist(level).count()
     return table
 
 

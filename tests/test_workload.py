@@ -179,3 +179,10 @@ def test_the_weight_grid_is_the_same_with_users_kept_in_their_blocks(spark, rati
         grid = weight_grid(train, test, movies)
     assert work.shuffled_rows < 3.75 * N_RATINGS
     assert_same_table(grid, weight_grid(train, test, movies))
+
+
+def test_folds_meet_their_users_and_movies_after_one_shuffle(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        winners = tuning.winners_by_fold(ratings, movies, penalties=[1.0, 5.0]).toArrow()
+    assert work.shuffled_rows < 1.5 * N_RATINGS
+    assert_same_table(winners, tuning.winners_by_fold(ratings, movies, penalties=[1.0, 5.0]))
