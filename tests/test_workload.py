@@ -11,6 +11,7 @@ import pytest
 from halfstar.models import sweep, tuning
 from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
+from halfstar.models.ensemble import fit_factor_model
 from halfstar.models.factors import fit_factors
 from halfstar.models.forest import fit_forest
 from halfstar.models.means import with_baseline
@@ -186,3 +187,12 @@ def test_folds_meet_their_users_and_movies_after_one_shuffle(spark, ratings, mov
         winners = tuning.winners_by_fold(ratings, movies, penalties=[1.0, 5.0]).toArrow()
     assert work.shuffled_rows < 1.5 * N_RATINGS
     assert_same_table(winners, tuning.winners_by_fold(ratings, movies, penalties=[1.0, 5.0]))
+
+
+def test_the_blend_and_its_residuals_share_one_shuffle(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        model = fit_factor_model(ratings, movies, steps=2)
+    assert work.shuffled_rows < 1.5 * N_RATINGS
+    errors = model.blend.score(ratings).groupBy("user_id", "movie_id").avg("error")
+    expected = fit_factors(materialize(errors.toDF("user_id", "movie_id", "residual")), steps=2)
+    assert_same_table(model.factors.users, expected.users)
