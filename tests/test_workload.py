@@ -12,9 +12,10 @@ from halfstar.models import sweep, tuning
 from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
 from halfstar.models.ensemble import fit_factor_model
-from halfstar.models.factors import fit_factors
+from halfstar.models.factors import Factors, fit_factors
 from halfstar.models.forest import fit_forest
 from halfstar.models.means import with_baseline
+from halfstar.models.neighbors import fit_neighborhood
 from halfstar.models.segments import segment_by_taste
 from halfstar.models.settings import EQUAL_WEIGHTS
 from halfstar.models.trials import Trial
@@ -196,3 +197,13 @@ def test_the_blend_and_its_residuals_share_one_shuffle(spark, ratings, movies):
     errors = model.blend.score(ratings).groupBy("user_id", "movie_id").avg("error")
     expected = fit_factors(materialize(errors.toDF("user_id", "movie_id", "residual")), steps=2)
     assert_same_table(model.factors.users, expected.users)
+
+
+def test_a_correction_shuffles_neither_its_neighbours_nor_a_direction_per_rating(spark, ratings, movies):
+    residuals = materialize(ratings.selectExpr("user_id", "movie_id", "rating - 2.75 AS residual"))
+    vectors = movies.selectExpr("movie_id", *(f"xxhash64(movie_id, {i}) / 1e19 AS movie_factor_{i}" for i in range(4)))
+    neighborhood = fit_neighborhood(residuals, Factors(None, vectors))
+    pairs = ratings.where("movie_id % 4 = 0").select("user_id", "movie_id")
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        assert neighborhood.add_correction(pairs).where("correction != 0").count() == N_RATINGS / 4
+    assert work.shuffled_rows < N_RATINGS and work.shuffled_bytes < 25 * N_RATINGS
