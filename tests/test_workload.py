@@ -11,7 +11,7 @@ import pytest
 from halfstar.models import sweep, tuning
 from halfstar.models.backfit import backfit
 from halfstar.models.components import principal_components
-from halfstar.models.ensemble import fit_factor_model
+from halfstar.models.ensemble import fit_ensemble, fit_factor_model
 from halfstar.models.factors import Factors, fit_factors
 from halfstar.models.forest import fit_forest
 from halfstar.models.means import with_baseline
@@ -207,3 +207,10 @@ def test_a_correction_shuffles_neither_its_neighbours_nor_a_direction_per_rating
     with session_settings(spark, NO_BROADCAST), measured(spark) as work:
         assert neighborhood.add_correction(pairs).where("correction != 0").count() == N_RATINGS / 4
     assert work.shuffled_rows < N_RATINGS and work.shuffled_bytes < 25 * N_RATINGS
+
+
+def test_an_ensemble_shuffles_single_ratings_once_per_fit(spark, ratings, movies):
+    with session_settings(spark, NO_BROADCAST), measured(spark) as work:
+        model = fit_ensemble(ratings, movies)
+    assert work.shuffled_rows < 4 * N_RATINGS
+    assert model.neighborhood.residuals.count() == N_RATINGS and sum(model.weights.values()) == pytest.approx(1)
