@@ -37,33 +37,45 @@ def _start(store: Store, table: PartitionedTable, rows: DataFrame) -> None:
             table.create(commit, rows)
 
 
-def _apply(commit: Commit, table: PartitionedTable, records: DataFrame, version: list[str], *derived: str) -> None:
+def _apply(
+    commit: Commit,
+    table: PartitionedTable,
+    records: DataFrame,
+    version: list[str],
+    *derived: str,
+    start: DataFrame | None = None,
+) -> None:
     """Put each key's newest record in place of the stored row, if it beats that."""
     combine = partial(keep_newer, keys=table.keys, version=version, derived=derived)
-    table.merge(commit, newest(records, table.keys, version), combine, by_join=True)
+    table.merge(commit, newest(records, table.keys, version), combine, by_join=True, start=start)
 
 
-def start_ratings(store: Store, ratings: DataFrame) -> None:
-    """Write the table ``ratings`` with the latest valid rating of each pair, unless it exists."""
-    latest = latest_ratings(valid_rows(ratings)).selectExpr(
+def _starting_rows(ratings: DataFrame) -> DataFrame:
+    return latest_ratings(valid_rows(ratings)).selectExpr(
         *PAIR, "ts", "bigint(NULL) AS event_id", "rating", "double(NULL) AS previous_rating", "'insert' AS action"
     )
-    _start(store, _RATINGS, latest)
 
 
-def merge_rating_delivery(store: Store, name: str, events: DataFrame) -> None:
+def start_ratings(store: Store, ratings: DataFrame) -> None:
+    """Write the table ``ratings`` with the latest valid rating of each pair, unless it exists."""
+    _start(store, _RATINGS, _starting_rows(ratings))
+
+
+def merge_rating_delivery(store: Store, name: str, events: DataFrame, history: DataFrame | None = None) -> None:
     """Apply new, corrected and withdrawn ratings, noting each one's ``previous_rating`` and ``action``.
 
-    Events that cannot be used go to ``unusable_events``.
+    Events that cannot be used go to ``unusable_events``. Giving a ``history`` does what :func:`start_ratings`
+    would have done before, but in the same shuffle and write as the delivery.
     """
     if store.is_done(label := f"ratings/{name}"):
         return
     action = "CASE WHEN rating IS NULL THEN 'delete' WHEN previous.rating IS NULL THEN 'insert' ELSE 'update' END"
     noted = ("previous.rating AS previous_rating", f"{action} AS action")
+    start = None if history is None or _RATINGS.name in store else _starting_rows(history)
     with store.commit(label) as commit:
         concurrently(
             store.spark,
-            partial(_apply, commit, _RATINGS, usable_events(events), RATING_VERSION, *noted),
+            partial(_apply, commit, _RATINGS, usable_events(events), RATING_VERSION, *noted, start=start),
             partial(_UNUSABLE_EVENTS.merge, commit, unusable_events(events), lambda a, b: a.unionByName(b).distinct()),
         )
 

@@ -80,11 +80,7 @@ def retrain_and_promote(
         with store.commit() as commit:
             commit.properties.update(live_version=1, last_version=1)
     current = Store(store.spark, f"{store.folder}/current")
-
-    def merge_ratings() -> None:
-        merge.start_ratings(current, ratings)
-        merge.merge_rating_delivery(current, cycle.name, cycle.events)
-
+    merge_ratings = partial(merge.merge_rating_delivery, current, cycle.name, cycle.events, history=ratings)
     merge.start_catalog(current, movies)
     concurrently(store.spark, merge_ratings, partial(merge.merge_movie_delivery, current, cycle.name, cycle.changes))
 

@@ -31,27 +31,36 @@ class PartitionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         by_join: bool = False,
+        start: DataFrame | None = None,
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``; no other is read.
 
-        If the table does not exist yet, the changes become its rows. Say ``by_join`` if ``combine`` joins
-        on the keys: the join's shuffle then also sorts the rows into their partitions.
+        A table that does not exist yet is written once, as ``combine(start, changes)`` or, without ``start``, as the
+        changes. Say ``by_join`` if ``combine`` joins on the keys: the join's shuffle then also sorts the rows into
+        their partitions.
         """
+
+        def dealt(*sides: DataFrame) -> DataFrame:
+            if by_join:
+                return combine(*(side.repartition(n_partitions, *self.keys) for side in sides))
+            return combine(*sides).repartition(n_partitions, *self.keys)
+
         if self.name not in commit.store:
-            return self.create(commit, changes)
-        n_partitions, fields = commit.store.properties[f"{self.name}/n_partitions"], commit.store.read(self.name, [])
-        # Equal values of different types hash differently.
-        typed = changes.withColumns({key: F.col(key).cast(fields.schema[key].dataType) for key in self.keys})
+            if start is None:
+                return self.create(commit, changes)
+            n_partitions = commit.properties[f"{self.name}/n_partitions"] = shuffle_partitions(commit.store.spark)
+            return self._write(commit, dealt(start, self._typed(changes, start)), n_partitions, range(n_partitions))
+        n_partitions = commit.store.properties[f"{self.name}/n_partitions"]
+        typed = self._typed(changes, commit.store.read(self.name, []))
         stored, found = materialize_and_measure(typed, touched=f"collect_set({self._partition(n_partitions)})")
         if touched := found["touched"]:
-            sides = commit.store.read(self.name, touched), stored
-            if by_join:
-                dealt = combine(*(side.repartition(n_partitions, *self.keys) for side in sides))
-            else:
-                dealt = combine(*sides).repartition(n_partitions, *self.keys)
-            self._write(commit, dealt, n_partitions, touched)
+            self._write(commit, dealt(commit.store.read(self.name, touched), stored), n_partitions, touched)
         release(stored)
 
+    def _typed(self, changes: DataFrame, table: DataFrame) -> DataFrame:
+        # Equal values of different types hash differently.
+        return changes.withColumns({key: F.col(key).cast(table.schema[key].dataType) for key in self.keys})
+
     def _partition(self, n_partitions: int) -> str:
         # This is Spark's own rule for a shuffle, so each task writes one partition as one file.
         return f"pmod(hash({', '.join(self.keys)}), {n_partitions})"

@@ -214,3 +214,15 @@ def test_an_ensemble_shuffles_single_ratings_once_per_fit(spark, ratings, movies
         model = fit_ensemble(ratings, movies)
     assert work.shuffled_rows < 4 * N_RATINGS
     assert model.neighborhood.residuals.count() == N_RATINGS and sum(model.weights.values()) == pytest.approx(1)
+
+
+def test_a_first_delivery_shares_the_shuffle_of_the_history(spark, ratings, tmp_path):
+    together, in_turn = Store(spark, tmp_path / "together"), Store(spark, tmp_path / "in_turn")
+    events = ratings.where("user_id = 0").selectExpr("movie_id AS event_id", "*", "movie_id % 2 = 0 AS withdrawn")
+    with measured(spark) as work:
+        merge.merge_rating_delivery(together, "first", events, history=ratings)
+    assert work.shuffled_rows < 1.5 * N_RATINGS
+    merge.start_ratings(in_turn, ratings)
+    merge.merge_rating_delivery(in_turn, "first", events)
+    assert_same_table(together.read("ratings"), in_turn.read("ratings"))
+    assert len(together.read("ratings").inputFiles()) == together.properties["ratings/n_partitions"]
