@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.session import concurrently
+from halfstar.session import concurrently, session_defaults
 from halfstar.sources.files import SharedPath
 
 _WHOLE = "whole"
@@ -107,7 +107,10 @@ class Commit:
 
     def replace_by(self, column: str, tables: Sequence[str], rows: DataFrame) -> list[DataFrame]:
         """Replace several tables in one pass over ``rows``, whose ``column`` names the table that each goes to."""
-        written, schema = self._write_partitions("-".join(tables), rows, column, tables), rows.drop(column).schema
+        # With a file open for each table, a task need not hold and sort its rows before it writes them.
+        with session_defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+            written = self._write_partitions("-".join(tables), rows, column, tables)
+        schema = rows.drop(column).schema
         for table, subfolder in written.items():
             self.tables[table] = {"schema": schema.jsonValue(), "partitions": {_WHOLE: subfolder}}
         return [self.store._scan(schema, subfolder) for subfolder in written.values()]

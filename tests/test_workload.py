@@ -226,3 +226,11 @@ def test_a_first_delivery_shares_the_shuffle_of_the_history(spark, ratings, tmp_
     merge.merge_rating_delivery(in_turn, "first", events)
     assert_same_table(together.read("ratings"), in_turn.read("ratings"))
     assert len(together.read("ratings").inputFiles()) == together.properties["ratings/n_partitions"]
+
+
+def test_sides_are_written_without_holding_their_rows(spark, tmp_path):
+    rows = spark.range(N_RATINGS, numPartitions=1).selectExpr("id", "if(id % 10 = 0, 'validation', 'train') AS side")
+    with measured(spark) as work, Store(spark, tmp_path).commit() as commit:
+        sides = commit.replace_by("side", ["train", "validation"], rows.selectExpr("*", "repeat(id, 20) AS title"))
+    assert work.task_memory < 8 * N_RATINGS
+    assert [side.count() for side in sides] == [0.9 * N_RATINGS, 0.1 * N_RATINGS]
