@@ -25,7 +25,7 @@ from halfstar.functions.stats import grand_total, shrunk_mean, sql_double
 from halfstar.models.means import movie_statistics
 from halfstar.models.settings import DEFAULT_SETTING, Setting, Weights
 from halfstar.operators.entities import aggregate, stack_entities
-from halfstar.operators.joins import PairRows, lookup, materialize_if_large
+from halfstar.operators.joins import PairRows, fits_broadcast, lookup, materialize_if_large
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Commit, Store
 
@@ -169,7 +169,12 @@ class BlendFamily(ModelTables):
             f"rating - {setting.weights.baseline()} - movie_bias_{i} - user_bias_{i} - genres_bias_{i} AS error_{i}"
             for i, setting in enumerate(self.settings)
         )
-        return self.attach(test.select(*PAIR, "rating"), "inner").selectExpr(*errors)
+        rows = test.select(*PAIR, "rating")
+        if fits_broadcast(self.genres):
+            return self.attach(rows, "inner").selectExpr(*errors)
+        # Looking for hot genres among the joined rows would shuffle the users and movies a second time.
+        movies = materialize(lookup(self.movies, self.genres, "genres", match_nulls=True))
+        return PairRows(rows).join(self.users, movies).selectExpr(*errors)
 
 
 def _fit_movies(statistics: DataFrame, settings: Sequence[Setting]) -> DataFrame:
