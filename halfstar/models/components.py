@@ -19,6 +19,8 @@ from halfstar.functions.stats import hashed_uniform, sql_double
 from halfstar.operators.batches import collect_sums, partial_sums, sums_schema, to_matrix, to_vectors
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import PairRows, lookup, materialize_if_large
+from halfstar.operators.skew import HotKeys
+from halfstar.session import session_defaults, shuffle_partitions, tasks_for
 from halfstar.sources.scratch import materialize, materialize_and_measure, release
 from halfstar.sources.tables import small_table
 
@@ -28,16 +30,31 @@ _ZERO_DEVIATION = 1e-12
 _NEGLIGIBLE = 1e-11
 _SPARE_VECTORS = 5
 _SCHEMA = "component int, movie_id bigint, loading double, variance_share double"
+# Spark then aggregates sorted rows as they pass, instead of holding them a second time in a hash table.
+_SORTED_AGGREGATES = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
 
 def centred_cells(ratings: DataFrame, around: str) -> DataFrame:
-    """Stored per user and movie, the ``residual``: its mean rating less the mean of those for its ``around`` id."""
-    cells = materialize_if_large(aggregate(ratings, PAIR, rating="avg(rating)"))
-    centres = materialize_if_large(aggregate(cells, [around], centre="avg(rating)"))
+    """Stored per user and movie, the ``residual``: its mean rating less the mean of those for its ``around`` id.
+
+    One shuffle and sort by that id gives both means. Only ids too hot for one task are averaged apart and joined.
+    """
+    spark, keys = ratings.sparkSession, [around, *(key for key in PAIR if key != around)]
+    rows = ratings.select(*PAIR, "rating").where(f"{around} IS NOT NULL")
+    hot = HotKeys(rows, around)
+    ordinary = hot.flag(rows, "_is_hot").where("NOT _is_hot").drop("_is_hot")
+    n_tasks = max(tasks_for(spark, hot.n_rows()), shuffle_partitions(spark))
+    cells = aggregate(ordinary.repartition(n_tasks, around).sortWithinPartitions(*keys), keys, rating="avg(rating)")
+    centred, of_hot_ids = cells.selectExpr("*", f"avg(rating) OVER (PARTITION BY {around}) AS centre"), []
+    if hot:
+        hot_cells = materialize_if_large(aggregate(hot.only_hot(rows), PAIR, rating="avg(rating)"))
+        centres = materialize_if_large(aggregate(hot_cells, [around], centre="avg(rating)"))
+        centred = centred.unionByName(lookup(hot_cells, centres, around, "inner", hot=hot))
+        of_hot_ids = [hot_cells, centres]
     deviation = f"if(abs(rating - centre) < {sql_double(_ZERO_DEVIATION)}, 0D, rating - centre)"
-    centred = lookup(cells, centres, around, "inner")
-    stored = materialize(centred.selectExpr("user_id", "bigint(movie_id)", f"{deviation} AS residual"))
-    release(cells, centres)
+    with session_defaults(spark, _SORTED_AGGREGATES):
+        stored = materialize(centred.selectExpr("user_id", "bigint(movie_id)", f"{deviation} AS residual"))
+    release(*of_hot_ids)
     return stored
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
+from halfstar.models.components import centred_cells
 from halfstar.operators.similarity import nearest_movies
 from halfstar.sources.scratch import materialize
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, session_settings
 from tests.work import measured
 
 
@@ -16,3 +19,35 @@ def test_more_tiles_shuffle_no_more_copies_of_the_ratings(spark):
     assert work.shuffled_rows < 2 * 20_000
     assert not tiled.isEmpty()
     assert_same_table(tiled, nearest_movies(cells))
+
+
+def test_ratings_are_shuffled_once_to_centre_them_and_once_into_blocks(spark):
+    columns = ("id div 40 AS user_id", "pmod(xxhash64(id), 100) AS movie_id", "pmod(hash(id), 5) + 1D AS rating")
+    ratings = materialize(spark.range(0, 20_000, 1, 2).selectExpr(*columns))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        with measured(spark) as centring:
+            cells = centred_cells(ratings, "user_id")
+        with measured(spark) as searching:
+            nearest_movies(cells)
+    assert centring.rows_read <= 2 * 20_000
+    assert centring.shuffled_rows < 1.1 * 20_000
+    assert searching.rows_read < 3.5 * cells.count()
+    assert searching.shuffled_rows < 1.5 * cells.count()
+
+
+@pytest.mark.parametrize("around", ["user_id", "movie_id"])
+def test_centring_averages_repeats_and_drops_only_null_centres(spark, either_join, around):
+    odd = [(1, 1, 5.0), (1, 1, 5.0), (1, 1, 2.0), (2, 1, None), (2, 2, 3.0), (None, 2, 4.0), (3, None, 1.0)]
+    hot = [(1, 10 + i, 1.0 + i % 5) for i in range(40)] + [(10 + i, 1, 1.0 + i % 4) for i in range(40)]
+    ratings = spark.createDataFrame(odd + hot, "user_id bigint, movie_id bigint, rating double")
+    means = ratings.where(f"{around} IS NOT NULL").groupBy("user_id", "movie_id").agg({"rating": "avg"})
+    residual = f"`avg(rating)` - avg(`avg(rating)`) OVER (PARTITION BY {around}) AS residual"
+    assert_same_table(centred_cells(ratings, around), means.selectExpr("user_id", "movie_id", residual))
+
+
+def test_cells_without_a_movie_or_a_direction_take_no_part(spark):
+    alike = [(user, movie, user - 2.5) for user in range(6) for movie in (1, 2)]
+    unusable = [(user, movie, residual) for user in range(60) for movie, residual in ((None, 1.0), (3, 0.0))]
+    cells = spark.createDataFrame(alike + unusable, "user_id bigint, movie_id bigint, residual double")
+    found = nearest_movies(cells, products_per_tile=20).select("movie_id", "neighbor_id", "n_common")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 6), (2, 1, 6)]

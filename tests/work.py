@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """What all tasks wrote to shuffles, and the most that one task got from shuffles, read or held in memory."""
+    """What all tasks read and wrote to shuffles, and the most that one got from shuffles, read or held in memory."""
 
+    rows_read: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     task_rows: int = 0
@@ -36,6 +37,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         ended = [line for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line[-1:] == b"\n"]
     assert ended, "no task was logged"
     for task in filter(None, (json.loads(line).get("Task Metrics") for line in ended)):
+        work.rows_read += task["Input Metrics"]["Records Read"]
         work.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         work.task_rows = max(work.task_rows, task["Shuffle Read Metrics"]["Total Records Read"])
