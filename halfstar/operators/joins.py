@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.batches import whole_groups
 from halfstar.operators.entities import aggregate
-from halfstar.operators.skew import HotKeys
+from halfstar.operators.skew import HotKeys, MergedHotKeys
 from halfstar.session import fewest_tasks, shuffle_partitions, tasks_for
 from halfstar.sources.scratch import materialize
 
@@ -142,6 +142,10 @@ class PairRows:
                 cached.unpersist()
         self._may_cache, self._by_user, self._routes = False, None, None
 
+    def merged_from(self, earlier: PairRows, added: DataFrame) -> None:
+        """Say, before any join, where these rows come from, so that only the ``added`` are searched for hot keys."""
+        self._hot = {key: MergedHotKeys(self.rows, hot, added) for key, hot in earlier._hot.items()}
+
     def join(self, *tables: DataFrame, how: str = "inner") -> DataFrame:
         """Look up each table in turn, by whichever of the two ids it has."""
         return self._join(tables, how).drop("_block", "_salt")

@@ -135,3 +135,24 @@ class HotKeys:
             copies=f"max(n_copies) > {sampled_limit}",
             n_rows=f"double(sum(n)) / {fraction}",
         ).toArrow()
+
+
+class MergedHotKeys(HotKeys):
+    """The hot keys of ``rows`` that were merged from an ``earlier`` table, already searched, and ``added`` rows.
+
+    Only the added rows are read. A key that is hot in neither source has at most twice the usual limit of rows.
+    """
+
+    def __init__(self, rows: DataFrame, earlier: HotKeys, added: DataFrame) -> None:
+        super().__init__(rows, earlier._keys)
+        typed = added.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys})
+        self._sources = (earlier, HotKeys(typed, self._keys))
+
+    def _search(self) -> pa.Table:
+        cells = pa.concat_tables([source._cells() for source in self._sources])
+        if pc.any(cells["copies"]).as_py():
+            # The merge may have removed the copies, and salting for them costs a sort.
+            return super()._search()
+        totals = {"_n_salts": "max", "copies": "any", "n_rows": "sum"}
+        merged = cells.group_by("_cell").aggregate(list(totals.items()))
+        return pa.table({"_cell": merged["_cell"]} | {name: merged[f"{name}_{how}"] for name, how in totals.items()})

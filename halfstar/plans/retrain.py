@@ -16,8 +16,11 @@ from halfstar.functions.ratings import PAIR, valid_rows
 from halfstar.functions.stats import rmse
 from halfstar.models.blend import BlendModel, fit
 from halfstar.models.settings import DEFAULT_SETTING, Setting
+from halfstar.operators.joins import PairRows, fits_broadcast
+from halfstar.operators.versions import rating_events
 from halfstar.plans import merge
 from halfstar.session import concurrently
+from halfstar.sources.scratch import materialize, temporary_tables
 from halfstar.sources.store import Store
 
 
@@ -41,11 +44,17 @@ def live_version(spark: SparkSession, output: str) -> Store:
     return _version(store, store.properties["live_version"])
 
 
-def _fit_once(version: Store, label: str, ratings: DataFrame, movies: DataFrame, setting: Setting) -> BlendModel:
+def _training_rows(ratings: DataFrame) -> PairRows:
+    return PairRows(valid_rows(ratings).select(*PAIR, "rating"))
+
+
+def _fit_once(version: Store, label: str, train: PairRows, movies: DataFrame, setting: Setting) -> BlendModel:
     if not version.is_done(label):
         with version.commit(label) as commit:
             catalog = commit.replace("catalog", movies.select("movie_id", "title", "genres"))
-            fit(valid_rows(ratings), catalog, setting).write_to(commit)
+            with train:
+                model = fit(train, catalog, setting)
+            model.write_to(commit)
     return BlendModel.read_from(version)
 
 
@@ -53,6 +62,9 @@ def compare_versions(models: dict[int, BlendModel], held_out: DataFrame) -> Data
     """A row for the live model and one for its challenger, tested on the valid ratings that both can score."""
     scored, (live, challenger) = valid_rows(held_out).select(*PAIR, "rating"), models
     for number, model in models.items():
+        if number == challenger and not all(map(fits_broadcast, (model.users, model.movies))):
+            # Each search for hot keys would otherwise repeat the joins with the live model.
+            scored = materialize(scored)
         scored = model.predict(scored).selectExpr(*scored.columns, f"rating - prediction AS error_{number}")
     is_tested = f"error_{live} IS NOT NULL AND error_{challenger} IS NOT NULL"
     figures = scored.selectExpr(
@@ -75,8 +87,10 @@ def retrain_and_promote(
     store = Store(ratings.sparkSession, output)
     if store.is_done(cycle.name):
         return store
+    history = None
     if "live_version" not in store.properties:
-        _fit_once(_version(store, 1), "start", ratings, movies, setting)
+        history = _training_rows(ratings)
+        _fit_once(_version(store, 1), "start", history, movies, setting)
         with store.commit() as commit:
             commit.properties.update(live_version=1, last_version=1)
     current = Store(store.spark, f"{store.folder}/current")
@@ -85,10 +99,12 @@ def retrain_and_promote(
     concurrently(store.spark, merge_ratings, partial(merge.merge_movie_delivery, current, cycle.name, cycle.changes))
 
     live, number = store.properties["live_version"], store.properties["last_version"] + 1
-    merged = merge.current_ratings(current), merge.current_catalog(current)
+    merged = _training_rows(merge.current_ratings(current))
+    if history is not None:
+        merged.merged_from(history, rating_events(cycle.events).select(*PAIR))
     models = {live: BlendModel.read_from(_version(store, live))}
-    models[number] = _fit_once(_version(store, number), cycle.name, *merged, setting)
-    with store.commit(cycle.name) as commit:
+    models[number] = _fit_once(_version(store, number), cycle.name, merged, merge.current_catalog(current), setting)
+    with store.commit(cycle.name) as commit, temporary_tables():
         winner = commit.replace("results", compare_versions(models, cycle.held_out)).where("is_live").first()
         commit.properties.update(live_version=winner.version, last_version=number)
     return store
