@@ -134,18 +134,23 @@ def _divide_copies(copies: DataFrame, n_wanted: Column, tie_order: Sequence[str]
 
 
 def stratified_holdout(
-    ratings: DataFrame, fraction: float = 0.1, seed: int = 1, tie_order: Sequence[str] = ()
+    ratings: DataFrame,
+    fraction: float = 0.1,
+    seed: int = 1,
+    tie_order: Sequence[str] = (),
+    counts: Mapping[float, int] | None = None,
 ) -> DataFrame:
     """Add ``stratum`` and ``held`` to valid ratings, holding out ``ceil(fraction * n)`` of each stratum's rows.
 
     Strata are the right-closed intervals between :func:`quartile_breaks`, numbered from 1,
     the first including the minimum. Rows with equal digests are taken in the order of the columns
-    ``tie_order``, then of all columns.
+    ``tie_order``, then of all columns. Giving the ``counts`` of the rating values that occur saves one pass.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    # Valid ratings have ten values at most.
-    counts = dict(ratings.groupBy("rating").count().collect())
+    if counts is None:
+        # Valid ratings have ten values at most.
+        counts = dict(ratings.groupBy("rating").count().collect())
     breaks = quartile_breaks(counts)
     strata = {value: max(1, bisect_left(breaks, value)) for value in sorted(counts)}
     sizes = {s: sum(n for value, n in counts.items() if strata[value] == s) for s in set(strata.values())}

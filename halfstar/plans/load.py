@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.entities import aggregate
 from halfstar.operators.joins import with_catalog
-from halfstar.session import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder, classify, unpack
+from halfstar.session import concurrently, session_defaults
+from halfstar.sources.archives import (
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    ArchiveFolder,
+    classify,
+    small_zips_together,
+    unpack,
+)
 from halfstar.sources.lines import (
     accepted,
     keep_text_of_rejects,
@@ -33,11 +40,17 @@ from halfstar.sources.lines import (
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.store import Commit, Store
 
+# With a file open for each status of a line, a task need not sort its lines before it writes them.
+_FILE_PER_STATUS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def write_lines(commit: Commit, rating_lines: DataFrame, movie_lines: DataFrame) -> None:
     """Parse both kinds of lines once, and write the joined ratings and what was set aside."""
     parsed = (keep_text_of_rejects(lines) for lines in (parse_ratings(rating_lines), parse_movies(movie_lines)))
-    ratings, movies = concurrently(commit.store.spark, *(partial(materialize, lines) for lines in parsed))
+    # Stored apart, the few rejected lines are found without reading the accepted ones.
+    writes = (partial(materialize, lines, partition_by=["status"]) for lines in parsed)
+    with session_defaults(commit.store.spark, _FILE_PER_STATUS):
+        ratings, movies = concurrently(commit.store.spark, *writes)
     bad_ratings = rejected(ratings).selectExpr("'rating' AS kind", "*")
     commit.replace_all(
         ratings=with_catalog(accepted(ratings).select(*RATING_COLUMNS), accepted(movies)),
@@ -49,7 +62,8 @@ def write_lines(commit: Commit, rating_lines: DataFrame, movie_lines: DataFrame)
 
 def write_archives(commit: Commit, archives: ArchiveFolder, ratings_member: str, movies_member: str) -> None:
     """Open every archive of a folder once, and load the two members of each different, complete one."""
-    unpacked = unpack(archives.read(), "file_name", [ratings_member, movies_member]).stored()
+    with small_zips_together(commit.store.spark):
+        unpacked = unpack(archives.read(), "file_name", [ratings_member, movies_member]).stored()
     not_loaded = classify(unpacked.manifest(), "file_name").where("status != 'loaded'")
     skipped = commit.replace("rejected_archives", not_loaded)
     write_lines(commit, unpacked.lines(ratings_member, skipped), unpacked.lines(movies_member, skipped))

@@ -5,12 +5,12 @@ Tables written: ``train``, ``validation`` and ``invalid_ratings``.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS, invalid_rows, is_valid, valid_rows
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, SCALE, has_ids, invalid_rows, is_valid, valid_rows
 from halfstar.functions.stats import row_count
 from halfstar.operators.cold_start import both_sides, repair_split, unseen_ids
 from halfstar.operators.holdout import stratified_holdout
@@ -39,6 +39,12 @@ def tally_valid_rows(ratings: DataFrame) -> tuple[DataFrame, Observation]:
     return ratings.observe(tally, *_tally(is_valid())), tally
 
 
+def _count_valid_values(ratings: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows and, once they have been read, the number of valid ones for each value of the ``SCALE``."""
+    per_value, rating = Observation(), F.when(has_ids(), F.col("rating"))
+    return ratings.observe(per_value, *(F.count_if(rating == value).alias(str(value)) for value in SCALE)), per_value
+
+
 def check_split(expected: dict[str, int], train: DataFrame, validation: DataFrame) -> None:
     """Raise unless the sides add up to the valid input and every validation user and movie occurs in train."""
     sides = both_sides(train, validation)
@@ -49,9 +55,12 @@ def check_split(expected: dict[str, int], train: DataFrame, validation: DataFram
         raise SplitError(f"these differences should all be zero: {faults}")
 
 
-def draw_split(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+def draw_split(
+    ratings: DataFrame, fraction: float = 0.1, seed: int = 1, counts: Mapping[float, int] | None = None
+) -> DataFrame:
     """Valid ratings with their ``side``: train, or validation if held out and scorable from the rest."""
-    drawn = stratified_holdout(ratings, fraction, seed, tie_order=["genres"] if "genres" in ratings.columns else [])
+    tie_order = ["genres"] if "genres" in ratings.columns else []
+    drawn = stratified_holdout(ratings, fraction, seed, tie_order, counts)
     return repair_split(drawn.drop("stratum")).drop("moved")
 
 
@@ -59,16 +68,15 @@ def write_split(
     commit: Commit, ratings: DataFrame, movies: DataFrame | None = None, fraction: float = 0.1, seed: int = 1
 ) -> None:
     """Split the valid ratings and write both sides. With a catalog ``movies``, they get title and genres last."""
-
-    def write_sides() -> list[DataFrame]:
-        sides = draw_split(valid_rows(ratings), fraction, seed).select(*ratings.columns, "side")
-        listed = sides if movies is None else with_catalog(sides, movies, hot=HotKeys(ratings, "movie_id"))
-        return commit.replace_by("side", SIDES, listed)
-
-    observed, tally = tally_valid_rows(ratings)
-    write_invalid = partial(commit.replace, "invalid_ratings", invalid_rows(observed))
-    sides, _ = concurrently(ratings.sparkSession, write_sides, write_invalid)
-    check_split(tally.get, *sides)
+    # The pass that sets the invalid ratings aside also counts the valid ones, for the draw and for the check.
+    tallied, tally = tally_valid_rows(ratings)
+    counted, per_value = _count_valid_values(tallied)
+    commit.replace("invalid_ratings", invalid_rows(counted))
+    counts = {float(value): n for value, n in per_value.get.items() if n}
+
+    sides = draw_split(valid_rows(ratings), fraction, seed, counts).select(*ratings.columns, "side")
+    listed = sides if movies is None else with_catalog(sides, movies, hot=HotKeys(ratings, "movie_id"))
+    check_split(tally.get, *commit.replace_by("side", SIDES, listed))
 
 
 def split_ratings(ratings: DataFrame, movies: DataFrame, output: str, fraction: float = 0.1, seed: int = 1) -> Store:

@@ -14,7 +14,7 @@ from halfstar.operators.profile import RatingCounts
 from halfstar.plans.load import write_archives
 from halfstar.plans.split import side_sizes, write_split
 from halfstar.session import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder, small_zips_together
 from halfstar.sources.store import Commit, Store
 
 
@@ -38,7 +38,10 @@ def run_study(spark: SparkSession, archive_folder: str, output: str, options: St
     only tunes again, and with other archives it starts afresh.
     """
     options = options or StudyOptions()
-    archives, store = ArchiveFolder.open(spark, archive_folder), Store(spark, output)
+    with small_zips_together(spark):
+        archives = ArchiveFolder.open(spark, archive_folder)
+        fingerprint = archives.fingerprint()
+    store = Store(spark, output)
 
     def stage(name: str, depends_on: tuple, write: Callable[[Commit], object]) -> None:
         if store.properties.get(name) != repr(depends_on):
@@ -61,7 +64,7 @@ def run_study(spark: SparkSession, archive_folder: str, output: str, options: St
         results = best_settings(curves, options.weight_sets).select("*", *side_sizes(train, validation))
         commit.replace_all(error_curves=curves, results=results)
 
-    loaded = (archives.fingerprint(), options.ratings_member, options.movies_member)
+    loaded = (fingerprint, options.ratings_member, options.movies_member)
     divided = (*loaded, options.fraction, options.seed)
     tuned = (*divided, dict(options.weight_sets), tuple(options.penalties))
 

@@ -14,6 +14,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup, materialize_if_large
+from halfstar.session import session_defaults
 from halfstar.sources.files import SharedPath, listed_files
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -42,6 +44,15 @@ _PIECE_FIELDS = "digest string, problem string, member string, first_line_no big
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
 
 
+def small_zips_together(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, scans give each task many small files, up to the usual number of bytes.
+
+    By default Spark counts 4 MB for opening any file. Every pass over a folder of small zips, and over what was
+    unpacked from it, would then start a task for every few of them.
+    """
+    return session_defaults(spark, {"spark.sql.files.openCostInBytes": "256k"})
+
+
 def _refuse_oversize(files: DataFrame) -> None:
     limit = int(files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength"))
     oversize = files.where(f"length > {limit}").select("file_name")
